@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rxweave.model import EDGE_SCHEMA, VERTEX_SCHEMA
 from rxweave.operators.edges import endpoints
 from rxweave.operators.skew import lookup_ends
+from rxweave.workspace import materialize
 
 Seeds = DataFrame | Iterable[int]
 
@@ -42,6 +43,10 @@ class Graph:
         """The session that the graph's DataFrames belong to."""
         return self.vertices.sparkSession
 
+    def materialized(self) -> Graph:
+        """The same graph computed once and stored, for when several outputs read it."""
+        return Graph(materialize(self.vertices), materialize(self.edges))
+
     def of_type(self, vertex_type: int) -> DataFrame:
         """The vertices of one type."""
         return self.vertices.where(F.col("type") == vertex_type)

@@ -61,16 +61,17 @@ def upsert_nodes(stored: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 def upsert_relationships(stored: DataFrame, exported: DataFrame) -> DataFrame:
-    """Add the distinct exported pairs; the outcome is ``inserted``, ``matched`` or ``untouched``."""
+    """Hold each pair once; the outcome is ``inserted``, ``matched`` or ``untouched``."""
     outcome = (
-        F.when(F.isnull("is_exported"), "untouched")
-        .when(F.isnull("is_stored"), "inserted")
-        .otherwise("matched")
+        F.when(F.bool_and("is_stored"), "untouched")
+        .when(F.bool_or("is_stored"), "matched")
+        .otherwise("inserted")
     )
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .join(exported.withColumn("is_exported", F.lit(True)), _PAIR, "full")
-        .select(*_PAIR, outcome.alias("outcome"))
+        stored.select(*_PAIR, F.lit(True).alias("is_stored"))
+        .union(exported.select(*_PAIR, F.lit(False)))
+        .groupBy(*_PAIR)
+        .agg(outcome.alias("outcome"))
     )
 
 
@@ -140,7 +141,7 @@ def screening_grid(diseases: DataFrame, drugs: DataFrame, relationships: DataFra
     cells = count_up(drugs.toDF("drug_id", "drug_code"), F.lit(slots.count()), "slot")
     cells = lookup(cells, slots, "slot")
     links = relationships.select(*_PAIR, F.lit(True)).toDF("disease_id", "drug_id", "linked")
-    links = lookup(links, slots, "disease_id", "left_semi")
+    links = lookup(links, slots, "disease_id", "left_semi").distinct()
     return cells.join(links, ["disease_id", "drug_id"], "left").select(
         "disease_id", "drug_id", "disease_code", "drug_code", F.isnotnull("linked").alias("linked")
     )

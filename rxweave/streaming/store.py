@@ -45,7 +45,7 @@ class StoreUpserts(StreamJob):
 
     def result(self) -> DataFrame:
         """Every node of the store with the number of relationships that start at it."""
-        outgoing = self.store.relationships.read().groupBy("src_id").count()
+        outgoing = self.store.relationships.read().distinct().groupBy("src_id").count()
         nodes = self.store.nodes.read().drop("node_labels")
         counted = nodes.join(outgoing.toDF("node_id", "out_relationships"), "node_id", "left")
         return counted.fillna(0, "out_relationships")
