@@ -56,7 +56,9 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _expand(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    search = store.label_and_count_path_drugs if arguments.count else store.label_and_list_path_drugs
+    search = store.label_and_list_path_drugs
+    if arguments.count:
+        search = store.label_and_count_path_drugs
     drugs = search(GraphStore.open(spark, arguments.store), _focus(spark, arguments))
     drugs.write.parquet(arguments.output)
 

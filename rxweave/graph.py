@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.model import EDGE_SCHEMA, VERTEX_SCHEMA
-from rxweave.operators.edges import endpoints
 from rxweave.operators.skew import lookup_ends
 from rxweave.workspace import materialize
 
@@ -65,10 +64,6 @@ class Graph:
             marked.withColumn(column, F.coalesce("_mark", previous)).drop("_mark"), self.edges
         )
 
-    def all_ids(self) -> DataFrame:
-        """Every distinct id that has a vertex row or stands at the end of an edge."""
-        return self.vertices.select("id").union(endpoints(self.edges)).distinct()
-
     def resolved_edges(self) -> DataFrame:
         """The edges whose two ends both have a vertex row."""
         return lookup_ends(self.edges, self.vertices.select("id"), "left_semi")

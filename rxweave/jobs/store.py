@@ -53,7 +53,7 @@ def label_nodes(store: GraphStore) -> DataFrame:
 
 
 def label_and_list_path_drugs(store: GraphStore, starts: Seeds) -> DataFrame:
-    """Label the store, then give ``(node_id, code)`` for each drug position of each two-hop path."""
+    """Label the store, then list ``(node_id, code)`` for each drug on each two-hop path."""
     graph, drugs = _labelled(store)
     positions = path_positions(expand_paths(graph, starts))
     return lookup(positions.toDF("node_id"), drugs, "node_id")

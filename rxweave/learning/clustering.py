@@ -14,7 +14,7 @@ from rxweave.workspace import materialize
 
 
 def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 3) -> DataFrame:
-    """``(disease, cluster_id, cluster_size, typical_drugs)`` for distinct ``(disease, drug)`` pairs.
+    """``(disease, cluster_id, cluster_size, typical_drugs)`` from distinct treatment pairs.
 
     The areas are the modularity communities of the disease-drug graph, so their number follows
     from the data; more ``levels`` give broader ones. An area's typical drugs are those that treat

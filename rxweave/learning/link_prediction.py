@@ -63,6 +63,7 @@ def predict_pairs(assays: DataFrame, edges: DataFrame, is_training: Column) -> D
     if positives in (0, total):
         prior = F.lit((positives + 1) / (total + 2))
         return untested.drop("features").withColumn("probability", prior)
-    model = LogisticRegression(labelCol="interacts", regParam=REGULARIZATION, tol=1e-4).fit(training)
+    regression = LogisticRegression(labelCol="interacts", regParam=REGULARIZATION, tol=1e-4)
+    model = regression.fit(training)
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(untested).select(*untested.drop("features").columns, probability)

@@ -18,7 +18,10 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     histogram = (
         rows.where(F.col(score).isNotNull())
         .groupBy(F.round(score, _DECIMALS).alias("level"))
-        .agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+        .agg(
+            F.count_if(F.col(label) == 1).alias("ones"),
+            F.count_if(F.col(label) == 0).alias("zeros"),
+        )
     )
     beaten = F.sum("zeros").over(Window.orderBy("level")) - F.col("zeros") / 2
     ranked = histogram.withColumn("wins", F.col("ones") * beaten)

@@ -17,7 +17,7 @@ from rxweave.workspace import materialize
 
 @dataclass(frozen=True)
 class Formulary:
-    """Distinct ``(disease_id, drug_id)`` treatments, and interactions with ``src`` below ``dst``."""
+    """Distinct ``(disease_id, drug_id)`` treatments and unordered ``(src, dst)`` interactions."""
 
     treatments: DataFrame
     interactions: DataFrame

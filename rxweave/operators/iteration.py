@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
-from rxweave.operators.skew import MAX_HOT_KEYS, Salting, shuffle_partitions
+from rxweave.operators.skew import MIN_TASK_ROWS, Salting, Workload
 from rxweave.workspace import RollingTable
 
 Step = Callable[[DataFrame], DataFrame]
 
 MAX_STEPS = 10_000
 
-# A vertex with more outgoing arcs than this has them spread over several partitions.
-HUB_SHARD_ROWS = 20_000
+# Fewer arcs than this are cheaper to read again at each step than to lay out and cache.
+MIN_CACHED_ARCS = 500_000
 
 
 class Adjacency:
@@ -27,21 +27,19 @@ class Adjacency:
     lost with its executor is rebuilt from them.
     """
 
-    def __init__(self, arcs: DataFrame, shard_rows: int = HUB_SHARD_ROWS) -> None:
-        partitions = shuffle_partitions(arcs.sparkSession)
-        degrees = arcs.groupBy("src").count()
-        hubs = degrees.where(F.col("count") > shard_rows).orderBy(F.desc("count"))
-        self._salting = Salting.from_sizes(
-            "src", dict(hubs.take(MAX_HOT_KEYS)), shard_rows, partitions
-        )
+    def __init__(self, arcs: DataFrame, min_rows: int = MIN_TASK_ROWS) -> None:
+        load = Workload.measure(arcs.groupBy("src").count(), F.col("count"), min_rows)
+        self._hubs = Salting("src", {hub.src: shards for hub, shards in load.pieces.items()})
         self._keys = ["src"]
-        if self._salting.shards:
-            arcs = self._salting.split(arcs, "_shard")
+        if self._hubs.shards:
+            arcs = self._hubs.split(arcs, "_shard")
             self._keys.append("_shard")
-        self._arcs = arcs.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        if self._hubs.shards or load.total >= MIN_CACHED_ARCS:
+            arcs = arcs.repartition(load.partitions, *self._keys)
+            arcs = arcs.sortWithinPartitions(*self._keys).persist()
+        self._arcs = arcs
 
     def __enter__(self) -> Adjacency:
-        self._arcs.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -50,8 +48,8 @@ class Adjacency:
     def follow(self, state: DataFrame) -> DataFrame:
         """Every arc beside the ``state`` rows whose ``id`` is the arc's source."""
         senders = state.withColumnRenamed("id", "src")
-        if self._salting.shards:
-            senders = self._salting.replicate(senders, "_shard")
+        if self._hubs.shards:
+            senders = self._hubs.replicate(senders, "_shard")
         return self._arcs.join(senders, self._keys).drop("_shard")
 
 

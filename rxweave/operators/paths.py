@@ -168,7 +168,8 @@ def _drug_moves(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """Moves onto drugs as ``(src, dst, ways, from_drug)``, and ``(id, choices, loops)``."""
     ways = allowed_moves(graph).groupBy("src", "dst").agg(F.count("*").alias("ways"))
     is_drug = F.col("type").eqNullSafe(DRUG).alias("from_drug")
-    moves = materialize(lookup(ways, graph.vertices.select(F.col("id").alias("src"), is_drug), "src"))
+    origins = graph.vertices.select(F.col("id").alias("src"), is_drug)
+    moves = materialize(lookup(ways, origins, "src"))
     choices = moves.groupBy(F.col("src").alias("id")).agg(
         F.sum("ways").alias("choices"), F.count_if(F.col("src") == F.col("dst")).alias("loops")
     )

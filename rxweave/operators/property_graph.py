@@ -172,7 +172,7 @@ def find_drift(graph: Graph, nodes: DataFrame, relationships: DataFrame) -> Data
 
 
 def _side_by_side(stored: DataFrame, exported: DataFrame) -> DataFrame:
-    incoming = exported.select("node_id", "node_type", "code").toDF("node_id", "new_type", "new_code")
+    incoming = exported.withColumnsRenamed({"node_type": "new_type", "code": "new_code"})
     return stored.withColumn("is_stored", F.lit(True)).join(incoming, "node_id", "full")
 
 

@@ -13,10 +13,11 @@ from rxweave.model import DRUG
 from rxweave.operators.build import coded_edges, resolve_edges, vertex_mentions
 from rxweave.operators.edges import endpoints
 from rxweave.operators.ranking import dense_index
-from rxweave.operators.skew import lookup, lookup_ends
+from rxweave.operators.skew import lookup_ends
 from rxweave.workspace import materialize
 
-_MAX_ID = 2**63 - 1
+# New ids count up from anywhere below this without risk of overflow.
+_LAST_SAFE_START = 2**62
 
 
 def diff_edges(saved: Graph, treatments: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -77,10 +78,10 @@ def assign_unused_ids(rows: DataFrame, key: list[str], used: DataFrame) -> DataF
     highest, taken = used.agg(F.max("id"), F.count("*")).first()
     start = 0 if highest is None else highest + 1
     numbered = dense_index(rows, key, "_number")
-    needed = numbered.count()
-    if start + needed <= _MAX_ID:
+    if start <= _LAST_SAFE_START:
         return numbered.withColumn("id", F.col("_number") + start).drop("_number")
-    gaps = rows.sparkSession.range(taken + needed).join(used.distinct(), "id", "left_anti")
+    lowest_ids = rows.sparkSession.range(taken + numbered.count())
+    gaps = lowest_ids.join(used.distinct(), "id", "left_anti")
     return numbered.join(dense_index(gaps, ["id"], "_number"), "_number").drop("_number")
 
 

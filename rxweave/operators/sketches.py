@@ -60,16 +60,14 @@ def heavy_items(items: DataFrame, one_in: int = 500) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Summaries cannot be combined from nothing, so an empty input must give no group at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
         F.sum("rows").alias("total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(summary, {2 * one_in})")
-    return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(leaders), "total")
-        .where(F.col("count") >= 0.75 * F.col("total") / one_in)
-    )
+    cut_off = 0.75 * F.col("total") / one_in
+    return merged.select(F.inline(leaders), "total").where(F.col("count") >= cut_off)
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:
@@ -102,7 +100,8 @@ def distance_profile(edges: DataFrame, max_hops: int = 8) -> DataFrame:
     with Adjacency(arcs) as adjacency:
         while len(pairs) < max_hops:
             grown = adjacency.follow(balls).groupBy(F.col("dst").alias("id"))
-            balls = table.advance(grown.agg(F.hll_union_agg("ball").alias("ball")).withColumn("size", size))
+            grown = grown.agg(F.hll_union_agg("ball").alias("ball"))
+            balls = table.advance(grown.withColumn("size", size))
             estimate = balls.agg(F.sum(F.col("size") - 1)).first()[0] or 0
             pairs.append(max(pairs[-1], estimate))
     return edges.sparkSession.createDataFrame(list(enumerate(pairs, 1)), "hops int, pairs bigint")

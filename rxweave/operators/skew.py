@@ -10,14 +10,18 @@ import math
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # The most keys that are split. Any other key has less than a thousandth of the work.
 MAX_HOT_KEYS = 1000
 
-# Rows of each side in one tile of a many-to-many join.
-TILE_ROWS = 2048
+# Fewer rows than the first are not worth a task; more than the second deserve another.
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 1_000_000
+
+# Hot keys are cut finer than partitions, so that hashing the pieces evens out.
+_PIECES_PER_PARTITION = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,6 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: float, min_rows: int = MIN_TASK_ROWS) -> int:
+    """Enough partitions for this much work to keep all cores busy, within the session's number."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
+    return min(max(busy, math.ceil(rows / MAX_TASK_ROWS), 1), shuffle_partitions(spark))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -58,15 +68,41 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0, sharing a large count among the tasks."""
-    last = count.cast("bigint") - 1
-    blocks = rows.where(last >= 0).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), last, F.lit(TILE_ROWS).cast("bigint")))
+    last = F.greatest(count.cast("bigint") - 1, F.lit(0))
+    blocks = rows.where(count > 0).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), last, F.lit(MIN_TASK_ROWS).cast("bigint")))
     )
     spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    numbers = F.sequence("_block", F.least(F.col("_block") + TILE_ROWS - 1, last))
+    numbers = F.sequence("_block", F.least(F.col("_block") + MIN_TASK_ROWS - 1, last))
     return spread.withColumn(name, F.explode(numbers)).drop("_block")
 
 
+@dataclass(frozen=True)
+class Workload:
+    """How much work there is, the partitions it needs, and the pieces to cut each hot key into."""
+
+    total: float
+    partitions: int
+    pieces: Mapping[Row, int]
+
+    @classmethod
+    def measure(cls, keys: DataFrame, work: Column, min_rows: int) -> Workload:
+        """From one row per key. Only the heaviest keys and one sum for the rest are collected."""
+        heavy = F.when(work > min_rows, F.struct(*keys.columns)).alias("heavy")
+        sums = (
+            keys.groupBy(heavy)
+            .agg(F.sum(work).alias("work"))
+            .orderBy(F.isnotnull("heavy"), F.desc("work"))
+            .take(MAX_HOT_KEYS + 1)
+        )
+        complete = len(sums) <= MAX_HOT_KEYS
+        total = sum(row.work for row in sums) if complete else keys.agg(F.sum(work)).first()[0]
+        partitions = partitions_for(keys.sparkSession, total, min_rows)
+        piece = max(total / (partitions * _PIECES_PER_PARTITION), min_rows)
+        hot = [row for row in sums if row.heavy and row.work > piece]
+        return cls(total, partitions, {row.heavy: math.ceil(row.work / piece) for row in hot})
+
+
 @dataclass(frozen=True)
 class Salting:
     """The number of shards for each hot value of a key column; other values have one shard."""
@@ -74,18 +110,6 @@ class Salting:
     key: str
     shards: Mapping[Hashable, int]
 
-    @classmethod
-    def from_sizes(
-        cls, key: str, sizes: Mapping[Hashable, int], shard_rows: int, max_shards: int
-    ) -> Salting:
-        """Give each value enough shards to hold about ``shard_rows`` rows in each."""
-        shards = {
-            value: min(math.ceil(size / shard_rows), max_shards)
-            for value, size in sizes.items()
-            if size > shard_rows
-        }
-        return cls(key, shards)
-
     def split(self, rows: DataFrame, name: str) -> DataFrame:
         """Put each row in one shard of its key, by content so that a retried task agrees."""
         return rows.withColumn(name, F.pmod(F.hash(*rows.columns), self._shard_count()))
@@ -101,36 +125,38 @@ class Salting:
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, on: str, min_rows: int = MIN_TASK_ROWS
 ) -> DataFrame:
     """An inner many-to-many join whose output is spread evenly over the tasks.
 
-    A key with many rows on either side is cut into tiles, one for each combination of a left and
-    a right shard. The partition count is fixed because adaptive execution sizes partitions by
-    their input, which here says little about the work. Both inputs are read twice, first to count
-    their keys, so they should be cheap or materialized.
+    A key with more than its share of the work is cut into near-square tiles, one for each
+    combination of a left and a right shard. The partition count follows from the size of the
+    output, where adaptive execution would go by the input. Both inputs are read twice, first to
+    count their keys, so they should be cheap or materialized.
     """
-    partitions = shuffle_partitions(left.sparkSession)
-    hot = (
+    sizes = (
         left.select(on, F.lit(True).alias("is_left"))
         .union(right.select(on, F.lit(False)))
-        .groupBy(on)
+        .where(F.isnotnull(on))
+        .groupBy(F.col(on).alias("key"))
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .where(F.col(on).isNotNull() & (F.least("lefts", "rights") > 0))
-        .where(F.greatest("lefts", "rights") > tile_rows)
-        .orderBy((F.col("lefts").cast("double") * F.col("rights")).desc())
-        .take(MAX_HOT_KEYS)
-    )
-    by_left, by_right = (
-        Salting.from_sizes(on, {row[on]: row[side] for row in hot}, tile_rows, partitions)
-        for side in ("lefts", "rights")
     )
+    rows_in_and_out = (F.col("lefts") + 1.0) * (F.col("rights") + 1.0)
+    load = Workload.measure(sizes, rows_in_and_out, min_rows)
     tile = []
-    if by_left.shards:
-        left, right = by_left.split(left, "_row"), by_left.replicate(right, "_row")
-        tile.append("_row")
-    if by_right.shards:
-        left, right = by_right.replicate(left, "_column"), by_right.split(right, "_column")
-        tile.append("_column")
-    left, right = (side.repartition(partitions, on, *tile) for side in (left, right))
+    if load.pieces:
+        shapes = {hot.key: _tiling(hot.lefts, hot.rights, n) for hot, n in load.pieces.items()}
+        by_left = Salting(on, {key: shape[0] for key, shape in shapes.items()})
+        by_right = Salting(on, {key: shape[1] for key, shape in shapes.items()})
+        tile = ["_row", "_column"]
+        left = by_right.replicate(by_left.split(left, "_row"), "_column")
+        right = by_left.replicate(by_right.split(right, "_column"), "_row")
+    if load.partitions > 1:
+        left, right = (side.repartition(load.partitions, on, *tile) for side in (left, right))
     return left.join(right, [on, *tile]).drop(*tile)
+
+
+def _tiling(lefts: int, rights: int, tiles: int) -> tuple[int, int]:
+    """The numbers of left and right shards that give this many tiles with the fewest copies."""
+    left_shards = min(max(round(math.sqrt(tiles * (lefts + 1) / (rights + 1))), 1), tiles)
+    return left_shards, math.ceil(tiles / left_shards)

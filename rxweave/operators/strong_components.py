@@ -41,7 +41,9 @@ def strong_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame
         arcs = materialize(within.select("src", "dst"))
 
     members = reduce(DataFrame.union, pivots).groupBy("id").agg(F.min("rank").alias("pivot"))
-    groups = members.groupBy("pivot").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    groups = members.groupBy("pivot").agg(
+        F.min("id").alias("component"), F.count("*").alias("size")
+    )
     return lookup(members, groups, "pivot").drop("pivot")
 
 
@@ -52,7 +54,7 @@ def _trim(arcs: DataFrame) -> DataFrame:
 
 
 def _best_ranks(arcs: DataFrame, ranks: DataFrame, max_steps: int) -> DataFrame:
-    """``(id, upstream, downstream)``: the lowest rank that reaches a vertex, and that it reaches."""
+    """``(id, upstream, downstream)``: the lowest ranks that reach a vertex and that it reaches."""
     ranks = materialize(ranks)
     flows = (
         arcs.withColumn("way", F.lit(_FORWARD))

@@ -54,7 +54,9 @@ def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     return joined.groupBy("src", "dst").agg(F.sum(F.col("w1") * F.col("w2")).alias("weight"))
 
 
-def _fold_middle(first: DataFrame, middle: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _fold_middle(
+    first: DataFrame, middle: DataFrame, last: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Two steps that meet at junctions and are together equal to the three.
 
     Each middle step is merged with whichever has fewer rows, the steps into it or those out of it.
@@ -98,14 +100,19 @@ def _add_hub_walks(
     """
     profiles = materialize(inbound.groupBy("src").agg(_per_hub("dst", hubs).alias("profile")))
     pulls = outbound.groupBy("dst").agg(_per_hub("src", hubs).alias("pull"))
-    examples = profiles.groupBy("profile").agg(F.min("src").alias("like"))
-    starts = materialize(lookup(profiles, examples, "profile"))
+    # With a single hub, the weight into it does not affect the order of the ends.
+    reached = F.transform("profile", lambda weight: F.least(weight, F.lit(1)))
+    has_one_hub = F.size(F.array_remove("profile", 0)) == 1
+    shapes = profiles.select("src", F.when(has_one_hub, reached).otherwise(F.col("profile")))
+    shapes = shapes.toDF("src", "shape")
+    examples = shapes.groupBy("shape").agg(F.min("src").alias("like"))
+    starts = materialize(lookup(shapes, examples, "shape").drop("shape"))
 
     typical = inbound.join(starts.where(F.col("src") == F.col("like")), "src", "left_semi")
     by_profile = materialize(_chain(typical, outbound))
     ranked = rank_within(by_profile, "src", [F.desc("weight"), "dst"], "rank")
     best = ranked.select("src", F.col("rank") - 1, "dst").toDF("like", "place", "dst")
-    depths = starts.select("src", "like").join(excluded.groupBy("src").count(), "src", "left")
+    depths = starts.join(excluded.groupBy("src").count(), "src", "left")
     heads = lookup(count_up(depths, k + F.zeroifnull("count"), "place"), best, ["like", "place"])
 
     candidates = weights.join(heads.select("src", "dst"), ["src", "dst"], "full")
@@ -116,4 +123,5 @@ def _add_hub_walks(
 
 def _per_hub(end: str, hubs: list[str]) -> Column:
     """An aggregate: the array of a group's weights at each of the hubs."""
-    return F.array(*[F.sum(F.when(F.col(end) == hub, F.col("weight")).otherwise(0)) for hub in hubs])
+    weights = (F.when(F.col(end) == hub, F.col("weight")).otherwise(0) for hub in hubs)
+    return F.array(*map(F.sum, weights))

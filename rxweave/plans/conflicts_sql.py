@@ -32,7 +32,9 @@ FROM clashes WHERE drug_id < rival_id GROUP BY ALL
 
 CASE_SAFE_OPTIONS = f"""
 WITH {_CLASHES},
-safe AS (SELECT *, drug_id AS safe_id FROM choices ANTI JOIN clashes USING (case_id, disease_id, drug_id))
+safe AS (
+    SELECT *, drug_id AS safe_id FROM choices ANTI JOIN clashes USING (case_id, disease_id, drug_id)
+)
 SELECT case_id, disease_id, count(drug_id) AS drugs, count(safe_id) AS safe_drugs,
        min(safe_id) AS first_safe_id
 FROM cases LEFT JOIN treats USING (disease_id) LEFT JOIN safe USING (case_id, disease_id, drug_id)

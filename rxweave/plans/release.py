@@ -83,7 +83,8 @@ def merge_duplicate_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = Tables(spark, data_dir).saved_graph()
     groups = materialize(quality.duplicate_groups(graph.vertices))
     merged = write_release(quality.merge_vertices(graph, groups), scratch_path(spark, "release"))
-    touched = merged.edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("kept_id"))
+    ends = F.explode(F.array_distinct(F.array("src", "dst")))
+    touched = merged.edges.select(ends.alias("kept_id"))
     counts = touched.groupBy("kept_id").agg(F.count("*").alias("kept_edges"))
     return lookup(groups, counts, "kept_id", "left").fillna(0).withColumnRenamed("id", "vertex_id")
 

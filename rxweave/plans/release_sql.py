@@ -77,8 +77,12 @@ MONTHLY_GRAPH_GROWTH = """
 WITH t AS (SELECT *, date_trunc('month', received_at)::DATE AS arrived FROM treatments),
 i AS (SELECT *, date_trunc('month', received_at)::DATE AS arrived FROM interactions),
 calendar AS (SELECT arrived AS month_start FROM t UNION SELECT arrived FROM i),
-t_so_far AS (SELECT DISTINCT month_start, disease, drug FROM calendar JOIN t ON arrived <= month_start),
-i_so_far AS (SELECT DISTINCT month_start, drug1, drug2 FROM calendar JOIN i ON arrived <= month_start),
+t_so_far AS (
+    SELECT DISTINCT month_start, disease, drug FROM calendar JOIN t ON arrived <= month_start
+),
+i_so_far AS (
+    SELECT DISTINCT month_start, drug1, drug2 FROM calendar JOIN i ON arrived <= month_start
+),
 drugs AS (SELECT DISTINCT month_start, drug FROM t_so_far WHERE drug <> ''),
 totals AS (
     SELECT month_start, 'drugs' AS element, count(*) AS total FROM drugs GROUP BY 1

@@ -79,7 +79,8 @@ def propagate_max(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = tables.saved_graph()
     # Distance is kept negated, so that the greatest message is the highest peak from nearest by.
     own = F.struct(F.col("focus_edges").alias("peak"), F.lit(0).alias("nearness"))
-    drugs = scoring.score_drugs(graph, tables.focus()).select("id", "focus_edges", own.alias("best"))
+    scores = scoring.score_drugs(graph, tables.focus())
+    drugs = scores.select("id", "focus_edges", own.alias("best"))
     rules = Rules(
         send=F.col("source.best").withField("nearness", F.col("source.best.nearness") - 1),
         merge=F.max,

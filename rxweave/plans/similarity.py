@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rxweave.learning.recommendation import candidates_by_paths
 from rxweave.operators.build import treatment_pairs
 from rxweave.operators.edges import partner_arcs
-from rxweave.operators.similarity import Threshold, likely_similar_pairs, nearest_sets, similar_pairs
+from rxweave.operators.similarity import (
+    Threshold,
+    likely_similar_pairs,
+    nearest_sets,
+    similar_pairs,
+)
 from rxweave.sources.tables import Tables
 
 NEARLY_THE_SAME = Threshold(shared=5, jaccard=Fraction("0.5"))

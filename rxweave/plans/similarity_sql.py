@@ -1,6 +1,7 @@
 """What the queries of :mod:`rxweave.plans.similarity` return, in DuckDB SQL."""
 
-_PAIRS = "pairs AS (SELECT DISTINCT disease, drug FROM treatments WHERE disease <> '' AND drug <> '')"
+_PAIRS = """
+pairs AS (SELECT DISTINCT disease, drug FROM treatments WHERE disease <> '' AND drug <> '')"""
 
 SIMILAR_DISEASES = f"""
 WITH {_PAIRS},
@@ -30,7 +31,9 @@ _PARTNER_OVERLAPS = """
 WITH reports AS (SELECT * FROM interactions WHERE drug1 <> '' AND drug2 <> '' AND drug1 <> drug2),
 partners AS (
     SELECT *, count(*) OVER (PARTITION BY drug) AS total
-    FROM (SELECT drug1 AS drug, drug2 AS partner FROM reports UNION SELECT drug2, drug1 FROM reports)
+    FROM (
+        SELECT drug1 AS drug, drug2 AS partner FROM reports UNION SELECT drug2, drug1 FROM reports
+    )
 )
 SELECT x.drug AS drug_a, y.drug AS drug_b, count(*) AS shared,
        count(*) / (max(x.total + y.total) - count(*)) AS jaccard

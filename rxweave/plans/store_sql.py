@@ -28,7 +28,8 @@ SELECT e.*, CASE
     ELSE 'unchanged' END AS outcome
 FROM exported_nodes e LEFT JOIN store_nodes s ON s.node_id = e.node_id
 UNION ALL
-SELECT node_id, node_type, code, 'untouched' FROM store_nodes ANTI JOIN exported_nodes USING (node_id)
+SELECT node_id, node_type, code, 'untouched'
+FROM store_nodes ANTI JOIN exported_nodes USING (node_id)
 """
 
 UPSERTED_RELATIONSHIPS = f"""
@@ -55,7 +56,8 @@ NODE_LABELS = """
 SELECT node_id, node_label, bool_and(added) AS added
 FROM (
     SELECT node_id, unnest(node_labels) AS node_label, false AS added FROM store_nodes
-    UNION ALL SELECT node_id, node_type, true FROM store_nodes WHERE node_type IN ('Disease', 'Drug')
+    UNION ALL
+    SELECT node_id, node_type, true FROM store_nodes WHERE node_type IN ('Disease', 'Drug')
 )
 WHERE node_label IS NOT NULL GROUP BY ALL
 """
@@ -76,8 +78,10 @@ LEFT JOIN (SELECT DISTINCT * FROM store_relationships) r
 STORE_RECONCILIATION = f"""
 WITH {EXPORT},
 of_nodes AS (
-    SELECT 'node_missing' AS problem, node_id FROM exported_nodes ANTI JOIN store_nodes USING (node_id)
-    UNION ALL SELECT 'node_surplus', node_id FROM store_nodes ANTI JOIN exported_nodes USING (node_id)
+    SELECT 'node_missing' AS problem, node_id
+    FROM exported_nodes ANTI JOIN store_nodes USING (node_id)
+    UNION ALL
+    SELECT 'node_surplus', node_id FROM store_nodes ANTI JOIN exported_nodes USING (node_id)
     UNION ALL
     SELECT 'type_differs', node_id FROM store_nodes s JOIN exported_nodes e USING (node_id)
     WHERE s.node_type IS DISTINCT FROM e.node_type
@@ -86,8 +90,10 @@ of_nodes AS (
     WHERE s.code IS DISTINCT FROM e.code
 )
 SELECT problem, node_id AS first_id, node_id AS second_id FROM of_nodes
-UNION ALL SELECT 'relationship_missing', * FROM (FROM exported_pairs EXCEPT FROM store_relationships)
-UNION ALL SELECT 'relationship_surplus', * FROM (FROM store_relationships EXCEPT FROM exported_pairs)
+UNION ALL
+SELECT 'relationship_missing', * FROM (FROM exported_pairs EXCEPT FROM store_relationships)
+UNION ALL
+SELECT 'relationship_surplus', * FROM (FROM store_relationships EXCEPT FROM exported_pairs)
 """
 
 FEED_PROBLEMS = """

@@ -82,7 +82,8 @@ pairs AS (FROM store_relationships UNION SELECT src_id, dest_id FROM usable)
 SELECT *, (SELECT count(*) FROM pairs WHERE src_id = node_id) AS out_relationships
 FROM (
     FROM latest
-    UNION ALL SELECT node_id, node_type, code, NULL FROM store_nodes ANTI JOIN latest USING (node_id)
+    UNION ALL
+    SELECT node_id, node_type, code, NULL FROM store_nodes ANTI JOIN latest USING (node_id)
 )
 """
 

@@ -35,6 +35,7 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

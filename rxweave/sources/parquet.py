@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rxweave.sources.filesystem import MARK_SUCCESS_OPTION
 
-
-def write_parquet(rows: DataFrame, path: str, mark_success: bool = True) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` to a path that does not exist yet and return a DataFrame that reads them."""
-    rows.write.option(MARK_SUCCESS_OPTION, mark_success).parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -98,7 +98,8 @@ class HeldInteractions(StreamJob):
         return drugs.unionByName(reports, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        named = batch.dropna(subset="drug").groupBy("drug").agg(F.min("received_at").alias("known_at"))
+        treatments = batch.where(F.isnotnull("drug"))
+        named = treatments.groupBy("drug").agg(F.min("received_at").alias("known_at"))
         self.drugs.add(named.join(self.drugs.read(), "drug", "left_anti"), tag)
 
         drugs = self.drugs.read()

@@ -19,6 +19,10 @@ from rxweave.sources.parquet import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark decides on broadcasts by file size. Dictionary encoding could shrink a table of repeated
+# values without limit, and so pass it off as small.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, filesystem.MARK_SUCCESS_OPTION: False}
+
 _scratch_folder = ContextVar("scratch_folder", default=f"rxweave-{uuid.uuid4().hex}")
 
 
@@ -41,7 +45,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame that reads the stored result."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, "table"), mark_success=False)
+    return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **_WRITE_OPTIONS)
 
 
 @contextmanager
@@ -69,7 +73,7 @@ class RollingTable:
         """Store the next generation, then remove the one before it."""
         spark = rows.sparkSession
         path = scratch_path(spark, "state")
-        stored = write_parquet(rows, path, mark_success=False)
+        stored = write_parquet(rows, path, **_WRITE_OPTIONS)
         if self._path:
             _remove(spark, self._path)
         self._path = path

@@ -26,9 +26,9 @@ ODD_CODES = [
     "two\nlines\r\n",
     "tab\tbed",
     "#bell\x07",
-    "é",
-    "é",
-    "ｚ",
+    "\u00e9",
+    "e\u0301",
+    "\uff5a",
     "\U0001d6c2",
     "x" * 2000,
 ]
@@ -36,8 +36,21 @@ EXTREME_IDS = [-(2**63), -5, 0, 2**32, 2**63 - 1]
 
 DELIVERY = {
     "plain.tsv": ["Disease\tDrug", "A\t007", "A\t007", "B\t7", "\tlone", "C", "D\tx\tsurplus"],
-    "marked.tsv": ["﻿", " \t", '﻿note\t"DRUG2"\tdrug1\r', '"a\tb"\t7\t007\r', "\r", "\t\tx"],
-    "quotes.tsv": ["Drug\tDisease\tdrug", '5" patch\t"E"\tz', '"a"b\t""\t', '"open\t x "y"', '"\t"'],
+    "marked.tsv": [
+        "\ufeff",
+        " \t",
+        '\ufeffnote\t"DRUG2"\tdrug1\r',
+        '"a\tb"\t7\t007\r',
+        "\r",
+        "\t\tx",
+    ],
+    "quotes.tsv": [
+        "Drug\tDisease\tdrug",
+        '5" patch\t"E"\tz',
+        '"a"b\t""\t',
+        '"open\t x "y"',
+        '"\t"',
+    ],
     "both.tsv": ["Drug1\tDrug2\tDisease\tDrug", "p\tq\tF\tx"],
     "header-only.tsv": ["Drug1\tDrug2"],
     "unusable.tsv": ["Condition\tDrug", "G\tx", "G"],
@@ -112,7 +125,8 @@ def _by_id(draw: random.Random) -> dict[str, list[tuple]]:
     edges += [(*draw.choices(drugs, k=2), 2) for _ in range(25)]
     edges += [(drugs[3], draw.choice(drugs), 2) for _ in range(20)]
     edges += [(*draw.choices(anything, k=2), draw.choice([1, 2, 3])) for _ in range(25)]
-    edges += [(*pair, 2) for pair in pairwise(chain)] + [(305, 303, 2), (902, 902, 2), (903, 904, 1)]
+    edges += [(*pair, 2) for pair in pairwise(chain)]
+    edges += [(305, 303, 2), (902, 902, 2), (903, 904, 1)]
     labels = [["Vertex"], ["Vertex"], [], ["Vertex", "Drug", "Drug"], ["Disease", None]]
     nodes = [(node, type_name(), code("D"), draw.choice(labels)) for node in anything[::2] + [960]]
     nodes += [(node, "Drug", text, ["Vertex"]) for node, _, text in vertices if node in drugs[1::4]]

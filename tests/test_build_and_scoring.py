@@ -61,7 +61,8 @@ def test_scores_and_flags(clinic):
 
 @pytest.mark.parametrize("seeds", [[], [2, 3, 99, None]])
 def test_only_diseases_act_as_focus(clinic, seeds):
-    assert dict(rows_of(score_drugs(clinic, seeds), "id", "score")) == {2: 2, 3: 2, 4: 0, 5: 0, 6: 0}
+    scores = dict(rows_of(score_drugs(clinic, seeds), "id", "score"))
+    assert scores == {2: 2, 3: 2, 4: 0, 5: 0, 6: 0}
 
 
 def test_exposure_for_all_or_given_seeds(clinic):
@@ -139,8 +140,10 @@ def test_merging_the_same_lists_again_adds_nothing(clinic, odd_lists):
 
 
 def test_merging_duplicates_moves_edges_and_is_final(spark):
-    vertices = [(5, DRUG, "ab"), (3, DRUG, " AB"), (4, DISEASE, "ab"), (6, DRUG, " "), (7, DRUG, "")]
-    graph = Graph.from_rows(spark, vertices, [(4, 5, TREATS), (3, 5, INTERACTS), (5, 99, INTERACTS)])
+    drugs = {5: "ab", 3: " AB", 6: " ", 7: ""}
+    vertices = [(4, DISEASE, "ab"), *((drug, DRUG, code) for drug, code in drugs.items())]
+    edges = [(4, 5, TREATS), (3, 5, INTERACTS), (5, 99, INTERACTS)]
+    graph = Graph.from_rows(spark, vertices, edges)
     merged = merge_vertices(graph, duplicate_groups(graph.vertices)).materialized()
     assert sorted(rows_of(merged.edges)) == [(3, 3, INTERACTS), (3, 99, INTERACTS), (4, 3, TREATS)]
     assert sorted(rows_of(duplicate_groups(merged.vertices))) == [(v, v, 1) for v in (3, 4, 6, 7)]

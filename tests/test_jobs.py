@@ -43,7 +43,8 @@ def built(spark, tmp_path_factory):
 
 def test_a_build_writes_graphml_and_the_report(built):
     assert (built.folder / "out/log.txt").read_text() == SUMMARY
-    assert f'source="n{DRUG_C}" target="n{DRUG_A}"' in document_text(built.folder / "out/graph.graphml")
+    graphml = document_text(built.folder / "out/graph.graphml")
+    assert f'source="n{DRUG_C}" target="n{DRUG_A}"' in graphml
 
 
 def test_a_second_build_does_not_overwrite_the_first(spark, built, tmp_path):
@@ -109,7 +110,8 @@ def test_exporting_by_code_reuses_nodes_and_repeats_harmlessly(spark, clinic, tm
     store_jobs.export_graph(store, clinic)
     treatments = frame(spark, [("Dis1", "Dr1"), ("Dis1", "new")], "disease string, drug string")
     interactions = frame(spark, [("new", "Dr1")], "drug1 string, drug2 string")
-    first = rows_of(store_jobs.export_lists(store, treatments, interactions), "dest_code", "outcome")
+    exported = store_jobs.export_lists(store, treatments, interactions)
+    first = rows_of(exported, "dest_code", "outcome")
     assert_same_rows(first, [("Dr1", "matched"), ("new", "inserted"), ("Dr1", "inserted")])
     nodes, relationships = contents(store)
     assert nodes[8:] == [(8, "Drug", "new", ["Vertex"], None)]

@@ -47,7 +47,8 @@ def test_predictions_ignore_later_labels_and_the_order_of_a_pair(spark):
     draw = random.Random(6)
     pairs = [draw.sample(range(24), 2) for _ in range(100)]
     training = [(-1 - n, a, b, int(a // 6 == b // 6)) for n, (a, b) in enumerate(pairs)]
-    later = [(0, 2, 3, 1), (1, 3, 2, 0), (2, 2, 15, 1), (3, 15, 2, None), (4, None, 2, 1), (5, 2, None, 0)]
+    later = [(0, 2, 3, 1), (1, 3, 2, 0), (2, 2, 15, 1), (3, 15, 2, None)]
+    later += [(4, None, 2, 1), (5, 2, None, 0)]
     assays, edges = frame(spark, training + later, ASSAYS), edge_frame(spark, ring_of_cliques(4, 6))
     predicted = predict_pairs(assays, edges, F.col("assay_id") < 0)
     chances = dict(rows_of(predicted, "assay_id", "probability"))

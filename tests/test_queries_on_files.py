@@ -33,7 +33,7 @@ def parsed_delivery(dataset):
     lines = dataset.sql("SELECT file_name, line_no, line_text FROM edge_list_lines")
     edge_rows, audit = [], []
     for name, numbered in brute_force.grouped((row[0], row[1:]) for row in lines).items():
-        cleaned = [(n, text.removeprefix("﻿").removesuffix("\r")) for n, text in sorted(numbered)]
+        cleaned = [(n, s.removeprefix("\ufeff").removesuffix("\r")) for n, s in sorted(numbered)]
         filled = [(n, brute_force.split_fields(text)) for n, text in cleaned if text.strip(" \t")]
         header = [field.lower() for field in filled[0][1]] if filled else []
         kind = next((k for k, names in HEADERS.items() if set(names) <= set(header)), "rejected")
@@ -49,7 +49,7 @@ def parsed_delivery(dataset):
 
 @query(ingest.build_graph_job)
 def test_build_reports_the_size_of_the_raw_lists(result, dataset):
-    lists = [dataset.sql(f"SELECT {', '.join(names)} FROM {kind}") for kind, names in HEADERS.items()]
+    lists = [dataset.sql(f"SELECT {a}, {b} FROM {kind}") for kind, (a, b) in HEADERS.items()]
     assert result.rows(SUMMARY) == [summary_of_lists(*lists)]
 
 
@@ -67,7 +67,9 @@ def test_load_reports_the_size_of_the_release(result, dataset):
 
 @query(ingest.read_edge_list_files)
 def test_each_file_is_read_by_its_own_header(result, dataset):
-    schema = "file_name string, line_no bigint, list_kind string, left_code string, right_code string"
+    schema = (
+        "file_name string, line_no bigint, list_kind string, left_code string, right_code string"
+    )
     assert_same_rows(result.rows(schema), parsed_delivery(dataset)[0])
 
 
@@ -82,7 +84,8 @@ def test_audit_counts_lines_of_the_wrong_width(result, dataset):
 
 @query(store.export_and_score_job)
 def test_report_has_the_counts_and_the_flagged_drugs(result, dataset):
-    flagged = dataset.sql(f"SELECT vertex_id, code FROM ({scoring_sql.INTERACTION_SCORES}) WHERE flagged")
+    scores = scoring_sql.INTERACTION_SCORES
+    flagged = dataset.sql(f"SELECT vertex_id, code FROM ({scores}) WHERE flagged")
     edges, vertices, components = saved_summary(dataset)
     lines = [
         f"Edges: {edges}",
@@ -105,7 +108,7 @@ def test_graphml_reads_back_as_the_release(result, dataset):
         for src, dst, kind in dataset.sql("FROM saved_edges")
     ]
     for vertex, is_drug, code in dataset.sql("FROM saved_vertices"):
-        text = "null" if code is None else re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f]", "�", code)
+        text = "null" if code is None else re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f]", "\ufffd", code)
         look = (f"Drug {text}", 255, 0, 0) if is_drug else (f"Disease {text}", 0, 0, 255)
         expected.append(("node", f"n{vertex}", None, *look, None))
     assert_same_rows([row[:3] + row[4:] for row in rows], expected)
@@ -124,7 +127,7 @@ def test_largest_component_keeps_its_vertices_and_edges(result, dataset):
     largest = min(sizes, key=lambda label: (-sizes[label], label), default=None)
     assert_same_rows(
         result.rows("vertex_id bigint, vertex_type int, code string, out_edges bigint"),
-        [(*row, out_edges[vertex]) for vertex, row in vertices.items() if labels[vertex] == largest],
+        [(*row, out_edges[v]) for v, row in vertices.items() if labels[v] == largest],
     )
 
 
@@ -146,5 +149,6 @@ def test_merge_keeps_saved_ids_and_counts_new_edges(result, dataset):
     assert all(new not in used if old is None else new == old for _, _, old, new, _ in rows)
 
     listed_edges = dataset.sql(f"WITH {RAW_GRAPH} FROM raw_edges")
-    added = {(ids[kind - 1, src], ids[1, dst], kind) for kind, src, dst in listed_edges} - saved_edges
+    resolved = {(ids[kind - 1, src], ids[1, dst], kind) for kind, src, dst in listed_edges}
+    added = resolved - saved_edges
     assert {row[3]: row[4] for row in rows if row[4]} == Counter(edge[0] for edge in added)

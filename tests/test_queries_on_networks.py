@@ -14,7 +14,7 @@ EDGES = "SELECT src_id, dst_id FROM saved_edges"
 INTERACTIONS = f"{EDGES} WHERE attr = 2"
 FEED_EDGES = "SELECT src_id, dest_id FROM triplet_feed WHERE src_id NOTNULL AND dest_id NOTNULL"
 TYPES = "SELECT vertex_id, vertex_type FROM saved_vertices"
-FOCUS = "SELECT vertex_id FROM saved_vertices WHERE vertex_type = 0 AND vertex_id IN (FROM focus_ids)"
+FOCUS = f"{TYPES} WHERE vertex_type = 0 AND vertex_id IN (FROM focus_ids)"
 
 
 def saved_components(dataset):
@@ -81,7 +81,8 @@ def test_streamed_vertex_registry(result, dataset):
 
 @query(network.strongly_connected_drugs)
 def test_strong_components(result, dataset):
-    expected = brute_force.with_group_sizes(brute_force.strong_components(dataset.sql(INTERACTIONS)))
+    labels = brute_force.strong_components(dataset.sql(INTERACTIONS))
+    expected = brute_force.with_group_sizes(labels)
     assert_same_rows(result.rows("drug_id bigint, group_id bigint, group_size bigint"), expected)
 
 
@@ -153,7 +154,7 @@ def test_hops_from_focus(result, dataset):
     frontier, hops, expected = {start: start for start in dataset.column(FOCUS)}, 0, []
     while frontier:
         arrivals = brute_force.grouped(
-            (drug, start) for v, start in frontier.items() for drug in links.get(v, set()) & unreached
+            (drug, frontier[v]) for v in frontier for drug in links.get(v, set()) & unreached
         )
         frontier, hops = {drug: min(starts) for drug, starts in arrivals.items()}, hops + 1
         unreached -= frontier.keys()
@@ -197,7 +198,8 @@ def test_summed_messages(result, dataset):
 
 @query(scoring.propagate_max)
 def test_greatest_message(result, dataset):
-    own = dict(dataset.sql(f"SELECT vertex_id, focus_edges FROM ({scoring_sql.INTERACTION_SCORES})"))
+    scores = scoring_sql.INTERACTION_SCORES
+    own = dict(dataset.sql(f"SELECT vertex_id, focus_edges FROM ({scores})"))
     arcs = brute_force.successors(dataset.sql(EDGES))
     unreached, expected = set(own), []
     for peak in sorted(set(own.values()), reverse=True):
@@ -205,7 +207,8 @@ def test_greatest_message(result, dataset):
         while frontier:
             expected += [(drug, own[drug], peak, hops) for drug in frontier]
             unreached -= frontier
-            frontier, hops = {v for drug in frontier for v in arcs.get(drug, ())} & unreached, hops + 1
+            frontier = {v for drug in frontier for v in arcs.get(drug, ())} & unreached
+            hops += 1
     rows = result.rows("vertex_id bigint, focus_edges bigint, peak bigint, hops int")
     assert_same_rows(rows, expected)
 

@@ -38,7 +38,8 @@ def test_running_size(result, dataset):
 @query(estimates.approx_heavy_drugs)
 def test_heavy_drugs(result, dataset):
     rows = result.rows("drug string, mentions bigint, total_mentions bigint")
-    counts = Counter(filter(None, dataset.column("SELECT unnest([drug1, drug2]) FROM interactions")))
+    mentioned = dataset.column("SELECT unnest([drug1, drug2]) FROM interactions")
+    counts = Counter(filter(None, mentioned))
     total = counts.total()
     assert {row[0] for row in rows} >= {drug for drug in counts if counts[drug] >= total / 500}
     for drug, mentions, reported_total in rows:
@@ -110,7 +111,7 @@ def test_embeddings_are_unit_vectors_that_rank_the_assays(result, dataset):
     assert_same_rows([row[:2] for row in rows], [(drug, len(links[drug])) for drug in links])
     vectors = {drug: vector for drug, _, vector in rows}
     assert all(len(v) == 32 and math.hypot(*v) == pytest.approx(1) for v in vectors.values())
-    assays = dataset.sql("SELECT drug1, drug2, interacts FROM pair_assays WHERE interacts IN (0, 1)")
+    assays = dataset.sql("SELECT drug1, drug2, interacts FROM pair_assays WHERE interacts NOTNULL")
     scored = [
         (sum(x * y for x, y in zip(vectors[first], vectors[second], strict=True)), label)
         for first, second, label in assays
@@ -126,7 +127,7 @@ def test_predictions_cover_and_rank_the_later_assays(result, dataset):
     labels = dict(dataset.sql(later))
     assert sorted(assay for assay, _ in rows) == sorted(labels)
     assert all(0 <= probability <= 1 for _, probability in rows)
-    scored = [(probability, labels[assay]) for assay, probability in rows if labels[assay] in (0, 1)]
+    scored = [(chance, labels[assay]) for assay, chance in rows if labels[assay] in (0, 1)]
     assert len(scored) < ENOUGH_EXAMPLES or brute_force.area_under_roc(scored) >= 0.7
 
 

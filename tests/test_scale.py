@@ -18,8 +18,13 @@ from rxweave.operators.components import label_components
 from rxweave.operators.cores import core_numbers
 from rxweave.operators.iteration import Adjacency
 from rxweave.operators.ranking import dense_index, rank_within, top_k
-from rxweave.operators.similarity import Threshold, likely_similar_pairs, nearest_sets, similar_pairs
-from rxweave.operators.skew import TILE_ROWS, count_up, fan_out_join, with_group_size
+from rxweave.operators.similarity import (
+    Threshold,
+    likely_similar_pairs,
+    nearest_sets,
+    similar_pairs,
+)
+from rxweave.operators.skew import MIN_TASK_ROWS, count_up, fan_out_join, with_group_size
 from rxweave.operators.sketches import heavy_items
 from rxweave.operators.strong_components import strong_components
 from rxweave.operators.subgraphs import sample_outgoing
@@ -74,7 +79,8 @@ def sets_with_hubs(seed):
 
 
 def member_frame(spark, sets):
-    return frame(spark, [(owner, item) for owner in sets for item in sets[owner]], "id int, item int")
+    members = [(owner, item) for owner, items in sets.items() for item in items]
+    return frame(spark, members, "id int, item int")
 
 
 def test_a_lookup_after_grouping_by_the_hot_key_is_split(skewed):
@@ -84,7 +90,7 @@ def test_a_lookup_after_grouping_by_the_hot_key_is_split(skewed):
 
 
 def test_a_hub_is_spread_over_the_partitions_of_an_adjacency(cluster, skewed):
-    with Adjacency(skewed, shard_rows=1000) as adjacency:
+    with Adjacency(skewed, min_rows=1000) as adjacency:
         followed = adjacency.follow(cluster.range(60_000))
         assert followed.count() == 60_000
         assert largest_partition_share(followed) < 0.15
@@ -93,7 +99,7 @@ def test_a_hub_is_spread_over_the_partitions_of_an_adjacency(cluster, skewed):
 def test_a_many_to_many_join_is_tiled_without_losing_rows(cluster):
     left = frame(cluster, [(0, n) for n in range(60)] + [(1, 1), (1, 1), (2, 2)], "key int, a int")
     right = frame(cluster, [(n % 2, n) for n in range(100)] + [(None, 0)], "key int, b int")
-    joined = fan_out_join(left, right, "key", tile_rows=8)
+    joined = fan_out_join(left, right, "key", min_rows=64)
     assert_same_rows(rows_of(joined), rows_of(left.join(right, "key")))
     assert largest_partition_share(joined) < 0.25
 
@@ -114,7 +120,7 @@ def test_top_k_is_limited_before_the_shuffle(skewed, capsys):
 
 
 def test_counting_up_crosses_block_boundaries(spark):
-    counts = [0, 1, TILE_ROWS, 2 * TILE_ROWS + 1]
+    counts = [0, 1, MIN_TASK_ROWS, 2 * MIN_TASK_ROWS + 1]
     counted = count_up(frame(spark, zip(counts), "total int"), F.col("total"), "n")
     assert sorted(rows_of(counted)) == [(total, n) for total in counts for n in range(total)]
 
@@ -190,7 +196,8 @@ def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(spark, hub_factor):
         weights = Counter()
         for item in items:
             for other in holders[item]:
-                weights.update({e: outward[owner, item] * outward[other, e] for e in sets[other] - items})
+                for end in sets[other] - items:
+                    weights[end] += outward[owner, item] * outward[other, end]
         best = sorted(weights, key=lambda end, weights=weights: (-weights[end], end))[:4]
         expected += [(owner, end, weights[end], rank) for rank, end in enumerate(best, 1)]
     schema = "src bigint, dst bigint, weight bigint"
@@ -202,10 +209,13 @@ def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(spark, hub_factor):
 def test_triangles_are_estimated_from_a_sample(spark):
     sizes = [4] * 3000 + [60]
     pairs = [
-        pair for n, size in enumerate(sizes) for pair in combinations(range(100 * n, 100 * n + size), 2)
+        (100 * clique + first, 100 * clique + second)
+        for clique, size in enumerate(sizes)
+        for first, second in combinations(range(size), 2)
     ]
     truth = sum(size * (size - 1) * (size - 2) // 6 for size in sizes)
-    estimate = estimate_transitivity(edge_frame(spark, pairs), relative_error=0.03).first().triangles
+    edges = edge_frame(spark, pairs)
+    estimate = estimate_transitivity(edges, relative_error=0.03).first().triangles
     assert 0 < abs(estimate - truth) < 0.1 * truth
 
 

@@ -149,7 +149,7 @@ class TestVersionedTable:
             table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("bigint")))
         assert rows_of(self.table(spark, tmp_path).read()) == [(1, 10)]
 
-    def test_increments_count_once_through_repeats_and_snapshots(self, spark, tmp_path, monkeypatch):
+    def test_increments_count_once_despite_repeats(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
         table = self.table(spark, tmp_path, key=["key"], merge={"value": F.sum})
         for tag in "aabccd":

@@ -92,7 +92,11 @@ def test_registered_ids_never_change(spark, source, folder):
     second = catch_up(job, treatments.send(report("a", "x", 2)))
     assert_same_rows(
         second,
-        [("Disease", "m", 0, day(5), 1), ("Drug", "x", 1, day(2), 3), ("Disease", "a", 2, day(2), 1)],
+        [
+            ("Disease", "m", 0, day(5), 1),
+            ("Drug", "x", 1, day(2), 3),
+            ("Disease", "a", 2, day(2), 1),
+        ],
     )
 
 
@@ -109,7 +113,8 @@ def test_reports_wait_for_their_drugs_across_restarts(spark, source, folder):
     twice = report("a", "b", 1), report("a", "b", 1)
     held = catch_up(job, treatments.send(report("d", "a", 0)), reports.send(*twice))
     assert held == [("a", "b", 2, 2, None)]
-    released = catch_up(job, treatments.send(report(None, "b", 3)), reports.send(report("a", "b", 4)))
+    streams = treatments.send(report(None, "b", 3)), reports.send(report("a", "b", 4))
+    released = catch_up(job, *streams)
     assert released == [("a", "b", 3, 2, day(3))]
     assert job.edges.read().count() == 3 and job.waiting.read().isEmpty()
 
