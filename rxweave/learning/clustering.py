@@ -13,7 +13,7 @@ from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
 
-def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 3) -> DataFrame:
+def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 4) -> DataFrame:
     """``(disease, cluster_id, cluster_size, typical_drugs)`` from distinct treatment pairs.
 
     The areas are the modularity communities of the disease-drug graph, so their number follows

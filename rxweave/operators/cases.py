@@ -66,9 +66,7 @@ def flagged_per_case(graph: Graph, cases: DataFrame) -> DataFrame:
     )
 
 
-def clashes_across_diseases(
-    pairs: DataFrame, options: DataFrame, formulary: Formulary
-) -> DataFrame:
+def clashes_across_diseases(pairs: DataFrame, options: DataFrame) -> DataFrame:
     """The ``(src, dst)`` pairs, once per case in which the two drugs treat different diseases.
 
     ``disease_pairs`` counts the ways to choose these two diseases. ``options`` are the cases'
@@ -76,11 +74,10 @@ def clashes_across_diseases(
     """
     probes = expand_lighter_end(pairs, options.withColumnRenamed("drug_id", "id"))
     coverage = options.groupBy(*_CASE_DRUG).count().toDF("case_id", "other", "other_diseases")
-    also_treats = formulary.treatments.select("disease_id", "drug_id", F.lit(1))
-    also_treats = also_treats.toDF("disease_id", "other", "same_disease")
+    also_treats = options.withColumnRenamed("drug_id", "other").withColumn("same_disease", F.lit(1))
     probes = lookup(probes, coverage, ["case_id", "other"])
     return (
-        lookup(probes, also_treats, ["disease_id", "other"], "left")
+        lookup(probes, also_treats, [*_CASE_DISEASE, "other"], "left")
         .groupBy("case_id", *pairs.columns)
         .agg(F.sum(F.col("other_diseases") - F.zeroifnull("same_disease")).alias("disease_pairs"))
         .where(F.col("disease_pairs") > 0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ class Partition:
 
 
 def modularity_hierarchy(
-    edges: DataFrame, max_levels: int = 8, sweeps: int = 4, min_gain: float = 0.01
+    edges: DataFrame, max_levels: int = 8, sweeps: int = 3, min_gain: float = 0.02
 ) -> list[Partition]:
     """Ever coarser partitions of the linked vertices, each nested in the next.
 
@@ -86,43 +85,49 @@ def _with_degrees(arcs: DataFrame) -> DataFrame:
 
 
 def _move_vertices(arcs: DataFrame, total_weight: float, sweeps: int) -> DataFrame:
-    """``(id, community)`` after letting every vertex join the community that it gains most from.
+    """``(id, community)`` after letting the vertices join the communities that they gain most from.
 
-    Sweeps alternate between allowing moves up and down a random order of the communities, so two
-    vertices never just swap places.
+    Two lone vertices that choose each other would just swap places, so between those only the
+    smaller may move (Lu, Halappanavar and Kalyanaraman, "Parallel heuristics for scalable community
+    detection", 2015).
     """
-    is_own = F.col("src") == F.col("dst")
-    others_volume = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others_volume / total_weight)
-    directions = cycle((1, -1))
+    both_alone = F.col("current.alone") & F.col("best.alone")
+    stays = both_alone & (F.col("best") < F.col("current"))
+    chosen = F.when(stays, F.col("current")).otherwise(F.col("best"))["community"]
     with Adjacency(arcs) as adjacency:
 
         def sweep(state: DataFrame) -> DataFrame:
-            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-            offers = (
-                adjacency.follow(lookup(state, volumes, "community"))
-                .groupBy(F.col("dst").alias("id"), "community")
-                .agg(
-                    F.sum(F.when(is_own, 0).otherwise(F.col("weight"))).alias("pull"),
-                    F.bool_or(is_own).alias("own"),
-                    F.max("volume").alias("volume"),
-                    F.max("dst_degree").alias("degree"),
-                )
+            communities = state.groupBy("community").agg(
+                F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
             )
-            choices = offers.groupBy("id").agg(
-                F.max(F.struct(gain, "own", "community"))["community"].alias("best"),
-                F.max_by("community", "own").alias("current"),
-                F.max("degree").alias("degree"),
-            )
-            allowed = next(directions) * (F.hash("best").cast("bigint") - F.hash("current")) > 0
-            community = F.when(allowed, F.col("best")).otherwise(F.col("current"))
-            return choices.select("id", community.alias("community"), "degree")
+            heard = adjacency.follow(lookup(state, communities, "community"))
+            return _wishes(heard, total_weight).select("id", chosen.alias("community"), "degree")
 
-        alone = arcs.where(is_own).select("src", "dst", "dst_degree")
-        settled = repeat(alone.toDF("id", "community", "degree"), sweep, sweeps, stride=1)
+        loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree")
+        settled = repeat(loops.toDF("id", "community", "degree"), sweep, sweeps, stride=1)
     return settled.select("id", "community")
 
 
+def _wishes(heard: DataFrame, total_weight: float) -> DataFrame:
+    """Each vertex's ``current`` and ``best`` community, both as ``(volume, community, alone)``."""
+    is_own = F.col("src") == F.col("dst")
+    offers = heard.groupBy(F.col("dst").alias("id"), "community").agg(
+        F.sum(F.when(is_own, 0).otherwise(F.col("weight"))).alias("pull"),
+        F.bool_or(is_own).alias("own"),
+        F.bool_or("alone").alias("alone"),
+        F.max("volume").alias("volume"),
+        F.max("dst_degree").alias("degree"),
+    )
+    others_volume = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
+    gain = F.col("pull") - F.col("degree") * (others_volume / total_weight)
+    offer = F.struct("volume", "community", "alone")
+    return offers.groupBy("id").agg(
+        F.max_by(offer, F.struct(gain, "own", "community")).alias("best"),
+        F.max_by(offer, "own").alias("current"),
+        F.max("degree").alias("degree"),
+    )
+
+
 def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
     between = lookup_ends(arcs, moves).groupBy("src_community", "dst_community").sum("weight")
     return _with_degrees(between.toDF("src", "dst", "weight"))

@@ -98,21 +98,37 @@ def largest_component(graph: Graph) -> Graph:
     return Graph(sound.among(members), lookup(sound.edges, members.toDF("src"), "src", "left_semi"))
 
 
-def merge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Update ``(id, component)`` labels for further edges, without revisiting the old edges.
+def bridge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """How further edges join up known components, without revisiting the old edges.
 
-    Returns ``(id, old_component, component)`` for every vertex of a component that the new edges
-    touch; ``old_component`` is null for a vertex not seen before.
+    ``labels`` are the ``(id, component)`` of at least the known ends of the new edges. Returns
+    ``(id, component)``, where ``id`` is a touched component or a vertex not seen before.
     """
     bridges = lookup_ends(new_edges, labels, "left").select(
         F.coalesce("src_component", "src").alias("src"),
         F.coalesce("dst_component", "dst").alias("dst"),
     )
-    merged = label_components(materialize(bridges.distinct()))
-    old = labels.withColumnRenamed("component", "old_component")
-    relabelled = lookup(old, merged.withColumnRenamed("id", "old_component"), "old_component")
-    added = merged.join(labels, "id", "left_anti")
-    return relabelled.unionByName(added, allowMissingColumns=True)
+    return label_components(materialize(bridges.distinct()))
+
+
+def describe_merges(graph: Graph, new_edges: DataFrame) -> DataFrame:
+    """The components that further edges create, extend or join together.
+
+    Returns ``(component, nodes, new_nodes, old_components)``.
+    """
+    labels = materialize(connected_components(graph))
+    old_sizes = labels.groupBy("component").count().toDF("id", "old_size")
+    return (
+        bridge_components(labels, new_edges)
+        .join(old_sizes, "id", "left")
+        .groupBy("component")
+        .agg(
+            F.sum(F.coalesce("old_size", F.lit(1))).alias("nodes"),
+            F.count_if(F.isnull("old_size")).alias("new_nodes"),
+            F.count("old_size").alias("old_components"),
+        )
+        .where((F.col("new_nodes") > 0) | (F.col("old_components") > 1))
+    )
 
 
 def _group_vertices(edges: DataFrame, level: int, chunk_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
-from rxweave.operators.skew import MIN_TASK_ROWS, Salting, Workload
+from rxweave.operators.skew import Salting, Workload
 from rxweave.workspace import RollingTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,8 +27,8 @@ class Adjacency:
     lost with its executor is rebuilt from them.
     """
 
-    def __init__(self, arcs: DataFrame, min_rows: int = MIN_TASK_ROWS) -> None:
-        load = Workload.measure(arcs.groupBy("src").count(), F.col("count"), min_rows)
+    def __init__(self, arcs: DataFrame) -> None:
+        load = Workload.measure(arcs.groupBy("src").count(), F.col("count"))
         self._hubs = Salting("src", {hub.src: shards for hub, shards in load.pieces.items()})
         self._keys = ["src"]
         if self._hubs.shards:

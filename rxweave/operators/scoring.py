@@ -15,6 +15,7 @@ from rxweave.functions.vertices import checked_type
 from rxweave.graph import Graph, Seeds
 from rxweave.model import DISEASE, DRUG
 from rxweave.operators.skew import lookup
+from rxweave.workspace import materialize
 
 # Points for each edge into a drug, and the score that raises a flag.
 FOCUS_POINTS = 1
@@ -29,12 +30,8 @@ def score(treatment_edges: str = "focus_edges") -> Column:
 
 def scoring_sources(graph: Graph, focus: Seeds) -> DataFrame:
     """``(src, from_drug)`` for the vertices whose edges score: focus diseases and all drugs."""
-    is_drug = F.col("type") == DRUG
-    is_focus = (F.col("type") == DISEASE) & (F.col("in_focus") == 1)
-    marked = graph.mark_seeds(focus, "in_focus").vertices
-    return marked.where(is_drug | is_focus).select(
-        F.col("id").alias("src"), is_drug.alias("from_drug")
-    )
+    sources = graph.of_type(DRUG).unionByName(graph.among(focus, DISEASE))
+    return sources.select("id", F.col("type") == DRUG).toDF("src", "from_drug")
 
 
 def count_scoring_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def grade_exposure(graph: Graph, seeds: Seeds | None = None) -> DataFrame:
     A seed disease has 1. A drug has 1 if it treats a seed, and 2 if an interaction also points
     at it. Everything else has 0.
     """
-    seeds = graph.sources(DISEASE, DRUG) if seeds is None else seeds
+    seeds = materialize(graph.sources(DISEASE, DRUG)) if seeds is None else seeds
     counts = count_scoring_edges(graph.edges, scoring_sources(graph, seeds))
     exposure = (
         F.when(F.col("type") == DISEASE, F.col("in_focus"))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 # The most keys that are split. Any other key has less than a thousandth of the work.
 MAX_HOT_KEYS = 1000
 
-# Fewer rows than the first are not worth a task; more than the second deserve another.
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 1_000_000
+# The session setting for the fewest rows that are worth a task of their own, and its default.
+MIN_TASK_ROWS_SETTING = "spark.rxweave.minTaskRows"
+DEFAULT_MIN_TASK_ROWS = 20_000
+
+# A task with this many times those rows is split even if no core is idle.
+_MAX_TASK_FACTOR = 50
 
 # Hot keys are cut finer than partitions, so that hashing the pieces evens out.
 _PIECES_PER_PARTITION = 4
@@ -29,10 +32,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, rows: float, min_rows: int = MIN_TASK_ROWS) -> int:
+def min_task_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task; no key with fewer is split."""
+    return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
+
+
+def partitions_for(spark: SparkSession, rows: float) -> int:
     """Enough partitions for this much work to keep all cores busy, within the session's number."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
-    return min(max(busy, math.ceil(rows / MAX_TASK_ROWS), 1), shuffle_partitions(spark))
+    small_tasks = rows / min_task_rows(spark)
+    busy = min(spark.sparkContext.defaultParallelism, small_tasks)
+    return min(math.ceil(max(busy, small_tasks / _MAX_TASK_FACTOR, 1)), shuffle_partitions(spark))
 
 
 def lookup(
@@ -43,8 +52,8 @@ def lookup(
     Adaptive execution splits a hot key only when both inputs come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A plain join forfeits that whenever the
     table was just grouped by the key, or the result is about to be. Null-safe equality partitions
-    by expressions of its own, so this join always qualifies. Whether the table is small enough to
-    broadcast instead is left to Spark's size check.
+    by expressions of its own, so this join qualifies, unless an input is itself a lookup on the
+    same key and was not materialized. Whether to broadcast instead is left to Spark's size check.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -69,11 +78,11 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0, sharing a large count among the tasks."""
     last = F.greatest(count.cast("bigint") - 1, F.lit(0))
-    blocks = rows.where(count > 0).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), last, F.lit(MIN_TASK_ROWS).cast("bigint")))
-    )
+    width = F.lit(min_task_rows(rows.sparkSession)).cast("bigint")
+    starts = F.sequence(F.lit(0), last, width)
+    blocks = rows.where(count > 0).withColumn("_block", F.explode(starts))
     spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    numbers = F.sequence("_block", F.least(F.col("_block") + MIN_TASK_ROWS - 1, last))
+    numbers = F.sequence("_block", F.least(F.col("_block") + width - 1, last))
     return spread.withColumn(name, F.explode(numbers)).drop("_block")
 
 
@@ -86,8 +95,9 @@ class Workload:
     pieces: Mapping[Row, int]
 
     @classmethod
-    def measure(cls, keys: DataFrame, work: Column, min_rows: int) -> Workload:
+    def measure(cls, keys: DataFrame, work: Column) -> Workload:
         """From one row per key. Only the heaviest keys and one sum for the rest are collected."""
+        min_rows = min_task_rows(keys.sparkSession)
         heavy = F.when(work > min_rows, F.struct(*keys.columns)).alias("heavy")
         sums = (
             keys.groupBy(heavy)
@@ -97,7 +107,7 @@ class Workload:
         )
         complete = len(sums) <= MAX_HOT_KEYS
         total = sum(row.work for row in sums) if complete else keys.agg(F.sum(work)).first()[0]
-        partitions = partitions_for(keys.sparkSession, total, min_rows)
+        partitions = partitions_for(keys.sparkSession, total)
         piece = max(total / (partitions * _PIECES_PER_PARTITION), min_rows)
         hot = [row for row in sums if row.heavy and row.work > piece]
         return cls(total, partitions, {row.heavy: math.ceil(row.work / piece) for row in hot})
@@ -120,13 +130,11 @@ class Salting:
 
     def _shard_count(self) -> Column:
         key = F.col(self.key)
-        counts = F.create_map(*[F.lit(item) for entry in self.shards.items() for item in entry])
+        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
         return F.when(key.isin(list(self.shards)), counts[key]).otherwise(1)
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, min_rows: int = MIN_TASK_ROWS
-) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner many-to-many join whose output is spread evenly over the tasks.
 
     A key with more than its share of the work is cut into near-square tiles, one for each
@@ -142,7 +150,7 @@ def fan_out_join(
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
     )
     rows_in_and_out = (F.col("lefts") + 1.0) * (F.col("rights") + 1.0)
-    load = Workload.measure(sizes, rows_in_and_out, min_rows)
+    load = Workload.measure(sizes, rows_in_and_out)
     tile = []
     if load.pieces:
         shapes = {hot.key: _tiling(hot.lefts, hot.rights, n) for hot, n in load.pieces.items()}

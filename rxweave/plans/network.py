@@ -16,7 +16,6 @@ from rxweave.operators.skew import with_group_size
 from rxweave.operators.strong_components import strong_components
 from rxweave.operators.triangles import count_triangles
 from rxweave.sources.tables import Tables
-from rxweave.workspace import materialize
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +38,9 @@ def component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components that the feed would create in the store, extend or join together."""
     tables = Tables(spark, data_dir)
-    labels = materialize(components.connected_components(graph_by_label(*tables.store())))
-    return (
-        components.merge_components(labels, feed_edges(tables.read("triplet_feed")))
-        .groupBy(F.col("component").alias("component_id"))
-        .agg(
-            F.count("*").alias("nodes"),
-            F.count_if(F.isnull("old_component")).alias("new_nodes"),
-            F.count_if(F.col("id") == F.col("old_component")).alias("old_components"),
-        )
-        .where((F.col("new_nodes") > 0) | (F.col("old_components") > 1))
-    )
+    new_edges = feed_edges(tables.read("triplet_feed"))
+    merges = components.describe_merges(graph_by_label(*tables.store()), new_edges)
+    return merges.withColumnRenamed("component", "component_id")
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def load_graph(
     for path in (vertices_path, edges_path):
         if require_marker and not filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}"):
             raise IncompleteSaveError(f"No finished save at {path}")
-    vertices = _read(spark, vertices_path, VERTEX_COLUMNS, multiLine=True, lineSep="\n")
+    vertices = _read(spark, vertices_path, VERTEX_COLUMNS, multiLine=True)
     edges = _read(spark, edges_path, EDGE_COLUMNS)
     unknown = vertices.where(F.col("type").isNull() | ~F.col("type").isin(*TYPE_NAMES)).first()
     if unknown:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxweave.operators.skew import lookup
 from rxweave.sources import filesystem
 
 # A keyed table is rewritten as one snapshot once it has this many sets of changes.
@@ -73,6 +74,19 @@ class VersionedTable:
         """The content as of now; later writes do not affect the returned DataFrame."""
         return self._content(self._live_commits())
 
+    def versions(self) -> DataFrame:
+        """The stored rows before those of one key are combined, which takes no shuffle."""
+        return self._versions(self._live_commits()).drop("_version")
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The content that agrees with some row of ``wanted`` in all of that row's columns.
+
+        Rows are picked before their versions are combined, so a small batch makes the table be
+        scanned but not shuffled. The columns should therefore be key columns, or ones in which a
+        superseded version cannot match.
+        """
+        return self._content(self._live_commits(), wanted)
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write ``rows`` as the whole table and return them as written, extra columns included."""
         commits = self._live_commits()
@@ -85,9 +99,8 @@ class VersionedTable:
         commits = self._live_commits()
         if self._is_repeat(commits, tag):
             return
-        rows = rows.select(*self._initial.columns)
-        if self._key:
-            rows = rows.withColumn("_version", F.lit(self._next_number(commits)).cast("bigint"))
+        version = F.lit(self._next_number(commits)).cast("bigint")
+        rows = rows.select(*self._initial.columns, version.alias("_version"))
         commits.insert(0, self._write(rows, commits, _CHANGES, tag))
         if self._key and len(commits) > MAX_CHANGE_SETS:
             self._write(self._content(commits), commits, _SNAPSHOT, tag)
@@ -101,20 +114,24 @@ class VersionedTable:
                 break
         return commits
 
-    def _content(self, commits: list[_Commit]) -> DataFrame:
-        base = self._initial
+    def _versions(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._initial
         if commits and commits[-1].kind == _SNAPSHOT:
-            base = self._spark.read.schema(base.schema).parquet(self._folder(commits[-1]))
-        folders = [self._folder(commit) for commit in commits if commit.kind == _CHANGES]
-        if not folders:
-            return base
-        if self._key:
-            base = base.withColumn("_version", F.lit(-1).cast("bigint"))
-        versions = base.union(self._spark.read.schema(base.schema).parquet(*folders))
-        if not self._key:
-            return versions
-        values = [self._combined(name) for name in self._initial.columns if name not in self._key]
-        return versions.groupBy(*self._key).agg(*values).select(*self._initial.columns)
+            rows = self._spark.read.schema(rows.schema).parquet(self._folder(commits[-1]))
+        rows = rows.withColumn("_version", F.lit(-1).cast("bigint"))
+        changes = [self._folder(commit) for commit in commits if commit.kind == _CHANGES]
+        if changes:
+            rows = rows.union(self._spark.read.schema(rows.schema).parquet(*changes))
+        return rows
+
+    def _content(self, commits: list[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._versions(commits)
+        if wanted is not None:
+            rows = lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+        if self._key and any(commit.kind == _CHANGES for commit in commits):
+            values = [name for name in self._initial.columns if name not in self._key]
+            rows = rows.groupBy(*self._key).agg(*map(self._combined, values))
+        return rows.select(*self._initial.columns)
 
     def _combined(self, column: str) -> Column:
         if column in self._merge:

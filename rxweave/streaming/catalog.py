@@ -20,8 +20,6 @@ _PAIR = ["drug1", "drug2"]
 class VertexRegistry(StreamJob):
     """Registers the diseases and drugs of a treatment stream under ids that never change."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.registry = self.table(
@@ -29,19 +27,22 @@ class VertexRegistry(StreamJob):
             "type_name string, code string, vertex_id bigint, "
             "first_received_at timestamp_ntz, mentions bigint",
             key=_VERTEX,
+            merge={"first_received_at": F.min, "mentions": F.sum},
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            vertex_mentions(stream, "received_at")
-            .groupBy(type_name("type").alias("type_name"), "code")
-            .agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("mentions"))
-        )
+        mentions = vertex_mentions(stream, "received_at")
+        return mentions.select(type_name("type").alias("type_name"), "code", "received_at")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        registered = self.registry.read().select(*_VERTEX, F.col("vertex_id").alias("id"))
-        matched = materialize(batch.join(registered, _VERTEX, "left"))
-        new = assign_unused_ids(matched.where(F.isnull("id")), _VERTEX, registered.select("id"))
+        increments = batch.groupBy(*_VERTEX).agg(
+            F.min("received_at").alias("first_received_at"), F.count("*").alias("mentions")
+        )
+        vertex_id = F.col("vertex_id").alias("id")
+        registered = self.registry.matching(batch.select(*_VERTEX)).select(*_VERTEX, vertex_id)
+        matched = materialize(increments.join(registered, _VERTEX, "left"))
+        used = self.registry.versions().select(vertex_id)
+        new = assign_unused_ids(matched.where(F.isnull("id")), _VERTEX, used)
         changes = matched.where(F.isnotnull("id")).unionByName(new)
         self.registry.add(changes.withColumnRenamed("id", "vertex_id"), tag)
 
@@ -100,10 +101,12 @@ class HeldInteractions(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         treatments = batch.where(F.isnotnull("drug"))
         named = treatments.groupBy("drug").agg(F.min("received_at").alias("known_at"))
-        self.drugs.add(named.join(self.drugs.read(), "drug", "left_anti"), tag)
+        known = self.drugs.matching(named.select("drug"))
+        self.drugs.add(named.join(known, "drug", "left_anti"), tag)
 
-        drugs = self.drugs.read()
         reports = self.waiting.read().unionByName(batch.where(F.isnull("drug")).drop("drug"))
+        mentioned = reports.select(F.explode(F.array(*_PAIR)).alias("drug"))
+        drugs = materialize(self.drugs.matching(mentioned))
         for column in _PAIR:
             reports = lookup(reports, drugs.toDF(column, f"{column}_known_at"), column, "left")
         reports = materialize(reports)

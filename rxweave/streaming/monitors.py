@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from rxweave.graph import Graph, Seeds
 from rxweave.model import DRUG, TYPE_NAMES
 from rxweave.operators.cases import clashes_across_diseases, treatment_options
-from rxweave.operators.components import merge_components
+from rxweave.operators.components import bridge_components
+from rxweave.operators.edges import endpoints
 from rxweave.operators.feed import feed_edges
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.scoring import count_scoring_edges, scoring_sources, with_score
-from rxweave.operators.skew import with_group_size
+from rxweave.operators.skew import lookup, with_group_size
 from rxweave.streaming.job import StreamJob
 from rxweave.workspace import materialize
 
@@ -42,7 +43,8 @@ class LiveScores(StreamJob):
             name: F.zeroifnull(name) + F.col(f"new_{name}")
             for name in ("focus_edges", "interaction_edges")
         }
-        changed = increments.join(self.scores.read(), "vertex_id", "left").withColumns(totals)
+        before = self.scores.matching(batch.select(F.col("dst").alias("vertex_id")))
+        changed = increments.join(before, "vertex_id", "left").withColumns(totals)
         self.scores.add(with_score(changed), tag)
 
     def result(self) -> DataFrame:
@@ -60,9 +62,15 @@ class LiveComponents(StreamJob):
         return feed_edges(stream)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merged = merge_components(self.labels.read().toDF("id", "component"), batch)
-        changed = merged.where(~F.col("component").eqNullSafe(F.col("old_component")))
-        self.labels.add(changed.select("id", "component").toDF("node_id", "component_id"), tag)
+        nodes = endpoints(batch).distinct()
+        known = self.labels.matching(nodes.toDF("node_id")).toDF("id", "component")
+        merged = bridge_components(known, batch)
+        added = merged.join(nodes.join(known, "id", "left_anti"), "id")
+        # A label that was given up is never used again, so only current rows can match.
+        renamed = merged.where(F.col("id") != F.col("component")).toDF("component_id", "component")
+        members = self.labels.matching(renamed.select("component_id"))
+        moved = lookup(members, renamed, "component_id").select("node_id", "component")
+        self.labels.add(added.union(moved).toDF("node_id", "component_id"), tag)
 
     def result(self) -> DataFrame:
         return with_group_size(self.labels.read(), "component_id", "component_size")
@@ -71,18 +79,17 @@ class LiveComponents(StreamJob):
 class CaseAlerts(StreamJob):
     """Alerts the cases that a triplet feed's not yet known interactions affect."""
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str, cases: DataFrame, formulary: Formulary
     ) -> None:
         super().__init__(spark, folder)
-        self._formulary = formulary
+        self._interactions = materialize(formulary.interactions)
         self._options = treatment_options(cases, formulary)
         self.alerts = self.table(
             "alerts",
             "case_id bigint, drug_a bigint, drug_b bigint, first_sent_at timestamp_ntz",
             key=["case_id", "drug_a", "drug_b"],
+            merge={"first_sent_at": F.min},
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -90,16 +97,17 @@ class CaseAlerts(StreamJob):
         return (
             stream.where((F.col("src_type") == drug) & (F.col("dest_type") == drug))
             .where(F.col("src_id") != F.col("dest_id"))
-            .groupBy(
-                F.least("src_id", "dest_id").alias("src"),
-                F.greatest("src_id", "dest_id").alias("dst"),
-            )
-            .agg(F.min("sent_at").alias("first_sent_at"))
+            .select(F.least("src_id", "dest_id"), F.greatest("src_id", "dest_id"), "sent_at")
+            .toDF("src", "dst", "sent_at")
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new_pairs = batch.join(self._formulary.interactions, ["src", "dst"], "left_anti")
-        affected = clashes_across_diseases(new_pairs, self._options, self._formulary)
+        pairs = batch.groupBy("src", "dst").agg(F.min("sent_at").alias("first_sent_at"))
+        known = self._interactions.join(pairs, ["src", "dst"], "left_semi")
+        new_pairs = pairs.join(known, ["src", "dst"], "left_anti")
+        drugs = endpoints(batch).distinct().toDF("drug_id")
+        options = materialize(lookup(self._options, drugs, "drug_id", "left_semi"))
+        affected = clashes_across_diseases(new_pairs, options)
         self.alerts.add(affected.withColumnsRenamed({"src": "drug_a", "dst": "drug_b"}), tag)
 
     def result(self) -> DataFrame:

@@ -33,14 +33,14 @@ class StoreUpserts(StreamJob):
         newer = (
             mentions.groupBy("node_id")
             .agg(F.max(description).alias("latest"))
-            .join(self.store.nodes.read(), "node_id", "left")
+            .join(self.store.nodes.matching(mentions.select("node_id")), "node_id", "left")
             .where(F.isnull("last_sent_at") | (F.col("latest") > description))
             .select("node_id", "latest.*", new_node_labels().alias("node_labels"))
         )
         self.store.nodes.add(newer, tag)
 
         pairs = valid.select("src_id", "dest_id").distinct()
-        stored = self.store.relationships.read()
+        stored = self.store.relationships.matching(pairs)
         self.store.relationships.add(pairs.join(stored, pairs.columns, "left_anti"), tag)
 
     def result(self) -> DataFrame:

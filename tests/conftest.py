@@ -9,7 +9,7 @@ import pytest
 from rxweave import DISEASE, DRUG, INTERACTS, TREATS, Graph
 from rxweave.session import local_session
 from tests.dirty_tables import write_dirty_tables
-from tests.support import Dataset, Result
+from tests.support import Dataset, Result, cluster_like
 
 # Small queries spend most of their time in planning, so several run side by side.
 CONCURRENT_QUERIES = 6
@@ -21,6 +21,11 @@ def pytest_addoption(parser):
         default="dirty,sf0.001",
         help="folders below TEST_DATA_DIR to run the queries on; 'dirty' is built by the tests",
     )
+    parser.addoption(
+        "--cluster-like",
+        action="store_true",
+        help="run the queries without broadcasts and with even small hot keys split",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -61,9 +66,11 @@ def dataset(datasets, dataset_name):
 @pytest.fixture(scope="session")
 def query_runs(request, spark, datasets):
     """One finished run for each query and dataset that a selected test asks for."""
+    session = cluster_like(spark) if request.config.getoption("--cluster-like") else spark
 
     def run(query, dataset_name):
-        return Result.of(query(spark, str(datasets[dataset_name].folder)))
+        session.sparkContext.setJobDescription(f"{query.__name__} on {dataset_name}")
+        return Result.of(query(session, str(datasets[dataset_name].folder)))
 
     marked = [item for item in request.session.items if item.get_closest_marker("query")]
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:

@@ -16,6 +16,26 @@ from rxweave.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Limits so low that small tables are planned like large ones: nothing is broadcast or merged into
+# one partition, and hot keys are split.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.rxweave.minTaskRows": "4",
+}
+
+
+def cluster_like(spark):
+    session = spark.newSession()
+    for name, value in CLUSTER_LIKE_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
 
 class Dataset:
     """A folder of tables, readable through DuckDB."""

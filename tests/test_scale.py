@@ -16,7 +16,7 @@ from rxweave.errors import NotConvergedError
 from rxweave.functions.forest import star_forests
 from rxweave.operators.components import label_components
 from rxweave.operators.cores import core_numbers
-from rxweave.operators.iteration import Adjacency
+from rxweave.operators.iteration import Adjacency, repeat
 from rxweave.operators.ranking import dense_index, rank_within, top_k
 from rxweave.operators.similarity import (
     Threshold,
@@ -24,7 +24,7 @@ from rxweave.operators.similarity import (
     nearest_sets,
     similar_pairs,
 )
-from rxweave.operators.skew import MIN_TASK_ROWS, count_up, fan_out_join, with_group_size
+from rxweave.operators.skew import count_up, fan_out_join, min_task_rows, with_group_size
 from rxweave.operators.sketches import heavy_items
 from rxweave.operators.strong_components import strong_components
 from rxweave.operators.subgraphs import sample_outgoing
@@ -33,23 +33,12 @@ from rxweave.operators.triangles import estimate_transitivity
 from rxweave.operators.walks import top_walk_ends
 from rxweave.plans.scoring import raw_lists_to_flagged_drugs
 from tests import brute_force
-from tests.support import assert_same_rows, edge_frame, frame, rows_of
+from tests.support import assert_same_rows, cluster_like, edge_frame, frame, rows_of
 
 
 @pytest.fixture(scope="module")
 def cluster(spark):
-    """A session in which nothing is small enough to broadcast or to merge into one partition."""
-    session = spark.newSession()
-    for name, value in {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }.items():
-        session.conf.set(name, value)
-    return session
+    return cluster_like(spark)
 
 
 @pytest.fixture(scope="module")
@@ -90,16 +79,30 @@ def test_a_lookup_after_grouping_by_the_hot_key_is_split(skewed):
 
 
 def test_a_hub_is_spread_over_the_partitions_of_an_adjacency(cluster, skewed):
-    with Adjacency(skewed, min_rows=1000) as adjacency:
+    with Adjacency(skewed) as adjacency:
         followed = adjacency.follow(cluster.range(60_000))
         assert followed.count() == 60_000
         assert largest_partition_share(followed) < 0.15
 
 
+def test_a_loop_survives_losing_every_cached_block_and_shuffle_file(cluster, skewed):
+    environment = cluster._jvm.org.apache.spark.SparkEnv.get()
+    with Adjacency(skewed) as adjacency:
+
+        def step(state):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in cluster._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            return adjacency.follow(state).groupBy("src").agg(F.sum("n")).toDF("id", "n")
+
+        state = repeat(cluster.range(3).withColumn("n", F.lit(1)), step, steps=3, stride=1)
+    assert sorted(rows_of(state)) == [(0, 20_000**3), (1, 1), (2, 1)]
+
+
 def test_a_many_to_many_join_is_tiled_without_losing_rows(cluster):
     left = frame(cluster, [(0, n) for n in range(60)] + [(1, 1), (1, 1), (2, 2)], "key int, a int")
     right = frame(cluster, [(n % 2, n) for n in range(100)] + [(None, 0)], "key int, b int")
-    joined = fan_out_join(left, right, "key", min_rows=64)
+    joined = fan_out_join(left, right, "key")
     assert_same_rows(rows_of(joined), rows_of(left.join(right, "key")))
     assert largest_partition_share(joined) < 0.25
 
@@ -119,9 +122,9 @@ def test_top_k_is_limited_before_the_shuffle(skewed, capsys):
         top_k(skewed, "src", ["dst"], 5000)
 
 
-def test_counting_up_crosses_block_boundaries(spark):
-    counts = [0, 1, MIN_TASK_ROWS, 2 * MIN_TASK_ROWS + 1]
-    counted = count_up(frame(spark, zip(counts), "total int"), F.col("total"), "n")
+def test_counting_up_crosses_block_boundaries(cluster):
+    counts = [0, 1, min_task_rows(cluster), 2 * min_task_rows(cluster) + 1]
+    counted = count_up(frame(cluster, zip(counts), "total int"), F.col("total"), "n")
     assert sorted(rows_of(counted)) == [(total, n) for total in counts for n in range(total)]
 
 
