@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rxweave.errors import NotConvergedError
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG
+from rxweave.operators.case_options import distinct_diseases, treatment_options
 from rxweave.operators.edges import both_ways
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.iteration import MAX_STEPS
@@ -27,17 +28,6 @@ _CASE_DRUG = ["case_id", "drug_id"]
 _CASE_DISEASE = ["case_id", "disease_id"]
 
 
-def distinct_diseases(cases: DataFrame) -> DataFrame:
-    """Each case's diseases, once each and without nulls."""
-    return cases.select(*_CASE_DISEASE).dropna().distinct()
-
-
-def treatment_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
-    """``(case_id, disease_id, drug_id)`` for every drug that treats a disease of a case."""
-    options = fan_out_join(distinct_diseases(cases), formulary.treatments, "disease_id")
-    return materialize(options.select(*_CASE_DISEASE, "drug_id"))
-
-
 def flagged_per_case(graph: Graph, cases: DataFrame) -> DataFrame:
     """The drugs that scoring flags when a case's diseases are the focus, for all cases.
 
@@ -66,19 +56,19 @@ def flagged_per_case(graph: Graph, cases: DataFrame) -> DataFrame:
     )
 
 
-def clashes_across_diseases(pairs: DataFrame, options: DataFrame) -> DataFrame:
-    """The ``(src, dst)`` pairs, once per case in which the two drugs treat different diseases.
+def clashes_across_diseases(cases: DataFrame, formulary: Formulary) -> DataFrame:
+    """``(case_id, src, dst, disease_pairs)``: interacting drugs for different diseases of a case.
 
-    ``disease_pairs`` counts the ways to choose these two diseases. ``options`` are the cases'
-    :func:`treatment_options`.
+    ``disease_pairs`` counts the ways to choose these two diseases.
     """
-    probes = expand_lighter_end(pairs, options.withColumnRenamed("drug_id", "id"))
+    options = treatment_options(cases, formulary)
+    probes = expand_lighter_end(formulary.interactions, options.withColumnRenamed("drug_id", "id"))
     coverage = options.groupBy(*_CASE_DRUG).count().toDF("case_id", "other", "other_diseases")
     also_treats = options.withColumnRenamed("drug_id", "other").withColumn("same_disease", F.lit(1))
     probes = lookup(probes, coverage, ["case_id", "other"])
     return (
         lookup(probes, also_treats, [*_CASE_DISEASE, "other"], "left")
-        .groupBy("case_id", *pairs.columns)
+        .groupBy("case_id", "src", "dst")
         .agg(F.sum(F.col("other_diseases") - F.zeroifnull("same_disease")).alias("disease_pairs"))
         .where(F.col("disease_pairs") > 0)
     )
@@ -97,18 +87,21 @@ def safe_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
         .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
     only_own = (F.col("lowest") == F.col("disease_id")) & (F.col("highest") == F.col("disease_id"))
-    safe_id = F.when(F.isnull("lowest") | only_own, F.col("drug_id"))
-    counts = (
+    is_safe = F.isnull("lowest") | only_own
+    verdicts = (
         lookup(options, threats, _CASE_DRUG, "left")
         .groupBy(*_CASE_DISEASE)
         .agg(
-            F.count("*").alias("drugs"),
-            F.count(safe_id).alias("safe_drugs"),
-            F.min(safe_id).alias("first_safe_id"),
+            F.count_if(~is_safe).alias("unsafe"),
+            F.min(F.when(is_safe, F.col("drug_id"))).alias("first_safe_id"),
         )
     )
-    listed = distinct_diseases(cases).join(counts, _CASE_DISEASE, "left")
-    return listed.fillna(0, ["drugs", "safe_drugs"])
+    judged = distinct_diseases(cases).join(verdicts, _CASE_DISEASE, "left")
+    counted = lookup(judged, formulary.drug_counts(), "disease_id", "left")
+    safe_drugs = F.col("drugs") - F.col("unsafe")
+    return counted.fillna(0, ["drugs", "unsafe"]).select(
+        *_CASE_DISEASE, "drugs", safe_drugs.alias("safe_drugs"), "first_safe_id"
+    )
 
 
 def greedy_regimens(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.functions.vertices import is_type_name, type_name
+from rxweave.functions.vertices import is_type_name, type_name, type_ordinal
 from rxweave.graph import Graph
+from rxweave.model import DRUG, INTERACTS, TREATS
 
 
 def to_feed(graph: Graph) -> DataFrame:
@@ -22,6 +23,27 @@ def to_feed(graph: Graph) -> DataFrame:
     )
 
 
+def from_feed(feed: DataFrame) -> Graph:
+    """The graph of a feed's valid rows; an edge's kind follows from the type of its source."""
+    valid = valid_rows(feed)
+    vertices = latest_nodes(valid).select("node_id", type_ordinal("node_type"), "code")
+    kind = F.when(type_ordinal("src_type") == DRUG, INTERACTS).otherwise(TREATS)
+    edges = valid.select("src_id", "dest_id", kind)
+    return Graph(vertices.toDF("id", "type", "code"), edges.toDF("src", "dst", "kind"))
+
+
+def recency() -> Column:
+    """Orders the descriptions of one node, whatever the order in which they arrived."""
+    return F.struct("last_sent_at", "node_type", "code")
+
+
+def latest_nodes(feed: DataFrame) -> DataFrame:
+    """``(node_id, last_sent_at, node_type, code)`` from each node's most recent mention."""
+    mentions = node_mentions(feed, "sent_at").withColumnRenamed("sent_at", "last_sent_at")
+    latest = mentions.groupBy("node_id").agg(F.max(recency()).alias("latest"))
+    return latest.select("node_id", "latest.*")
+
+
 def node_mentions(feed: DataFrame, *carried: str) -> DataFrame:
     """``(node_id, node_type, code)`` for both ends of every row, with the ``carried`` columns."""
     ends = [

@@ -37,6 +37,11 @@ def min_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
 
 
+def hub_size(spark: SparkSession) -> int:
+    """The size above which the pairs within one group would fill a task on their own."""
+    return math.isqrt(min_task_rows(spark) * _MAX_TASK_FACTOR)
+
+
 def partitions_for(spark: SparkSession, rows: float) -> int:
     """Enough partitions for this much work to keep all cores busy, within the session's number."""
     small_tasks = rows / min_task_rows(spark)

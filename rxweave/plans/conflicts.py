@@ -22,9 +22,7 @@ def case_flagged_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_drug_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case, the interacting pairs among the drugs for its different diseases."""
-    formulary = _formulary(spark, data_dir)
-    options = cases.treatment_options(_cases(spark, data_dir), formulary)
-    clashes = cases.clashes_across_diseases(formulary.interactions, options)
+    clashes = cases.clashes_across_diseases(_cases(spark, data_dir), _formulary(spark, data_dir))
     return clashes.toDF("case_id", "drug_a", "drug_b", "disease_pairs")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxweave.graph import Graph, Seeds
 from rxweave.model import DRUG, TYPE_NAMES
-from rxweave.operators.cases import clashes_across_diseases, treatment_options
+from rxweave.operators.cases import clashes_across_diseases
 from rxweave.operators.components import bridge_components
 from rxweave.operators.edges import endpoints
 from rxweave.operators.feed import feed_edges
@@ -84,7 +84,8 @@ class CaseAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._interactions = materialize(formulary.interactions)
-        self._options = treatment_options(cases, formulary)
+        self._treatments = formulary.treatments
+        self._cases = cases
         self.alerts = self.table(
             "alerts",
             "case_id bigint, drug_a bigint, drug_b bigint, first_sent_at timestamp_ntz",
@@ -104,10 +105,13 @@ class CaseAlerts(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         pairs = batch.groupBy("src", "dst").agg(F.min("sent_at").alias("first_sent_at"))
         known = self._interactions.join(pairs, ["src", "dst"], "left_semi")
-        new_pairs = pairs.join(known, ["src", "dst"], "left_anti")
-        drugs = endpoints(batch).distinct().toDF("drug_id")
-        options = materialize(lookup(self._options, drugs, "drug_id", "left_semi"))
-        affected = clashes_across_diseases(new_pairs, options)
+        new_pairs = materialize(pairs.join(known, ["src", "dst"], "left_anti"))
+        drugs = endpoints(new_pairs).distinct().toDF("drug_id")
+        treatments = materialize(lookup(self._treatments, drugs, "drug_id", "left_semi"))
+        diseases = treatments.select("disease_id").distinct()
+        cases = lookup(self._cases, diseases, "disease_id", "left_semi")
+        news = Formulary(treatments, new_pairs.select("src", "dst"))
+        affected = lookup(clashes_across_diseases(cases, news), new_pairs, ["src", "dst"])
         self.alerts.add(affected.withColumnsRenamed({"src": "drug_a", "dst": "drug_b"}), tag)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.operators.feed import invalid_rows, node_mentions, valid_rows
+from rxweave.operators.feed import invalid_rows, latest_nodes, recency, valid_rows
 from rxweave.operators.property_graph import new_node_labels
 from rxweave.sources.store import GraphStore
 from rxweave.sources.tables import SCHEMAS
@@ -28,13 +28,10 @@ class StoreUpserts(StreamJob):
         self.quarantine.add(invalid_rows(batch), tag)
         valid = valid_rows(batch)
 
-        description = F.struct("last_sent_at", "node_type", "code")
-        mentions = node_mentions(valid, "sent_at").withColumnRenamed("sent_at", "last_sent_at")
+        latest = latest_nodes(valid).select("node_id", recency().alias("latest"))
         newer = (
-            mentions.groupBy("node_id")
-            .agg(F.max(description).alias("latest"))
-            .join(self.store.nodes.matching(mentions.select("node_id")), "node_id", "left")
-            .where(F.isnull("last_sent_at") | (F.col("latest") > description))
+            latest.join(self.store.nodes.matching(latest.select("node_id")), "node_id", "left")
+            .where(F.isnull("last_sent_at") | (F.col("latest") > recency()))
             .select("node_id", "latest.*", new_node_labels().alias("node_labels"))
         )
         self.store.nodes.add(newer, tag)

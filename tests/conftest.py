@@ -1,7 +1,7 @@
 """The session, the datasets, and the results of the ready-made queries on them."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,7 @@ from tests.dirty_tables import write_dirty_tables
 from tests.support import Dataset, Result, cluster_like
 
 # Small queries spend most of their time in planning, so several run side by side.
-CONCURRENT_QUERIES = 6
+CONCURRENT_QUERIES = 4
 
 
 def pytest_addoption(parser):
@@ -33,6 +33,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset_name", metafunc.config.getoption("--datasets").split(","))
 
 
+def pytest_collection_modifyitems(items):
+    """Let the other tests run while the queries do, except those that would disturb them."""
+    items.sort(key=lambda item: ("idle" in item.fixturenames, "result" in item.fixturenames))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -63,9 +68,9 @@ def dataset(datasets, dataset_name):
     return datasets[dataset_name]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark, datasets):
-    """One finished run for each query and dataset that a selected test asks for."""
+    """One background run for each query and dataset that a selected test asks for."""
     session = cluster_like(spark) if request.config.getoption("--cluster-like") else spark
 
     def run(query, dataset_name):
@@ -73,8 +78,15 @@ def query_runs(request, spark, datasets):
         return Result.of(query(session, str(datasets[dataset_name].folder)))
 
     marked = [item for item in request.session.items if item.get_closest_marker("query")]
-    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-        return {key: pool.submit(run, *key) for key in dict.fromkeys(map(_run_key, marked))}
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {key: pool.submit(run, *key) for key in dict.fromkeys(map(_run_key, marked))}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def idle(query_runs):
+    """For a test that needs the cluster to itself."""
+    wait(query_runs.values())
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from rxweave import DISEASE, DRUG, INTERACTS, TREATS, Graph
 from rxweave.errors import NotConvergedError
 from rxweave.operators.build import build_graph, number_vertices, rejected_rows
 from rxweave.operators.components import summarize
+from rxweave.operators.feed import from_feed, to_feed
 from rxweave.operators.messaging import Rules, propagate
 from rxweave.operators.paths import Direction, Hop, count_drug_paths, expand_paths, path_positions
 from rxweave.operators.quality import duplicate_groups, graph_problems, merge_vertices
@@ -125,6 +126,12 @@ def test_odd_codes_and_missing_codes_build_the_expected_graph(odd_lists, odd_gra
     assert rejected + odd_graph.edges.count() == sum(rows.count() for rows in odd_lists)
 
 
+def test_a_graph_is_assembled_again_from_its_triplets(clinic):
+    assembled = from_feed(to_feed(clinic).withColumn("sent_at", F.localtimestamp()))
+    assert_same_rows(rows_of(assembled.vertices), rows_of(clinic.vertices))
+    assert_same_rows(rows_of(assembled.edges), rows_of(clinic.edges))
+
+
 def test_ids_do_not_depend_on_partitioning(odd_lists, odd_graph):
     renumbered = number_vertices(odd_lists[0].repartition(5))
     assert_same_rows(rows_of(renumbered), rows_of(odd_graph.vertices))

@@ -85,6 +85,7 @@ def test_a_hub_is_spread_over_the_partitions_of_an_adjacency(cluster, skewed):
         assert largest_partition_share(followed) < 0.15
 
 
+@pytest.mark.usefixtures("idle")
 def test_a_loop_survives_losing_every_cached_block_and_shuffle_file(cluster, skewed):
     environment = cluster._jvm.org.apache.spark.SparkEnv.get()
     with Adjacency(skewed) as adjacency:

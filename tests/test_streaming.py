@@ -55,13 +55,13 @@ def folder(tmp_path):
 
 
 @pytest.fixture(autouse=True)
-def stop_after_every_write(monkeypatch):
+def stop_after_every_write(monkeypatch, tmp_path):
     done = set()
 
     def stopping(write):
         def write_then_stop(table, rows, tag=""):
             written = write(table, rows, tag)
-            if (table.path, tag) not in done:
+            if table.path.startswith(str(tmp_path)) and (table.path, tag) not in done:
                 done.add((table.path, tag))
                 raise RuntimeError(STOP)
             return written
