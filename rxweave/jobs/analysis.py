@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.functions.vertices import display_label
 from rxweave.graph import Graph, Seeds
 from rxweave.jobs.build import GRAPHML_NAME, summary_lines
@@ -34,13 +35,16 @@ def export_and_score(
     spark = graph.spark
     graphml_path, report_path = f"{output_dir}/{GRAPHML_NAME}", f"{output_dir}/{REPORT_NAME}"
     filesystem.require_absent(spark, graphml_path, report_path)
-    export_graph(store, graph)
-    write_graphml(graph, graphml_path)
-
     flagged = flagged_drugs(graph, focus, flag_score).withColumn("type", F.lit(DRUG))
     line = F.format_string(FLAGGED_DRUG_LINE, "id", display_label(), "score")
-    drug_lines = materialize(flagged.select(line.alias("report_line")))
-    count_lines = summary_lines(summarize(graph).first())
+    summary, drug_lines, *_ = run_together(
+        spark,
+        lambda: summarize(graph).first(),
+        lambda: materialize(flagged.select(line.alias("report_line"))),
+        lambda: export_graph(store, graph),
+        lambda: write_graphml(graph, graphml_path),
+    )
+    count_lines = summary_lines(summary)
     count_lines.append(FLAG_COUNT_LINE.format(count=drug_lines.count()))
     sections = {"counts": "\n".join(count_lines) + "\n", "drugs": drug_lines}
     write_document(spark, report_path, sections)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from rxweave.concurrency import run_together
 from rxweave.graph import Graph
 from rxweave.operators.build import build_graph, rejected_rows
 from rxweave.operators.components import summarize
@@ -42,7 +43,7 @@ def build_or_load(
         return run_build(treatments, interactions, paths[2], paths[3], output_dir)
     if len(paths) > 2:
         logger.warning("Loading from the first two paths and ignoring %s", list(paths[2:]))
-    return report_summary(load_graph(spark, paths[0], paths[1]), output_dir)
+    return _report(materialize(summarize(load_graph(spark, paths[0], paths[1]))), output_dir)
 
 
 def run_build(
@@ -58,19 +59,25 @@ def run_build(
     filesystem.require_absent(treatments.sparkSession, *outputs)
     built = build_graph(treatments, interactions)
     graph = Graph(built.vertices, materialize(built.edges))
-    write_graphml(graph, graphml_path)
-    save_graph(graph, vertices_path, edges_path)
-    return report_summary(graph, output_dir)
+    summary, *_ = run_together(
+        graph.spark,
+        lambda: materialize(summarize(graph)),
+        lambda: write_graphml(graph, graphml_path),
+        lambda: save_graph(graph, vertices_path, edges_path),
+    )
+    return _report(summary, output_dir)
 
 
 def run_delivery_build(delivery: Delivery, output_dir: str) -> DataFrame:
     """Build from a delivery, leaving an audit of its files and the rejected rows beside it."""
-    delivery.audit().write.parquet(f"{output_dir}/audit")
-    treatments, interactions = delivery.raw_lists()
-    quarantine_rejected_rows(treatments, interactions, f"{output_dir}/quarantine")
-    return run_build(
-        treatments, interactions, f"{output_dir}/vertices", f"{output_dir}/edges", output_dir
+    lists = delivery.raw_lists()
+    summary, *_ = run_together(
+        delivery.lines.sparkSession,
+        lambda: run_build(*lists, f"{output_dir}/vertices", f"{output_dir}/edges", output_dir),
+        lambda: delivery.audit().write.parquet(f"{output_dir}/audit"),
+        lambda: quarantine_rejected_rows(*lists, f"{output_dir}/quarantine"),
     )
+    return summary
 
 
 def quarantine_rejected_rows(
@@ -83,14 +90,13 @@ def quarantine_rejected_rows(
     }
 
 
-def report_summary(graph: Graph, output_dir: str) -> DataFrame:
-    """Write the numbers of edges, vertices and components as text, and return them as a row."""
-    summary = materialize(summarize(graph))
-    text = "".join(f"{line}\n" for line in summary_lines(summary.first()))
-    filesystem.write_small_text(graph.spark, f"{output_dir}/{REPORT_NAME}", text)
-    return summary
-
-
 def summary_lines(summary: Row) -> list[str]:
     """The report lines for a summary row."""
     return [line.format(**summary.asDict()) for line in SUMMARY_LINES]
+
+
+def _report(summary: DataFrame, output_dir: str) -> DataFrame:
+    """Write the summary as text and hand it back."""
+    text = "".join(f"{line}\n" for line in summary_lines(summary.first()))
+    filesystem.write_small_text(summary.sparkSession, f"{output_dir}/{REPORT_NAME}", text)
+    return summary

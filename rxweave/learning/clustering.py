@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxweave.model import DISEASE, DRUG
 from rxweave.operators.build import number_vertices
 from rxweave.operators.communities import modularity_hierarchy, name_communities
-from rxweave.operators.ranking import top_k
+from rxweave.operators.ranking import in_rank_order, top_k
 from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
@@ -33,6 +33,5 @@ def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 4)
 
     uses = lookup(pairs, areas, "disease").groupBy("cluster_id", "drug").count()
     leading = top_k(uses, "cluster_id", [F.desc("count"), "drug"], typical_drugs)
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "drug")))["drug"]
-    descriptions = leading.groupBy("cluster_id").agg(in_order.alias("typical_drugs"))
+    descriptions = leading.groupBy("cluster_id").agg(in_rank_order("drug").alias("typical_drugs"))
     return lookup(areas, descriptions, "cluster_id")

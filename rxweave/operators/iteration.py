@@ -34,16 +34,19 @@ class Adjacency:
         if self._hubs.shards:
             arcs = self._hubs.split(arcs, "_shard")
             self._keys.append("_shard")
-        if self._hubs.shards or load.total >= MIN_CACHED_ARCS:
-            arcs = arcs.repartition(load.partitions, *self._keys)
-            arcs = arcs.sortWithinPartitions(*self._keys).persist()
+        self._cached = bool(self._hubs.shards) or load.total >= MIN_CACHED_ARCS
+        if self._cached:
+            arcs = arcs.repartition(load.partitions, *self._keys).sortWithinPartitions(*self._keys)
         self._arcs = arcs
 
     def __enter__(self) -> Adjacency:
+        if self._cached:
+            self._arcs.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._arcs.unpersist()
+        if self._cached:
+            self._arcs.unpersist()
 
     def follow(self, state: DataFrame) -> DataFrame:
         """Every arc beside the ``state`` rows whose ``id`` is the arc's source."""

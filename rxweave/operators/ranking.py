@@ -57,3 +57,9 @@ def top_k(
         raise ValueError(f"k = {k} exceeds {setting}; raise that setting or use rank_within")
     window = Window.partitionBy(group if isinstance(group, str) else list(group)).orderBy(*order)
     return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
+
+
+def in_rank_order(value: str | Column, rank: str = "rank_no") -> Column:
+    """An aggregate over a :func:`top_k` result: the group's at most ``k`` values as an array."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(rank, value.alias("value"))))["value"]

@@ -13,44 +13,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.operators.overlap import shared_groups
-from rxweave.operators.ranking import rank_within, top_k
-from rxweave.operators.skew import fan_out_join, lookup, with_group_size
+from rxweave.operators.ranking import in_rank_order, rank_within, top_k
+from rxweave.operators.skew import fan_out_join, hub_size, lookup, with_group_size
 from rxweave.workspace import materialize
 
-# An item in more sets than this is a hub; the commonest hubs get one bit each in a 64-bit mask.
-HUB_SETS = 200
-_MAX_HUBS = 63
+# The most hub items that a set carries as an array; any further ones are joined on like the rest.
+CARRIED_HUBS = 16
 
 # 64-bit words in the signature that rules out dissimilar pairs before they are shuffled.
 _SIGNATURE_WORDS = [f"word{number}" for number in range(4)]
 
 
-def nearest_sets(members: DataFrame, k: int, hub_sets: int = HUB_SETS) -> DataFrame:
+def nearest_sets(members: DataFrame, k: int, carried_hubs: int = CARRIED_HUBS) -> DataFrame:
     """``(id, other_id, shared, jaccard, rank_no)``: each set's ``k`` most similar sets, exactly.
 
-    Ties go to the larger overlap, then to the lower id. Shared hubs are counted from bit masks.
-    Among the holders of a hub that agree on all commoner hubs, only the ``k + 1`` smallest are
-    offered as partners through it: any set whose rarest shared item is that hub finds ``k`` of
-    those at least as similar as the rest.
+    Ties go to the larger overlap, then to the lower id. Each set carries its commonest hub items
+    along, so those that two sets both carry are counted without a join. Among the carriers of a hub
+    that agree on all commoner hubs, only the ``k + 1`` smallest are offered to the others: a set
+    whose rarest shared item is that hub finds ``k`` of those at least as similar as the rest.
     """
-    members = materialize(members)
-    counts = members.groupBy("item").count().where(F.col("count") > hub_sets)
-    hubs = [row.item for row in counts.orderBy(F.desc("count"), "item").take(_MAX_HUBS)]
-    bits = [F.when(F.col("item") == hub, 1 << place) for place, hub in enumerate(hubs)]
-    marked = members.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    sets = marked.groupBy("id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("hubs"))
-    holders = materialize(lookup(marked, sets, "id"))
-
-    of_hubs = holders.where(F.col("bit") != 0).withColumn(
-        "commoner_hubs", F.col("hubs").bitwiseAND(F.col("bit") - 1)
-    )
-    smallest = top_k(of_hubs, ["item", "commoner_hubs"], ["size", "id"], k + 1)
-    offered = holders.where(F.col("bit") == 0).union(smallest.select(*holders.columns))
-    shared_hubs = F.max(F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs"))))
-    shared = F.count_if(F.col("bit") == 0) + shared_hubs
+    holders = _holders(materialize(members), carried_hubs)
+    carried = F.col("carried")
+    commoner_hubs = F.slice("hubs", 1, F.array_position("hubs", F.col("item")).cast("int"))
+    carriers = holders.where(carried).withColumn("commoner_hubs", commoner_hubs)
+    smallest = top_k(carriers, "commoner_hubs", ["size", "id"], k + 1).select(*holders.columns)
+
+    def via(rows: DataFrame, for_carriers: Column) -> DataFrame:
+        return rows.withColumn("item", F.concat_ws(":", for_carriers, "item"))
+
+    to_carriers = holders.where(F.col("is_hub") & ~carried).union(smallest)
+    offered = via(holders, F.lit(False)).union(via(to_carriers, F.lit(True)))
+    both_carry = F.max(F.size(F.array_intersect("hubs", "other_hubs")))
+    shared = F.count_if(~(carried & F.col("other_carried"))) + both_carry
     union = F.max(F.col("size") + F.col("other_size")) - shared
     scored = (
-        fan_out_join(holders, _as_other(offered), "item")
+        fan_out_join(via(holders, carried), _as_other(offered), "item")
         .where(F.col("id") != F.col("other_id"))
         .groupBy("id", "other_id")
         .agg(shared.alias("shared"), (shared / union).alias("jaccard"))
@@ -58,6 +55,19 @@ def nearest_sets(members: DataFrame, k: int, hub_sets: int = HUB_SETS) -> DataFr
     return top_k(scored, "id", [F.desc("jaccard"), F.desc("shared"), "other_id"], k)
 
 
+def _holders(members: DataFrame, carried_hubs: int) -> DataFrame:
+    """The members with their set's ``size`` and carried ``hubs``, commonest first."""
+    counts = members.groupBy("item").count()
+    hubs = counts.where(F.col("count") > hub_size(members.sparkSession))
+    marked = lookup(members, hubs, "item", "left").withColumn("is_hub", F.isnotnull("count"))
+    commonest = top_k(marked.where("is_hub"), "id", [F.desc("count"), "item"], carried_hubs)
+    carried = commonest.groupBy("id").agg(in_rank_order("item").alias("hubs"))
+    sets = members.groupBy("id").agg(F.count("*").alias("size")).join(carried, "id", "left")
+    holders = lookup(marked, sets.withColumn("hubs", F.coalesce("hubs", F.array())), "id")
+    is_carried = F.array_contains("hubs", F.col("item"))
+    return materialize(holders.drop("count").withColumn("carried", is_carried))
+
+
 @dataclass(frozen=True)
 class Threshold:
     """The least overlap and the least Jaccard similarity that make two sets a pair."""

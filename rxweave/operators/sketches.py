@@ -56,7 +56,8 @@ def heavy_items(items: DataFrame, one_in: int = 500) -> DataFrame:
     keeps under the margin between the cut-off and either bound.
     """
     counters = 20 * one_in
-    partial = items.groupBy(F.pmod(F.hash("item"), F.lit(_MERGE_GROUPS))).agg(
+    by_task = items.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = by_task.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary"),
         F.count("*").alias("rows"),
     )

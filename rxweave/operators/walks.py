@@ -7,24 +7,23 @@ remaining product is ranked once for all rows that reach the hubs in the same wa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.functions.vectors import dot
-from rxweave.operators.ranking import rank_within, top_k
-from rxweave.operators.skew import count_up, fan_out_join, lookup
+from rxweave.concurrency import run_together
+from rxweave.operators.ranking import in_rank_order, rank_within, top_k
+from rxweave.operators.skew import count_up, fan_out_join, hub_size, lookup, with_group_size
 from rxweave.workspace import materialize
 
-# A junction is a hub if joining through it alone would give this many times the input's rows.
-HUB_FACTOR = 1.0
-_MAX_HUBS = 32
+# The most hubs in one start's profile; its walks through any further ones are joined like the rest.
+PROFILE_HUBS = 16
 
 
 def top_walk_ends(
     steps: tuple[DataFrame, DataFrame, DataFrame],
     excluded: DataFrame,
     k: int,
-    hub_factor: float = HUB_FACTOR,
+    profile_hubs: int = PROFILE_HUBS,
 ) -> DataFrame:
     """``(src, dst, weight, rank_no)``: the ``k`` ends with the most weight from each start.
 
@@ -33,12 +32,12 @@ def top_walk_ends(
     and ties go to the lower end. All inputs should be cheap to read or materialized.
     """
     inbound, outbound = _fold_middle(*steps)
-    hubs = _find_hubs(inbound, outbound, hub_factor)
-    into_hub, from_hub = F.col("dst").isin(hubs), F.col("src").isin(hubs)
-    weights = _chain(inbound.where(~into_hub), outbound.where(~from_hub))
-    if hubs:
-        through_hubs = (inbound.where(into_hub), outbound.where(from_hub))
-        weights = _add_hub_walks(weights, *through_hubs, hubs, excluded, k)
+    into_hubs = materialize(_steps_into_hubs(inbound, outbound, profile_hubs))
+    if into_hubs.isEmpty():
+        weights = _chain(inbound, outbound)
+    else:
+        elsewhere = materialize(inbound.join(into_hubs, ["src", "dst"], "left_anti"))
+        weights = _add_hub_walks(_chain(elsewhere, outbound), into_hubs, outbound, excluded, k)
     allowed = weights.join(excluded, ["src", "dst"], "left_anti")
     return top_k(allowed, "src", [F.desc("weight"), "dst"], k)
 
@@ -54,9 +53,7 @@ def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     return joined.groupBy("src", "dst").agg(F.sum(F.col("w1") * F.col("w2")).alias("weight"))
 
 
-def _fold_middle(
-    first: DataFrame, middle: DataFrame, last: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _fold_middle(first: DataFrame, middle: DataFrame, last: DataFrame) -> list[DataFrame]:
     """Two steps that meet at junctions and are together equal to the three.
 
     Each middle step is merged with whichever has fewer rows, the steps into it or those out of it.
@@ -65,63 +62,63 @@ def _fold_middle(
     sized = lookup(sized, last.groupBy("src").count().toDF("dst", "ways_out"), "dst")
     sized = materialize(sized)
     with_first = F.col("ways_in") <= F.col("ways_out")
-    first_two = _chain(first, sized.where(with_first).select(*middle.columns))
-    last_two = _chain(sized.where(~with_first).select(*middle.columns), last)
 
-    def junction(steps: DataFrame, end: str, position: str) -> DataFrame:
-        return steps.withColumn(end, F.concat(F.lit(position), F.col(end).cast("string")))
+    def inbound() -> DataFrame:
+        first_two = _chain(first, sized.where(with_first).select(*middle.columns))
+        return materialize(_junction(first, "dst", 1).union(_junction(first_two, "dst", 2)))
 
-    inbound = junction(first, "dst", "1:").union(junction(first_two, "dst", "2:"))
-    outbound = junction(last_two, "src", "1:").union(junction(last, "src", "2:"))
-    return materialize(inbound), materialize(outbound)
+    def outbound() -> DataFrame:
+        last_two = _chain(sized.where(~with_first).select(*middle.columns), last)
+        return materialize(_junction(last_two, "src", 1).union(_junction(last, "src", 2)))
 
+    return run_together(first.sparkSession, inbound, outbound)
 
-def _find_hubs(inbound: DataFrame, outbound: DataFrame, hub_factor: float) -> list[str]:
-    ways_in = inbound.groupBy("dst").count().toDF("junction", "ways_in")
-    ways_out = outbound.groupBy("src").count().toDF("junction", "ways_out")
-    cost = F.col("ways_in").cast("double") * F.col("ways_out")
-    limit = hub_factor * inbound.select("weight").union(outbound.select("weight")).count()
-    costly = ways_in.join(ways_out, "junction").where(cost > limit)
-    return [row.junction for row in costly.orderBy(cost.desc(), "junction").take(_MAX_HUBS)]
+
+def _junction(steps: DataFrame, end: str, after_step: int) -> DataFrame:
+    """Name an end together with its place in the walk, as one id may occur in both places."""
+    return steps.withColumn(end, F.concat_ws(":", F.lit(after_step), end))
+
+
+def _steps_into_hubs(inbound: DataFrame, outbound: DataFrame, per_start: int) -> DataFrame:
+    """Each start's costliest steps into junctions whose walks would fill a task on their own."""
+    limit = hub_size(inbound.sparkSession)
+    ways_out = outbound.groupBy("src").count().toDF("dst", "ways_out")
+    wide = lookup(inbound, ways_out.where(F.col("ways_out") > limit), "dst")
+    walks = F.col("ways_in").cast("double") * F.col("ways_out")
+    costly = with_group_size(wide, "dst", "ways_in").withColumn("walks", walks)
+    ranked = top_k(costly.where(walks > limit**2), "src", [F.desc("walks"), "dst"], per_start)
+    return ranked.select(*inbound.columns, "rank_no")
 
 
 def _add_hub_walks(
-    weights: DataFrame,
-    inbound: DataFrame,
-    outbound: DataFrame,
-    hubs: list[str],
-    excluded: DataFrame,
-    k: int,
+    weights: DataFrame, into_hubs: DataFrame, outbound: DataFrame, excluded: DataFrame, k: int
 ) -> DataFrame:
     """Complete ``weights`` with the walks through hubs, for every end that can make the top ``k``.
 
     A start's profile is its weight into each hub. An end that it reaches through hubs alone must
     be among its profile's best: ``k`` of them, and one more for each end that it excludes.
     """
-    profiles = materialize(inbound.groupBy("src").agg(_per_hub("dst", hubs).alias("profile")))
-    pulls = outbound.groupBy("dst").agg(_per_hub("src", hubs).alias("pull"))
+    step = F.struct(F.col("dst").alias("hub"), F.col("weight").alias("into_hub"))
+    profiles = into_hubs.groupBy("src").agg(in_rank_order(step).alias("profile"))
     # With a single hub, the weight into it does not affect the order of the ends.
-    reached = F.transform("profile", lambda weight: F.least(weight, F.lit(1)))
-    has_one_hub = F.size(F.array_remove("profile", 0)) == 1
-    shapes = profiles.select("src", F.when(has_one_hub, reached).otherwise(F.col("profile")))
-    shapes = shapes.toDF("src", "shape")
-    examples = shapes.groupBy("shape").agg(F.min("src").alias("like"))
-    starts = materialize(lookup(shapes, examples, "shape").drop("shape"))
-
-    typical = inbound.join(starts.where(F.col("src") == F.col("like")), "src", "left_semi")
-    by_profile = materialize(_chain(typical, outbound))
+    balance = F.when(F.size("profile") > 1, F.col("profile.into_hub"))
+    shaped = profiles.withColumn("shape", F.struct("profile.hub", balance.alias("balance")))
+    examples = shaped.groupBy("shape").agg(F.min("src").alias("like"))
+    starts = materialize(lookup(shaped, examples, "shape").drop("shape"))
+
+    typical = into_hubs.join(starts.where(F.col("src") == F.col("like")), "src", "left_semi")
+    by_profile = materialize(_chain(typical.drop("rank_no"), outbound))
     ranked = rank_within(by_profile, "src", [F.desc("weight"), "dst"], "rank")
     best = ranked.select("src", F.col("rank") - 1, "dst").toDF("like", "place", "dst")
-    depths = starts.join(excluded.groupBy("src").count(), "src", "left")
+    depths = starts.drop("profile").join(excluded.groupBy("src").count(), "src", "left")
     heads = lookup(count_up(depths, k + F.zeroifnull("count"), "place"), best, ["like", "place"])
 
-    candidates = weights.join(heads.select("src", "dst"), ["src", "dst"], "full")
-    described = lookup(lookup(candidates, profiles, "src", "left"), pulls, "dst", "left")
-    total = F.zeroifnull("weight") + F.zeroifnull(dot("profile", "pull", len(hubs)))
-    return described.select("src", "dst", total.alias("weight"))
-
-
-def _per_hub(end: str, hubs: list[str]) -> Column:
-    """An aggregate: the array of a group's weights at each of the hubs."""
-    weights = (F.when(F.col(end) == hub, F.col("weight")).otherwise(0) for hub in hubs)
-    return F.array(*map(F.sum, weights))
+    candidates = materialize(weights.join(heads.select("src", "dst"), ["src", "dst"], "full"))
+    legs = lookup(candidates, starts, "src").select("src", "dst", F.inline("profile"))
+    through_hubs = lookup(legs, outbound.toDF("hub", "dst", "from_hub"), ["hub", "dst"])
+    return (
+        through_hubs.select("src", "dst", (F.col("into_hub") * F.col("from_hub")).alias("weight"))
+        .unionByName(candidates)
+        .groupBy("src", "dst")
+        .agg(F.sum("weight").alias("weight"))
+    )

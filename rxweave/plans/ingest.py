@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.functions.vertices import type_name
 from rxweave.jobs.build import build_or_load, quarantine_rejected_rows, run_delivery_build
 from rxweave.operators.build import build_graph, number_vertices
@@ -24,9 +25,12 @@ logger = logging.getLogger(__name__)
 
 def build_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw lists as tab-separated files, run the whole build on them, and summarise."""
-    folder = scratch_path(spark, "build")
-    for list_kind in CODE_HEADERS:
-        write_edge_list(Tables(spark, data_dir).read(list_kind), f"{folder}/{list_kind}", list_kind)
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "build")
+    exports = [
+        partial(write_edge_list, tables.read(list_kind), f"{folder}/{list_kind}", list_kind)
+        for list_kind in CODE_HEADERS
+    ]
+    run_together(spark, *exports)
     paths = [f"{folder}/{name}" for name in (*CODE_HEADERS, "vertices", "edges")]
     return build_or_load(spark, paths, folder, multi_line=True)
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.errors import IncompleteSaveError
 from rxweave.functions.vertices import checked_type
 from rxweave.graph import Graph
@@ -21,9 +22,11 @@ EDGE_COLUMNS = {"srcId": "bigint", "dstId": "bigint", "attr": "int"}
 def save_graph(graph: Graph, vertices_path: str, edges_path: str) -> None:
     """Write both folders. Nothing is written if either of them exists."""
     filesystem.require_absent(graph.spark, vertices_path, edges_path)
-    vertices = graph.vertices.select("id", checked_type("type"), "code")
-    _write(vertices.toDF(*VERTEX_COLUMNS), vertices_path)
-    _write(graph.edges.select("src", "dst", "kind").toDF(*EDGE_COLUMNS), edges_path)
+    vertices = graph.vertices.select("id", checked_type("type"), "code").toDF(*VERTEX_COLUMNS)
+    edges = graph.edges.select("src", "dst", "kind").toDF(*EDGE_COLUMNS)
+    run_together(
+        graph.spark, lambda: _write(vertices, vertices_path), lambda: _write(edges, edges_path)
+    )
 
 
 def load_graph(

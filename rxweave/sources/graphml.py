@@ -11,16 +11,17 @@ from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG
 from rxweave.sources.documents import read_document, write_document
 
-NAMESPACE = "http://graphml.graphdrawing.org/xmlns"
-
-# The data keys that drawing tools look for, as (name, type, element), and the RGB node colours.
-KEYS = (
-    ("label", "string", "node"),
-    ("weight", "int", "edge"),
-    ("r", "int", "node"),
-    ("g", "int", "node"),
-    ("b", "int", "node"),
-)
+# The document's frame, with the data keys that drawing tools look for, and the RGB node colours.
+HEADER = """<?xml version="1.0" encoding="UTF-8"?>
+<graphml xmlns="http://graphml.graphdrawing.org/xmlns">
+<key id="label" for="node" attr.name="label" attr.type="string"/>
+<key id="weight" for="edge" attr.name="weight" attr.type="int"/>
+<key id="r" for="node" attr.name="r" attr.type="int"/>
+<key id="g" for="node" attr.name="g" attr.type="int"/>
+<key id="b" for="node" attr.name="b" attr.type="int"/>
+<graph id="G" edgedefault="undirected">
+"""
+FOOTER = "</graph>\n</graphml>\n"
 COLOURS = {DISEASE: (0, 0, 255), DRUG: (255, 0, 0)}
 
 _ELEMENT_SCHEMA = (
@@ -31,10 +32,10 @@ _ELEMENT_SCHEMA = (
 def write_graphml(graph: Graph, path: str) -> None:
     """Write one document in ordered sections: header, nodes, edges and footer."""
     sections = {
-        "header": _header(),
+        "header": HEADER,
         "nodes": graph.vertices.select(_node_element()),
         "edges": graph.edges.select(_edge_element()),
-        "footer": "</graph>\n</graphml>\n",
+        "footer": FOOTER,
     }
     write_document(graph.spark, path, sections)
 
@@ -60,20 +61,6 @@ def read_graphml_elements(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _header() -> str:
-    lines = [
-        '<?xml version="1.0" encoding="UTF-8"?>',
-        f'<graphml xmlns="{NAMESPACE}" xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance"'
-        f' xsi:schemaLocation="{NAMESPACE} {NAMESPACE}/1.0/graphml.xsd">',
-        *(
-            f'<key id="{name}" for="{element}" attr.name="{name}" attr.type="{data_type}"/>'
-            for name, data_type, element in KEYS
-        ),
-        '<graph id="G" edgedefault="undirected">',
-    ]
-    return "\n".join(lines) + "\n"
-
-
 def _node_element() -> Column:
     colour = F.when(F.col("type") == DRUG, _colour_data(DRUG)).otherwise(_colour_data(DISEASE))
     template = '<node id="n%s"><data key="label">%s</data>%s</node>'

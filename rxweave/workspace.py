@@ -54,13 +54,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made inside the scope may read from it, so save results before leaving.
     """
-    name = f"rxweave-{uuid.uuid4().hex}"
+    root, name = shared_root(spark), f"rxweave-{uuid.uuid4().hex}"
     token = _scratch_folder.set(name)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        _remove(spark, f"{shared_root(spark)}/{name}")
+        _remove(spark, f"{root}/{name}")
 
 
 class RollingTable:

@@ -98,7 +98,7 @@ def result(request, query_runs, dataset_name):
 def clinic(spark):
     """Three diseases and five drugs, of which the first two interact in both directions."""
     diseases = {0: "Dis1", 1: "Dis2", 7: "Dis3"}
-    drugs = {number + 1: f"Dr{number}" for number in range(1, 6)}
+    drugs = {2: "Dr1", 3: "Dr2", 4: "Dr3", 5: "Dr4", 6: "Dr5"}
     treatments = {0: [2, 4, 5], 1: [3, 4, 6], 7: [6]}
     graph = Graph.from_rows(
         spark,

@@ -169,13 +169,14 @@ def test_an_unfinished_result_is_an_error(spark, operator):
         operator(edge_frame(spark, pairwise(range(40))))
 
 
-def test_nearest_sets_stay_exact_when_hubs_are_not_expanded(spark):
+@pytest.mark.parametrize("carried_hubs", [2, 16])
+def test_nearest_sets_stay_exact_when_hubs_are_not_expanded(cluster, carried_hubs):
     sets, expected = sets_with_hubs(3), []
     for owner, items in sets.items():
         others = [(o, len(items & sets[o]), len(items | sets[o])) for o in sets if o != owner]
         best = sorted((-shared / union, -shared, o) for o, shared, union in others if shared)[:3]
         expected += [(owner, o, -shared, -j, rank) for rank, (j, shared, o) in enumerate(best, 1)]
-    assert_same_rows(rows_of(nearest_sets(member_frame(spark, sets), 3, hub_sets=4)), expected)
+    assert_same_rows(rows_of(nearest_sets(member_frame(cluster, sets), 3, carried_hubs)), expected)
 
 
 def test_similar_pairs_include_large_sets_and_pairs_that_share_only_hubs(spark):
@@ -190,8 +191,8 @@ def test_similar_pairs_include_large_sets_and_pairs_that_share_only_hubs(spark):
     assert likely <= set(expected) and len(likely) >= 0.95 * len(expected)
 
 
-@pytest.mark.parametrize("hub_factor", [0.0, 0.5], ids=["many hubs", "few hubs"])
-def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(spark, hub_factor):
+@pytest.mark.parametrize("profile_hubs", [1, 16])
+def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(cluster, profile_hubs):
     sets = {**sets_with_hubs(5), 500: set(range(10, 110))}
     outward = {(owner, item): 1 + (owner + item) % 2 for owner in sets for item in sets[owner]}
     holders = brute_force.grouped((item, owner) for owner, item in outward)
@@ -205,9 +206,9 @@ def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(spark, hub_factor):
         best = sorted(weights, key=lambda end, weights=weights: (-weights[end], end))[:4]
         expected += [(owner, end, weights[end], rank) for rank, end in enumerate(best, 1)]
     schema = "src bigint, dst bigint, weight bigint"
-    out = frame(spark, [(*pair, weight) for pair, weight in outward.items()], schema)
-    back = frame(spark, [(item, owner, 1) for owner, item in outward], schema)
-    assert_same_rows(rows_of(top_walk_ends((out, back, out), out, 4, hub_factor)), expected)
+    out = frame(cluster, [(*pair, weight) for pair, weight in outward.items()], schema)
+    back = frame(cluster, [(item, owner, 1) for owner, item in outward], schema)
+    assert_same_rows(rows_of(top_walk_ends((out, back, out), out, 4, profile_hubs)), expected)
 
 
 def test_triangles_are_estimated_from_a_sample(spark):

@@ -17,12 +17,13 @@ from rxweave.sources import versioned
 from rxweave.sources.deliveries import read_lines
 from rxweave.sources.edge_lists import read_edge_list
 from rxweave.sources.graph_csv import load_graph, save_graph
-from rxweave.sources.graphml import NAMESPACE, write_graphml
+from rxweave.sources.graphml import write_graphml
 from rxweave.sources.versioned import VersionedTable, empty_table
 from tests import brute_force
 from tests.dirty_tables import EXTREME_IDS, ODD_CODES
 from tests.support import assert_same_rows, document_text, frame, rows_of
 
+GRAPHML_NAMESPACE = "{http://graphml.graphdrawing.org/xmlns}"
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
 
@@ -119,7 +120,7 @@ def test_graphml_sections_form_one_well_formed_document(spark, clinic, tmp_path)
     *keys, graph = ElementTree.fromstring(document_text(tmp_path / "graph"))
     assert [key.get("id") for key in keys] == ["label", "weight", "r", "g", "b"]
     assert graph.attrib == {"id": "G", "edgedefault": "undirected"}
-    tags = [element.tag.removeprefix(f"{{{NAMESPACE}}}") for element in graph]
+    tags = [element.tag.removeprefix(GRAPHML_NAMESPACE) for element in graph]
     assert tags == ["node"] * (8 + len(odd)) + ["edge"] * 9
     data = {element.get("id"): [item.text for item in element] for element in graph}
     assert len(data) == len(tags)
