@@ -9,7 +9,7 @@ from rxweave.functions.codes import has_codes
 from rxweave.functions.times import month_start
 from rxweave.operators.edges import partner_arcs, with_self_loops
 from rxweave.operators.iteration import Adjacency
-from rxweave.operators.skew import lookup, shuffle_partitions
+from rxweave.operators.skew import lookup
 from rxweave.workspace import RollingTable, materialize
 
 # HyperLogLog sizes as powers of two: 16 KB for a standard error of 0.8%, and 2 KB for 2.3%.
@@ -38,7 +38,7 @@ def monthly_summaries(interactions: DataFrame) -> DataFrame:
 
 
 def running_size(summaries: DataFrame) -> DataFrame:
-    """The totals up to each month's end, from the :func:`monthly_summaries` alone."""
+    """The totals up to each month's end, from the one row per month of the summaries."""
     so_far = Window.orderBy("month_start")
     return summaries.select(
         "month_start",
@@ -77,11 +77,10 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     A hub hands each neighbour one sketch instead of its list of neighbours.
     """
     arcs = materialize(with_self_loops(partner_arcs(edges)))
-    spread = arcs.repartition(shuffle_partitions(edges.sparkSession), "src", "dst")
     partners = F.count("*") - 1
     estimate = F.hll_sketch_estimate(F.hll_union_agg("ball")) - 1
     return (
-        lookup(spread, _first_balls(arcs).withColumnRenamed("id", "src"), "src")
+        lookup(arcs, _first_balls(arcs).withColumnRenamed("id", "src"), "src")
         .groupBy(F.col("dst").alias("id"))
         .agg(partners.alias("partners"), F.greatest(estimate, partners).alias("reach"))
     )
@@ -96,13 +95,16 @@ def distance_profile(edges: DataFrame, max_hops: int = 8) -> DataFrame:
     arcs = materialize(with_self_loops(partner_arcs(edges)))
     is_own = F.col("src") == F.col("dst")
     pairs = [arcs.where(~is_own).count()]
-    size = F.hll_sketch_estimate("ball")
-    balls, table = _first_balls(arcs), RollingTable()
+    merged = F.hll_union_agg("ball")
+    # Sketches grow alike and would compress into files that look small enough to broadcast.
+    balls, table = _first_balls(arcs), RollingTable(compression="none")
     with Adjacency(arcs) as adjacency:
         while len(pairs) < max_hops:
-            grown = adjacency.follow(balls).groupBy(F.col("dst").alias("id"))
-            grown = grown.agg(F.hll_union_agg("ball").alias("ball"))
-            balls = table.advance(grown.withColumn("size", size))
+            balls = table.advance(
+                adjacency.follow(balls)
+                .groupBy(F.col("dst").alias("id"))
+                .agg(merged.alias("ball"), F.hll_sketch_estimate(merged).alias("size"))
+            )
             estimate = balls.agg(F.sum(F.col("size") - 1)).first()[0] or 0
             pairs.append(max(pairs[-1], estimate))
     return edges.sparkSession.createDataFrame(list(enumerate(pairs, 1)), "hops int, pairs bigint")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxweave.operators.skew import lookup
@@ -39,8 +40,7 @@ class _Commit(NamedTuple):
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.createDataFrame(to_arrow_schema(fields).empty_table(), fields)
 
 
 class VersionedTable:

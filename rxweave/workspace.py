@@ -66,14 +66,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 class RollingTable:
     """Storage for the state of a loop, of which only the newest generation is kept."""
 
-    def __init__(self) -> None:
+    def __init__(self, **write_options: object) -> None:
+        self._options = {**_WRITE_OPTIONS, **write_options}
         self._path: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next generation, then remove the one before it."""
         spark = rows.sparkSession
         path = scratch_path(spark, "state")
-        stored = write_parquet(rows, path, **_WRITE_OPTIONS)
+        stored = write_parquet(rows, path, **self._options)
         if self._path:
             _remove(spark, self._path)
         self._path = path
