@@ -105,8 +105,8 @@ def _with_restart_pool(
     restarted = restarted.toDF(*followed.columns)
     deliveries = followed.union(restarted)
     pooled = F.sum(F.col("share") * restart_chance)
-    credits = deliveries.groupBy("src").agg(pool, pooled)
-    return deliveries.drop("dst_out_edges").union(credits), start.union(restarted.agg(pool, pooled))
+    to_pool = deliveries.groupBy("src").agg(pool, pooled)
+    return deliveries.drop("dst_out_edges").union(to_pool), start.union(restarted.agg(pool, pooled))
 
 
 def _unused_id(vertices: DataFrame) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,14 +90,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write ``rows`` as the whole table and return them as written, extra columns included."""
-        commits = self._live_commits()
+        commits = self._live_commits(1)
         repeated = self._is_repeat(commits, tag)
         snapshot = commits[0] if repeated else self._write(rows, commits, _SNAPSHOT, tag)
         return self._spark.read.schema(rows.schema).parquet(self._folder(snapshot))
 
     def add(self, rows: DataFrame, tag: str = "") -> None:
         """Upsert rows with distinct keys, or append rows if the table has no key."""
-        commits = self._live_commits()
+        commits = self._live_commits(None if self._key else 1)
         if self._is_repeat(commits, tag):
             return
         version = F.lit(self._next_number(commits)).cast("bigint")
@@ -105,10 +106,10 @@ class VersionedTable:
         if self._key and len(commits) > MAX_CHANGE_SETS:
             self._write(self._content(commits), commits, _SNAPSHOT, tag)
 
-    def _live_commits(self) -> list[_Commit]:
-        """The finished writes from the newest back to the newest snapshot."""
+    def _live_commits(self, newest: int | None = None) -> list[_Commit]:
+        """The finished writes, newest first, back to the last snapshot or the ``newest`` few."""
         commits = []
-        for name in filesystem.finished_folders(self._spark, self.path):
+        for name in islice(filesystem.finished_folders(self._spark, self.path), newest):
             commits.append(_Commit(*name.split("_")))
             if commits[-1].kind == _SNAPSHOT:
                 break

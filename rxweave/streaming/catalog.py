@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxweave.functions.codes import has_codes
@@ -15,6 +15,8 @@ from rxweave.workspace import materialize
 
 _VERTEX = ["type_name", "code"]
 _PAIR = ["drug1", "drug2"]
+_REPORT = [*_PAIR, "received_at"]
+_KNOWN_AT = ["drug1_known_at", "drug2_known_at"]
 
 
 class VertexRegistry(StreamJob):
@@ -83,7 +85,8 @@ class HeldInteractions(StreamJob):
     """Releases interaction reports as edges once treatments have named both their drugs.
 
     Takes a treatment stream and an interaction stream, each in order of arrival. Release times
-    come from the rows themselves, so it does not matter which stream runs ahead.
+    come from the rows themselves, so it does not matter which stream runs ahead. A held report is
+    released by the batch that first names the later of its drugs, so no table is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -91,7 +94,7 @@ class HeldInteractions(StreamJob):
         report = "drug1 string, drug2 string, received_at timestamp_ntz"
         self.drugs = self.table("drugs", "drug string, known_at timestamp_ntz")
         self.edges = self.table("edges", f"{report}, released_at timestamp_ntz")
-        self.waiting = self.table("waiting", report)
+        self.held = self.table("held", report)
 
     def prepare(self, treatments: DataFrame, interactions: DataFrame) -> DataFrame:
         drugs = treatments.where(has_codes("drug")).select("drug", "received_at")
@@ -101,27 +104,44 @@ class HeldInteractions(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         treatments = batch.where(F.isnotnull("drug"))
         named = treatments.groupBy("drug").agg(F.min("received_at").alias("known_at"))
-        known = self.drugs.matching(named.select("drug"))
-        self.drugs.add(named.join(known, "drug", "left_anti"), tag)
+        named_before = self.drugs.matching(treatments.select("drug"))
+        new_drugs = materialize(named.join(named_before, "drug", "left_anti"))
 
-        reports = self.waiting.read().unionByName(batch.where(F.isnull("drug")).drop("drug"))
+        woken = _with_known_at(self.held.read(), new_drugs).dropna("all", subset=_KNOWN_AT)
+        arrived = batch.where(F.isnull("drug")).select(*_REPORT, F.lit(True).alias("is_new"))
+        reports = arrived.union(woken.select(*_REPORT, F.lit(False)))
         mentioned = reports.select(F.explode(F.array(*_PAIR)).alias("drug"))
-        drugs = materialize(self.drugs.matching(mentioned))
-        for column in _PAIR:
-            reports = lookup(reports, drugs.toDF(column, f"{column}_known_at"), column, "left")
-        reports = materialize(reports)
-        both_known = F.isnotnull("drug1_known_at") & F.isnotnull("drug2_known_at")
-        released_at = F.greatest("received_at", "drug1_known_at", "drug2_known_at")
-        self.edges.add(reports.where(both_known).withColumn("released_at", released_at), tag)
-        # Written last, so that a replayed batch still finds the rows that it has to release.
-        self.waiting.replace(reports.where(~both_known).select(*_PAIR, "received_at"), tag)
+        drugs = materialize(self.drugs.matching(mentioned).union(new_drugs))
+        reports = _with_known_at(reports, drugs)
+
+        released = reports.where(_both_known())
+        released_at = F.greatest("received_at", *_KNOWN_AT)
+        # In this order, a replayed batch sees what the first attempt saw for each write still due.
+        self.edges.add(released.withColumn("released_at", released_at), tag)
+        self.held.add(reports.where(F.col("is_new") & ~_both_known()), tag)
+        self.drugs.add(new_drugs, tag)
+
+    def waiting(self) -> DataFrame:
+        """The reports that still lack one of their drugs."""
+        reports = _with_known_at(self.held.read(), self.drugs.read())
+        return reports.where(~_both_known()).select(*_REPORT)
 
     def result(self) -> DataFrame:
         """Per pair: its reports, how many were or still are held, and its first release."""
-        reports = self.edges.read().unionByName(self.waiting.read(), allowMissingColumns=True)
+        reports = self.edges.read().unionByName(self.waiting(), allowMissingColumns=True)
         was_held = ~F.col("released_at").eqNullSafe(F.col("received_at"))
         return reports.groupBy(*_PAIR).agg(
             F.count("*").alias("reports"),
             F.count_if(was_held).alias("held_reports"),
             F.min("released_at").alias("first_released_at"),
         )
+
+
+def _with_known_at(reports: DataFrame, drugs: DataFrame) -> DataFrame:
+    for column, known_at in zip(_PAIR, _KNOWN_AT, strict=True):
+        reports = lookup(reports, drugs.toDF(column, known_at), column, "left")
+    return reports
+
+
+def _both_known() -> Column:
+    return F.isnotnull(_KNOWN_AT[0]) & F.isnotnull(_KNOWN_AT[1])

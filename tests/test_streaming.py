@@ -116,7 +116,7 @@ def test_reports_wait_for_their_drugs_across_restarts(spark, source, folder):
     streams = treatments.send(report(None, "b", 3)), reports.send(report("a", "b", 4))
     released = catch_up(job, *streams)
     assert released == [("a", "b", 3, 2, day(3))]
-    assert job.edges.read().count() == 3 and job.waiting.read().isEmpty()
+    assert job.edges.read().count() == 3 and job.waiting().isEmpty()
 
 
 def test_weekly_counts_set_only_late_rows_aside(spark, source, folder):
