@@ -67,6 +67,20 @@ def flagged_drugs(graph: Graph, focus: Seeds, flag_score: int = FLAG_SCORE) -> D
     return score_drugs(graph, focus, flag_score).where("flagged").drop("flagged")
 
 
+def explain_flags(graph: Graph, focus: Seeds, flag_score: int = FLAG_SCORE) -> DataFrame:
+    """``(dst, src, src_type, src_code, points)``: where each flagged drug's points come from."""
+    flagged = flagged_drugs(graph, focus, flag_score).select(F.col("id").alias("dst"))
+    edges = lookup(graph.edges, flagged, "dst", "left_semi")
+    points = F.when(F.col("from_drug"), INTERACTION_POINTS).otherwise(FOCUS_POINTS)
+    totals = (
+        lookup(edges, scoring_sources(graph, focus), "src")
+        .groupBy("dst", "src")
+        .agg(F.sum(points).alias("points"))
+    )
+    sources = graph.vertices.select("id", "type", "code").toDF("src", "src_type", "src_code")
+    return lookup(totals, sources, "src").select("dst", *sources.columns, "points")
+
+
 def grade_exposure(graph: Graph, seeds: Seeds | None = None) -> DataFrame:
     """``(id, type, exposure)`` for every vertex; the seeds default to all treated diseases.
 

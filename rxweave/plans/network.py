@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxweave.operators import centrality, communities, components
 from rxweave.operators.colouring import greedy_colours
 from rxweave.operators.cores import core_numbers
-from rxweave.operators.feed import feed_edges
+from rxweave.operators.feed import feed_edges, from_feed
 from rxweave.operators.property_graph import graph_by_label
 from rxweave.operators.skew import with_group_size
 from rxweave.operators.strong_components import strong_components
@@ -23,6 +23,11 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.summarize(Tables(spark, data_dir).saved_graph())
 
 
+def feed_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and connectivity of the graph assembled from the feed's valid triplets."""
+    return components.summarize(from_feed(Tables(spark, data_dir).read("triplet_feed")))
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the lowest id of its connected component."""
     labels = components.connected_components(Tables(spark, data_dir).saved_graph())

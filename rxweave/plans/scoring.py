@@ -28,6 +28,13 @@ def raw_lists_to_flagged_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.drop("id").withColumnRenamed("code", "drug")
 
 
+def flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged drug, the focus diseases and interacting drugs that gave it its points."""
+    tables = Tables(spark, data_dir)
+    evidence = scoring.explain_flags(tables.saved_graph(), tables.focus())
+    return evidence.toDF("drug_id", "source_id", "source_type", "source_code", "points")
+
+
 def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs that gain or lose their flag between the release and today's raw lists."""
     tables = Tables(spark, data_dir)

@@ -16,6 +16,16 @@ raw_scores AS (
 
 FLAGGED_DRUGS_OF_RAW_LISTS = f"WITH {_RAW_SCORES} SELECT * FROM raw_scores WHERE score = 3"
 
+FLAG_EVIDENCE = f"""
+WITH {SCORES}
+SELECT dst_id AS drug_id, src_id AS source_id, src_type AS source_type, src_code AS source_code,
+       sum(1 + src_type)::BIGINT AS points
+FROM triplets
+WHERE dst_id IN (SELECT vertex_id FROM scores WHERE score = 3)
+  AND (src_type = 1 OR src_id IN (SELECT vertex_id FROM focus))
+GROUP BY ALL
+"""
+
 FLAG_CHANGES = f"""
 WITH {_RAW_SCORES},
 saved AS (

@@ -48,6 +48,7 @@ DEFINITIONS = {
     store.validate_triplet_feed: store_sql.FEED_PROBLEMS,
     scoring.interaction_scores: scoring_sql.INTERACTION_SCORES,
     scoring.raw_lists_to_flagged_drugs: scoring_sql.FLAGGED_DRUGS_OF_RAW_LISTS,
+    scoring.flag_evidence: scoring_sql.FLAG_EVIDENCE,
     scoring.flag_changes: scoring_sql.FLAG_CHANGES,
     scoring.seed_marks: scoring_sql.SEED_MARKS,
     scoring.treated_diseases: scoring_sql.TREATED_DISEASES,

@@ -27,6 +27,14 @@ def test_summary(result, dataset):
     assert result.rows("edges bigint, vertices bigint, components bigint") == [expected]
 
 
+@query(network.feed_graph_summary)
+def test_summary_of_the_feed(result, dataset):
+    types = "('Disease', 'Drug')"
+    pairs = dataset.sql(f"{FEED_EDGES} AND src_type IN {types} AND dest_type IN {types}")
+    expected = brute_force.summary(pairs, ())
+    assert result.rows("edges bigint, vertices bigint, components bigint") == [expected]
+
+
 @query(network.connected_components)
 def test_connected_components(result, dataset):
     rows = result.rows("vertex_id bigint, component_id bigint")
