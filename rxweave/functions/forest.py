@@ -36,11 +36,11 @@ def _star_forest(edges: pa.Table) -> pa.RecordBatch:
     end_ranks = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
     ranks, first_seen, slots = np.unique(end_ranks, return_index=True, return_inverse=True)
     ids = ends[first_seen]
-    roots = _lowest_connected(*np.split(slots, 2), len(ids))
+    roots = lowest_connected(*np.split(slots, 2), len(ids))
     return pa.record_batch([ids, ids[roots], ranks[roots]], names=["id", "root", "root_rank"])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find: hook roots onto lower roots, then flatten the trees."""
     parent = np.arange(size)
     while len(left):

@@ -29,11 +29,25 @@ def dense_index(rows: DataFrame, order: Ordering, name: str, start: int = 0) ->
         .withColumn("_place", F.monotonically_increasing_id())
     )
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=start))
     within = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.withColumn(name, F.expr(f"array({offsets})")[partition] + within).drop("_place")
+    before = _sum_of_earlier_partitions(placed, partition, F.lit(1))
+    return placed.withColumn(name, before + within + start).drop("_place")
+
+
+def running_total(rows: DataFrame, order: Ordering, value: Column, name: str) -> DataFrame:
+    """Add the sum of an integer ``value`` over all earlier rows; tied rows come in any order.
+
+    Each range of the order is summed by its own task, and one total per range is collected.
+    """
+    earlier = Window.partitionBy("_range").orderBy(*order)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    summed = materialize(
+        rows.repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn(name, F.zeroifnull(F.sum(value).over(earlier)))
+    )
+    before = _sum_of_earlier_partitions(summed, F.col("_range"), value)
+    return summed.withColumn(name, before + F.col(name)).drop("_range")
 
 
 def rank_within(rows: DataFrame, group: str, order: Ordering, name: str) -> DataFrame:
@@ -63,3 +77,10 @@ def in_rank_order(value: str | Column, rank: str = "rank_no") -> Column:
     """An aggregate over a :func:`top_k` result: the group's at most ``k`` values as an array."""
     value = F.col(value) if isinstance(value, str) else value
     return F.sort_array(F.collect_list(F.struct(rank, value.alias("value"))))["value"]
+
+
+def _sum_of_earlier_partitions(stored: DataFrame, partition: Column, value: Column) -> Column:
+    sums = dict(stored.groupBy(partition).agg(F.sum(value)).collect())
+    in_order = (sums.get(number) or 0 for number in range(max(sums, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
+    return F.expr(f"array({offsets})")[partition]

@@ -6,7 +6,6 @@ optimizer sees their true size instead of an estimate that compounds with every
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,15 +26,19 @@ _scratch_folder = ContextVar("scratch_folder", default=f"rxweave-{uuid.uuid4().h
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a one-machine session may do without."""
+    """The folder that every executor can reach.
+
+    It is the session's checkpoint folder or, if none is set, the user's scratch folder on the
+    session's default file system. A cluster whose default is each machine's own disk is refused.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    root = filesystem.qualify(spark, f"/tmp/rxweave-{context.sparkUser()}")
+    if root.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rxweave-"))
-    return context.getCheckpointDir()
+    return root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
