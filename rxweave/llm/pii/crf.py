@@ -1,6 +1,6 @@
 """A linear-chain conditional random field over (position, tag, window) emission scores.
 
-``transitions[a, b]`` scores tag ``b`` right after tag ``a``. Tag 0 stands for ordinary text.
+``transitions[a, b]`` scores tag ``b`` right after tag ``a``.
 """
 
 from __future__ import annotations
@@ -32,24 +32,6 @@ def loss_and_gradients(
     return loss, d_emissions, (expected_moves - true_moves).astype(transitions.dtype)
 
 
-def decode(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best (position, window) tags.
-
-    Where tag 0 leads at every position by more than transitions can make up, the best path is all
-    zeros. Only the other windows need the Viterbi recursion, and the result is the same.
-    """
-    gains = transitions - transitions[0, 0]
-    most_gained = gains[:, 1:].max(axis=0) + gains[1:, 0].clip(0)
-    most_gained = np.maximum(most_gained, gains[1:, 0].clip(0))
-    contested = np.zeros(emissions.shape[2], bool)
-    for scores in emissions:
-        contested |= (scores[1:] + most_gained[:, None]).max(axis=0) > scores[0]
-    tags = np.zeros((len(emissions), len(contested)), np.uint8)
-    if contested.any():
-        tags[:, contested] = viterbi(emissions[:, :, contested], transitions)
-    return tags
-
-
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The (position, window) tags with the highest total score."""
     best = emissions.copy()
@@ -57,5 +39,5 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         best[position] += (best[position - 1, :, None] + transitions[:, :, None]).max(axis=0)
     tags = [best[-1].argmax(axis=0)]
     for scores in best[-2::-1]:
-        tags.append((scores + transitions[:, tags[-1]]).argmax(axis=0))
+        tags.append((scores + transitions.take(tags[-1], axis=1)).argmax(axis=0))
     return np.stack(tags[::-1])

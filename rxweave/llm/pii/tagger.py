@@ -101,7 +101,7 @@ class Tagger:
     def _decode(self, symbols: np.ndarray) -> Iterator[tuple[int, Span, float]]:
         """The spans on each window's best path, with their lead over ordinary text."""
         emissions = self.network.emissions(self.network.run(symbols), symbols.shape)
-        paths = crf.decode(emissions, self.transitions)
+        paths = crf.viterbi(emissions, self.transitions)
         for window in np.flatnonzero(paths.any(axis=0)).tolist():
             tags, scores = paths[:, window].astype(int), emissions[:, :, window]
             leads = scores[np.arange(len(tags)), tags] - scores[:, 0]

@@ -38,9 +38,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    Byte-level and word-level BPE never merge across the last space or line feed before a word. So
-    texts are cut there, and the ids of each distinct piece are looked up or computed once. A
-    tokenizer that encodes a probe text differently when it is cut gets whole texts instead.
+    Byte-level and word-level BPE never merge across the last space or line feed before a word, nor
+    a letter with a following full stop or comma. So texts are cut there, and the ids of each
+    distinct piece are looked up or computed once. A tokenizer that encodes a probe text differently
+    when it is cut gets whole texts instead.
     """
 
     def __init__(self, path: str, end_id: int = END_ID) -> None:
@@ -74,6 +75,8 @@ class DocumentEncoder:
         if self._cut_words:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
             is_bound[gaps[~(_MAY_BEGIN_SPACE[data[gaps + 1]] | is_bound[gaps + 1])]] = True
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_bound[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
         return np.flatnonzero(is_bound)
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
