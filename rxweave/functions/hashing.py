@@ -12,3 +12,8 @@ def uniform(*columns: str, seed: int = 0) -> Column:
     """A number in [0, 1) drawn from the columns' values and the seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _MANTISSA_BITS)
     return bits / float(2**_MANTISSA_BITS)
+
+
+def set_signature(*columns: str) -> Column:
+    """An aggregate: 128 bits, as text, that identify a group's distinct rows in any order."""
+    return F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)])

@@ -66,7 +66,7 @@ class Graph:
 
     def resolved_edges(self) -> DataFrame:
         """The edges whose two ends both have a vertex row."""
-        return lookup_ends(self.edges, self.vertices.select("id"), "left_semi")
+        return lookup_ends(self.edges, self.vertices.select("id"), "left_semi", salted=True)
 
     def induced(self, vertices: DataFrame) -> Graph:
         """The subgraph of ``vertices`` and all edges among them."""
@@ -77,7 +77,7 @@ class Graph:
 
         Edges with an unknown end are dropped, or kept with nulls if ``how`` is ``"left"``.
         """
-        return lookup_ends(self.edges, self.vertices.select("id", "type", "code"), how)
+        return lookup_ends(self.edges, self.vertices.select("id", "type", "code"), how, salted=True)
 
     def sources(self, src_type: int, dst_type: int) -> DataFrame:
         """The ids of the ``src_type`` vertices that have an edge to a ``dst_type`` vertex."""

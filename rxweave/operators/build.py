@@ -15,7 +15,7 @@ from rxweave.functions.vertices import source_type
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG, INTERACTS, TREATS
 from rxweave.operators.ranking import dense_index
-from rxweave.operators.skew import lookup
+from rxweave.operators.skew import lookup, salted_lookup
 
 
 def vertex_mentions(treatments: DataFrame, *carried: str) -> DataFrame:
@@ -56,7 +56,8 @@ def resolve_edges(treatments: DataFrame, interactions: DataFrame, vertices: Data
     listed = _listed_edges(treatments, interactions).withColumn("src_type", source_type("kind"))
     sources = vertices.select("id", "type", "code").toDF("src", "src_type", "src_code")
     drugs = vertices.where(F.col("type") == DRUG).select("id", "code").toDF("dst", "dst_code")
-    resolved = lookup(lookup(listed, sources, ["src_type", "src_code"]), drugs, "dst_code")
+    resolved = salted_lookup(listed, sources, ["src_type", "src_code"], "inner", listed)
+    resolved = salted_lookup(resolved, drugs, ["dst_code"], "inner", listed)
     return resolved.select("src", "dst", "kind")
 
 

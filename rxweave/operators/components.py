@@ -19,7 +19,7 @@ from rxweave.functions.forest import star_forests
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG, INTERACTS, TREATS
 from rxweave.operators.edges import distinct_links
-from rxweave.operators.skew import lookup, lookup_ends
+from rxweave.operators.skew import lookup, lookup_ends, salted_lookup
 from rxweave.workspace import materialize
 
 MAX_LEVELS = 100
@@ -42,7 +42,7 @@ def label_components(
         levels.append(groups.select("id", "component"))
         if groups.where("disputed").isEmpty():
             return _unwind(levels)
-        between = lookup_ends(edges.select("src", "dst"), levels[-1])
+        between = lookup_ends(edges.select("src", "dst"), levels[-1], salted=True)
         between = between.select("src_component", "dst_component").toDF("src", "dst")
         edges = materialize(distinct_links(between))
     raise NotConvergedError(f"Components were still merging after {max_levels} levels")
@@ -88,6 +88,20 @@ def profile_components(graph: Graph) -> DataFrame:
     )
 
 
+def describe_vertices(graph: Graph) -> DataFrame:
+    """Each vertex with the treatments that touch it, its interactions each way and its component."""
+    interacts, is_source = F.col("kind") == INTERACTS, F.col("end") == 0
+    counts = {
+        "treatment_edges": F.count_if(F.col("kind") == TREATS),
+        "out_interactions": F.count_if(interacts & is_source),
+        "in_interactions": F.count_if(interacts & ~is_source),
+    }
+    ends = graph.edges.select("kind", F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    degrees = ends.groupBy("id").agg(*[count.alias(name) for name, count in counts.items()])
+    counted = graph.vertices.join(degrees, "id", "left").fillna(0, list(counts))
+    return counted.join(connected_components(graph), "id")
+
+
 def largest_component(graph: Graph) -> Graph:
     """The component with the most vertices, without edges to unknown ids; ties go to low ids."""
     sound = Graph(graph.vertices, materialize(graph.resolved_edges()))
@@ -95,7 +109,19 @@ def largest_component(graph: Graph) -> Graph:
     sizes = labels.groupBy("component").count()
     largest = [row.component for row in sizes.orderBy(F.desc("count"), "component").take(1)]
     members = labels.where(F.col("component").isin(largest)).select("id")
-    return Graph(sound.among(members), lookup(sound.edges, members.toDF("src"), "src", "left_semi"))
+    edges = salted_lookup(sound.edges, members.toDF("src"), ["src"], "left_semi", sound.edges)
+    return Graph(sound.among(members), edges)
+
+
+def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` edges between different components; an unlabelled end stands for itself."""
+    ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
+    return lookup_ends(edges, labels, "left").select(*ends).where(F.col("src") != F.col("dst"))
+
+
+def with_group(rows: DataFrame, labels: DataFrame, name: str, of: str = "id") -> DataFrame:
+    """Add the component of a column's vertex, or that vertex itself if it has no label."""
+    return lookup(rows, labels.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
 
 
 def bridge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -167,5 +193,6 @@ def _unwind(levels: list[DataFrame]) -> DataFrame:
 
 
 def _rename(groups: DataFrame, new_names: DataFrame) -> DataFrame:
-    renamed = lookup(groups, new_names.toDF("component", "new_name"), "component", "left")
+    names = new_names.toDF("component", "new_name")
+    renamed = salted_lookup(groups, names, ["component"], "left", groups)
     return renamed.select("id", F.coalesce("new_name", "component").alias("component"))

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 * :func:`lookup` is for many-to-one joins, where a hot key makes one task's *input* too large.
+  :func:`salted_lookup` does the same without relying on any session setting.
 * :func:`fan_out_join` is for many-to-many joins, where it makes one task's *output* too large.
 """
 
@@ -9,10 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.functions.columns import unused_name
+
 # The most keys that are split. Any other key has less than a thousandth of the work.
 MAX_HOT_KEYS = 1000
 
@@ -26,6 +30,9 @@ _MAX_TASK_FACTOR = 50
 # Hot keys are cut finer than partitions, so that hashing the pieces evens out.
 _PIECES_PER_PARTITION = 4
 
+# Where a further shard costs only the copy of one row, they are cut finer still.
+_SHARDS_PER_PIECE = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
@@ -61,17 +68,38 @@ def lookup(
     same key and was not materialized. Whether to broadcast instead is left to Spark's size check.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: unused_name(rows, f"_lookup_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     keyed = table.dropna(subset=keys).withColumnsRenamed(aliases)
     return rows.join(keyed, matches, how).drop(*aliases.values())
 
 
-def lookup_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, counted: DataFrame
+) -> DataFrame:
+    """A :func:`lookup` that finds the hot values of its last key and spreads them itself.
+
+    They are counted in ``counted``, which has at least the keys of ``rows`` and should be cheap to
+    read. Nothing is counted if Spark will broadcast the table, as no row is shuffled then.
+    """
+    if not _will_broadcast(table):
+        key = on[-1]
+        load = Workload.measure(counted.dropna(subset=key).groupBy(key).count(), F.col("count"))
+        if load.pieces:
+            hot = Salting.of(key, load)
+            rows, table = hot.split(rows, "_salt"), hot.replicate(table, "_salt")
+            return lookup(rows, table, [*on, "_salt"], how).drop("_salt")
+    return lookup(rows, table, on, how)
+
+
+def lookup_ends(
+    edges: DataFrame, vertices: DataFrame, how: str = "inner", salted: bool = False
+) -> DataFrame:
     """Add each column ``c`` of ``vertices``, keyed by ``id``, as ``src_c`` and ``dst_c``."""
+    join = partial(salted_lookup, counted=edges) if salted else lookup
     for end in ("src", "dst"):
         names = [end if name == "id" else f"{end}_{name}" for name in vertices.columns]
-        edges = lookup(edges, vertices.toDF(*names), end, how)
+        edges = join(edges, vertices.toDF(*names), [end], how)
     return edges
 
 
@@ -125,9 +153,20 @@ class Salting:
     key: str
     shards: Mapping[Hashable, int]
 
+    @classmethod
+    def of(cls, key: str, load: Workload) -> Salting:
+        """For a many-to-one join of the rows whose work was measured."""
+        return cls(key, {row[key]: n * _SHARDS_PER_PIECE for row, n in load.pieces.items()})
+
     def split(self, rows: DataFrame, name: str) -> DataFrame:
-        """Put each row in one shard of its key, by content so that a retried task agrees."""
-        return rows.withColumn(name, F.pmod(F.hash(*rows.columns), self._shard_count()))
+        """Put each row in one shard of its key, by its place, so that copies of a row spread too.
+
+        Each partition is sorted first, so a retried task deals its rows out in the same way.
+        """
+        shard = F.pmod(F.hash("_place"), self._shard_count())
+        in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        placed = in_order.withColumn("_place", F.monotonically_increasing_id())
+        return placed.withColumn(name, shard).drop("_place")
 
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row to every shard of its key."""
@@ -169,6 +208,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return left.join(right, [on, *tile]).drop(*tile)
 
 
+def _will_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def _tiling(lefts: int, rights: int, tiles: int) -> tuple[int, int]:
     """The numbers of left and right shards that give this many tiles with the fewest copies."""
     left_shards = min(max(round(math.sqrt(tiles * (lefts + 1) / (rights + 1))), 1), tiles)

@@ -6,13 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key compresses well, so its partition looks smaller than the work in it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the graph, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +32,13 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def adopt_skew_settings(spark: SparkSession) -> None:
+    """Give a session of the caller's own those skew settings that the caller has left unset."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whatever cluster ``spark-submit`` names."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}

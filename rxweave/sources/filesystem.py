@@ -30,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
     for path in paths:

@@ -11,6 +11,7 @@ from rxweave.functions.codes import has_codes
 from rxweave.graph import Graph
 from rxweave.model import INTERACTS
 from rxweave.operators.edges import of_kind
+from rxweave.session import adopt_skew_settings
 
 _REPORT_DETAILS = "origin string, note string, reported_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -38,11 +39,17 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, a single file or a folder."""
+    """A folder that holds each table as ``<name>.parquet``, a single file or a folder.
+
+    The tables have hubs, so opening the folder also lets the session split skewed joins.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        adopt_skew_settings(self.spark)
+
     def read(self, name: str) -> DataFrame:
         """One table under its own column names."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rxweave.sources import filesystem
 from rxweave.sources.parquet import write_parquet
@@ -46,6 +47,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{_scratch_folder.get()}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller has chosen for a query's files, or else a scratch folder."""
+    return chosen or scratch_path(spark, "output")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame that reads the stored result."""
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **_WRITE_OPTIONS)
@@ -63,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        _remove(spark, f"{root}/{name}")
+        filesystem.remove(spark, f"{root}/{name}")
 
 
 class RollingTable:
@@ -79,11 +85,38 @@ class RollingTable:
         path = scratch_path(spark, "state")
         stored = write_parquet(rows, path, **self._options)
         if self._path:
-            _remove(spark, self._path)
+            filesystem.remove(spark, self._path)
         self._path = path
         return stored
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    system, location = filesystem.locate(spark, own_folder)
-    system.delete(location, True)
+class GrowingTable:
+    """Storage for what a loop finds step by step, in numbered parts that read as one table."""
+
+    def __init__(self) -> None:
+        self._paths: list[str] = []
+        self._like: DataFrame | None = None
+
+    def append(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+        """Store a further part. Returns it, and the number of its rows, or of the ``counted`` ones.
+
+        They are counted while they are written, so that a loop needs no second job to test them.
+        """
+        seen, path = Observation(), scratch_path(rows.sparkSession, "part")
+        count = F.count_if(F.lit(True) if counted is None else counted).alias("rows")
+        self._like = write_parquet(rows.observe(seen, count), path, **_WRITE_OPTIONS)
+        self._paths.append(path)
+        return self._like, seen.get["rows"]
+
+    def read(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """A range of parts in one scan; by default, all of them."""
+        reader = self._like.sparkSession.read.schema(self._like.schema)
+        return reader.parquet(*self._paths[first:end])
+
+    def replace(self, first: int, end: int, rows: DataFrame) -> int:
+        """Store ``rows`` in the place of a range of parts, remove those, and return the count."""
+        _, count = self.append(rows)
+        replaced, self._paths[first:end] = self._paths[first:end], [self._paths.pop()]
+        for path in replaced:
+            filesystem.remove(rows.sparkSession, path)
+        return count
