@@ -13,12 +13,12 @@ from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
 
-def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 4) -> DataFrame:
+def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5) -> DataFrame:
     """``(disease, cluster_id, cluster_size, typical_drugs)`` from distinct treatment pairs.
 
     The areas are the modularity communities of the disease-drug graph, so their number follows
-    from the data; more ``levels`` give broader ones. An area's typical drugs are those that treat
-    the most of its diseases, commonest first.
+    from the data. An area's typical drugs are those that treat the most of its diseases, commonest
+    first.
     """
     pairs = materialize(pairs)
     vertices = number_vertices(pairs)
@@ -27,7 +27,7 @@ def therapeutic_areas(pairs: DataFrame, typical_drugs: int = 5, levels: int = 4)
     )
     edges = lookup(pairs, diseases.toDF("src", "disease"), "disease")
     edges = lookup(edges, drugs.toDF("dst", "drug"), "drug")
-    members = modularity_hierarchy(edges, max_levels=levels)[-1].members
+    members = modularity_hierarchy(edges)[-1].members
     areas = name_communities(diseases.join(members, "id")).select("code", "community", "size")
     areas = materialize(areas.toDF("disease", "cluster_id", "cluster_size"))
 

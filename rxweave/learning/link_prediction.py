@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,6 @@ def predict_pairs(assays: DataFrame, edges: DataFrame, is_training: Column) -> D
     every pair gets the smoothed share of positive ones.
     """
     described = materialize(with_pair_features(assays, edges))
-    described = described.withColumn("features", array_to_vector(F.col("features")))
     training = described.where(is_training & F.col("interacts").isin(0, 1))
     untested = described.where(~is_training).drop("interacts")
     total, positives = training.agg(F.count("*"), F.count_if(F.col("interacts") == 1)).first()
@@ -64,6 +63,8 @@ def predict_pairs(assays: DataFrame, edges: DataFrame, is_training: Column) -> D
         prior = F.lit((positives + 1) / (total + 2))
         return untested.drop("features").withColumn("probability", prior)
     regression = LogisticRegression(labelCol="interacts", regParam=REGULARIZATION, tol=1e-4)
-    model = regression.fit(training)
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(untested).select(*untested.drop("features").columns, probability)
+    model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    # Applied as an expression, the model stays in generated code and need not be sent to tasks.
+    terms = (weight * F.col("features")[n] for n, weight in enumerate(map(float, model.coefficients)))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return untested.withColumn("probability", probability).drop("features")

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared at this many decimals, which bounds the rows that are ranked in one task.
-_DECIMALS = 4
+from rxweave.operators.ranking import running_total
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     """The chance that a row labelled 1 outscores one labelled 0, with ties counting half.
 
-    Scores must lie between -1 and 1. Rows without a score or label are ignored, and the result is
+    Scores are compared exactly. Rows without a score or label are ignored, and the result is
     ``None`` unless both labels occur.
     """
     histogram = (
         rows.where(F.col(score).isNotNull())
-        .groupBy(F.round(score, _DECIMALS).alias("level"))
+        .groupBy(F.col(score).alias("level"))
         .agg(
             F.count_if(F.col(label) == 1).alias("ones"),
             F.count_if(F.col(label) == 0).alias("zeros"),
         )
     )
-    beaten = F.sum("zeros").over(Window.orderBy("level")) - F.col("zeros") / 2
-    ranked = histogram.withColumn("wins", F.col("ones") * beaten)
+    ranked = running_total(histogram, ["level"], F.col("zeros"), "lower")
+    ranked = ranked.withColumn("wins", F.col("ones") * (F.col("lower") + F.col("zeros") / 2))
     contests = F.sum("ones").cast("double") * F.sum("zeros")
     return ranked.agg(F.try_divide(F.sum("wins"), contests)).first()[0]

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxweave.errors import NotConvergedError
+from rxweave.functions.hashing import uniform
 from rxweave.operators.edges import partner_arcs, with_self_loops
-from rxweave.operators.iteration import Adjacency, repeat
+from rxweave.operators.iteration import MAX_STEPS, Adjacency, repeat
 from rxweave.operators.skew import lookup, lookup_ends
-from rxweave.workspace import materialize
+from rxweave.workspace import RollingTable, materialize
 
 LABEL_STEPS = 10
 
+# A smaller change of modularity can come from the order of floating-point additions alone.
+_ROUNDING = 1e-12
+
 
 def propagate_labels(edges: DataFrame, steps: int = LABEL_STEPS) -> DataFrame:
     """``(id, community)`` after a fixed number of simultaneous votes.
@@ -41,34 +46,27 @@ class Partition:
     modularity: float
 
 
-def modularity_hierarchy(
-    edges: DataFrame, max_levels: int = 8, sweeps: int = 3, min_gain: float = 0.02
-) -> list[Partition]:
+def modularity_hierarchy(edges: DataFrame, max_sweeps: int = MAX_STEPS) -> list[Partition]:
     """Ever coarser partitions of the linked vertices, each nested in the next.
 
-    This is the Louvain method (Blondel et al., 2008) with all vertices moving at once. After a few
-    sweeps of moves, each community is contracted to one vertex of the next level. The hierarchy
-    ends with the first level that adds less than ``min_gain`` to the modularity.
+    This is the Louvain method (Blondel et al., 2008) with all vertices moving at once. They move in
+    sweeps until the modularity stops rising. Each community is then contracted to one vertex of the
+    next level, until a level gains nothing. A level that needs more than ``max_sweeps`` raises
+    :class:`NotConvergedError`.
     """
     arcs = with_self_loops(partner_arcs(edges))
     arcs = _with_degrees(arcs.withColumn("weight", (F.col("src") != F.col("dst")).cast("bigint")))
     total_weight = float(arcs.agg(F.sum("weight")).first()[0] or 1)
-    levels: list[Partition] = []
-    while len(levels) < max_levels:
-        moves = _move_vertices(arcs, total_weight, sweeps)
-        arcs = _contract(arcs, moves)
-        modularity = _modularity(arcs, total_weight)
-        if not levels:
-            levels.append(Partition(moves, modularity))
-            continue
-        gain = modularity - levels[-1].modularity
-        if gain > 0:
-            finer = levels[-1].members.toDF("id", "part")
-            members = lookup(finer, moves.toDF("part", "community"), "part").drop("part")
-            levels.append(Partition(materialize(members), modularity))
-        if gain < min_gain:
-            break
-    return levels
+    moves = _move_vertices(arcs, total_weight, max_sweeps)
+    levels = [moves]
+    while True:
+        arcs = _contract(arcs, moves.members)
+        moves = _move_vertices(arcs, total_weight, max_sweeps)
+        if moves.modularity <= levels[-1].modularity + _ROUNDING:
+            return levels
+        finer = levels[-1].members.toDF("id", "part")
+        members = lookup(finer, moves.members.toDF("part", "community"), "part").drop("part")
+        levels.append(Partition(materialize(members), moves.modularity))
 
 
 def name_communities(members: DataFrame, *scope: str) -> DataFrame:
@@ -84,56 +82,74 @@ def _with_degrees(arcs: DataFrame) -> DataFrame:
     return materialize(lookup(arcs, degrees, "dst"))
 
 
-def _move_vertices(arcs: DataFrame, total_weight: float, sweeps: int) -> DataFrame:
-    """``(id, community)`` after letting the vertices join the communities that they gain most from.
+def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Partition:
+    """Let the vertices join the communities that they gain most from, for as long as that helps.
 
-    Two lone vertices that choose each other would just swap places, so between those only the
-    smaller may move (Lu, Halappanavar and Kalyanaraman, "Parallel heuristics for scalable community
-    detection", 2015).
+    Vertices that choose each other would swap places for ever, so a move towards a smaller
+    community is made only half of the time. Simultaneous moves can still spoil each other. Such a
+    sweep is undone; it ends the level, or is tried again with fewer movers if it was the first.
     """
-    both_alone = F.col("current.alone") & F.col("best.alone")
-    stays = both_alone & (F.col("best") < F.col("current"))
-    chosen = F.when(stays, F.col("current")).otherwise(F.col("best"))["community"]
+    own, best = F.col("current"), F.col("best")
+    loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree", F.lit(False))
+    state = loops.toDF("id", "community", "degree", "moved")
+    tables, accepted, share = [RollingTable(), RollingTable()], [], 1.0
     with Adjacency(arcs) as adjacency:
-
-        def sweep(state: DataFrame) -> DataFrame:
-            communities = state.groupBy("community").agg(
-                F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
-            )
-            heard = adjacency.follow(lookup(state, communities, "community"))
-            return _wishes(heard, total_weight).select("id", chosen.alias("community"), "degree")
-
-        loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree")
-        settled = repeat(loops.toDF("id", "community", "degree"), sweep, sweeps, stride=1)
-    return settled.select("id", "community")
+        for sweep in range(max_sweeps):
+            tried, totals = _survey(adjacency, state, total_weight, tables[len(accepted) % 2])
+            if not accepted or totals["modularity"] > accepted[-1] + _ROUNDING:
+                wishes, finished = tried, not totals["wishing"]
+                accepted.append(totals["modularity"])
+            elif totals["moved"]:
+                share, finished = share / 2, len(accepted) > 1 or totals["moved"] == 1
+            if finished:
+                return Partition(wishes.select("id", "current.community"), accepted[-1])
+            chance = F.when(best > own, share).otherwise(share / 2)
+            moved = (best != own) & (uniform("id", seed=sweep) < chance)
+            community = F.when(moved, best).otherwise(own)["community"]
+            state = wishes.select("id", community, "degree", moved).toDF(*state.columns)
+    raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
+
+
+def _survey(
+    adjacency: Adjacency, state: DataFrame, total_weight: float, table: RollingTable
+) -> tuple[DataFrame, dict]:
+    """Store the wishes of a state, and in the same job find its modularity and count its movers."""
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    wishes = _wishes(adjacency.follow(lookup(state, volumes, "community")), total_weight)
+    excess = F.col("inside") - F.col("degree") * (F.col("current.volume") / total_weight)
+    totals = Observation()
+    observed = wishes.observe(
+        totals,
+        (F.zeroifnull(F.sum(excess)) / total_weight).alias("modularity"),
+        F.count_if(F.col("best") != F.col("current")).alias("wishing"),
+        F.count_if("moved").alias("moved"),
+    )
+    return table.advance(observed), totals.get
 
 
 def _wishes(heard: DataFrame, total_weight: float) -> DataFrame:
-    """Each vertex's ``current`` and ``best`` community, both as ``(volume, community, alone)``."""
+    """Each vertex's ``current`` and ``best`` community, both as ``(volume, community)``."""
     is_own = F.col("src") == F.col("dst")
     offers = heard.groupBy(F.col("dst").alias("id"), "community").agg(
+        F.sum("weight").alias("weight"),
         F.sum(F.when(is_own, 0).otherwise(F.col("weight"))).alias("pull"),
         F.bool_or(is_own).alias("own"),
-        F.bool_or("alone").alias("alone"),
+        F.bool_or(is_own & F.col("moved")).alias("moved"),
         F.max("volume").alias("volume"),
         F.max("dst_degree").alias("degree"),
     )
     others_volume = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others_volume / total_weight)
-    offer = F.struct("volume", "community", "alone")
+    gain = F.col("pull") * total_weight - F.col("degree").cast("double") * others_volume
+    offer = F.struct("volume", "community")
     return offers.groupBy("id").agg(
         F.max_by(offer, F.struct(gain, "own", "community")).alias("best"),
         F.max_by(offer, "own").alias("current"),
+        F.max_by("weight", "own").alias("inside"),
         F.max("degree").alias("degree"),
+        F.bool_or("moved").alias("moved"),
     )
 
 
 def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
     between = lookup_ends(arcs, moves).groupBy("src_community", "dst_community").sum("weight")
     return _with_degrees(between.toDF("src", "dst", "weight"))
-
-
-def _modularity(contracted: DataFrame, total_weight: float) -> float:
-    inside = contracted.where(F.col("src") == F.col("dst"))
-    excess = F.col("weight") / total_weight - (F.col("dst_degree") / total_weight) ** 2
-    return inside.agg(F.sum(excess)).first()[0] or 0.0
