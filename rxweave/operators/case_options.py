@@ -1,16 +1,19 @@
-"""The drugs that have to be considered for each case.
+"""The drugs that have to be considered for each case, and their clashes with its main disease.
 
-A disease with very many drugs that occurs in very many cases would multiply the two. But within a
-case, most of those drugs are interchangeable: they treat nothing else in it and interact with no
-drug for its other diseases. Of these, only the one with the lowest id can affect any result.
+A disease with very many drugs that occurs in very many cases would multiply the two. So the drugs
+of a case's *main* disease, the one with the most, are not listed per case. Their clashes with
+another drug are found once for all cases that have this main disease and that drug.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.operators.edges import both_ways, self_loops
+from rxweave.functions.hashing import set_signature
+from rxweave.operators.edges import both_ways
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.overlap import shared_groups
 from rxweave.operators.ranking import rank_within
@@ -25,48 +28,126 @@ def distinct_diseases(cases: DataFrame) -> DataFrame:
     return cases.select("case_id", "disease_id").dropna().distinct()
 
 
-def treatment_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
-    """``(case_id, disease_id, drug_id)`` for the drugs that treat a disease of a case.
+def rivals_in_group(probes: DataFrame, members: DataFrame, formulary: Formulary) -> DataFrame:
+    """Each ``(group, drug_id)`` probe beside every ``rival_id`` in that group that it interacts with.
 
-    If the case's disease with the most drugs is a hub, interchangeable drugs of that disease may
-    be left out, but never the lowest.
+    ``members`` has distinct ``(group, drug_id)`` rows and should be cheap to read. The shorter of
+    the drug's partners and the group's members is listed, and checked against the other.
+    """
+    group = members.columns[0]
+    drug_sets = both_ways(formulary.interactions).select(_tagged("drug", "src"), "dst")
+    drug_sets = drug_sets.union(members.select(_tagged("group", group), "drug_id"))
+    pairs = probes.withColumns({"src": _tagged("drug", "drug_id"), "dst": _tagged("group", group)})
+    return shared_groups(pairs, drug_sets.toDF("id", "rival_id"), "rival_id").drop("src", "dst")
+
+
+@dataclass(frozen=True)
+class CaseOptions:
+    """The treatable cases, split into their main disease and the rest.
+
+    Attributes:
+        mains: ``(case_id, main_id)``.
+        others: ``(case_id, disease_id, drug_id, main_id, pairing)`` for the other diseases;
+            ``pairing`` names the combination of main disease and drug.
+        clashes: ``(pairing, rival_id)``, the main disease's drugs that the drug interacts with.
     """
-    diseases = distinct_diseases(cases)
-    hubs = formulary.drug_counts().where(F.col("drugs") > hub_size(cases.sparkSession))
-    if hubs.isEmpty():
-        return _all_options(diseases, formulary)
-
-    broadest = F.max_by("disease_id", F.struct("drugs", "disease_id")).alias("disease_id")
-    mains = materialize(lookup(diseases, hubs, "disease_id").groupBy("case_id").agg(broadest))
-    others = _all_options(diseases.join(mains, mains.columns, "left_anti"), formulary)
-    entangled = materialize(_entangled_options(mains, others, formulary))
-
-    hub_treatments = lookup(formulary.treatments, hubs, "disease_id", "left_semi")
-    in_order = rank_within(hub_treatments, "disease_id", ["drug_id"], "rank")
-    depths = mains.join(entangled.groupBy("case_id").count(), "case_id", "left")
-    places = count_up(depths, F.zeroifnull("count") + 1, "place")
-    lowest = lookup(places.withColumn("rank", F.col("place") + 1), in_order, ["disease_id", "rank"])
-    return materialize(entangled.union(lowest.select(*_OPTION)).distinct().union(others))
-
-
-def _all_options(diseases: DataFrame, formulary: Formulary) -> DataFrame:
-    return materialize(fan_out_join(diseases, formulary.treatments, "disease_id").select(*_OPTION))
-
-
-def _entangled_options(mains: DataFrame, others: DataFrame, formulary: Formulary) -> DataFrame:
-    """The drugs of each case's main disease that are, or interact with, one of its other drugs."""
-    themselves = self_loops(others.select(F.col("drug_id").alias("id")).distinct())
-    near = both_ways(formulary.interactions).union(themselves)
-    drug_sets = near.select(_tagged("drug", "src"), "dst").union(
-        formulary.treatments.select(_tagged("disease", "disease_id"), "drug_id")
-    )
-    pairs = lookup(others.select("case_id", "drug_id").distinct(), mains, "case_id").select(
-        *mains.columns,
-        _tagged("drug", "drug_id").alias("src"),
-        _tagged("disease", "disease_id").alias("dst"),
-    )
-    shared = shared_groups(pairs, materialize(drug_sets.toDF("id", "drug_id")), "drug_id")
-    return shared.select(*_OPTION).distinct()
+
+    formulary: Formulary
+    mains: DataFrame
+    others: DataFrame
+    clashes: DataFrame
+
+    @classmethod
+    def of(cls, cases: DataFrame, formulary: Formulary) -> CaseOptions:
+        """From ``(case_id, disease_id)`` rows."""
+        diseases = lookup(distinct_diseases(cases), formulary.drug_counts(), "disease_id")
+        broadest = F.max_by("disease_id", F.struct("drugs", "disease_id")).alias("main_id")
+        diseases = materialize(lookup(diseases, diseases.groupBy("case_id").agg(broadest), "case_id"))
+        is_main = F.col("disease_id") == F.col("main_id")
+        listed = fan_out_join(diseases.where(~is_main), formulary.treatments, "disease_id")
+        others = materialize(listed.select(*_OPTION, "main_id"))
+        probes = others.select("main_id", "drug_id").distinct()
+        clashes = rivals_in_group(probes, formulary.treatments.toDF(*probes.columns), formulary)
+        pairing = F.concat_ws(":", "main_id", "drug_id").alias("pairing")
+        return cls(
+            formulary,
+            diseases.where(is_main).select("case_id", "main_id"),
+            others.select("*", pairing),
+            materialize(clashes.select(pairing, "rival_id")),
+        )
+
+    def main_verdicts(self, ranked: DataFrame) -> DataFrame:
+        """``(case_id, main_id, unsafe, first_safe_id, rank)`` for each case's main disease.
+
+        A drug is unsafe if it interacts with a drug for another disease of the case. ``ranked`` is
+        :meth:`ranked_drugs`, and ``rank`` is that of the first safe drug. It is found by reading
+        just one drug more than can be unsafe.
+        """
+        cases, shared, own = self._unsafe_drugs()
+        cases = lookup(cases, _sizes(shared, "profile", "shared"), "profile", "left")
+        cases = cases.join(_sizes(own, "case_id", "own"), "case_id", "left")
+        cases = materialize(cases.fillna(0, ["shared", "own"]))
+
+        unsafe = (F.col("shared") + F.col("own")).alias("unsafe")
+        depths = cases.groupBy("profile", "main_id").agg(F.max(unsafe).alias("depth"))
+        heads = lookup(_numbered(depths, F.col("depth") + 1, "rank"), ranked, ["main_id", "rank"])
+        heads = heads.join(shared, ["profile", "rival_id"], "left_anti")
+        heads = rank_within(heads.select("profile", "rank", "rival_id"), "profile", ["rank"], "turn")
+        firsts = (
+            lookup(_numbered(cases, F.col("own") + 1, "turn"), heads, ["profile", "turn"])
+            .join(own, ["case_id", "rival_id"], "left_anti")
+            .groupBy("case_id")
+            .agg(F.min("rival_id").alias("first_safe_id"), F.min("rank").alias("rank"))
+        )
+        return cases.select("case_id", "main_id", unsafe).join(firsts, "case_id", "left")
+
+    def ranked_drugs(self) -> DataFrame:
+        """``(main_id, rival_id, rank)``: each disease's drugs in order of id, numbered from 1."""
+        treatments = self.formulary.treatments.toDF("main_id", "rival_id")
+        return rank_within(treatments, "main_id", ["rival_id"], "rank")
+
+    def contenders(self) -> DataFrame:
+        """``(case_id, disease_id, drug_id)`` for all drugs that a greedy regimen could pick.
+
+        A drug that treats the main disease alone is left out if a safe one has a lower id, because
+        that one can never be barred and always beats it.
+        """
+        ranked = self.ranked_drugs()
+        verdicts = lookup(self.main_verdicts(ranked), _sizes(ranked, "main_id", "all"), "main_id")
+        depths = verdicts.select("case_id", "main_id", F.coalesce("rank", "all").alias("depth"))
+        lowest = lookup(_numbered(depths, F.col("depth"), "rank"), ranked, ["main_id", "rank"])
+        others = self.others.withColumnRenamed("drug_id", "rival_id")
+        versatile = lookup(others, ranked, ["main_id", "rival_id"], "left_semi")
+        of_main = [rows.select("case_id", "main_id", "rival_id") for rows in (lowest, versatile)]
+        return materialize(self.others.select(*_OPTION).union(DataFrame.union(*of_main).distinct()))
+
+    def _unsafe_drugs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each case's ``profile``, each profile's unsafe drugs, and each case's further ones.
+
+        A profile is a main disease with a set of hub drugs, whose many clashes its cases share.
+        """
+        drugs = self.others.select("case_id", "pairing").distinct()
+        drugs = materialize(lookup(drugs, _sizes(self.clashes, "pairing", "rivals"), "pairing"))
+        is_hub = F.col("rivals") > hub_size(drugs.sparkSession)
+        hubs = drugs.where(is_hub).groupBy("case_id").agg(set_signature("pairing").alias("hubs"))
+        profile = F.concat_ws(":", "main_id", "hubs").alias("profile")
+        cases = materialize(self.mains.join(hubs, "case_id", "left").select(*self.mains, profile))
+
+        drugs = lookup(drugs, cases, "case_id")
+        of_profiles = drugs.where(is_hub).select("profile", "pairing").distinct()
+        shared = fan_out_join(of_profiles, self.clashes, "pairing").select("profile", "rival_id")
+        shared = materialize(shared.distinct())
+        own = fan_out_join(drugs.where(~is_hub), self.clashes, "pairing")
+        own = lookup(own, shared, shared.columns, "left_anti").select("case_id", "rival_id")
+        return cases, shared, materialize(own.distinct())
+
+
+def _sizes(rows: DataFrame, group: str, name: str) -> DataFrame:
+    return rows.groupBy(group).agg(F.count("*").alias(name))
+
+
+def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    return count_up(rows, count, name).withColumn(name, F.col(name) + 1)
 
 
 def _tagged(role: str, column: str) -> Column:

@@ -6,6 +6,7 @@ drugs of a case are never paired up and no case has to fit in one task.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rxweave.errors import NotConvergedError
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG
-from rxweave.operators.case_options import distinct_diseases, treatment_options
+from rxweave.operators.case_options import CaseOptions, distinct_diseases, rivals_in_group
 from rxweave.operators.edges import both_ways
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.iteration import MAX_STEPS
@@ -61,22 +62,31 @@ def clashes_across_diseases(cases: DataFrame, formulary: Formulary) -> DataFrame
 
     ``disease_pairs`` counts the ways to choose these two diseases.
     """
-    options = treatment_options(cases, formulary)
-    probes = expand_lighter_end(formulary.interactions, options.withColumnRenamed("drug_id", "id"))
-    coverage = options.groupBy(*_CASE_DRUG).count().toDF("case_id", "other", "other_diseases")
-    also_treats = options.withColumnRenamed("drug_id", "other").withColumn("same_disease", F.lit(1))
+    options = CaseOptions.of(cases, formulary)
+    drugs = options.others.select(*_CASE_DRUG, "pairing")
+    with_main = fan_out_join(drugs, options.clashes, "pairing").select(
+        "case_id", F.least("drug_id", "rival_id"), F.greatest("drug_id", "rival_id"), F.lit(1)
+    )
+    others = options.others.select("case_id", "disease_id", "drug_id")
+    probes = expand_lighter_end(formulary.interactions, others.withColumnRenamed("drug_id", "id"))
+    coverage = others.groupBy(*_CASE_DRUG).count().toDF("case_id", "other", "other_diseases")
+    also_treats = others.withColumnRenamed("drug_id", "other").withColumn("same_disease", F.lit(1))
     probes = lookup(probes, coverage, ["case_id", "other"])
+    ways = (F.col("other_diseases") - F.zeroifnull("same_disease")).alias("ways")
     return (
         lookup(probes, also_treats, [*_CASE_DISEASE, "other"], "left")
+        .select("case_id", "src", "dst", ways)
+        .union(with_main)
         .groupBy("case_id", "src", "dst")
-        .agg(F.sum(F.col("other_diseases") - F.zeroifnull("same_disease")).alias("disease_pairs"))
+        .agg(F.sum("ways").alias("disease_pairs"))
         .where(F.col("disease_pairs") > 0)
     )
 
 
 def safe_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
     """Per case and disease: its drugs, and those that clash with no drug for another disease."""
-    options = treatment_options(cases, formulary)
+    split = CaseOptions.of(cases, formulary)
+    options = split.others
     # A drug's rivals all serve one and the same disease exactly if the lowest is also the highest.
     served = options.groupBy("case_id", F.col("drug_id").alias("rival_id")).agg(
         F.min("disease_id").alias("lowest"), F.max("disease_id").alias("highest")
@@ -87,14 +97,16 @@ def safe_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
         .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
     only_own = (F.col("lowest") == F.col("disease_id")) & (F.col("highest") == F.col("disease_id"))
-    is_safe = F.isnull("lowest") | only_own
+    is_safe = F.isnull("main_rivals") & (F.isnull("lowest") | only_own)
+    main_rivals = split.clashes.groupBy("pairing").agg(F.count("*").alias("main_rivals"))
     verdicts = (
-        lookup(options, threats, _CASE_DRUG, "left")
+        lookup(lookup(options, main_rivals, "pairing", "left"), threats, _CASE_DRUG, "left")
         .groupBy(*_CASE_DISEASE)
         .agg(
             F.count_if(~is_safe).alias("unsafe"),
             F.min(F.when(is_safe, F.col("drug_id"))).alias("first_safe_id"),
         )
+        .union(split.main_verdicts(split.ranked_drugs()).drop("rank"))
     )
     judged = distinct_diseases(cases).join(verdicts, _CASE_DISEASE, "left")
     counted = lookup(judged, formulary.drug_counts(), "disease_id", "left")
@@ -112,13 +124,20 @@ def greedy_regimens(
     The rule is sequential: take the allowed drug that treats the most uncovered diseases, the
     lowest id on a tie. But gains only fall, so a drug that already beats every drug it shares a
     disease or an interaction with is sure to be taken with its present gain. Each pass takes all
-    such drugs at once, and sorting the picks by gain restores the sequential order.
+    such drugs at once, and sorting the picks by gain restores the sequential order. Interactions
+    are looked up only for the drugs that lead all their diseases.
     """
-    options = treatment_options(cases, formulary)
-    rivals = materialize(_rivals(options, formulary))
+    formulary = replace(formulary, interactions=materialize(formulary.interactions))
+    options = CaseOptions.of(cases, formulary).contenders()
+    # The complement reverses the order of ids without overflow, so the highest merit wins.
+    merit = F.struct(F.count("*").alias("gain"), F.bitwise_not("drug_id").alias("low_id"))
     passes, remaining = [], RollingTable()
     for _ in range(max_passes):
-        picks = materialize(_unbeaten(options, rivals))
+        merits = options.groupBy(*_CASE_DRUG).agg(merit.alias("merit"))
+        leaders = materialize(_leaders(options, merits))
+        rivals = rivals_in_group(leaders.select(*_CASE_DRUG), merits.drop("merit"), formulary)
+        rivals = materialize(rivals)
+        picks = materialize(_unbeaten(leaders, rivals, merits))
         passes.append(picks)
         covered = lookup(options, picks, _CASE_DRUG, "left_semi").select(*_CASE_DISEASE)
         barred = lookup(rivals, picks, _CASE_DRUG, "left_semi").select("case_id", "rival_id")
@@ -140,12 +159,9 @@ def _rivals(options: DataFrame, formulary: Formulary) -> DataFrame:
     return both_ways(together).toDF("drug_id", "rival_id", "case_id")
 
 
-def _unbeaten(options: DataFrame, rivals: DataFrame) -> DataFrame:
-    """``(case_id, drug_id, newly_covered)`` of the drugs that no competing drug outranks."""
-    # The complement reverses the order of ids without overflow, so the highest merit wins.
-    merit = F.struct(F.count("*").alias("gain"), F.bitwise_not("drug_id").alias("low_id"))
-    merits = options.groupBy(*_CASE_DRUG).agg(merit.alias("merit"))
-    leaders = (
+def _leaders(options: DataFrame, merits: DataFrame) -> DataFrame:
+    """The drugs that have the highest merit in every uncovered disease that they treat."""
+    return (
         lookup(options, merits, _CASE_DRUG)
         .groupBy(*_CASE_DISEASE)
         .agg(F.max("merit").alias("merit"))
@@ -154,6 +170,10 @@ def _unbeaten(options: DataFrame, rivals: DataFrame) -> DataFrame:
         .where(F.col("newly_covered") == F.col("merit.gain"))
         .withColumn("drug_id", F.bitwise_not("merit.low_id"))
     )
+
+
+def _unbeaten(leaders: DataFrame, rivals: DataFrame, merits: DataFrame) -> DataFrame:
+    """``(case_id, drug_id, newly_covered)`` of the leaders that no interacting drug outranks."""
     opposition = (
         lookup(rivals, merits.toDF("case_id", "rival_id", "merit"), ["case_id", "rival_id"])
         .groupBy(*_CASE_DRUG)

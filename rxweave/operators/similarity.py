@@ -18,7 +18,7 @@ from rxweave.operators.skew import fan_out_join, hub_size, lookup, with_group_si
 from rxweave.workspace import materialize
 
 # The most hub items that a set carries as an array; any further ones are joined on like the rest.
-CARRIED_HUBS = 16
+CARRIED_HUBS = 64
 
 # 64-bit words in the signature that rules out dissimilar pairs before they are shuffled.
 _SIGNATURE_WORDS = [f"word{number}" for number in range(4)]
@@ -90,26 +90,35 @@ def similar_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
     Srikant, "Scaling up all pairs similarity search", 2007); overlaps are then counted in full.
     """
     members = materialize(members)
-    ranked = rank_within(_described(members, threshold), "id", ["frequency", "item"], "position")
-    remaining = F.col("size") - F.col("position") + 1
-    fraction = threshold.jaccard
-    can_reach = remaining * fraction.denominator >= F.col("size") * fraction.numerator
-    return _matches(ranked.where(can_reach & (remaining >= threshold.shared)), members, threshold)
+    return _matches(_ranked(members, threshold).where(_in_prefix(threshold)), members, threshold)
 
 
 def likely_similar_pairs(members: DataFrame, threshold: Threshold, probes: int = 16) -> DataFrame:
-    """Most of :func:`similar_pairs`, from a constant number of ``probes`` per set.
+    """Most of :func:`similar_pairs`, from a constant number of ordinary ``probes`` per set.
 
-    A set leaves out its commonest items, one fewer than the least overlap, and joins on those of
-    the rest that have the lowest hashes. Small sets lose nothing by this; two large ones are
-    missed with a probability of about ``(1 - jaccard) ** probes``. Every returned pair is exact.
+    Among its items that are not hubs, a set joins on those with the lowest hashes. Small sets lose
+    nothing by this; two large ones are missed with a probability of about ``(1 - jaccard) **
+    probes``. Hubs are joined on as in the exact search. Every returned pair is exact.
     """
     members = materialize(members)
-    described = materialize(_described(members, threshold))
-    commonest = top_k(described, "id", [F.desc("frequency"), F.desc("item")], threshold.shared - 1)
-    rest = described.join(commonest, ["id", "item"], "left_anti")
-    sampled = top_k(rest.withColumn("draw", F.xxhash64("item")), "id", ["draw", "item"], probes)
-    return _matches(sampled, members, threshold)
+    ranked = _ranked(members, threshold)
+    is_hub = F.col("frequency") > hub_size(members.sparkSession)
+    sampled = top_k(ranked.where(~is_hub), "id", [F.xxhash64("item"), "item"], probes)
+    # Rarer shared items may not have been drawn, so a drawn item's place bounds nothing.
+    sampled = sampled.drop("rank_no").withColumn("remaining", F.col("size"))
+    return _matches(sampled.union(ranked.where(is_hub & _in_prefix(threshold))), members, threshold)
+
+
+def _ranked(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each item with the number ``remaining`` from it on, from rare to common, if that is enough."""
+    ranked = rank_within(_described(members, threshold), "id", ["frequency", "item"], "position")
+    ranked = ranked.withColumn("remaining", F.col("size") - F.col("position") + 1)
+    return ranked.where((F.col("remaining") >= threshold.shared) & (F.col("frequency") > 1))
+
+
+def _in_prefix(threshold: Threshold) -> Column:
+    fraction = threshold.jaccard
+    return F.col("remaining") * fraction.denominator >= F.col("size") * fraction.numerator
 
 
 def _described(members: DataFrame, threshold: Threshold) -> DataFrame:
@@ -128,19 +137,35 @@ def _described(members: DataFrame, threshold: Threshold) -> DataFrame:
 def _matches(probes: DataFrame, members: DataFrame, threshold: Threshold) -> DataFrame:
     """The qualifying pairs among the sets that have a probe in common.
 
+    Two sets overlap in no more items than remain in either from their rarest shared one. So the
+    holders of an item are put in buckets by size and items remaining, and a probe is joined only to
+    the buckets of no larger sets that it could qualify with. Sets that have just a few hubs in
+    common thus never meet.
+
     Every item flips one signature bit, so two signatures differ in no more bits than the sets do
     in items. That bounds the overlap from above and never rejects a true pair.
     """
-    probes = materialize(probes.select("item", "id", "size", *_SIGNATURE_WORDS))
+    shape, described = ["item", "size", "remaining"], ["id", "size", *_SIGNATURE_WORDS]
+    probes = materialize(probes.select("item", "remaining", *described))
+    as_smaller = probes.withColumn("other_size", F.col("size"))
+    indexed = as_smaller.where(threshold.met_by(F.col("remaining")))
+    aimed = materialize(
+        fan_out_join(probes, _as_other(indexed.select(*shape).distinct()), "item")
+        .where(F.col("other_size") <= F.col("size"))
+        .where(threshold.met_by(F.least("remaining", "other_remaining")))
+        .select(F.xxhash64("item", "other_size", "other_remaining").alias("item"), *described)
+    )
+    buckets = _as_other(indexed.select(F.xxhash64(*shape).alias("item"), *described))
     differing = sum(
         F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _SIGNATURE_WORDS
     )
     by_signature = F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
     candidates = (
-        fan_out_join(probes, _as_other(probes), "item")
-        .where(F.col("id") < F.col("other_id"))
-        .where(threshold.met_by(F.least("size", "other_size", by_signature)))
-        .select(F.col("id").alias("src"), F.col("other_id").alias("dst"), "size", "other_size")
+        fan_out_join(aimed, buckets, "item")
+        .where((F.col("other_size") < F.col("size")) | (F.col("other_id") < F.col("id")))
+        .where(threshold.met_by(F.least("other_size", by_signature)))
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), "size", "other_size")
+        .toDF("src", "dst", "size", "other_size")
         .distinct()
     )
     shared = F.col("count")

@@ -1,29 +1,30 @@
 """The best-connected ends of three-step walks, exactly and without listing the walks.
 
 Summed walk weights are a product of three sparse matrices, of which only the top of each row is
-wanted. The middle matrix is folded into its neighbours, and what a hub contributes to the
-remaining product is ranked once for all rows that reach the hubs in the same way.
+wanted. The middle matrix is folded into its neighbours, and the ends of a hub are read from
+the heaviest down only until no unread one can make the top, once for all rows that reach the hubs
+in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.concurrency import run_together
-from rxweave.operators.ranking import in_rank_order, rank_within, top_k
+from rxweave.functions.hashing import set_signature
+from rxweave.operators.ranking import rank_within, top_k
 from rxweave.operators.skew import count_up, fan_out_join, hub_size, lookup, with_group_size
 from rxweave.workspace import materialize
 
-# The most hubs in one start's profile; its walks through any further ones are joined like the rest.
-PROFILE_HUBS = 16
+# How much further the ends of the hubs are read whenever a top is still uncertain.
+_DEEPENING = 4
 
 
 def top_walk_ends(
-    steps: tuple[DataFrame, DataFrame, DataFrame],
-    excluded: DataFrame,
-    k: int,
-    profile_hubs: int = PROFILE_HUBS,
+    steps: tuple[DataFrame, DataFrame, DataFrame], excluded: DataFrame, k: int
 ) -> DataFrame:
     """``(src, dst, weight, rank_no)``: the ``k`` ends with the most weight from each start.
 
@@ -32,12 +33,17 @@ def top_walk_ends(
     and ties go to the lower end. All inputs should be cheap to read or materialized.
     """
     inbound, outbound = _fold_middle(*steps)
-    into_hubs = materialize(_steps_into_hubs(inbound, outbound, profile_hubs))
+    into_hubs = materialize(_steps_into_hubs(inbound, outbound))
     if into_hubs.isEmpty():
         weights = _chain(inbound, outbound)
     else:
         elsewhere = materialize(inbound.join(into_hubs, ["src", "dst"], "left_anti"))
-        weights = _add_hub_walks(_chain(elsewhere, outbound), into_hubs, outbound, excluded, k)
+        hubs = into_hubs.select(F.col("dst").alias("src")).distinct()
+        hub_ends = rank_within(
+            lookup(outbound, hubs, "src", "left_semi"), "src", [F.desc("weight"), "dst"], "rank"
+        ).select(F.col("src").alias("hub"), "dst", F.col("weight").alias("from_hub"), _place())
+        legs = into_hubs.toDF("src", "hub", "into_hub", "width")
+        weights = _add_hub_walks(_chain(elsewhere, outbound), legs, hub_ends, excluded, k)
     allowed = weights.join(excluded, ["src", "dst"], "left_anti")
     return top_k(allowed, "src", [F.desc("weight"), "dst"], k)
 
@@ -79,46 +85,75 @@ def _junction(steps: DataFrame, end: str, after_step: int) -> DataFrame:
     return steps.withColumn(end, F.concat_ws(":", F.lit(after_step), end))
 
 
-def _steps_into_hubs(inbound: DataFrame, outbound: DataFrame, per_start: int) -> DataFrame:
-    """Each start's costliest steps into junctions whose walks would fill a task on their own."""
+def _steps_into_hubs(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
+    """The steps into junctions whose walks would fill a task on their own, with their ways out."""
     limit = hub_size(inbound.sparkSession)
     ways_out = outbound.groupBy("src").count().toDF("dst", "ways_out")
     wide = lookup(inbound, ways_out.where(F.col("ways_out") > limit), "dst")
     walks = F.col("ways_in").cast("double") * F.col("ways_out")
-    costly = with_group_size(wide, "dst", "ways_in").withColumn("walks", walks)
-    ranked = top_k(costly.where(walks > limit**2), "src", [F.desc("walks"), "dst"], per_start)
-    return ranked.select(*inbound.columns, "rank_no")
+    return with_group_size(wide, "dst", "ways_in").where(walks > limit**2).drop("ways_in")
 
 
 def _add_hub_walks(
-    weights: DataFrame, into_hubs: DataFrame, outbound: DataFrame, excluded: DataFrame, k: int
+    weights: DataFrame, legs: DataFrame, hub_ends: DataFrame, excluded: DataFrame, k: int
 ) -> DataFrame:
     """Complete ``weights`` with the walks through hubs, for every end that can make the top ``k``.
 
     A start's profile is its weight into each hub. An end that it reaches through hubs alone must
     be among its profile's best: ``k`` of them, and one more for each end that it excludes.
     """
-    step = F.struct(F.col("dst").alias("hub"), F.col("weight").alias("into_hub"))
-    profiles = into_hubs.groupBy("src").agg(in_rank_order(step).alias("profile"))
     # With a single hub, the weight into it does not affect the order of the ends.
-    balance = F.when(F.size("profile") > 1, F.col("profile.into_hub"))
-    shaped = profiles.withColumn("shape", F.struct("profile.hub", balance.alias("balance")))
-    examples = shaped.groupBy("shape").agg(F.min("src").alias("like"))
-    starts = materialize(lookup(shaped, examples, "shape").drop("shape"))
-
-    typical = into_hubs.join(starts.where(F.col("src") == F.col("like")), "src", "left_semi")
-    by_profile = materialize(_chain(typical.drop("rank_no"), outbound))
-    ranked = rank_within(by_profile, "src", [F.desc("weight"), "dst"], "rank")
-    best = ranked.select("src", F.col("rank") - 1, "dst").toDF("like", "place", "dst")
-    depths = starts.drop("profile").join(excluded.groupBy("src").count(), "src", "left")
-    heads = lookup(count_up(depths, k + F.zeroifnull("count"), "place"), best, ["like", "place"])
-
+    profile = F.when(F.count("*") == 1, set_signature("hub"))
+    profile = profile.otherwise(set_signature("hub", "into_hub")).alias("profile")
+    starts = legs.groupBy("src").agg(profile).join(excluded.groupBy("src").count(), "src", "left")
+    starts = materialize(starts.select("src", "profile", (k + F.zeroifnull("count")).alias("need")))
+    examples = starts.groupBy("profile").agg(F.min("src").alias("src"), F.max("need").alias("need"))
+
+    leading = _leading_ends(materialize(examples.drop("profile")), legs, hub_ends)
+    ranked = rank_within(leading, "src", [F.desc("weight"), "dst"], "rank")
+    best = lookup(ranked, examples, "src").select("profile", _place(), "dst")
+    heads = lookup(count_up(starts, F.col("need"), "place"), best, ["profile", "place"])
     candidates = materialize(weights.join(heads.select("src", "dst"), ["src", "dst"], "full"))
-    legs = lookup(candidates, starts, "src").select("src", "dst", F.inline("profile"))
-    through_hubs = lookup(legs, outbound.toDF("hub", "dst", "from_hub"), ["hub", "dst"])
-    return (
-        through_hubs.select("src", "dst", (F.col("into_hub") * F.col("from_hub")).alias("weight"))
-        .unionByName(candidates)
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    complete = _through_hubs(candidates, legs, hub_ends).unionByName(candidates)
+    return complete.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _leading_ends(starts: DataFrame, legs: DataFrame, hub_ends: DataFrame) -> DataFrame:
+    """``(src, dst, weight)``: at least the ``need`` heaviest ends of each start through its hubs.
+
+    This is the threshold algorithm (Fagin, Lotem and Naor, "Optimal aggregation algorithms for
+    middleware", 2001). An unread end weighs at most the sum over each hub's next unread end, and
+    reaches that sum only if its id is at least all of theirs. The ends that beat this are certain.
+    """
+    weight, bound = F.col("weight"), F.col("bound")
+    is_certain = F.isnull(bound) | (weight > bound) | (weight == bound) & F.expr("dst <= tie")
+    found, starts = [], starts.withColumn("depth", 2 * F.col("need"))
+    while True:
+        reading = lookup(legs, starts, "src")
+        places = count_up(reading, F.least("depth", "width"), "place")
+        seen = lookup(places, hub_ends, ["hub", "place"]).select("src", "dst").distinct()
+        unread = lookup(reading.withColumnRenamed("depth", "place"), hub_ends, ["hub", "place"])
+        bounds = unread.groupBy("src").agg(_walk_weight("bound"), F.max("dst").alias("tie"))
+        weighed = _through_hubs(materialize(seen), legs, hub_ends)
+        certain = materialize(lookup(weighed, bounds, "src", "left").where(is_certain))
+
+        counted = starts.join(certain.groupBy("src").count(), "src", "left")
+        short = counted.where(F.zeroifnull("count") < F.col("need")).join(bounds, "src", "left_semi")
+        starts = materialize(short.select("src", "need", (F.col("depth") * _DEEPENING).alias("depth")))
+        found.append(lookup(certain, starts, "src", "left_anti").select("src", "dst", "weight"))
+        if starts.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def _through_hubs(pairs: DataFrame, legs: DataFrame, hub_ends: DataFrame) -> DataFrame:
+    """The weight of the walks through hubs for each ``(src, dst)`` pair that has any."""
+    tried = fan_out_join(pairs.select("src", "dst"), legs, "src")
+    return lookup(tried, hub_ends, ["hub", "dst"]).groupBy("src", "dst").agg(_walk_weight("weight"))
+
+
+def _walk_weight(name: str) -> Column:
+    return F.sum(F.col("into_hub") * F.col("from_hub")).alias(name)
+
+
+def _place() -> Column:
+    return (F.col("rank") - 1).alias("place")

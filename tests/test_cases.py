@@ -9,7 +9,7 @@ import pytest
 
 from rxweave import INTERACTS, TREATS
 from rxweave.model import EDGE_SCHEMA
-from rxweave.operators.case_options import treatment_options
+from rxweave.operators.case_options import CaseOptions
 from rxweave.operators.cases import clashes_across_diseases, greedy_regimens, safe_options
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.skew import MIN_TASK_ROWS_SETTING
@@ -20,11 +20,13 @@ from tests.support import assert_same_rows, frame, rows_of
 
 @pytest.fixture(scope="module")
 def ward(spark):
-    """Disease 0 has 100 drugs and is in every case; disease 1 is a lesser hub."""
+    """Disease 0 has 100 drugs and is in every case; disease 1 and three drugs are hubs too."""
     draw = random.Random(7)
     treatments = [(0, drug) for drug in range(100)] + [(1, drug) for drug in range(90, 110)]
     treatments += [(draw.randrange(2, 15), draw.randrange(130)) for _ in range(40)] + [(2, 0)]
     interactions = [draw.sample(range(130), 2) for _ in range(150)] + [(0, 1), (0, 2), (1, 3)]
+    treatments += [(3, 140), (4, 141), (5, 142)]
+    interactions += [(139 + step, drug) for step in (1, 2, 3) for drug in range(0, 100, step)]
     cases = {case: {0, *draw.sample(range(16), case % 4)} for case in range(40)}
     edges = [(*pair, TREATS) for pair in treatments] + [(*pair, INTERACTS) for pair in interactions]
     session = spark.newSession()
@@ -52,7 +54,7 @@ def clashes(ward):
 
 
 def test_most_drugs_of_the_hub_disease_are_left_out(ward):
-    assert treatment_options(*ward.inputs).count() < 100 * len(ward.cases) / 3
+    assert CaseOptions.of(*ward.inputs).contenders().count() < 100 * len(ward.cases) / 3
 
 
 def test_conflicts(ward):
