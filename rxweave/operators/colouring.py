@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.operators.edges import self_loops
-from rxweave.operators.iteration import MAX_STEPS, Adjacency, converge
+from rxweave.operators.iteration import MAX_STEPS, settle
 from rxweave.operators.triangles import orient_by_degree
 
 
@@ -20,21 +19,8 @@ def greedy_colours(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """
     upward, degrees = orient_by_degree(edges)
     downward = upward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    is_own = F.col("src") == F.col("dst")
-    lowest_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size("taken") + 1), "taken"))
-    with Adjacency(downward.union(self_loops(degrees))) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                adjacency.follow(state)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(
-                    F.collect_set(F.when(~is_own, F.col("colour"))).alias("taken"),
-                    F.max_by("colour", is_own).alias("before"),
-                )
-                .withColumn("colour", lowest_free)
-                .select("id", "colour", (F.col("colour") != F.col("before")).alias("changed"))
-            )
-
-        colours = converge(degrees.select("id", F.lit(1).alias("colour")), step, max_steps)
-    return degrees.join(colours, "id")
+    taken = F.collect_set(F.when(F.col("neighbours") > 0, F.col("value")))
+    lowest_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
+    start = degrees.select("id", F.lit(1).alias("value"))
+    colours = settle(downward, start, lowest_free, max_steps=max_steps)
+    return degrees.join(colours.toDF("id", "colour"), "id")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxweave.operators.edges import partner_arcs, partner_counts, with_self_loops
-from rxweave.operators.iteration import MAX_STEPS, Adjacency, converge
+from rxweave.operators.components import contract, label_components, with_group
+from rxweave.operators.edges import both_ways, distinct_links, partner_counts
+from rxweave.operators.iteration import MAX_STEPS, settle
+from rxweave.operators.skew import lookup, lookup_ends
 from rxweave.workspace import materialize
 
 
@@ -15,25 +17,22 @@ def core_numbers(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
 
     Starting from its degree, each vertex repeatedly takes the largest h such that h of its
     neighbours have at least h, which falls to the core number (Montresor, De Pellegrini and
-    Miorandi, "Distributed k-core decomposition", 2013). Neighbours are counted per value first,
-    so a hub's window holds one row per distinct value, not one per neighbour.
+    Miorandi, "Distributed k-core decomposition", 2013). A chain of vertices with two partners each
+    shares one core number, so it is contracted to one vertex first; a closed one has 2.
     """
-    arcs = materialize(with_self_loops(partner_arcs(edges)))
-    is_own = F.col("src") == F.col("dst")
-    degrees = partner_counts(arcs.where(~is_own))
-    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    h_index = F.max(F.least("core", "at_least"))
-    with Adjacency(arcs) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                adjacency.follow(state)
-                .groupBy(F.col("dst").alias("id"), "core")
-                .agg(F.count_if(~is_own).alias("neighbours"), F.bool_or(is_own).alias("own"))
-                .withColumn("at_least", at_least)
-                .groupBy("id")
-                .agg(h_index.alias("core"), (h_index < F.max_by("core", "own")).alias("changed"))
-            )
-
-        cores = converge(degrees.toDF("id", "core"), step, max_steps)
-    return degrees.join(cores, "id").withColumn("core", F.col("core").cast("int"))
+    links = materialize(distinct_links(edges))
+    degrees = materialize(partner_counts(both_ways(links)))
+    in_chain = degrees.where(F.col("partners") == 2).select("id")
+    chains = label_components(lookup_ends(links, in_chain, "left_semi"))
+    arcs = materialize(both_ways(contract(links, chains)))
+
+    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("value")))
+    cores = settle(
+        arcs,
+        partner_counts(arcs).toDF("id", "value"),
+        F.max(F.least("value", "at_least")),
+        prepare=lambda tallies: tallies.withColumn("at_least", at_least),
+        max_steps=max_steps,
+    )
+    found = lookup(with_group(degrees, chains, "chain"), cores.toDF("chain", "core"), "chain", "left")
+    return found.select("id", "partners", F.coalesce("core", F.lit(2)).cast("int").alias("core"))

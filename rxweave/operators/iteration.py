@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
-from rxweave.operators.skew import Salting, Workload
-from rxweave.workspace import RollingTable
+from rxweave.operators.edges import self_loops
+from rxweave.operators.skew import Salting, Workload, lookup
+from rxweave.workspace import GrowingTable, RollingTable, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -18,19 +19,23 @@ MAX_STEPS = 10_000
 # Fewer arcs than this are cheaper to read again at each step than to lay out and cache.
 MIN_CACHED_ARCS = 500_000
 
+# A ledger with more parts than this merges the small ones.
+_MAX_LEDGER_PARTS = 8
+
 
 class Adjacency:
     """Arcs ``(src, dst, ...)`` partitioned by source and cached for the length of a loop.
 
     Each step then shuffles vertex state but never the arcs. A hub's arcs are split into shards
     and its state is copied to each. Pass materialized arcs: they are read twice, and a partition
-    lost with its executor is rebuilt from them.
+    lost with its executor is rebuilt from them. The state must also agree with an arc in the
+    ``also_on`` columns to follow it.
     """
 
-    def __init__(self, arcs: DataFrame) -> None:
+    def __init__(self, arcs: DataFrame, also_on: Sequence[str] = ()) -> None:
         load = Workload.measure(arcs.groupBy("src").count(), F.col("count"))
-        self._hubs = Salting("src", {hub.src: shards for hub, shards in load.pieces.items()})
-        self._keys = ["src"]
+        self._hubs = Salting.of("src", load)
+        self._keys = ["src", *also_on]
         if self._hubs.shards:
             arcs = self._hubs.split(arcs, "_shard")
             self._keys.append("_shard")
@@ -66,19 +71,69 @@ def repeat(state: DataFrame, step: Step, steps: int, stride: int = 5) -> DataFra
     return state
 
 
-def converge(
-    state: DataFrame, step: Step, max_steps: int = MAX_STEPS, stride: int = 4
+class Ledger:
+    """The state of a loop by vertex ``id``, to which each step adds only what has changed.
+
+    ``combine`` reduces a vertex's rows to its current state. The whole state is rewritten only
+    when the additions have grown as large as it, so a loop writes a constant times its changes.
+    """
+
+    def __init__(self, combine: Step) -> None:
+        self._combine = combine
+        self._table = GrowingTable()
+        self._sizes: list[int] = []
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store changes, and return them with their number. Earlier reads must not be used again."""
+        stored, count = self._table.append(rows)
+        if len(self._sizes) >= _MAX_LEDGER_PARTS:
+            first, end = int(sum(self._sizes[1:]) < self._sizes[0]), len(self._sizes)
+            merged = self._combine(self._table.read(first, end))
+            self._sizes[first:] = [self._table.replace(first, end, merged)]
+        self._sizes.append(count)
+        return stored, count
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The state of all vertices, or of the ``wanted`` ones; the others are only scanned."""
+        rows = self._table.read()
+        if wanted is not None:
+            rows = lookup(rows, wanted.select("id"), "id", "left_semi")
+        return self._combine(rows) if len(self._sizes) > 1 else rows
+
+
+def settle(
+    arcs: DataFrame,
+    start: DataFrame,
+    decide: Column,
+    prepare: Step = lambda tallies: tallies,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """Apply ``step`` until the ``changed`` column that it returns is false in every row.
+    """The ``(id, value)`` rows of ``start``, revised until every value agrees with its neighbours'.
 
-    The state is stored and tested after every ``stride`` steps, so a step must leave a final
-    state as it is.
+    A vertex keeps a tally ``(id, value, neighbours)`` of the values at the sources of its arcs, and
+    the aggregate ``decide`` makes its next value from those rows, after ``prepare``. Only a vertex
+    that changes sends anything, and only its receivers decide again. No arc is otherwise revisited.
     """
-    table = RollingTable()
-    for done in range(1, max_steps + 1):
-        state = step(state)
-        if done % stride == 0 or done == max_steps:
-            state = table.advance(state)
-            if state.where("changed").isEmpty():
-                return state.drop("changed")
+
+    def add_up(tallies: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("neighbours", "own")]
+        return tallies.groupBy("id", "value").agg(*sums).where("neighbours != 0 OR own != 0")
+
+    is_own, sign = F.col("src") == F.col("dst"), F.col("sign")
+    ledger, changes = Ledger(add_up), start.withColumn("sign", F.lit(1))
+    with Adjacency(materialize(arcs.select("src", "dst").union(self_loops(start)))) as adjacency:
+        for _ in range(max_steps + 1):
+            heard = adjacency.follow(changes).select(
+                F.col("dst").alias("id"),
+                "value",
+                F.when(is_own, 0).otherwise(sign).alias("neighbours"),
+                F.when(is_own, sign).otherwise(0).alias("own"),
+            )
+            news, count = ledger.add(add_up(heard))
+            if not count:
+                return ledger.read().where(F.col("own") == 1).select("id", "value")
+            decided = prepare(ledger.read(news)).groupBy("id")
+            decided = decided.agg(decide.alias("new"), F.max_by("value", "own").alias("old"))
+            swap = F.create_map(F.lit(1), "new", F.lit(-1), "old")
+            changes = decided.where("new != old").select("id", F.explode(swap).alias("sign", "value"))
     raise NotConvergedError(f"The state was still changing after {max_steps} steps")

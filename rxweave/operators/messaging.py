@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
 from rxweave.graph import Graph
-from rxweave.operators.iteration import MAX_STEPS, Adjacency
-from rxweave.operators.skew import lookup
-from rxweave.workspace import RollingTable, materialize
+from rxweave.operators.iteration import MAX_STEPS, Adjacency, Ledger
+from rxweave.operators.skew import salted_lookup
+from rxweave.workspace import materialize
 
 
 class Senders(Enum):
@@ -53,33 +53,50 @@ def propagate(
     """The vertices, whose columns are their state, after exchanging messages.
 
     The exchange ends when no edge is left to ask, or after ``max_steps``. The latter is an error
-    unless ``must_converge`` is false. Edges with an unknown end carry nothing.
+    unless ``must_converge`` is false. Edges with an unknown end carry nothing. A step updates and
+    writes only the vertices that its messages reach.
     """
-    state = graph.vertices
+    state, edges = graph.vertices.withColumn("_step", F.lit(0)), materialize(graph.edges)
     if rules.initial_message is not None:
-        state = _apply(state.withColumn("message", rules.initial_message), rules)
-    table = RollingTable()
-    state = table.advance(state.withColumn("_active", F.lit(True)))
-    with Adjacency(materialize(graph.edges)) as adjacency:
-        for _ in range(max_steps):
-            messages = _messages(adjacency, state, rules)
-            state = table.advance(_apply(state.join(messages, "id", "left"), rules))
-            if state.where("_active").isEmpty():
-                return state.drop("_active")
-    if must_converge:
-        raise NotConvergedError(f"Messages were still flowing after {max_steps} steps")
-    return state.drop("_active")
-
-
-def _messages(adjacency: Adjacency, state: DataFrame, rules: Rules) -> DataFrame:
-    packed = F.struct(*state.columns)
-    sources = state.where("_active") if rules.senders is Senders.SOURCE_CHANGED else state
-    asked = adjacency.follow(sources.select("id", packed.alias("source")))
+        state = state.withColumn("message", rules.initial_message)
+        state = state.withColumns(dict(rules.update)).drop("message")
+    ledger = Ledger(_newest)
+    active, _ = ledger.add(_widened(state, edges, rules))
+    with Adjacency(edges) as adjacency:
+        for step in range(max_steps):
+            asked = _asked_edges(adjacency, edges, ledger, active, step, rules)
+            messages = materialize(_merged(asked, rules))
+            updated = _updated(ledger.read(messages).join(messages, "id"), rules)
+            active, count = ledger.add(updated.withColumn("_step", F.lit(step + 1)).to(active.schema))
+            if not count:
+                break
+        else:
+            if must_converge:
+                raise NotConvergedError(f"Messages were still flowing after {max_steps} steps")
+    return ledger.read().select(*graph.vertices.columns)
+
+
+def _asked_edges(
+    adjacency: Adjacency,
+    edges: DataFrame,
+    ledger: Ledger,
+    active: DataFrame,
+    step: int,
+    rules: Rules,
+) -> DataFrame:
+    """The edges that may carry a message, with the state of their ends."""
+    sources = active if rules.senders is Senders.SOURCE_CHANGED else ledger.read()
+    asked = adjacency.follow(_packed(sources, "id", "source"))
     by_either_end = rules.senders is Senders.EITHER_END_REACHED
     if rules.reads_target or by_either_end:
-        asked = lookup(asked, state.select(F.col("id").alias("dst"), packed.alias("target")), "dst")
+        targets = _packed(ledger.read(), "dst", "target")
+        asked = salted_lookup(asked, targets, ["dst"], "inner", edges)
     if by_either_end:
-        asked = asked.where(F.col("source._active") | F.col("target._active"))
+        asked = asked.where(F.greatest("source._step", "target._step") == step)
+    return asked
+
+
+def _merged(asked: DataFrame, rules: Rules) -> DataFrame:
     return (
         asked.select(F.col("dst").alias("id"), rules.send.alias("message"))
         .where(F.col("message").isNotNull())
@@ -88,13 +105,25 @@ def _messages(adjacency: Adjacency, state: DataFrame, rules: Rules) -> DataFrame
     )
 
 
-def _apply(state: DataFrame, rules: Rules) -> DataFrame:
-    received = F.col("message").isNotNull()
-    updated = {
-        name: F.when(received, value).otherwise(F.col(name)) for name, value in rules.update.items()
-    }
-    active = received
+def _updated(receivers: DataFrame, rules: Rules) -> DataFrame:
     if rules.senders is Senders.SOURCE_CHANGED:
-        after = F.struct(*[value.alias(name) for name, value in updated.items()])
-        active = ~after.eqNullSafe(F.struct(*updated))
-    return state.withColumns({**updated, "_active": active}).drop("message")
+        after = F.struct(*[value.alias(name) for name, value in rules.update.items()])
+        receivers = receivers.where(~after.eqNullSafe(F.struct(*rules.update)))
+    return receivers.withColumns(dict(rules.update)).drop("message")
+
+
+def _widened(state: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
+    """The state in the column types that an update gives it, found by planning one without rows."""
+    asked = edges.join(_packed(state, "src", "source"), "src")
+    messages = _merged(asked.join(_packed(state, "dst", "target"), "dst"), rules)
+    types = state.unionByName(_updated(state.join(messages, "id"), rules)).dtypes
+    return state.select(*[F.col(name).cast(data_type) for name, data_type in types])
+
+
+def _packed(state: DataFrame, key: str, name: str) -> DataFrame:
+    return state.select(F.col("id").alias(key), F.struct(*state.columns).alias(name))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "_step").alias(name) for name in versions.columns if name != "id"]
+    return versions.groupBy("id").agg(*latest)

@@ -7,26 +7,55 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.graph import Graph
 from rxweave.operators.centrality import directed_degrees
-from rxweave.operators.edges import distinct_arcs, endpoints, self_loops
-from rxweave.operators.iteration import MAX_STEPS, Adjacency, converge
+from rxweave.operators.components import contract, label_components, with_group
+from rxweave.operators.edges import distinct_arcs, endpoints
+from rxweave.operators.iteration import MAX_STEPS
+from rxweave.operators.messaging import Rules, Senders, propagate
 from rxweave.operators.ranking import dense_index
-from rxweave.operators.skew import lookup, lookup_ends
+from rxweave.operators.skew import lookup, lookup_ends, with_group_size
 from rxweave.workspace import materialize
 
-_FORWARD, _OWN, _BACKWARD = 1, 0, -1
-
 
 def strong_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """``(id, component, size)`` for every end of an arc; a component has its lowest id as name.
 
+    The search takes a step per hop, so the graph is shortened first. Vertices that point at each
+    other become one, and so does each chain of vertices with one way in and one way out. A chain
+    lies on a cycle as a whole or not at all.
+    """
+    arcs = materialize(distinct_arcs(edges))
+    links = arcs.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    knots = label_components(links.count().where(F.col("count") == 2))
+    between = materialize(contract(arcs, knots).distinct())
+    in_chain = directed_degrees(between).where("in_edges = 1 AND out_edges = 1").select("id")
+    chains = label_components(materialize(lookup_ends(between, in_chain, "left_semi")))
+    pivots = materialize(_pivots(materialize(contract(between, chains)), max_steps))
+
+    members = with_group(endpoints(arcs).distinct(), knots, "knot")
+    members = with_group(members, chains, "chain", of="knot")
+    sized = with_group_size(pivots, "pivot", "peers").withColumnRenamed("id", "chain")
+    # What has no arcs left is closed in itself. A chain without peers falls apart again.
+    group = (
+        F.when(F.col("peers") > 1, F.concat(F.lit("pivot "), "pivot"))
+        .when(F.col("peers") == 1, F.col("knot").cast("string"))
+        .otherwise(F.col("chain").cast("string"))
+    )
+    members = materialize(lookup(members, sized, "chain", "left").select("id", group.alias("group")))
+    names = members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return lookup(members, names, "group").drop("group")
+
+
+def _pivots(arcs: DataFrame, max_steps: int) -> DataFrame:
+    """``(id, pivot)``: a number that exactly the vertices of one component share.
+
     Each vertex learns the best-ranked vertex that reaches it and the best one that it reaches.
     Where the two are the same pivot, it lies in that pivot's component. Vertices that learned
     different pairs cannot share a cycle, so the arcs between them are cut, and the search repeats
     in all remaining pieces at once. Well-connected vertices rank best, so that the first pass
     tends to take out the giant component.
     """
-    arcs = materialize(distinct_arcs(edges))
     order = [F.least("out_edges", "in_edges").desc(), F.hash("id"), "id"]
     ranks = dense_index(directed_degrees(arcs), order, "rank").select("id", "rank")
     pivots = [ranks]
@@ -39,12 +68,7 @@ def strong_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame
         )
         within = lookup_ends(arcs, pieces).where(F.col("src_piece") == F.col("dst_piece"))
         arcs = materialize(within.select("src", "dst"))
-
-    members = reduce(DataFrame.union, pivots).groupBy("id").agg(F.min("rank").alias("pivot"))
-    groups = members.groupBy("pivot").agg(
-        F.min("id").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(members, groups, "pivot").drop("pivot")
+    return reduce(DataFrame.union, pivots).groupBy("id").agg(F.min("rank").alias("pivot"))
 
 
 def _trim(arcs: DataFrame) -> DataFrame:
@@ -55,31 +79,14 @@ def _trim(arcs: DataFrame) -> DataFrame:
 
 def _best_ranks(arcs: DataFrame, ranks: DataFrame, max_steps: int) -> DataFrame:
     """``(id, upstream, downstream)``: the lowest ranks that reach a vertex and that it reaches."""
-    ranks = materialize(ranks)
-    flows = (
-        arcs.withColumn("way", F.lit(_FORWARD))
-        .union(arcs.select("dst", "src", F.lit(_BACKWARD)))
-        .union(self_loops(ranks).withColumn("way", F.lit(_OWN)))
+    ways = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
+    rules = Rules(
+        send=F.struct(*[F.when(way, F.col("source")[n]).alias(n) for n, way in ways.items()]),
+        merge=lambda message: F.struct(*[F.min(message[name]).alias(name) for name in ways]),
+        update={name: F.least(name, F.col("message")[name]) for name in ways},
+        senders=Senders.SOURCE_CHANGED,
+        reads_target=False,
     )
-    way, is_own = F.col("way"), F.col("way") == _OWN
-    upstream = F.min(F.when(way != _BACKWARD, F.col("upstream")))
-    downstream = F.min(F.when(way != _FORWARD, F.col("downstream")))
-    before = F.max_by(F.col("upstream") + F.col("downstream"), is_own)
-    with Adjacency(flows) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                adjacency.follow(state)
-                .where(F.col("changed") | is_own)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(
-                    upstream.alias("upstream"),
-                    downstream.alias("downstream"),
-                    (upstream + downstream < before).alias("changed"),
-                )
-            )
-
-        start = ranks.withColumns(
-            {"upstream": F.col("rank"), "downstream": F.col("rank"), "changed": F.lit(True)}
-        )
-        return converge(start, step, max_steps)
+    flows = arcs.withColumn("forward", F.lit(True)).union(arcs.select("dst", "src", F.lit(False)))
+    start = ranks.select("id", *[F.col("rank").alias(name) for name in ways])
+    return propagate(Graph(start, flows), rules, max_steps)

@@ -1,25 +1,29 @@
-"""Breadth-first search over undirected links, and the measures built on shortest paths."""
+"""Breadth-first search over undirected links, and the measures built on shortest paths.
+
+Several hops are taken in one plan and stored together. Within it, the vertices found so far pass
+from hop to hop over self-loops, and only the newest of them follow their links.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
-from rxweave.operators.edges import partner_arcs
+from rxweave.operators.edges import partner_arcs, with_self_loops
 from rxweave.operators.iteration import MAX_STEPS, Adjacency
-from rxweave.workspace import materialize
+from rxweave.workspace import GrowingTable, materialize
+
+HOPS_PER_WRITE = 6
 
 
 def nearest_origin(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS) -> DataFrame:
     """``(id, origin, hops)`` for every vertex reached: the lowest of its nearest ``origins``."""
     start = origins.select("id", F.col("id").alias("origin"))
-    with Adjacency(materialize(partner_arcs(edges))) as adjacency:
-        levels = _levels(adjacency, start, [], F.min("origin").alias("origin"), max_hops)
-    return _with_hops(levels)
+    with Adjacency(_search_arcs(edges), also_on=["sends"]) as adjacency:
+        return _search(adjacency, start, [], F.min("origin"), max_hops).read()
 
 
 def shortest_routes(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS) -> DataFrame:
@@ -28,9 +32,9 @@ def shortest_routes(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_ST
     ``previous`` is the lowest neighbour that lies one hop closer to the origin.
     """
     start = origins.select("id", F.col("id").alias("origin"), F.col("id").alias("previous"))
-    with Adjacency(materialize(partner_arcs(edges))) as adjacency:
-        levels = _levels(adjacency, start, ["origin"], F.min("src").alias("previous"), max_hops)
-    return _with_hops(levels).where(F.col("hops") > 0)
+    with Adjacency(_search_arcs(edges), also_on=["sends"]) as adjacency:
+        reached = _search(adjacency, start, ["origin"], F.min("src"), max_hops)
+    return reached.read().where(F.col("hops") > 0)
 
 
 def betweenness(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS) -> DataFrame:
@@ -39,45 +43,68 @@ def betweenness(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS)
     Paths are counted on the way out, and the shares are added up on the way back (Brandes,
     "A faster algorithm for betweenness centrality", 2001).
     """
-    arcs = materialize(partner_arcs(edges))
+    arcs, shares, hops = _search_arcs(edges), GrowingTable(), F.col("hops")
     start = origins.select("id", F.col("id").alias("origin"), F.lit(1.0).alias("paths"))
-    shares = [arcs.select(F.col("src").alias("id"), F.lit(0.0).alias("share"))]
-    with Adjacency(arcs) as adjacency:
-        levels = _levels(adjacency, start, ["origin"], F.sum("paths").alias("paths"), max_hops)
-        farther = levels[-1].withColumn("share", F.lit(0.0))
-        for level in reversed(levels[1:-1]):
-            owed = (
-                adjacency.follow(farther)
-                .groupBy(F.col("dst").alias("id"), "origin")
-                .agg(F.sum((1 + F.col("share")) / F.col("paths")).alias("per_path"))
+    with Adjacency(arcs, also_on=["sends"]) as adjacency:
+        reached = _search(adjacency, start, ["origin"], F.sum("paths"), max_hops)
+        depth = reached.read().agg(F.max("hops")).first()[0] or 0
+        farther, _ = shares.append(reached.read(0, 1).withColumn("share", F.lit(0.0)).limit(0))
+        for last in reversed(range(HOPS_PER_WRITE, depth + HOPS_PER_WRITE, HOPS_PER_WRITE)):
+            part = last // HOPS_PER_WRITE
+            state = reached.read(part, part + 1).withColumn("share", F.lit(0.0))
+            state = state.union(farther.where(hops == last + 1))
+            for level in range(min(last, depth - 1), last - HOPS_PER_WRITE, -1):
+                state = _collect_shares(adjacency, state, level)
+            farther, _ = shares.append(state.where(hops <= last))
+    everyone = arcs.where(~F.col("sends")).select("src", F.lit(0.0))
+    totals = shares.read().select("id", "share").union(everyone).groupBy("id")
+    return totals.agg(F.sum("share").alias("betweenness"))
+
+
+def _search_arcs(edges: DataFrame) -> DataFrame:
+    """The arcs for a vertex that ``sends``, and the self-loop alone for one that does not."""
+    modes = F.array_distinct(F.array(F.lit(True), F.col("src") != F.col("dst")))
+    return materialize(with_self_loops(partner_arcs(edges)).withColumn("sends", F.explode(modes)))
+
+
+def _search(
+    adjacency: Adjacency, start: DataFrame, searches: Sequence[str], arrival: Column, max_hops: int
+) -> GrowingTable:
+    """Every vertex reached from ``start`` with its ``hops``, in one part per write.
+
+    The ``searches`` columns keep simultaneous searches apart, and the last column of ``start`` is
+    aggregated by ``arrival``. On undirected links a hop can only fall back into the last two
+    levels, so earlier ones are never read again.
+    """
+    value, hops, reached = start.columns[-1], F.col("hops"), GrowingTable()
+    recent, _ = reached.append(start.distinct().withColumn("hops", F.lit(0)))
+    for done in range(0, max_hops + 1, HOPS_PER_WRITE):
+        state, last = recent.where(hops >= done - 1), min(done + HOPS_PER_WRITE, max_hops + 1)
+        for level in range(done + 1, last + 1):
+            heard = adjacency.follow(state.withColumn("sends", hops == level - 1))
+            state = heard.groupBy(F.col("dst").alias("id"), *searches).agg(
+                F.coalesce(_own(value), arrival).alias(value),
+                F.coalesce(_own("hops"), F.lit(level)).alias("hops"),
             )
-            share = F.col("paths") * F.zeroifnull("per_path")
-            settled = level.join(owed, ["id", "origin"], "left")
-            farther = materialize(settled.select(*level.columns, share.alias("share")))
-            shares.append(farther.select("id", "share"))
-    return reduce(DataFrame.union, shares).groupBy("id").agg(F.sum("share").alias("betweenness"))
-
+        recent, frontier = reached.append(state.where(hops > done), counted=hops == last)
+        if not frontier:
+            return reached
+    raise NotConvergedError(f"Some vertices lie more than {max_hops} hops away")
 
-def _levels(
-    adjacency: Adjacency, start: DataFrame, searches: Sequence[str], value: Column, max_hops: int
-) -> list[DataFrame]:
-    """The vertices at each distance from ``start``, with ``value`` aggregated on arrival.
 
-    The ``searches`` columns keep simultaneous searches apart. On undirected links a step can only
-    fall back into the last two levels, so no table of all visited vertices is kept.
-    """
-    keys = ["id", *searches]
-    levels = [materialize(start.distinct())]
-    while len(levels) <= max_hops + 1:
-        reached = adjacency.follow(levels[-1]).withColumnRenamed("dst", "id")
-        recent = reduce(DataFrame.union, levels[-2:])
-        frontier = materialize(reached.groupBy(*keys).agg(value).join(recent, keys, "left_anti"))
-        if frontier.isEmpty():
-            return levels
-        levels.append(frontier)
-    raise NotConvergedError(f"Some vertices lie more than {max_hops} hops away")
+def _collect_shares(adjacency: Adjacency, state: DataFrame, level: int) -> DataFrame:
+    """Give the vertices of one level their shares from the level beyond."""
+    owed = F.when(F.col("src") != F.col("dst"), (1 + F.col("share")) / F.col("paths"))
+    settled = _own("paths") * F.zeroifnull(F.sum(owed))
+    share = F.when(_own("hops") == level, settled).otherwise(_own("share"))
+    return (
+        adjacency.follow(state.withColumn("sends", F.col("hops") == level + 1))
+        .groupBy(F.col("dst").alias("id"), "origin")
+        .agg(_own("paths").alias("paths"), _own("hops").alias("hops"), share.alias("share"))
+        .where(F.isnotnull("hops"))
+    )
 
 
-def _with_hops(levels: list[DataFrame]) -> DataFrame:
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+def _own(column: str) -> Column:
+    """The value that a vertex heard over its self-loop; null if it was not yet found."""
+    return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
