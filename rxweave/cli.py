@@ -11,9 +11,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from rxweave.graph import Seeds
-from rxweave.jobs import analysis, build, store
+from rxweave.jobs import analysis, build, exchange, store
+from rxweave.operators.paths import Direction
 from rxweave.plans.catalog import available_queries
 from rxweave.session import create_session
+from rxweave.sources import filesystem
 from rxweave.sources.deliveries import Delivery, read_lines
 from rxweave.sources.graph_csv import load_graph
 from rxweave.sources.store import GraphStore
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _graph(spark: SparkSession, arguments: argparse.Namespace) -> None:
     paths = [*arguments.inputs, *arguments.saves]
-    summary = build.build_or_load(spark, paths, arguments.output, arguments.multi_line)
+    summary = build.build_or_load(spark, paths, arguments.output)
     print(*build.summary_lines(summary.first()), sep="\n")
 
 
@@ -59,12 +61,35 @@ def _expand(spark: SparkSession, arguments: argparse.Namespace) -> None:
     search = store.label_and_list_path_drugs
     if arguments.count:
         search = store.label_and_count_path_drugs
-    drugs = search(GraphStore.open(spark, arguments.store), _focus(spark, arguments))
+    paths = store.PathSearch(Direction(arguments.direction), *arguments.hops, (*arguments.labels,))
+    drugs = search(GraphStore.open(spark, arguments.store), _focus(spark, arguments), paths)
     drugs.write.parquet(arguments.output)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    graph = load_graph(spark, arguments.vertices, arguments.edges, arguments.backslash_escapes)
+    exchange.import_graph(graph, arguments.output)
+
+
+def _hand_over(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    exchange.hand_over(_existing_store(spark, arguments.store), arguments.output)
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    exchange.restore_graph(_existing_store(spark, arguments.store), arguments.output)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    available_queries()[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
+    query = available_queries()[arguments.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    options = {"output_dir": arguments.output} if writes_files else {}
+    query(spark, arguments.data_dir, **options).write.parquet(f"{arguments.output}/result")
+
+
+def _existing_store(spark: SparkSession, path: str) -> GraphStore:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"There is no store at {path}")
+    return GraphStore.open(spark, path)
 
 
 def _focus(spark: SparkSession, arguments: argparse.Namespace) -> Seeds:
@@ -90,9 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     graph = commands.add_parser("graph", parents=[output], help="build or load, then summarise")
-    graph.add_argument("inputs", nargs=2, help="the two edge lists, or the two saved folders")
+    graph.add_argument("inputs", nargs=2, help="two edge lists, or two saved folders or files")
     graph.add_argument("saves", nargs="*", help="to build: the vertex and edge folders to save to")
-    graph.add_argument("--multi-line", action="store_true", help="allow line breaks within quotes")
     graph.set_defaults(run=_graph)
 
     ingest = commands.add_parser("ingest", parents=[output], help="audit a delivery and build it")
@@ -104,11 +128,38 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("edges", help="saved edge folder")
     score.set_defaults(run=_score)
 
-    expand = commands.add_parser("expand", parents=[search], help="find drugs on two-hop paths")
+    usual = store.TWO_DRUG_HOPS
+    expand = commands.add_parser("expand", parents=[search], help="find the drugs on paths")
     expand.add_argument("--count", action="store_true", help="count per drug instead of listing")
-    expand.set_defaults(run=_expand)
+    expand.add_argument("--direction", choices=[way.value for way in Direction])
+    expand.add_argument("--hops", type=int, nargs=2, metavar=("LEAST", "MOST"), help="default: 2 2")
+    expand.add_argument("--labels", nargs="+", help="labels allowed on the way (default: Drug)")
+    expand.set_defaults(
+        run=_expand,
+        direction=usual.direction.value,
+        hops=(usual.min_hops, usual.max_hops),
+        labels=usual.labels,
+    )
+
+    foreign = commands.add_parser("import", parents=[output], help="take over a graph in CSV")
+    foreign.add_argument("vertices", help="vertex file or folder")
+    foreign.add_argument("edges", help="edge file or folder")
+    foreign.add_argument(
+        "--backslash-escapes",
+        action=argparse.BooleanOptionalAction,
+        help="whether a backslash protects a quote (default: in folders, but not in single files)",
+    )
+    foreign.set_defaults(run=_import)
+
+    for name, run, purpose in (
+        ("handover", _hand_over, "write the store as two plain tables"),
+        ("restore", _restore, "save the store as a graph"),
+    ):
+        command = commands.add_parser(name, parents=[output], help=purpose)
+        command.add_argument("store", help="folder of the graph store")
+        command.set_defaults(run=run)
 
-    query = commands.add_parser("query", parents=[output], help="write a query's result as Parquet")
+    query = commands.add_parser("query", parents=[output], help="keep a query's result and files")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of Parquet tables")
     query.set_defaults(run=_query)

@@ -14,7 +14,7 @@ from rxweave.operators.components import summarize
 from rxweave.sources import filesystem
 from rxweave.sources.deliveries import Delivery
 from rxweave.sources.edge_lists import read_edge_list
-from rxweave.sources.graph_csv import load_graph, save_graph
+from rxweave.sources.graph_csv import csv_folders, load_graph, save_graph
 from rxweave.sources.graphml import write_graphml
 from rxweave.sources.parquet import write_parquet
 from rxweave.workspace import materialize
@@ -24,26 +24,28 @@ logger = logging.getLogger(__name__)
 # The names of a run's outputs within its output folder, and the lines of the report.
 GRAPHML_NAME = "graph.graphml"
 REPORT_NAME = "log.txt"
+QUARANTINE_NAME = "quarantine"
 SUMMARY_LINES = ("Edges: {edges}", "Vertices: {vertices}", "Connected components: {components}")
 
 
-def build_or_load(
-    spark: SparkSession, paths: Sequence[str], output_dir: str, multi_line: bool = False
-) -> DataFrame:
+def build_or_load(spark: SparkSession, paths: Sequence[str], output_dir: str) -> DataFrame:
     """Build or load a graph, depending on the number of paths, and return its summary.
 
     Four paths are the treatment list, the interaction list, and the vertex and edge folders to
-    save to. Two paths are the vertex and edge folders to load.
+    save to. Two paths are the vertex and edge folders, or single files, to load.
     """
     if len(paths) < 2:
         raise ValueError("Give two paths to load a saved graph, or four to build one")
     if len(paths) == 4:
-        treatments = read_edge_list(spark, paths[0], "treatments", multi_line)
-        interactions = read_edge_list(spark, paths[1], "interactions", multi_line)
+        treatments, interactions = run_together(
+            spark,
+            lambda: read_edge_list(spark, paths[0], "treatments"),
+            lambda: read_edge_list(spark, paths[1], "interactions"),
+        )
         return run_build(treatments, interactions, paths[2], paths[3], output_dir)
     if len(paths) > 2:
         logger.warning("Loading from the first two paths and ignoring %s", list(paths[2:]))
-    return _report(materialize(summarize(load_graph(spark, paths[0], paths[1]))), output_dir)
+    return write_report(materialize(summarize(load_graph(spark, paths[0], paths[1]))), output_dir)
 
 
 def run_build(
@@ -65,7 +67,7 @@ def run_build(
         lambda: write_graphml(graph, graphml_path),
         lambda: save_graph(graph, vertices_path, edges_path),
     )
-    return _report(summary, output_dir)
+    return write_report(summary, output_dir)
 
 
 def run_delivery_build(delivery: Delivery, output_dir: str) -> DataFrame:
@@ -73,9 +75,9 @@ def run_delivery_build(delivery: Delivery, output_dir: str) -> DataFrame:
     lists = delivery.raw_lists()
     summary, *_ = run_together(
         delivery.lines.sparkSession,
-        lambda: run_build(*lists, f"{output_dir}/vertices", f"{output_dir}/edges", output_dir),
+        lambda: run_build(*lists, *csv_folders(output_dir), output_dir),
         lambda: delivery.audit().write.parquet(f"{output_dir}/audit"),
-        lambda: quarantine_rejected_rows(*lists, f"{output_dir}/quarantine"),
+        lambda: quarantine_rejected_rows(*lists, f"{output_dir}/{QUARANTINE_NAME}"),
     )
     return summary
 
@@ -95,7 +97,7 @@ def summary_lines(summary: Row) -> list[str]:
     return [line.format(**summary.asDict()) for line in SUMMARY_LINES]
 
 
-def _report(summary: DataFrame, output_dir: str) -> DataFrame:
+def write_report(summary: DataFrame, output_dir: str) -> DataFrame:
     """Write the summary as text and hand it back."""
     text = "".join(f"{line}\n" for line in summary_lines(summary.first()))
     filesystem.write_small_text(summary.sparkSession, f"{output_dir}/{REPORT_NAME}", text)

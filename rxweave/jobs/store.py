@@ -2,35 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.graph import Graph, Seeds
-from rxweave.model import DRUG
+from rxweave.model import DRUG, TYPE_NAMES
 from rxweave.operators import property_graph
 from rxweave.operators.build import coded_edges
-from rxweave.operators.paths import expand_paths, path_positions, two_hop_positions
-from rxweave.operators.skew import lookup
+from rxweave.operators.paths import Direction, Hop, count_positions
+from rxweave.operators.skew import count_up
 from rxweave.sources.store import GraphStore
 from rxweave.workspace import materialize
 
 
+@dataclass(frozen=True)
+class PathSearch:
+    """Which paths count: their direction, their lengths, and the labels allowed after the start."""
+
+    direction: Direction = Direction.BOTH
+    min_hops: int = 2
+    max_hops: int = 2
+    labels: tuple[str, ...] = (TYPE_NAMES[DRUG],)
+
+
+TWO_DRUG_HOPS = PathSearch()
+
+
 def write_nodes(store: GraphStore, nodes: DataFrame) -> DataFrame:
-    """Upsert nodes by id; returns the written table with each node's outcome."""
-    return store.nodes.replace(property_graph.upsert_nodes(store.nodes.read(), nodes))
+    """Upsert nodes by id; returns the resulting table with each node's outcome."""
+    report = materialize(property_graph.upsert_nodes(store.nodes.read(), nodes))
+    store.nodes.replace(report)
+    return report
 
 
 def write_relationships(store: GraphStore, pairs: DataFrame) -> DataFrame:
-    """Upsert distinct pairs; returns the written table with each relationship's outcome."""
-    stored = store.relationships.read()
-    return store.relationships.replace(property_graph.upsert_relationships(stored, pairs))
+    """Upsert distinct pairs; returns the resulting table with each relationship's outcome."""
+    report = materialize(property_graph.upsert_relationships(store.relationships.read(), pairs))
+    store.relationships.replace(report)
+    return report
 
 
 def export_graph(store: GraphStore, graph: Graph) -> None:
     """Upsert a graph's edges and their ends under the graph's own ids."""
-    nodes, relationships = property_graph.export_tables(graph)
-    write_nodes(store, nodes)
-    write_relationships(store, relationships)
+    nodes, pairs = property_graph.export_tables(graph)
+    store.nodes.replace(property_graph.upsert_nodes(store.nodes.read(), nodes))
+    stored = store.relationships.read()
+    store.relationships.replace(property_graph.upsert_relationships(stored, pairs))
 
 
 def export_lists(store: GraphStore, treatments: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -48,28 +67,44 @@ def export_lists(store: GraphStore, treatments: DataFrame, interactions: DataFra
 
 
 def label_nodes(store: GraphStore) -> DataFrame:
-    """Label every node with its type; returns the written table with each ``added_label``."""
-    return store.nodes.replace(property_graph.label_by_type(store.nodes.read()))
-
-
-def label_and_list_path_drugs(store: GraphStore, starts: Seeds) -> DataFrame:
-    """Label the store, then list ``(node_id, code)`` for each drug on each two-hop path."""
-    graph, drugs = _labelled(store)
-    positions = path_positions(expand_paths(graph, starts))
-    return lookup(positions.toDF("node_id"), drugs, "node_id")
-
-
-def label_and_count_path_drugs(store: GraphStore, starts: Seeds) -> DataFrame:
-    """Label the store, then count each drug's ``occurrences`` on the two-hop paths."""
-    graph, drugs = _labelled(store)
-    counts = two_hop_positions(graph, starts).select(
-        F.col("id").alias("node_id"), F.col("positions").alias("occurrences")
-    )
-    return drugs.join(counts, "node_id")
-
-
-def _labelled(store: GraphStore) -> tuple[Graph, DataFrame]:
-    """Label the store; paths then follow the labels, while results go by the type property."""
-    nodes = label_nodes(store)
-    graph = property_graph.graph_by_label(nodes, store.relationships.read())
-    return graph, property_graph.nodes_of_type(nodes, DRUG)
+    """Label every node with its type.
+
+    Returns the nodes with each ``added_label``, readable until the node table is next written.
+    """
+    labelled = property_graph.label_by_type(store.nodes.read())
+    store.nodes.replace(labelled)
+    return labelled
+
+
+def count_path_drugs(
+    store: GraphStore, starts: Seeds, search: PathSearch = TWO_DRUG_HOPS
+) -> DataFrame:
+    """``(node_id, code, occurrences)``: the positions that each drug holds on the paths.
+
+    Paths follow the labels, while the result goes by the type property.
+    """
+    nodes = store.nodes.read()
+    graph = property_graph.graph_with_labels(nodes, store.relationships.read(), search.labels)
+    hop = Hop(search.direction, types=search.labels)
+    counts = count_positions(graph, starts, hop, search.min_hops, search.max_hops)
+    drugs = property_graph.nodes_of_type(nodes, DRUG)
+    return drugs.join(counts.toDF("node_id", "occurrences"), "node_id")
+
+
+def label_and_count_path_drugs(
+    store: GraphStore, starts: Seeds, search: PathSearch = TWO_DRUG_HOPS
+) -> DataFrame:
+    """Label the store, then count each drug's ``occurrences`` on the paths."""
+    label_nodes(store)
+    return count_path_drugs(store, starts, search)
+
+
+def label_and_list_path_drugs(
+    store: GraphStore, starts: Seeds, search: PathSearch = TWO_DRUG_HOPS
+) -> DataFrame:
+    """Label the store, then list ``(node_id, code)`` for each drug on each path.
+
+    The rows are made from the counts in the last step, so no path is ever joined or shuffled.
+    """
+    counts = label_and_count_path_drugs(store, starts, search)
+    return count_up(counts, F.col("occurrences"), "copy").select("node_id", "code")

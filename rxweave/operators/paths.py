@@ -38,11 +38,13 @@ class Hop:
 
     direction: Direction = Direction.BOTH
     kinds: tuple[int, ...] | None = None
-    types: tuple[int, ...] | None = (DRUG,)
+    types: tuple[int | str, ...] | None = (DRUG,)
 
 
 DRUG_HOP = Hop()
 
+_MAX_COUNTED_HOPS = 3
+
 
 def expand_paths(
     graph: Graph,
@@ -137,31 +139,57 @@ def count_drug_paths(graph: Graph, starts: Seeds) -> DataFrame:
     )
 
 
-def two_hop_positions(graph: Graph, starts: Seeds) -> DataFrame:
-    """``(id, positions)``: how often each vertex occurs on the two-hop drug paths, if at all.
+def count_positions(
+    graph: Graph, starts: Seeds, hop: Hop = DRUG_HOP, min_hops: int = 2, max_hops: int = 2
+) -> DataFrame:
+    """``(id, positions)``: how often each vertex occurs on the paths of the given lengths, if at all.
 
-    This equals counting the rows of :func:`path_positions`, in time linear in the edges.
+    This equals counting the rows of :func:`path_positions`. Up to three hops, it takes time linear
+    in the edges: walks that never turn back are counted per move, and the few of them that take a
+    relationship twice are subtracted. Longer paths have no such formula and are listed.
     """
-    moves, choices = _drug_moves(graph)
-    start_marks = graph.among(starts).select("id", F.lit(1).alias("is_start"))
-    first_moves = lookup(moves, start_marks.withColumnRenamed("id", "src"), "src", "left_semi")
-    first_moves = materialize(
-        lookup(first_moves, choices.withColumnRenamed("id", "dst"), "dst").withColumn(
-            "positions", F.col("ways") * (F.col("choices") - F.col("from_drug").cast("int"))
-        )
-    )
-    arrivals = first_moves.groupBy(F.col("dst").alias("src")).agg(F.sum("ways").alias("arrivals"))
-    second_moves = lookup(
-        lookup(moves, arrivals, "src"), start_marks.withColumnRenamed("id", "dst"), "dst", "left"
-    )
-    as_last = F.col("ways") * (F.col("arrivals") - F.zeroifnull("is_start"))
-    return (
-        first_moves.select(F.explode(F.array("src", "dst")).alias("id"), "positions")
-        .union(second_moves.select("dst", as_last))
-        .groupBy("id")
-        .agg(F.sum("positions").alias("positions"))
-        .where(F.col("positions") > 0)
-    )
+    if not 1 <= min_hops <= max_hops:
+        raise ValueError(f"min_hops must lie between 1 and {max_hops}")
+    if max_hops > _MAX_COUNTED_HOPS:
+        listed = path_positions(expand_paths(graph, starts, [hop] * max_hops, min_hops))
+        return listed.groupBy("id").agg(F.count("*").alias("positions"))
+
+    moves = materialize(allowed_moves(graph, hop))
+    first = lookup(moves, graph.among(starts).select("id").toDF("src"), "src", "left_semi")
+    arriving = [materialize(first.withColumn("walks", F.lit(1).cast("bigint")))]
+    for _ in range(1, max_hops):
+        onward = _adjoining(moves, arriving[-1], "src", "walks")
+        arriving.append(materialize(onward.where(F.col("walks") > 0)))
+
+    # Going back from the last move, count the ways in which a walk can go on and end.
+    level, counts = arriving[-1].withColumn("endings", F.lit(0)), []
+    for hops in range(max_hops, 0, -1):
+        if hops < max_hops:
+            level = _adjoining(arriving[hops - 1], level, "dst", "endings")
+        level = level.withColumn("endings", F.col("endings") + int(hops >= min_hops))
+        ends = F.explode(F.array("src", "dst")) if hops == 1 else F.col("dst")
+        counts.append(level.select(ends, F.col("walks") * F.col("endings")))
+    if max_hops == _MAX_COUNTED_HOPS:
+        counts.append(path_positions(_retracing(arriving[0], moves)).withColumn("less", F.lit(-1)))
+    totals = reduce(DataFrame.union, counts).toDF("id", "positions").groupBy("id")
+    return totals.agg(F.sum("positions").alias("positions")).where(F.col("positions") > 0)
+
+
+def _adjoining(moves: DataFrame, weighted: DataFrame, end: str, name: str) -> DataFrame:
+    """Sum a column over the ``weighted`` moves that meet a move's end by another relationship."""
+    far_end = F.col("dst" if end == "src" else "src").alias(end)
+    meeting = weighted.select(far_end, "relationship", F.col(name).alias("same"))
+    totals = meeting.groupBy(end).agg(F.sum("same").alias("total"))
+    both = lookup(lookup(moves, totals, end, "left"), meeting, [end, "relationship"], "left")
+    return both.select(*moves.columns, (F.zeroifnull("total") - F.zeroifnull("same")).alias(name))
+
+
+def _retracing(first: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``nodes`` of the three-hop walks whose last move is over their first relationship."""
+    outer = first.join(moves.toDF("third", "last", "relationship"), "relationship")
+    walks = outer.join(moves.toDF("dst", "third", "between"), ["dst", "third"])
+    turning = walks.where(F.col("between") != F.col("relationship"))
+    return turning.select(F.array("src", "dst", "third", "last").alias("nodes"))
 
 
 def _drug_moves(graph: Graph) -> tuple[DataFrame, DataFrame]:

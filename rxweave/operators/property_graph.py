@@ -7,6 +7,9 @@ one per ordered pair and without a kind. Upserts return the whole resulting tabl
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +17,17 @@ from rxweave.functions.vertices import is_type_name, source_type, type_name
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG, TYPE_NAMES
 from rxweave.operators.edges import endpoints
-from rxweave.operators.ranking import dense_index
 from rxweave.operators.releases import match_or_assign_ids
-from rxweave.operators.skew import count_up, lookup
+from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
 # The label that every node gets when it enters the store.
 BASE_LABEL = "Vertex"
 
+# The diseases of a grid that are held in one row, and the most bytes of them that are broadcast.
+GRID_BLOCK = 256
+MAX_BROADCAST_BYTES = 8 << 20
+
 _PAIR = ["src_id", "dest_id"]
 
 
@@ -126,6 +132,13 @@ def graph_by_label(nodes: DataFrame, relationships: DataFrame) -> Graph:
     )
 
 
+def graph_with_labels(nodes: DataFrame, relationships: DataFrame, labels: Sequence[str]) -> Graph:
+    """The store as a graph in which a node's type is the first of ``labels`` that it has, if any."""
+    held = F.array_intersect(F.lit(list(labels)).cast("array<string>"), "node_labels")
+    vertices = nodes.select("node_id", F.get(held, 0), "code").toDF("id", "type", "code")
+    return Graph(vertices, graph_by_label(nodes, relationships).edges)
+
+
 def nodes_of_type(nodes: DataFrame, vertex_type: int) -> DataFrame:
     """``(node_id, code)`` of the nodes whose type property, not label, is the given one."""
     return nodes.where(F.col("node_type") == TYPE_NAMES[vertex_type]).select("node_id", "code")
@@ -134,16 +147,27 @@ def nodes_of_type(nodes: DataFrame, vertex_type: int) -> DataFrame:
 def screening_grid(diseases: DataFrame, drugs: DataFrame, relationships: DataFrame) -> DataFrame:
     """One row per disease and drug, both given as ``(node_id, code)``, and whether they are linked.
 
-    The diseases are numbered and each drug is expanded to those numbers, so the work is that of
-    writing the result and neither side has to fit in memory.
+    The diseases are packed into blocks, which are broadcast if their measured size is small. Each
+    drug is joined with each block and its own links into it. Only the last step unpacks the blocks,
+    so the grid itself is never shuffled.
     """
-    slots = dense_index(diseases.toDF("disease_id", "disease_code"), ["disease_id"], "slot")
-    cells = count_up(drugs.toDF("drug_id", "drug_code"), F.lit(slots.count()), "slot")
-    cells = lookup(cells, slots, "slot")
-    links = relationships.select(*_PAIR, F.lit(True)).toDF("disease_id", "drug_id", "linked")
-    links = lookup(links, slots, "disease_id", "left_semi").distinct()
-    return cells.join(links, ["disease_id", "drug_id"], "left").select(
-        "disease_id", "drug_id", "disease_code", "drug_code", F.isnotnull("linked").alias("linked")
+    count, size = diseases.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("code")))).first()
+    blocks = max(math.ceil(count / GRID_BLOCK), 1)
+    placed = diseases.toDF("disease_id", "disease_code")
+    placed = placed.withColumn("block", F.pmod(F.hash("disease_id"), F.lit(blocks)))
+    members = F.collect_list(F.struct("disease_id", "disease_code")).alias("diseases")
+    packed = placed.groupBy("block").agg(members)
+    is_small = size + 32 * count <= MAX_BROADCAST_BYTES
+
+    links = lookup(relationships.select(*_PAIR).toDF("disease_id", "drug_id"), placed, "disease_id")
+    links = links.groupBy("drug_id", "block").agg(F.collect_set("disease_id").alias("linked"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = drugs.toDF("drug_id", "drug_code").withColumn("block", every_block)
+    rows = rows.join(links, ["drug_id", "block"], "left")
+    rows = lookup(rows, F.broadcast(packed) if is_small else packed, "block")
+    linked = F.array_contains("linked", F.col("disease_id")).eqNullSafe(True).alias("linked")
+    return rows.select("drug_id", "drug_code", "linked", F.inline("diseases")).select(
+        "disease_id", "drug_id", "disease_code", "drug_code", linked
     )
 
 

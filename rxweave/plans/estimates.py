@@ -10,13 +10,16 @@ from rxweave.operators import sketches
 from rxweave.operators.triangles import estimate_transitivity
 from rxweave.sources.parquet import write_parquet
 from rxweave.sources.tables import Tables
-from rxweave.workspace import scratch_path
+from rxweave.workspace import output_folder
 
 
-def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_graph_size(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a summary per month and estimate the running numbers of drugs and pairs from them."""
     summaries = sketches.monthly_summaries(Tables(spark, data_dir).read("interactions"))
-    return sketches.running_size(write_parquet(summaries, scratch_path(spark, "monthly-summaries")))
+    path = f"{output_folder(spark, output_dir)}/monthly_summaries"
+    return sketches.running_size(write_parquet(summaries, path))
 
 
 def approx_heavy_drugs(spark: SparkSession, data_dir: str) -> DataFrame:

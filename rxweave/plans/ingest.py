@@ -10,35 +10,40 @@ from pyspark.sql import functions as F
 
 from rxweave.concurrency import run_together
 from rxweave.functions.vertices import type_name
-from rxweave.jobs.build import build_or_load, quarantine_rejected_rows, run_delivery_build
+from rxweave.jobs.build import (
+    QUARANTINE_NAME,
+    build_or_load,
+    quarantine_rejected_rows,
+    run_delivery_build,
+)
 from rxweave.operators.build import build_graph, number_vertices
 from rxweave.operators.quality import pair_catalog
 from rxweave.sources.deliveries import Delivery
 from rxweave.sources.edge_lists import CODE_HEADERS, write_edge_list
-from rxweave.sources.graph_csv import load_graph, save_graph
+from rxweave.sources.graph_csv import csv_folders, load_graph, save_graph
 from rxweave.sources.parquet import write_parquet
 from rxweave.sources.tables import Tables
-from rxweave.workspace import scratch_path
+from rxweave.workspace import output_folder, scratch_path
 
 logger = logging.getLogger(__name__)
 
 
-def build_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_graph_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the raw lists as tab-separated files, run the whole build on them, and summarise."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "build")
-    exports = [
-        partial(write_edge_list, tables.read(list_kind), f"{folder}/{list_kind}", list_kind)
-        for list_kind in CODE_HEADERS
-    ]
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    lists = {list_kind: scratch_path(spark, list_kind) for list_kind in CODE_HEADERS}
+    exports = [partial(write_edge_list, tables.read(kind), lists[kind], kind) for kind in lists]
     run_together(spark, *exports)
-    paths = [f"{folder}/{name}" for name in (*CODE_HEADERS, "vertices", "edges")]
-    return build_or_load(spark, paths, folder, multi_line=True)
+    return build_or_load(spark, [*lists.values(), *csv_folders(folder)], folder)
 
 
-def build_save_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_save_restart_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and save the graph, then count its parallel edges from the saved folders alone."""
-    folder = scratch_path(spark, "save")
-    paths = f"{folder}/vertices", f"{folder}/edges"
+    paths = csv_folders(output_folder(spark, output_dir))
     save_graph(build_graph(*Tables(spark, data_dir).raw_lists()), *paths)
     return (
         load_graph(spark, *paths)
@@ -48,15 +53,19 @@ def build_save_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_build_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit the delivered files, build and save the graph of their usable rows, and summarise."""
-    return run_delivery_build(_delivery(spark, data_dir), scratch_path(spark, "delivery"))
+    return run_delivery_build(_delivery(spark, data_dir), output_folder(spark, output_dir))
 
 
-def read_edge_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edge_list_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The two codes of every delivered data line; files without them are reported."""
     delivery = _delivery(spark, data_dir)
-    report = scratch_path(spark, "rejected-files")
+    report = f"{output_folder(spark, output_dir)}/rejected_files"
     rejected = write_parquet(delivery.rejected_files(), report).count()
     if rejected:
         logger.warning("%d files lack a needed column; they are listed in %s", rejected, report)
@@ -79,10 +88,13 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph(*Tables(spark, data_dir).raw_lists()).edges.toDF("src_id", "dst_id", "kind")
 
 
-def rejected_edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_edge_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the raw rows that a build drops, and count them by codes and reason."""
     lists = Tables(spark, data_dir).raw_lists()
-    quarantined = quarantine_rejected_rows(*lists, scratch_path(spark, "quarantine"))
+    quarantine = f"{output_folder(spark, output_dir)}/{QUARANTINE_NAME}"
+    quarantined = quarantine_rejected_rows(*lists, quarantine)
     parts = (
         rows.select(F.lit(list_kind), *map(str.lower, CODE_HEADERS[list_kind]), "reason")
         for list_kind, rows in quarantined.items()

@@ -17,7 +17,7 @@ from rxweave.operators.build import treatment_pairs
 from rxweave.operators.edges import partner_arcs, partner_counts
 from rxweave.sources import filesystem
 from rxweave.sources.tables import Tables
-from rxweave.workspace import materialize, scratch_path
+from rxweave.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,13 +39,15 @@ def recommend_treatments(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
     return recommend(treatment_pairs(earlier), k=10)
 
 
-def drug_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A unit vector per interacting drug; how well they rank the assays is logged and written."""
     tables = Tables(spark, data_dir)
     arcs = materialize(partner_arcs(tables.reported_interactions()))
     embeddings = embed(arcs)
     area = area_under_roc(with_closeness(_assays(tables), embeddings), "closeness", "interacts")
-    report = f"{scratch_path(spark, 'embeddings')}/metrics.json"
+    report = f"{output_folder(spark, output_dir)}/metrics.json"
     filesystem.write_small_text(spark, report, json.dumps({"area_under_roc": area}))
     logger.info("Area under the ROC curve on the assays: %s (written to %s)", area, report)
     return partner_counts(arcs).join(embeddings, "id").withColumnRenamed("id", "drug")

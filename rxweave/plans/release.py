@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 
 from rxweave.functions.vertices import type_name
 from rxweave.graph import Graph
-from rxweave.jobs.build import build_or_load
+from rxweave.jobs.build import GRAPHML_NAME, build_or_load
 from rxweave.operators import quality, releases, subgraphs
 from rxweave.operators.centrality import directed_degrees
 from rxweave.operators.components import largest_component
 from rxweave.operators.feed import to_feed
 from rxweave.operators.skew import lookup
-from rxweave.sources.graph_csv import load_graph, save_graph
+from rxweave.sources.graph_csv import csv_folders, load_graph, save_graph
 from rxweave.sources.graphml import read_graphml_elements, write_graphml
 from rxweave.sources.tables import Tables, write_release
-from rxweave.workspace import materialize, scratch_path
+from rxweave.workspace import materialize, output_folder
 
 
-def load_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_graph_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the release as CSV folders, run the whole load on them, and summarise."""
-    paths = _save_as_csv(Tables(spark, data_dir).saved_graph())
-    return build_or_load(spark, paths, scratch_path(spark, "load"))
+    paths = _save_as_csv(Tables(spark, data_dir).saved_graph(), output_dir)
+    return build_or_load(spark, paths, output_folder(spark, output_dir))
 
 
-def graph_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_csv_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every vertex with its numbers of edges, as reloaded from a save in CSV."""
-    reloaded = load_graph(spark, *_save_as_csv(Tables(spark, data_dir).saved_graph()))
+    reloaded = load_graph(spark, *_save_as_csv(Tables(spark, data_dir).saved_graph(), output_dir))
     return _with_degrees(reloaded).select(
         F.col("id").alias("vertex_id"),
         type_name("type").alias("type_name"),
@@ -37,25 +41,31 @@ def graph_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def largest_component_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_component_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the largest connected component as a graph of its own and list its vertices."""
-    paths = _save_as_csv(largest_component(Tables(spark, data_dir).saved_graph()))
+    paths = _save_as_csv(largest_component(Tables(spark, data_dir).saved_graph()), output_dir)
     vertices = _with_degrees(load_graph(spark, *paths)).drop("in_edges")
     return vertices.toDF("vertex_id", "vertex_type", "code", "out_edges")
 
 
-def graphml_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def graphml_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the release as GraphML and read its nodes and edges back."""
-    path = scratch_path(spark, "graphml")
+    path = f"{output_folder(spark, output_dir)}/{GRAPHML_NAME}"
     write_graphml(Tables(spark, data_dir).saved_graph(), path)
     return read_graphml_elements(spark, path)
 
 
-def focus_subgraph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def focus_subgraph_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the focus diseases and their drugs as GraphML and list the edges among them."""
     tables = Tables(spark, data_dir)
     subgraph = subgraphs.focus_subgraph(tables.saved_graph(), tables.focus())
-    write_graphml(subgraph, scratch_path(spark, "graphml"))
+    write_graphml(subgraph, f"{output_folder(spark, output_dir)}/{GRAPHML_NAME}")
     copies = Graph(subgraph.vertices, subgraph.edges.groupBy("src", "dst", "kind").count())
     edges = copies.triplets().select("src", "dst", "kind", "src_code", "dst_code", "count")
     return edges.toDF("src_id", "dst_id", "attr", "src_code", "dst_code", "copies")
@@ -78,11 +88,13 @@ def validate_saved_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.withColumnRenamed("id", "vertex_id")
 
 
-def merge_duplicate_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_vertices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a release without vertices that differ only in case or padding; map old ids to it."""
     graph = Tables(spark, data_dir).saved_graph()
     groups = materialize(quality.duplicate_groups(graph.vertices))
-    merged = write_release(quality.merge_vertices(graph, groups), scratch_path(spark, "release"))
+    merged = write_release(quality.merge_vertices(graph, groups), output_folder(spark, output_dir))
     ends = F.explode(F.array_distinct(F.array("src", "dst")))
     touched = merged.edges.select(ends.alias("kept_id"))
     counts = touched.groupBy("kept_id").agg(F.count("*").alias("kept_edges"))
@@ -95,11 +107,13 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.diff_edges(tables.saved_graph(), *tables.raw_lists())
 
 
-def incremental_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_graph_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the release merged with today's raw lists, and give each listed vertex its id in it."""
     tables = Tables(spark, data_dir)
     merged, report = releases.merge_lists(tables.saved_graph(), *tables.raw_lists())
-    write_release(merged, scratch_path(spark, "release"))
+    write_release(merged, output_folder(spark, output_dir))
     return report.toDF("vertex_type", "code", "saved_id", "vertex_id", "added_edges")
 
 
@@ -108,9 +122,8 @@ def monthly_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.monthly_growth(*Tables(spark, data_dir).raw_lists())
 
 
-def _save_as_csv(graph: Graph) -> tuple[str, str]:
-    folder = scratch_path(graph.spark, "save")
-    paths = f"{folder}/vertices", f"{folder}/edges"
+def _save_as_csv(graph: Graph, output_dir: str | None) -> tuple[str, str]:
+    paths = csv_folders(output_folder(graph.spark, output_dir))
     save_graph(graph, *paths)
     return paths
 

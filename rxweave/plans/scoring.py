@@ -11,7 +11,8 @@ from rxweave.operators import scoring
 from rxweave.operators.build import graph_by_code, with_code_ids
 from rxweave.operators.edges import distinct_arcs
 from rxweave.operators.messaging import Rules, Senders, propagate
-from rxweave.operators.paths import two_hop_positions
+from rxweave.operators.paths import count_positions
+from rxweave.operators.skew import lookup
 from rxweave.sources.tables import Tables
 
 
@@ -67,16 +68,19 @@ def propagate_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     graph = tables.saved_graph()
     marked = graph.mark_seeds(graph.among(tables.focus(), DISEASE), "amount")
-    is_drug = F.col("type") == DRUG
+    # A drug's amount is the sum over its sources, so it rises by the sum of their last rises.
+    rise = F.col("source.rise")
     rules = Rules(
-        send=F.col("source.amount"),
+        send=F.when(rise > 0, rise * F.col("copies")),
         merge=F.sum,
-        update={"amount": F.when(is_drug, F.col("message")).otherwise(F.col("amount"))},
-        senders=Senders.ALL,
+        update={"amount": F.col("amount") + F.col("message"), "rise": F.col("message")},
+        senders=Senders.SOURCE_CHANGED,
         reads_target=False,
     )
-    start = Graph(marked.vertices.drop("code"), graph.edges)
-    loads = propagate(start, rules, max_steps=4, must_converge=False)
+    arcs = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("copies"))
+    into_drugs = lookup(arcs, graph.of_type(DRUG).select("id").toDF("dst"), "dst", "left_semi")
+    start = marked.vertices.select("id", "amount", F.col("amount").alias("rise"))
+    loads = propagate(Graph(start, into_drugs), rules, max_steps=4, must_converge=False)
     return loads.select(F.col("id").alias("vertex_id"), "amount")
 
 
@@ -107,7 +111,7 @@ def score_path_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs that scoring flags, that two-hop path search finds, or both."""
     tables = Tables(spark, data_dir)
     graph = tables.saved_graph()
-    on_paths = two_hop_positions(graph, graph.among(tables.focus(), DISEASE))
+    on_paths = count_positions(graph, graph.among(tables.focus(), DISEASE))
     return (
         scoring.score_drugs(graph, tables.focus())
         .join(on_paths, "id", "left")

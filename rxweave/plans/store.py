@@ -1,74 +1,153 @@
 """Updating and checking the property-graph store.
 
-The data folder's store tables are only read; updates go to a store in the scratch folder.
+The data folder's store tables are only read; updates go to a store in the output folder.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
+from rxweave.jobs import exchange
 from rxweave.jobs import store as store_jobs
 from rxweave.jobs.analysis import export_and_score
-from rxweave.model import DISEASE, DRUG
+from rxweave.jobs.build import QUARANTINE_NAME
+from rxweave.jobs.store import PathSearch
+from rxweave.model import DISEASE, DRUG, TYPE_NAMES
 from rxweave.operators import property_graph
+from rxweave.operators.components import describe_vertices
 from rxweave.operators.feed import invalid_rows
+from rxweave.operators.paths import Direction
 from rxweave.operators.quality import feed_problems
 from rxweave.sources.store import GraphStore
 from rxweave.sources.tables import Tables
-from rxweave.workspace import scratch_path
+from rxweave.workspace import output_folder
+
+_ANY_TYPE = tuple(TYPE_NAMES.values())
 
+# The standing searches: whether each starts from the panel rather than the focus, and its paths.
+PATH_SEARCHES = {
+    "downstream": (False, PathSearch(Direction.OUT, 1, 2)),
+    "upstream": (False, PathSearch(Direction.IN, 1, 2, _ANY_TYPE)),
+    "around": (True, PathSearch(Direction.BOTH, 2, 3, _ANY_TYPE)),
+}
 
-def scratch_store(tables: Tables) -> GraphStore:
-    """A fresh store that starts out as the data folder's."""
-    return GraphStore.open(tables.spark, scratch_path(tables.spark, "store"), tables.store())
 
+def working_store(tables: Tables, output_dir: str | None) -> GraphStore:
+    """The store in a query's output folder, which starts out as the data folder's."""
+    path = f"{output_folder(tables.spark, output_dir)}/store"
+    return GraphStore.open(tables.spark, path, tables.store())
 
-def export_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def export_and_score_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the release to the store and to GraphML, then report its size and flagged drugs."""
     tables = Tables(spark, data_dir)
-    output_dir = scratch_path(spark, "analysis")
-    return export_and_score(tables.saved_graph(), tables.focus(), scratch_store(tables), output_dir)
+    folder = output_folder(spark, output_dir)
+    store = working_store(tables, folder)
+    return export_and_score(tables.saved_graph(), tables.focus(), store, folder)
 
 
-def label_and_expand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_and_expand_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label the store by type and list the drugs on every two-hop path from the focus nodes."""
     tables = Tables(spark, data_dir)
-    return store_jobs.label_and_list_path_drugs(scratch_store(tables), tables.focus())
+    return store_jobs.label_and_list_path_drugs(working_store(tables, output_dir), tables.focus())
 
 
-def export_then_expand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_then_expand_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the release to the store, label it, and count the drugs on two-hop paths."""
     tables = Tables(spark, data_dir)
-    store = scratch_store(tables)
+    store = working_store(tables, output_dir)
     store_jobs.export_graph(store, tables.saved_graph())
     return store_jobs.label_and_count_path_drugs(store, tables.focus())
 
 
-def store_node_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_path_search_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label the store, and count the drugs on the paths of each of the standing searches."""
+    tables = Tables(spark, data_dir)
+    store = working_store(tables, output_dir)
+    store_jobs.label_nodes(store)
+
+    def run(name: str, from_panel: bool, search: PathSearch) -> DataFrame:
+        starts = tables.panel() if from_panel else tables.focus()
+        counts = store_jobs.count_path_drugs(store, starts, search)
+        return counts.select(F.lit(name).alias("search_name"), "*")
+
+    searches = [partial(run, name, *options) for name, options in PATH_SEARCHES.items()]
+    return reduce(DataFrame.union, run_together(spark, *searches))
+
+
+def store_handover_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update and label the store, write it as two plain tables, and list what those hold."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    store = working_store(tables, folder)
+    store_jobs.export_graph(store, tables.saved_graph())
+    store_jobs.label_nodes(store)
+    nodes, relationships = exchange.hand_over(store, folder)
+
+    def elements(rows: DataFrame, name: str, first: str, second: str) -> DataFrame:
+        ids = F.col(first).alias("first_id"), F.col(second).alias("second_id")
+        return rows.select(F.lit(name).alias("element"), *ids, "*").drop(first, second)
+
+    return elements(nodes, "node", "node_id", "node_id").unionByName(
+        elements(relationships, "relationship", "src_id", "dest_id"), allowMissingColumns=True
+    )
+
+
+def restore_graph_from_store_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the store as a graph again, and describe each vertex from the saved folders alone."""
+    store = working_store(Tables(spark, data_dir), output_dir)
+    described = describe_vertices(exchange.restore_graph(store, output_folder(spark, output_dir)))
+    names = {"id": "vertex_id", "type": "vertex_type", "component": "component_id"}
+    return described.withColumnsRenamed(names)
+
+
+def store_node_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The node table after upserting the ends of the release's edges, with each outcome."""
     tables = Tables(spark, data_dir)
     nodes, _ = property_graph.export_tables(tables.saved_graph())
-    written = store_jobs.write_nodes(scratch_store(tables), nodes)
+    written = store_jobs.write_nodes(working_store(tables, output_dir), nodes)
     return written.select("node_id", "node_type", "code", "outcome")
 
 
-def store_relationship_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_relationship_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The relationship table after upserting the release's edges, with each outcome."""
     tables = Tables(spark, data_dir)
     _, relationships = property_graph.export_tables(tables.saved_graph())
-    return store_jobs.write_relationships(scratch_store(tables), relationships)
+    return store_jobs.write_relationships(working_store(tables, output_dir), relationships)
 
 
-def store_upsert_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_upsert_by_code(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert today's raw lists by type and code, and show what each edge matched."""
     tables = Tables(spark, data_dir)
-    return store_jobs.export_lists(scratch_store(tables), *tables.raw_lists())
+    return store_jobs.export_lists(working_store(tables, output_dir), *tables.raw_lists())
 
 
-def label_store_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_store_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label the store by type and list every node's labels, marking the new ones."""
-    labelled = store_jobs.label_nodes(scratch_store(Tables(spark, data_dir)))
+    labelled = store_jobs.label_nodes(working_store(Tables(spark, data_dir), output_dir))
     labels = F.explode(F.array_distinct(F.array_compact("node_labels")))
     added = F.col("node_label").eqNullSafe(F.col("added_label")).alias("added")
     return labelled.withColumn("node_label", labels).select("node_id", "node_label", added)
@@ -90,8 +169,10 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_graph.find_drift(tables.saved_graph(), *tables.store())
 
 
-def validate_triplet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_triplet_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the feed's unusable rows and list the nodes that it describes badly."""
     feed = Tables(spark, data_dir).read("triplet_feed")
-    invalid_rows(feed).write.parquet(scratch_path(spark, "quarantine"))
+    invalid_rows(feed).write.parquet(f"{output_folder(spark, output_dir)}/{QUARANTINE_NAME}")
     return feed_problems(feed)

@@ -5,74 +5,101 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxweave.operators.formulary import Formulary
-from rxweave.plans.store import scratch_store
+from rxweave.plans.store import working_store
+from rxweave.sources import filesystem
 from rxweave.sources.tables import Tables
 from rxweave.streaming.backfill import backfill
 from rxweave.streaming.catalog import DistinctInteractions, HeldInteractions, VertexRegistry
 from rxweave.streaming.event_time import ReciprocalReports, WeeklyDrugReports
 from rxweave.streaming.monitors import CaseAlerts, LiveComponents, LiveScores
 from rxweave.streaming.store import StoreUpserts
-from rxweave.workspace import scratch_path
+from rxweave.workspace import output_folder
 
 
-def stream_vertex_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vertex_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every disease and drug, registered under a lasting id as treatment reports arrive."""
-    job = VertexRegistry(spark, scratch_path(spark, "registry"))
+    job = VertexRegistry(spark, _job_folder(spark, output_dir))
     return backfill(job, _reports(spark, data_dir, "treatments"))
 
 
-def stream_distinct_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_interactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """An append-only log with each reported directed pair once."""
-    job = DistinctInteractions(spark, scratch_path(spark, "distinct"))
+    job = DistinctInteractions(spark, _job_folder(spark, output_dir))
     return backfill(job, _reports(spark, data_dir, "interactions"))
 
 
-def stream_held_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_held_interactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interaction reports, each held back until treatments have named both its drugs."""
-    job = HeldInteractions(spark, scratch_path(spark, "held"))
+    job = HeldInteractions(spark, _job_folder(spark, output_dir))
     treatments = _reports(spark, data_dir, "treatments")
     return backfill(job, treatments, _reports(spark, data_dir, "interactions"))
 
 
-def stream_weekly_drug_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_drug_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interaction reports per drug and week of event time, with late rows set aside."""
-    job = WeeklyDrugReports(spark, scratch_path(spark, "weekly"))
+    job = WeeklyDrugReports(spark, _job_folder(spark, output_dir))
     return backfill(job, Tables(spark, data_dir).read("interactions"))
 
 
-def stream_reciprocal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reciprocal_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The interactions that were reported in both directions within a week."""
-    job = ReciprocalReports(spark, scratch_path(spark, "reciprocal"))
+    job = ReciprocalReports(spark, _job_folder(spark, output_dir))
     return backfill(job, _reports(spark, data_dir, "interactions"))
 
 
-def stream_interaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_interaction_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Drug scores and flags, kept current while the release's edges arrive."""
     tables = Tables(spark, data_dir)
-    job = LiveScores(spark, scratch_path(spark, "scores"), tables.saved_graph(), tables.focus())
+    job = LiveScores(spark, _job_folder(spark, output_dir), tables.saved_graph(), tables.focus())
     return backfill(job, tables.saved_edges())
 
 
-def stream_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The store's nodes after applying the feed, so that each node's latest export wins."""
     tables = Tables(spark, data_dir)
-    job = StoreUpserts(spark, scratch_path(spark, "upserts"), scratch_store(tables))
+    job = StoreUpserts(spark, _job_folder(spark, output_dir), working_store(tables, output_dir))
     return backfill(job, tables.read("triplet_feed"))
 
 
-def stream_case_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_case_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The cases affected by each interaction that the feed newly delivers."""
     tables = Tables(spark, data_dir)
     formulary = Formulary.from_edges(tables.saved_edges())
-    job = CaseAlerts(spark, scratch_path(spark, "alerts"), tables.read("case_diseases"), formulary)
+    cases = tables.read("case_diseases")
+    job = CaseAlerts(spark, _job_folder(spark, output_dir), cases, formulary)
     return backfill(job, tables.read("triplet_feed"))
 
 
-def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Connected components, kept current while the feed's edges arrive."""
-    job = LiveComponents(spark, scratch_path(spark, "components"))
+    job = LiveComponents(spark, _job_folder(spark, output_dir))
     return backfill(job, Tables(spark, data_dir).read("triplet_feed"))
 
 
+def _job_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """A new folder for a job; a backfill into one that has run before would count rows twice."""
+    folder = f"{output_folder(spark, output_dir)}/job"
+    filesystem.require_absent(spark, folder)
+    return folder
+
+
 def _reports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Tables(spark, data_dir).read(name).drop("origin", "note")

@@ -1,29 +1,25 @@
 """Well-formed tab-separated edge lists, the input of a build.
 
-For folders whose files differ in layout, see :mod:`rxweave.sources.deliveries`.
+For folders that mix both lists with unusable files, see :mod:`rxweave.sources.deliveries`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from rxweave.sources.delimited import Dialect, read_delimited
 
 # The header names of the two code columns in each kind of list.
 CODE_HEADERS = {"treatments": ("Disease", "Drug"), "interactions": ("Drug1", "Drug2")}
 
 
-def read_edge_list(
-    spark: SparkSession, path: str, list_kind: str, multi_line: bool = False
-) -> DataFrame:
-    """The two code columns of a list, found by header name and named in lower case.
+def read_edge_list(spark: SparkSession, path: str, list_kind: str) -> DataFrame:
+    """The two code columns of a list, found by each file's own header and named in lower case.
 
-    Codes stay text, so ``007`` differs from ``7``. A file that puts them elsewhere than the other
-    files do fails the job. With ``multi_line``, quoted fields may hold line breaks, but a file can
-    no longer be split over tasks.
+    Codes stay text, so ``007`` differs from ``7``. Quoted fields may hold tabs and line breaks.
     """
-    dialect = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
-    rows = spark.read.options(**dialect).csv(path, sep="\t", header=True, enforceSchema=False)
-    return rows.select(*[F.col(header).alias(header.lower()) for header in CODE_HEADERS[list_kind]])
+    headers = dict.fromkeys(CODE_HEADERS[list_kind], "string")
+    return read_delimited(spark, path, headers, Dialect("\t")).toDF(*map(str.lower, headers))
 
 
 def write_edge_list(rows: DataFrame, path: str, list_kind: str) -> None:
@@ -34,7 +30,7 @@ def write_edge_list(rows: DataFrame, path: str, list_kind: str) -> None:
         sep="\t",
         header=True,
         lineSep="\n",
-        quoteAll=True,
+        emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

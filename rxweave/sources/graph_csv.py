@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,18 @@ from rxweave.functions.vertices import checked_type
 from rxweave.graph import Graph
 from rxweave.model import TYPE_NAMES
 from rxweave.sources import filesystem
+from rxweave.sources.delimited import Dialect, read_delimited
 
 # The columns of the two folders, as their headers name them.
 VERTEX_COLUMNS = {"id": "bigint", "type": "int", "code": "string"}
 EDGE_COLUMNS = {"srcId": "bigint", "dstId": "bigint", "attr": "int"}
 
 
+def csv_folders(parent: str) -> tuple[str, str]:
+    """The usual places of a graph's vertex and edge folders within one folder."""
+    return f"{parent}/vertices", f"{parent}/edges"
+
+
 def save_graph(graph: Graph, vertices_path: str, edges_path: str) -> None:
     """Write both folders. Nothing is written if either of them exists."""
     filesystem.require_absent(graph.spark, vertices_path, edges_path)
@@ -30,17 +34,19 @@ def save_graph(graph: Graph, vertices_path: str, edges_path: str) -> None:
 
 
 def load_graph(
-    spark: SparkSession, vertices_path: str, edges_path: str, require_marker: bool = True
+    spark: SparkSession, vertices_path: str, edges_path: str, backslash_escapes: bool | None = None
 ) -> Graph:
-    """Read a saved graph, failing on a save that never finished or on an unknown vertex type.
+    """Read a graph from two finished folders or single files, with columns in any order.
 
-    Turn ``require_marker`` off for files from a tool that leaves no ``_SUCCESS`` marker.
+    A folder whose save never finished is refused, as are unknown vertex types and malformed ids.
+    Unless ``backslash_escapes`` says otherwise, a folder is taken to escape quotes with backslashes
+    as Spark does, and a single file only to double them as most other tools do.
     """
-    for path in (vertices_path, edges_path):
-        if require_marker and not filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}"):
-            raise IncompleteSaveError(f"No finished save at {path}")
-    vertices = _read(spark, vertices_path, VERTEX_COLUMNS, multiLine=True)
-    edges = _read(spark, edges_path, EDGE_COLUMNS)
+    vertices, edges = run_together(
+        spark,
+        lambda: _read(spark, vertices_path, VERTEX_COLUMNS, backslash_escapes),
+        lambda: _read(spark, edges_path, EDGE_COLUMNS, backslash_escapes),
+    )
     unknown = vertices.where(F.col("type").isNull() | ~F.col("type").isin(*TYPE_NAMES)).first()
     if unknown:
         raise ValueError(f"Unknown vertex type: {unknown.type} (vertex {unknown.id})")
@@ -57,9 +63,11 @@ def _write(rows: DataFrame, path: str) -> None:
     )
 
 
-def _read(spark: SparkSession, path: str, columns: dict[str, str], **options: object) -> DataFrame:
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    # By default a quoted empty code reads as null too. With a null token that no code can equal,
-    # only an absent field does.
-    reader = spark.read.options(nullValue=uuid.uuid4().hex, **options)
-    return reader.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
+def _read(
+    spark: SparkSession, path: str, columns: dict[str, str], backslash_escapes: bool | None
+) -> DataFrame:
+    is_folder = not filesystem.is_file(spark, path)
+    if is_folder and not filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}"):
+        raise IncompleteSaveError(f"No finished save at {path}")
+    dialect = Dialect(",", is_folder if backslash_escapes is None else backslash_escapes)
+    return read_delimited(spark, path, columns, dialect)

@@ -21,6 +21,11 @@ class GraphStore:
     nodes: VersionedTable
     relationships: VersionedTable
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the store is read and written with."""
+        return self.nodes.spark
+
     @classmethod
     def open(
         cls, spark: SparkSession, path: str, initial: tuple[DataFrame, DataFrame] | None = None

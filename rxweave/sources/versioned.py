@@ -2,14 +2,15 @@
 
 Each write goes to a new numbered subfolder, which counts only once its job has left the success
 marker. A stopped write therefore leaves the earlier content readable. One writer at a time is
-assumed. Folders before the newest snapshot are never read again and may be expired externally.
+assumed. A writer removes the folders that it wrote itself once they have been superseded for one
+further write. Those of earlier runs are never touched; ``superseded`` lists them for expiry.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,13 @@ from pyspark.sql.types import StructType
 from rxweave.operators.skew import lookup
 from rxweave.sources import filesystem
 
-# A keyed table is rewritten as one snapshot once it has this many sets of changes.
+# With this many sets of changes, a keyed table is rewritten as one snapshot. A table without a key
+# merges each so many sets of equal span into one, so its rows are rewritten logarithmically often.
 MAX_CHANGE_SETS = 16
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MERGED = "merged"
 
 
 class _Commit(NamedTuple):
@@ -67,12 +70,13 @@ class VersionedTable:
     ) -> None:
         self.path = path
         self._initial = initial
-        self._spark = initial.sparkSession
+        self.spark = initial.sparkSession
         self._key = list(key)
         self._merge = merge or {}
+        self._written: set[_Commit] = set()
 
     def read(self) -> DataFrame:
-        """The content as of now; later writes do not affect the returned DataFrame."""
+        """The content as of now; it stays readable during and after the next write."""
         return self._content(self._live_commits())
 
     def versions(self) -> DataFrame:
@@ -88,41 +92,67 @@ class VersionedTable:
         """
         return self._content(self._live_commits(), wanted)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Write ``rows`` as the whole table and return them as written, extra columns included."""
-        commits = self._live_commits(1)
-        repeated = self._is_repeat(commits, tag)
-        snapshot = commits[0] if repeated else self._write(rows, commits, _SNAPSHOT, tag)
-        return self._spark.read.schema(rows.schema).parquet(self._folder(snapshot))
+    def change_sets(self) -> int:
+        """The number of folders that have to be read beside the snapshot."""
+        return sum(commit.kind != _SNAPSHOT for commit in self._live_commits())
+
+    def superseded(self) -> list[str]:
+        """The finished folders that the current content no longer needs."""
+        live = {commit.folder for commit in self._live_commits()}
+        finished = filesystem.finished_folders(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in finished if name not in live]
+
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Write the table's own columns of ``rows`` as the whole table."""
+        commits = self._live_commits()
+        if not self._is_repeat(commits, tag):
+            self._write(rows.select(*self._initial.columns), commits, _SNAPSHOT, tag)
+            self._expire(commits)
 
     def add(self, rows: DataFrame, tag: str = "") -> None:
         """Upsert rows with distinct keys, or append rows if the table has no key."""
-        commits = self._live_commits(None if self._key else 1)
+        commits = self._live_commits()
         if self._is_repeat(commits, tag):
             return
-        version = F.lit(self._next_number(commits)).cast("bigint")
-        rows = rows.select(*self._initial.columns, version.alias("_version"))
-        commits.insert(0, self._write(rows, commits, _CHANGES, tag))
-        if self._key and len(commits) > MAX_CHANGE_SETS:
-            self._write(self._content(commits), commits, _SNAPSHOT, tag)
-
-    def _live_commits(self, newest: int | None = None) -> list[_Commit]:
-        """The finished writes, newest first, back to the last snapshot or the ``newest`` few."""
-        commits = []
-        for name in islice(filesystem.finished_folders(self._spark, self.path), newest):
-            commits.append(_Commit(*name.split("_")))
-            if commits[-1].kind == _SNAPSHOT:
-                break
+        number, kind = self._next_number(commits), _CHANGES
+        rows = rows.select(*self._initial.columns, F.lit(number).cast("bigint").alias("_version"))
+        absorbed = [c for c in commits if int(c.number) > number - _span(number)]
+        if absorbed and not self._key:
+            rows, kind = self._with_changes(rows, absorbed), _MERGED
+        current = [self._write(rows, commits, kind, tag), *commits]
+        if self._key and len(current) > MAX_CHANGE_SETS:
+            self._write(self._content(current), current, _SNAPSHOT, tag)
+        self._expire(commits)
+
+    def _live_commits(self) -> list[_Commit]:
+        """The finished writes that make up the content, newest first."""
+        commits, needed = [], math.inf
+        for name in filesystem.finished_folders(self.spark, self.path):
+            commit = _Commit(*name.split("_"))
+            if commit.kind == _SNAPSHOT:
+                return [*commits, commit]
+            if (number := int(commit.number)) <= needed:
+                commits.append(commit)
+                needed = number - (_span(number) if commit.kind == _MERGED else 1)
         return commits
 
+    def _expire(self, before: list[_Commit]) -> None:
+        """Remove this writer's folders that were superseded even ``before`` its latest write."""
+        first_new = self._next_number(before)
+        for commit in [c for c in self._written.difference(before) if int(c.number) < first_new]:
+            filesystem.remove(self.spark, self._folder(commit))
+            self._written.remove(commit)
+
     def _versions(self, commits: list[_Commit]) -> DataFrame:
         rows = self._initial
         if commits and commits[-1].kind == _SNAPSHOT:
-            rows = self._spark.read.schema(rows.schema).parquet(self._folder(commits[-1]))
-        rows = rows.withColumn("_version", F.lit(-1).cast("bigint"))
-        changes = [self._folder(commit) for commit in commits if commit.kind == _CHANGES]
+            rows = self.spark.read.schema(rows.schema).parquet(self._folder(commits[-1]))
+        return self._with_changes(rows.withColumn("_version", F.lit(-1).cast("bigint")), commits)
+
+    def _with_changes(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        changes = [self._folder(commit) for commit in commits if commit.kind != _SNAPSHOT]
         if changes:
-            rows = rows.union(self._spark.read.schema(rows.schema).parquet(*changes))
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(*changes))
         return rows
 
     def _content(self, commits: list[_Commit], wanted: DataFrame | None = None) -> DataFrame:
@@ -142,6 +172,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, commits: list[_Commit], kind: str, tag: str) -> _Commit:
         commit = _Commit(f"{self._next_number(commits):012d}", kind, tag, uuid.uuid4().hex[:12])
         rows.write.option(filesystem.MARK_SUCCESS_OPTION, True).parquet(self._folder(commit))
+        self._written.add(commit)
         return commit
 
     def _folder(self, commit: _Commit) -> str:
@@ -156,3 +187,11 @@ class VersionedTable:
         if "_" in tag:
             raise ValueError(f"A tag may not contain an underscore: {tag}")
         return bool(tag and commits) and commits[0].tag == tag
+
+
+def _span(number: int) -> int:
+    """How many writes, up to this one, a merged folder of this number holds."""
+    span = 1
+    while (number + 1) % (span * MAX_CHANGE_SETS) == 0:
+        span *= MAX_CHANGE_SETS
+    return span

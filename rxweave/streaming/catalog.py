@@ -13,6 +13,9 @@ from rxweave.operators.skew import lookup
 from rxweave.streaming.job import StreamJob
 from rxweave.workspace import materialize
 
+# Released reports stay in the table of held ones for at most this many batches.
+COMPACTION_BATCHES = 4
+
 _VERTEX = ["type_name", "code"]
 _PAIR = ["drug1", "drug2"]
 _REPORT = [*_PAIR, "received_at"]
@@ -55,27 +58,21 @@ class VertexRegistry(StreamJob):
 class DistinctInteractions(StreamJob):
     """Logs each directed pair of an interaction stream once, with its first arrival.
 
-    Deduplicating would keep an arbitrary one of a batch's reports, so the pairs are aggregated
-    instead. A pair is new when the first batch to see it is also the latest.
+    The log is the job's only state: each batch is reduced to its pairs, and those that the log has
+    already are left out.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.log = self.table("log", "drug1 string, drug2 string, first_received_at timestamp_ntz")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream, the current timestamp is that of the batch, and a replay gets the same one.
-        stamped = stream.where(has_codes(*_PAIR)).withColumn("batch", F.current_timestamp())
-        pairs = stamped.groupBy(*_PAIR).agg(
-            F.min("received_at").alias("first_received_at"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
-        return pairs.where("is_new")
+        return stream.where(has_codes(*_PAIR)).select(*_REPORT)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.log.add(batch, tag)
+        pairs = batch.groupBy(*_PAIR).agg(F.min("received_at").alias("first_received_at"))
+        logged = self.log.matching(batch.select(*_PAIR))
+        self.log.add(pairs.join(logged, _PAIR, "left_anti"), tag)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -86,7 +83,8 @@ class HeldInteractions(StreamJob):
 
     Takes a treatment stream and an interaction stream, each in order of arrival. Release times
     come from the rows themselves, so it does not matter which stream runs ahead. A held report is
-    released by the batch that first names the later of its drugs, so no table is ever rewritten.
+    released by the batch that first names the later of its drugs. Every few batches, the table of
+    held reports is cut down to those that still wait.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -118,13 +116,16 @@ class HeldInteractions(StreamJob):
         released_at = F.greatest("received_at", *_KNOWN_AT)
         # In this order, a replayed batch sees what the first attempt saw for each write still due.
         self.edges.add(released.withColumn("released_at", released_at), tag)
-        self.held.add(reports.where(F.col("is_new") & ~_both_known()), tag)
+        newly_held = reports.where(F.col("is_new") & ~_both_known()).select(*_REPORT)
+        if self.held.change_sets() < COMPACTION_BATCHES:
+            self.held.add(newly_held, tag)
+        else:
+            self.held.replace(self._lacking(self.drugs.read().union(new_drugs)).union(newly_held), tag)
         self.drugs.add(new_drugs, tag)
 
     def waiting(self) -> DataFrame:
         """The reports that still lack one of their drugs."""
-        reports = _with_known_at(self.held.read(), self.drugs.read())
-        return reports.where(~_both_known()).select(*_REPORT)
+        return self._lacking(self.drugs.read())
 
     def result(self) -> DataFrame:
         """Per pair: its reports, how many were or still are held, and its first release."""
@@ -136,6 +137,9 @@ class HeldInteractions(StreamJob):
             F.min("released_at").alias("first_released_at"),
         )
 
+    def _lacking(self, drugs: DataFrame) -> DataFrame:
+        return _with_known_at(self.held.read(), drugs).where(~_both_known()).select(*_REPORT)
+
 
 def _with_known_at(reports: DataFrame, drugs: DataFrame) -> DataFrame:
     for column, known_at in zip(_PAIR, _KNOWN_AT, strict=True):

@@ -20,14 +20,12 @@ class StreamJob(ABC):
     repeats input, wherever it was stopped.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state that Spark keeps for it."""
+        """The part of the job that works on each row alone."""
         return stream
 
     @abstractmethod
@@ -43,8 +41,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
             .start()
@@ -63,8 +60,8 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(self.spark):
-            # Storing the batch commits Spark's state exactly once, and hands the rows to the job's
-            # own session, in which adaptive execution stays on.
+            # Storing the batch reads the source once, and hands the rows with their true size to
+            # the job's own session, in which adaptive execution stays on.
             path = scratch_path(self.spark, "batch")
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"{query_id}.{batch_id}")
