@@ -112,6 +112,54 @@ def modularity(links, labels):
     return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
 
 
+def louvain(links):
+    """The modularity after each level of the sequential algorithm."""
+    weights = {vertex: Counter(sorted(links[vertex])) for vertex in sorted(links)}
+    total, labels, levels = sum(map(len, links.values())), {vertex: vertex for vertex in links}, []
+    while True:
+        degrees = {vertex: around.total() for vertex, around in weights.items()}
+        home, volumes, moved = {vertex: vertex for vertex in weights}, dict(degrees), True
+        while moved:
+            moved = False
+            for vertex, around in weights.items():
+                volumes[home[vertex]] -= degrees[vertex]
+                pulls = Counter({home[vertex]: 0})
+                for other, weight in around.items():
+                    pulls[home[other]] += weight * (other != vertex)
+                best = max(pulls, key=lambda c: pulls[c] * total - degrees[vertex] * volumes[c])
+                moved, home[vertex] = moved or best != home[vertex], best
+                volumes[best] += degrees[vertex]
+        if len(set(home.values())) == len(home):
+            return levels or [0.0]
+        labels = {vertex: home[label] for vertex, label in labels.items()}
+        levels.append(modularity(links, labels))
+        coarser = defaultdict(Counter)
+        for vertex, around in weights.items():
+            for other, weight in around.items():
+                coarser[home[vertex]][home[other]] += weight
+        weights = coarser
+
+
+def path_positions(pairs, allowed, starts, direction, min_hops, max_hops):
+    """How often each vertex occurs on the paths that take no pair twice."""
+    moves, positions = defaultdict(set), Counter()
+    for pair in pairs:
+        for src, dst in {"out": [pair], "in": [pair[::-1]], "both": [pair, pair[::-1]]}[direction]:
+            if dst in allowed:
+                moves[src].add((dst, pair))
+
+    def extend(nodes, used):
+        if len(used) >= min_hops:
+            positions.update(nodes)
+        for dst, pair in moves[nodes[-1]] if len(used) < max_hops else ():
+            if pair not in used:
+                extend([*nodes, dst], [*used, pair])
+
+    for start in set(starts):
+        extend([start], [])
+    return positions
+
+
 def greedy_regimen(diseases, drugs_for, links):
     """The picks for one case as (drug, newly covered), in order."""
     uncovered, barred = set(diseases), set()

@@ -24,13 +24,17 @@ def pytest_addoption(parser):
     parser.addoption(
         "--cluster-like",
         action="store_true",
-        help="run the queries without broadcasts and with even small hot keys split",
+        help="plan all datasets like the dirty one: no broadcasts, and even small hot keys split",
     )
 
 
+def pytest_report_header(config):
+    return f"datasets: {', '.join(_dataset_names(config))}"
+
+
 def pytest_generate_tests(metafunc):
     if "dataset_name" in metafunc.fixturenames:
-        metafunc.parametrize("dataset_name", metafunc.config.getoption("--datasets").split(","))
+        metafunc.parametrize("dataset_name", _dataset_names(metafunc.config))
 
 
 def pytest_collection_modifyitems(items):
@@ -59,8 +63,7 @@ def datasets(request, spark, tmp_path_factory):
             return write_dirty_tables(tmp_path_factory.mktemp(name))
         return Path(os.environ["TEST_DATA_DIR"], name)
 
-    names = request.config.getoption("--datasets").split(",")
-    return {name: Dataset(folder(name)) for name in names}
+    return {name: Dataset(folder(name)) for name in _dataset_names(request.config)}
 
 
 @pytest.fixture
@@ -71,9 +74,10 @@ def dataset(datasets, dataset_name):
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark, datasets):
     """One background run for each query and dataset that a selected test asks for."""
-    session = cluster_like(spark) if request.config.getoption("--cluster-like") else spark
+    cluster, everywhere = cluster_like(spark), request.config.getoption("--cluster-like")
 
     def run(query, dataset_name):
+        session = cluster if everywhere or dataset_name == "dirty" else spark
         session.sparkContext.setJobDescription(f"{query.__name__} on {dataset_name}")
         return Result.of(query(session, str(datasets[dataset_name].folder)))
 
@@ -110,5 +114,10 @@ def clinic(spark):
     return graph.materialized()
 
 
+def _dataset_names(config):
+    """Without TEST_DATA_DIR, there are only the tables that the tests build."""
+    return config.getoption("--datasets").split(",") if "TEST_DATA_DIR" in os.environ else ["dirty"]
+
+
 def _run_key(item):
     return item.get_closest_marker("query").args[0], item.callspec.params["dataset_name"]

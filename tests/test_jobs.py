@@ -3,12 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rxweave import DRUG, INTERACTS, Graph
 from rxweave.cli import main
 from rxweave.jobs import store as store_jobs
 from rxweave.jobs.build import build_or_load
+from rxweave.sources import filesystem
+from rxweave.sources.graph_csv import csv_folders, load_graph
 from rxweave.sources.store import GraphStore
 from rxweave.workspace import RollingTable, scratch_path, scratch_scope, shared_root
 from tests.support import assert_same_rows, document_text, frame, rows_of
@@ -47,6 +50,54 @@ def test_a_build_writes_graphml_and_the_report(built):
     assert f'source="n{DRUG_C}" target="n{DRUG_A}"' in graphml
 
 
+def test_a_build_takes_mixed_layouts_and_quoted_line_breaks(spark, built, tmp_path):
+    (tmp_path / "list").mkdir()
+    (tmp_path / "list/a.tsv").write_bytes(b"Drug\tDisease\r\na\tflu\r\nb\tflu\r\n")
+    notes = b'note\tDisease\tDrug\r\n"one\r\ntwo\tno\tno"\tgout\tc\r\n\tcold\td\r\n'
+    (tmp_path / "list/b.tsv").write_bytes(notes)
+    lists = tmp_path / "list", built.lists[1]
+    run(spark, "graph", *lists, *csv_folders(tmp_path), "--output", tmp_path)
+    assert (tmp_path / "log.txt").read_text() == SUMMARY
+
+
+def test_an_import_sets_unsound_edges_aside(spark, tmp_path):
+    files = tmp_path / "v.csv", tmp_path / "e.csv"
+    files[0].write_text('type,id,code\n0,1,"two\nlines"\n1,2,a\n1,3,b\n')
+    files[1].write_text("srcId,dstId,attr\n1,2,1\n1,2,1\n2,1,1\n2,9,2\n")
+    run(spark, "graph", *files, "--output", tmp_path / "loaded")
+    assert (tmp_path / "loaded/log.txt").read_text().startswith("Edges: 4\nVertices: 4\n")
+    out = tmp_path / "out"
+    run(spark, "import", *files, "--output", out)
+    assert (out / "log.txt").read_text() == "Edges: 2\nVertices: 3\nConnected components: 2\n"
+    assert rows_of(load_graph(spark, *csv_folders(out)).edges) == [(1, 2, 1)] * 2
+    set_aside = sorted(rows_of(spark.read.parquet(str(out / "quarantine"))))
+    assert set_aside == [(2, 1, 1, "wrong_kind"), (2, 9, 2, "dangling")]
+    with pytest.raises(FileExistsError):
+        run(spark, "import", *files, "--output", out)
+
+
+def test_a_store_is_searched_handed_over_and_restored(spark, clinic, tmp_path):
+    folder = tmp_path / "store"
+    store_jobs.export_graph(GraphStore.open(spark, str(folder)), clinic)
+    search = "--direction", "in", "--hops", 1, 2, "--labels", "Disease", "Drug", "--count"
+    run(spark, "expand", "--store", folder, "--focus", 2, *search, "--output", tmp_path / "found")
+    found = sorted(rows_of(spark.read.parquet(str(tmp_path / "found"))))
+    assert found == [(2, "Dr1", 5), (3, "Dr2", 3)]
+
+    files = set(folder.rglob("*"))
+    run(spark, "handover", folder, "--output", tmp_path / "plain")
+    nodes, pairs = (pq.read_table(tmp_path / "plain" / name) for name in ("nodes", "relationships"))
+    assert nodes.column_names == ["node_id", "node_type", "code", "node_labels"]
+    assert (len(nodes), len(pairs), pairs.column_names) == (8, 9, ["src_id", "dest_id"])
+    run(spark, "restore", folder, "--output", tmp_path / "back")
+    restored = load_graph(spark, *csv_folders(tmp_path / "back"))
+    assert_same_rows(rows_of(restored.vertices), rows_of(clinic.vertices))
+    assert_same_rows(rows_of(restored.edges), rows_of(clinic.edges))
+    assert set(folder.rglob("*")) == files
+    with pytest.raises(FileNotFoundError):
+        run(spark, "handover", tmp_path / "nowhere", "--output", tmp_path / "nothing")
+
+
 def test_a_second_build_does_not_overwrite_the_first(spark, built, tmp_path):
     with pytest.raises(FileExistsError):
         run(spark, "graph", *built.lists, *built.saves, "--output", tmp_path)
@@ -85,7 +136,7 @@ def test_queries_are_listed_and_run_by_name(spark, datasets, tmp_path, capsys):
     assert "\nseed_marks: Every vertex" in capsys.readouterr().out
     dataset = next(iter(datasets.values()))
     run(spark, "query", "seed_marks", dataset.folder, "--output", tmp_path / "marks")
-    written = spark.read.parquet(str(tmp_path / "marks"))
+    written = spark.read.parquet(str(tmp_path / "marks/result"))
     assert written.count() == len(dataset.sql("FROM saved_vertices"))
 
 
@@ -131,7 +182,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_cleared(spark):
     assert not folder.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("default_file_system", ["file:", "hdfs://cluster"])
+def test_a_cluster_needs_a_shared_folder(monkeypatch, default_file_system):
+    monkeypatch.setattr(filesystem, "qualify", lambda spark, path: default_file_system + path)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, sparkUser=lambda: "me")
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    if default_file_system == "file:":
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_root(session)
+    else:
+        assert shared_root(session) == "hdfs://cluster/tmp/rxweave-me"

@@ -11,7 +11,7 @@ from rxweave.learning.link_prediction import predict_pairs
 from rxweave.learning.metrics import area_under_roc
 from rxweave.operators.communities import modularity_hierarchy
 from tests import brute_force
-from tests.support import edge_frame, frame, rows_of
+from tests.support import cluster_like, edge_frame, frame, rows_of
 
 ASSAYS = "assay_id int, src bigint, dst bigint, interacts int"
 
@@ -67,3 +67,10 @@ def test_area_under_roc_counts_ties_half(spark):
     rows = frame(spark, scored, "score double, label int")
     assert area_under_roc(rows, "score", "label") == pytest.approx(3.5 / 4)
     assert area_under_roc(rows.where("label = 1"), "score", "label") is None
+
+
+def test_area_under_roc_tells_nearly_equal_scores_apart(spark):
+    draw = random.Random(8)
+    scored = [(0.9999 + draw.randrange(900) * 1e-15, draw.randrange(2)) for _ in range(3000)]
+    rows = frame(cluster_like(spark), scored, "score double, label int")
+    assert area_under_roc(rows, "score", "label") == brute_force.area_under_roc(scored)

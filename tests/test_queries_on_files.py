@@ -152,3 +152,66 @@ def test_merge_keeps_saved_ids_and_counts_new_edges(result, dataset):
     resolved = {(ids[kind - 1, src], ids[1, dst], kind) for kind, src, dst in listed_edges}
     added = resolved - saved_edges
     assert {row[3]: row[4] for row in rows if row[4]} == Counter(edge[0] for edge in added)
+
+
+def with_type_label(node_type, labels):
+    return sorted({*labels, *({node_type} & {"Disease", "Drug"})} - {None})
+
+
+@query(store.store_handover_job)
+def test_the_handover_holds_the_updated_and_labelled_store(result, dataset):
+    vertices = {row[0]: row for row in dataset.sql("FROM saved_vertices")}
+    saved = dataset.sql("SELECT src_id, dst_id FROM saved_edges")
+    exported = {pair for pair in saved if vertices.keys() >= set(pair)}
+    nodes = {row[0]: row[1:] for row in dataset.sql("FROM store_nodes")}
+    for node in {end for pair in exported for end in pair}:
+        labels = nodes[node][2] if node in nodes else ["Vertex"]
+        nodes[node] = ("Disease", "Drug")[vertices[node][1]], vertices[node][2], labels
+    pairs = exported | set(dataset.sql("FROM store_relationships"))
+    expected = [("relationship", *pair, None, None, None) for pair in pairs]
+    for node, (kind, code, labels) in nodes.items():
+        expected.append(("node", node, node, kind, code, with_type_label(kind, labels)))
+    schema = (
+        "element string, first_id bigint, second_id bigint, node_type string, code string, "
+        "node_labels array<string>"
+    )
+    assert_same_rows(result.rows(schema), expected)
+
+
+@query(store.store_path_search_job)
+def test_path_searches_count_like_listing_every_path(result, dataset):
+    nodes = {row[0]: row[1:] for row in dataset.sql("FROM store_nodes")}
+    pairs, expected = dataset.sql("FROM store_relationships"), []
+    for name, starts, labels, *options in (
+        ("downstream", "focus_ids", {"Drug"}, "out", 1, 2),
+        ("upstream", "focus_ids", {"Disease", "Drug"}, "in", 1, 2),
+        ("around", "panel_ids", {"Disease", "Drug"}, "both", 2, 3),
+    ):
+        allowed = {n for n, row in nodes.items() if labels & {*with_type_label(row[0], row[2])}}
+        known = nodes.keys() & dataset.column(f"FROM {starts}")
+        counts = brute_force.path_positions(pairs, allowed, known, *options)
+        expected += [(name, n, nodes[n][1], counts[n]) for n in counts if nodes[n][0] == "Drug"]
+    schema = "search_name string, node_id bigint, code string, occurrences bigint"
+    assert_same_rows(result.rows(schema), expected)
+
+
+@query(store.restore_graph_from_store_job)
+def test_a_restored_graph_has_the_kinds_that_its_types_imply(result, dataset):
+    vertices = dataset.sql(
+        "SELECT node_id, (node_type = 'Drug')::INT, code FROM store_nodes "
+        "WHERE node_type IN ('Disease', 'Drug')"
+    )
+    types = {row[0]: row[1] for row in vertices}
+    stored = set(dataset.sql("FROM store_relationships"))
+    pairs = [(src, dst) for src, dst in stored if src in types and types.get(dst)]
+    ends = Counter((pair[end], types[pair[0]], end) for pair in pairs for end in (0, 1))
+    labels = brute_force.components(pairs, types)
+    expected = [
+        (v, *rest, ends[v, 0, 0] + ends[v, 0, 1], ends[v, 1, 0], ends[v, 1, 1], labels[v])
+        for v, *rest in vertices
+    ]
+    schema = (
+        "vertex_id bigint, vertex_type int, code string, treatment_edges bigint, "
+        "out_interactions bigint, in_interactions bigint, component_id bigint"
+    )
+    assert_same_rows(result.rows(schema), expected)

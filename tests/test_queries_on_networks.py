@@ -141,7 +141,9 @@ def test_modularity_hierarchy_is_nested_and_improves(result, dataset):
         assert all(labels[vertex] == labels[finer[vertex]] for vertex in links)
         assert modularity > brute_force.modularity(links, finer)
         finer = labels
-    assert not links or brute_force.modularity(links, finer) > 0.35
+    if links:
+        sequential, reached = brute_force.louvain(links), sorted({row[4] for row in rows})
+        assert reached[0] >= 0.9 * sequential[0] and reached[-1] >= sequential[-1] - 0.01
 
 
 @query(network.compatible_drug_groups)

@@ -166,4 +166,4 @@ def test_clusters_gather_the_uses_of_their_typical_drugs(result, dataset):
     labels = {("disease", disease): cluster for disease, cluster in clusters.items()}
     labels.update({("drug", drug): cluster for (cluster, drug), _ in reversed(uses.most_common())})
     links = brute_force.neighbours((("disease", left), ("drug", right)) for left, right in pairs)
-    assert not pairs or brute_force.modularity(links, labels) > 0.35
+    assert brute_force.modularity(links, labels) >= brute_force.louvain(links)[-1] - 0.02

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
 from rxweave.functions.forest import star_forests
+from rxweave.operators.communities import modularity_hierarchy
 from rxweave.operators.components import label_components
 from rxweave.operators.cores import core_numbers
 from rxweave.operators.iteration import Adjacency, repeat
-from rxweave.operators.ranking import dense_index, rank_within, top_k
+from rxweave.operators.ranking import dense_index, rank_within, running_total, top_k
 from rxweave.operators.similarity import (
     Threshold,
     likely_similar_pairs,
@@ -117,6 +118,12 @@ def test_numbering_runs_on_across_partitions(cluster):
     assert [row[2] for row in ranked] == [*range(1, 601), *range(1, 2401)]
 
 
+def test_a_running_total_runs_on_across_partitions(cluster):
+    summed = running_total(cluster.range(3000), [F.desc("id")], F.col("id") - 1000, "before")
+    expected = [(n, sum(range(n - 999, 2000))) for n in range(3000)]
+    assert sorted(rows_of(summed)) == expected and len(summed.inputFiles()) > 1
+
+
 def test_top_k_is_limited_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan_of(top_k(skewed, "src", ["dst"], 3), capsys)
     with pytest.raises(ValueError, match="rank_within"):
@@ -158,11 +165,12 @@ def test_long_chains_contract_in_few_levels_from_tiny_chunks(spark):
     "operator",
     [
         lambda chain: label_components(chain, max_levels=1, chunk_rows=2),
-        lambda chain: core_numbers(chain, max_steps=2),
-        lambda chain: strong_components(chain.union(chain.select("dst", "src")), max_steps=2),
+        lambda chain: core_numbers(chain.union(chain.selectExpr("src", "-dst")), max_steps=2),
+        lambda chain: strong_components(chain.union(chain.selectExpr("dst", "src - 1")), 2),
+        lambda chain: modularity_hierarchy(chain, max_sweeps=1),
         lambda chain: nearest_origin(chain, chain.sparkSession.range(1), max_hops=1),
     ],
-    ids=["components", "cores", "strong components", "search"],
+    ids=["components", "cores", "strong components", "communities", "search"],
 )
 def test_an_unfinished_result_is_an_error(spark, operator):
     with pytest.raises(NotConvergedError):
@@ -191,8 +199,7 @@ def test_similar_pairs_include_large_sets_and_pairs_that_share_only_hubs(spark):
     assert likely <= set(expected) and len(likely) >= 0.95 * len(expected)
 
 
-@pytest.mark.parametrize("profile_hubs", [1, 16])
-def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(cluster, profile_hubs):
+def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(cluster):
     sets = {**sets_with_hubs(5), 500: set(range(10, 110))}
     outward = {(owner, item): 1 + (owner + item) % 2 for owner in sets for item in sets[owner]}
     holders = brute_force.grouped((item, owner) for owner, item in outward)
@@ -208,7 +215,7 @@ def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(cluster, profile_hu
     schema = "src bigint, dst bigint, weight bigint"
     out = frame(cluster, [(*pair, weight) for pair, weight in outward.items()], schema)
     back = frame(cluster, [(item, owner, 1) for owner, item in outward], schema)
-    assert_same_rows(rows_of(top_walk_ends((out, back, out), out, 4, profile_hubs)), expected)
+    assert_same_rows(rows_of(top_walk_ends((out, back, out), out, 4)), expected)
 
 
 def test_triangles_are_estimated_from_a_sample(spark):

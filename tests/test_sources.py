@@ -1,5 +1,6 @@
 """Files: what is written, that it reads back without loss, and what is refused."""
 
+import csv
 from itertools import product
 from xml.etree import ElementTree
 
@@ -14,6 +15,7 @@ from rxweave.functions import tsv
 from rxweave.functions.vertices import type_name, type_ordinal
 from rxweave.model import VERTEX_SCHEMA
 from rxweave.sources import versioned
+from rxweave.sources.delimited import Dialect, read_delimited
 from rxweave.sources.deliveries import read_lines
 from rxweave.sources.edge_lists import read_edge_list
 from rxweave.sources.graph_csv import load_graph, save_graph
@@ -42,11 +44,38 @@ def test_edge_lists_are_read_by_header_name_and_as_text(spark, tmp_path):
     assert_same_rows(rows, [("1", "007"), (None, "7")])
 
 
-def test_edge_list_files_with_different_layouts_are_refused(spark, tmp_path):
-    (tmp_path / "a.tsv").write_text("Disease\tDrug\nA\tx\n")
-    (tmp_path / "b.tsv").write_text("Drug\tDisease\nx\tA\n")
-    with pytest.raises(JOB_FAILURES, match="header"):
-        read_edge_list(spark, str(tmp_path), "treatments").collect()
+def test_each_edge_list_file_binds_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text('\ufeff"disease"\tDrug\n\nA\tx\nB\n')
+    (tmp_path / "b.tsv").write_text('Drug\tnote\tDisease\n5" patch\t\tC')
+    (tmp_path / "empty.tsv").write_text("\n")
+    rows = rows_of(read_edge_list(spark, str(tmp_path), "treatments"))
+    assert_same_rows(rows, [("A", "x"), ("B", None), ("C", '5" patch')])
+
+
+@pytest.mark.parametrize(
+    ("content", "problem"),
+    [("Disease\tDose\nA\t1\n", "lacks Drug"), ('Disease\tDrug\nA\t"x\nB\ty\n', "never closed")],
+)
+def test_an_unusable_edge_list_is_named(spark, tmp_path, content, problem):
+    (tmp_path / "bad.tsv").write_text(content)
+    with pytest.raises(ValueError, match=f"bad.tsv: .*{problem}"):
+        read_edge_list(spark, str(tmp_path), "treatments")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, line_end):
+    texts = [*all_texts('a",\\\n', 4)[1:], "long\r\n" * 400, "x" * 50_000 + '"']
+    rows = list(enumerate(texts))
+    with open(tmp_path / "one.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([("note", "text", "n"), *((text[::-1], text, n) for n, text in rows)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    columns = {"n": "int", "text": "string"}
+    read = read_delimited(session, str(tmp_path / "one.csv"), columns, Dialect(",", False))
+    assert sorted(rows_of(read)) == rows
+    assert len(read.inputFiles()) > 10
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -110,7 +139,23 @@ def test_unknown_types_are_neither_saved_nor_loaded(spark, clinic, save_paths, t
     (tmp_path / "v.csv").write_text("id,type,code\n1,2,x\n")
     (tmp_path / "e.csv").write_text("srcId,dstId,attr\n")
     with pytest.raises(ValueError, match="Unknown vertex type: 2"):
-        load_graph(spark, str(tmp_path / "v.csv"), str(tmp_path / "e.csv"), require_marker=False)
+        load_graph(spark, str(tmp_path / "v.csv"), str(tmp_path / "e.csv"))
+
+
+def test_single_files_load_with_either_way_of_escaping(spark, tmp_path):
+    paths = str(tmp_path / "v.csv"), str(tmp_path / "e.csv")
+    (tmp_path / "e.csv").write_bytes(b"attr,more,dstId,srcId\r\n1,x,2,1\r\n")
+    (tmp_path / "v.csv").write_bytes(b'code,id,type\r\n"a""\\",1,0\r\n"",2,1\r\n,3,1\r\n')
+    loaded = load_graph(spark, *paths)
+    assert sorted(rows_of(loaded.vertices)) == [(1, 0, 'a"\\'), (2, 1, ""), (3, 1, None)]
+    assert rows_of(loaded.edges) == [(1, 2, 1)]
+    (tmp_path / "v.csv").write_text('id,type,code\n1,0,"a \\"b\\""\n')
+    assert rows_of(load_graph(spark, *paths, backslash_escapes=True).vertices) == [(1, 0, 'a "b"')]
+    with pytest.raises(JOB_FAILURES, match="Malformed quoted field"):
+        load_graph(spark, *paths)
+    (tmp_path / "v.csv").write_text("id,type,code\none,0,a\n")
+    with pytest.raises(JOB_FAILURES, match="Not a bigint in the column id: one"):
+        load_graph(spark, *paths)
 
 
 def test_graphml_sections_form_one_well_formed_document(spark, clinic, tmp_path):
@@ -157,3 +202,22 @@ class TestVersionedTable:
             table.add(frame(spark, [(1, 1)], self.SCHEMA), tag)
         assert rows_of(table.read()) == [(1, 4)]
         assert len(list(tmp_path.glob("table/*_snapshot_*"))) == 1
+
+    def test_an_appended_table_keeps_few_folders(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
+        table = self.table(spark, tmp_path)
+        for number in range(20):
+            row = spark.range(1).select(F.lit(number).alias("key"), F.col("id").alias("value"))
+            (table.replace if number == 4 else table.add)(row, str(number))
+            assert len(list(tmp_path.glob("table/*"))) <= 7
+        assert sorted(rows_of(table.read(), "key")) == [(number,) for number in range(4, 20)]
+
+    def test_only_the_writers_own_superseded_folders_are_removed(self, spark, tmp_path):
+        rows = frame(spark, [(1, 10)], self.SCHEMA).withColumn("report", F.lit("not stored"))
+        self.table(spark, tmp_path).replace(rows)
+        [earlier] = tmp_path.glob("table/*")
+        table = self.table(spark, tmp_path)
+        for _ in range(4):
+            table.replace(rows)
+        assert len(table.superseded()) == 2 and str(earlier) in table.superseded()
+        assert spark.read.parquet(str(earlier)).columns == ["key", "value"]
