@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxweave.llm.batches import annotate, binary_array, share, unused_name
+from rxweave.functions.columns import unused_name
+from rxweave.llm.batches import annotate, binary_array, share
 from rxweave.llm.tokenizer import ENCODING_CHUNK_BYTES, ID_TYPE, DocumentEncoder
 from rxweave.operators.ranking import running_total
 from rxweave.workspace import materialize
