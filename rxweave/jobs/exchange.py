@@ -77,7 +77,8 @@ def restore_graph(store: GraphStore, output_dir: str) -> Graph:
     is_vertex = is_type_name("node_type")
     vertices = nodes.where(is_vertex).select("node_id", type_ordinal("node_type"), "code")
     vertices = materialize(vertices.toDF("id", "type", "code"))
-    by_source = F.when(F.col("src_type") == DISEASE, TREATS).when(F.col("src_type") == DRUG, INTERACTS)
+    source = F.col("src_type")
+    by_source = F.when(source == DISEASE, TREATS).when(source == DRUG, INTERACTS)
     kind = F.when(F.col("dst_type") == DRUG, by_source).alias("kind")
     triplets = Graph(vertices, pairs.toDF("src", "dst")).triplets("left")
     edges = materialize(triplets.select("src", "dst", kind))

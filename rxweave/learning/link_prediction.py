@@ -65,6 +65,6 @@ def predict_pairs(assays: DataFrame, edges: DataFrame, is_training: Column) -> D
     regression = LogisticRegression(labelCol="interacts", regParam=REGULARIZATION, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     # Applied as an expression, the model stays in generated code and need not be sent to tasks.
-    terms = (weight * F.col("features")[n] for n, weight in enumerate(map(float, model.coefficients)))
+    terms = (float(weight) * F.col("features")[n] for n, weight in enumerate(model.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return untested.withColumn("probability", probability).drop("features")

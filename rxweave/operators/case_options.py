@@ -29,7 +29,7 @@ def distinct_diseases(cases: DataFrame) -> DataFrame:
 
 
 def rivals_in_group(probes: DataFrame, members: DataFrame, formulary: Formulary) -> DataFrame:
-    """Each ``(group, drug_id)`` probe beside every ``rival_id`` in that group that it interacts with.
+    """Each ``(group, drug_id)`` probe with each ``rival_id`` of the group that clashes with it.
 
     ``members`` has distinct ``(group, drug_id)`` rows and should be cheap to read. The shorter of
     the drug's partners and the group's members is listed, and checked against the other.
@@ -62,7 +62,8 @@ class CaseOptions:
         """From ``(case_id, disease_id)`` rows."""
         diseases = lookup(distinct_diseases(cases), formulary.drug_counts(), "disease_id")
         broadest = F.max_by("disease_id", F.struct("drugs", "disease_id")).alias("main_id")
-        diseases = materialize(lookup(diseases, diseases.groupBy("case_id").agg(broadest), "case_id"))
+        mains = diseases.groupBy("case_id").agg(broadest)
+        diseases = materialize(lookup(diseases, mains, "case_id"))
         is_main = F.col("disease_id") == F.col("main_id")
         listed = fan_out_join(diseases.where(~is_main), formulary.treatments, "disease_id")
         others = materialize(listed.select(*_OPTION, "main_id"))
@@ -91,8 +92,8 @@ class CaseOptions:
         unsafe = (F.col("shared") + F.col("own")).alias("unsafe")
         depths = cases.groupBy("profile", "main_id").agg(F.max(unsafe).alias("depth"))
         heads = lookup(_numbered(depths, F.col("depth") + 1, "rank"), ranked, ["main_id", "rank"])
-        heads = heads.join(shared, ["profile", "rival_id"], "left_anti")
-        heads = rank_within(heads.select("profile", "rank", "rival_id"), "profile", ["rank"], "turn")
+        heads = heads.select(*shared.columns, "rank").join(shared, shared.columns, "left_anti")
+        heads = rank_within(heads, "profile", ["rank"], "turn")
         firsts = (
             lookup(_numbered(cases, F.col("own") + 1, "turn"), heads, ["profile", "turn"])
             .join(own, ["case_id", "rival_id"], "left_anti")

@@ -90,8 +90,8 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     sweep is undone; it ends the level, or is tried again with fewer movers if it was the first.
     """
     own, best = F.col("current"), F.col("best")
-    loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree", F.lit(False))
-    state = loops.toDF("id", "community", "degree", "moved")
+    loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree")
+    state = loops.toDF("id", "community", "degree").withColumn("moved", F.lit(False))
     tables, accepted, share = [RollingTable(), RollingTable()], [], 1.0
     with Adjacency(arcs) as adjacency:
         for sweep in range(max_sweeps):

@@ -89,7 +89,7 @@ def profile_components(graph: Graph) -> DataFrame:
 
 
 def describe_vertices(graph: Graph) -> DataFrame:
-    """Each vertex with the treatments that touch it, its interactions each way and its component."""
+    """Each vertex with its treatments, its interactions each way, and its component."""
     interacts, is_source = F.col("kind") == INTERACTS, F.col("end") == 0
     counts = {
         "treatment_edges": F.count_if(F.col("kind") == TREATS),
@@ -114,7 +114,7 @@ def largest_component(graph: Graph) -> Graph:
 
 
 def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``(src, dst)`` edges between different components; an unlabelled end stands for itself."""
+    """The ``(src, dst)`` edges between components; an end without a label stands for itself."""
     ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
     return lookup_ends(edges, labels, "left").select(*ends).where(F.col("src") != F.col("dst"))
 

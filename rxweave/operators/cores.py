@@ -34,5 +34,6 @@ def core_numbers(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
         prepare=lambda tallies: tallies.withColumn("at_least", at_least),
         max_steps=max_steps,
     )
-    found = lookup(with_group(degrees, chains, "chain"), cores.toDF("chain", "core"), "chain", "left")
+    members = with_group(degrees, chains, "chain")
+    found = lookup(members, cores.toDF("chain", "core"), "chain", "left")
     return found.select("id", "partners", F.coalesce("core", F.lit(2)).cast("int").alias("core"))

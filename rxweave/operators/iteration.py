@@ -84,7 +84,7 @@ class Ledger:
         self._sizes: list[int] = []
 
     def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store changes, and return them with their number. Earlier reads must not be used again."""
+        """Store changes and return them with their number. This ends all earlier reads."""
         stored, count = self._table.append(rows)
         if len(self._sizes) >= _MAX_LEDGER_PARTS:
             first, end = int(sum(self._sizes[1:]) < self._sizes[0]), len(self._sizes)
@@ -134,6 +134,6 @@ def settle(
                 return ledger.read().where(F.col("own") == 1).select("id", "value")
             decided = prepare(ledger.read(news)).groupBy("id")
             decided = decided.agg(decide.alias("new"), F.max_by("value", "own").alias("old"))
-            swap = F.create_map(F.lit(1), "new", F.lit(-1), "old")
-            changes = decided.where("new != old").select("id", F.explode(swap).alias("sign", "value"))
+            swap = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old"))
+            changes = decided.where("new != old").select("id", swap.alias("sign", "value"))
     raise NotConvergedError(f"The state was still changing after {max_steps} steps")

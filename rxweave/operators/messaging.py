@@ -67,7 +67,8 @@ def propagate(
             asked = _asked_edges(adjacency, edges, ledger, active, step, rules)
             messages = materialize(_merged(asked, rules))
             updated = _updated(ledger.read(messages).join(messages, "id"), rules)
-            active, count = ledger.add(updated.withColumn("_step", F.lit(step + 1)).to(active.schema))
+            updated = updated.withColumn("_step", F.lit(step + 1))
+            active, count = ledger.add(_cast(updated, active.dtypes))
             if not count:
                 break
         else:
@@ -116,7 +117,10 @@ def _widened(state: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
     """The state in the column types that an update gives it, found by planning one without rows."""
     asked = edges.join(_packed(state, "src", "source"), "src")
     messages = _merged(asked.join(_packed(state, "dst", "target"), "dst"), rules)
-    types = state.unionByName(_updated(state.join(messages, "id"), rules)).dtypes
+    return _cast(state, state.unionByName(_updated(state.join(messages, "id"), rules)).dtypes)
+
+
+def _cast(state: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     return state.select(*[F.col(name).cast(data_type) for name, data_type in types])
 
 

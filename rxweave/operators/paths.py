@@ -142,7 +142,7 @@ def count_drug_paths(graph: Graph, starts: Seeds) -> DataFrame:
 def count_positions(
     graph: Graph, starts: Seeds, hop: Hop = DRUG_HOP, min_hops: int = 2, max_hops: int = 2
 ) -> DataFrame:
-    """``(id, positions)``: how often each vertex occurs on the paths of the given lengths, if at all.
+    """``(id, positions)``: how often each vertex occurs on paths of these lengths, if at all.
 
     This equals counting the rows of :func:`path_positions`. Up to three hops, it takes time linear
     in the edges: walks that never turn back are counted per move, and the few of them that take a

@@ -133,7 +133,7 @@ def graph_by_label(nodes: DataFrame, relationships: DataFrame) -> Graph:
 
 
 def graph_with_labels(nodes: DataFrame, relationships: DataFrame, labels: Sequence[str]) -> Graph:
-    """The store as a graph in which a node's type is the first of ``labels`` that it has, if any."""
+    """The store as a graph in which a node's type is the first of ``labels`` that it has."""
     held = F.array_intersect(F.lit(list(labels)).cast("array<string>"), "node_labels")
     vertices = nodes.select("node_id", F.get(held, 0), "code").toDF("id", "type", "code")
     return Graph(vertices, graph_by_label(nodes, relationships).edges)

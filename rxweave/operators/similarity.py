@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from rxweave.operators.overlap import shared_groups
 from rxweave.operators.ranking import in_rank_order, rank_within, top_k
-from rxweave.operators.skew import fan_out_join, hub_size, lookup, with_group_size
+from rxweave.operators.skew import count_up, fan_out_join, hub_size, lookup, with_group_size
 from rxweave.workspace import materialize
 
 # The most hub items that a set carries as an array; any further ones are joined on like the rest.
 CARRIED_HUBS = 64
 
+# How much longer each further stretch of a hub's carriers is.
+_DEEPENING = 4
+
 # 64-bit words in the signature that rules out dissimilar pairs before they are shuffled.
 _SIGNATURE_WORDS = [f"word{number}" for number in range(4)]
 
@@ -34,17 +37,13 @@ def nearest_sets(members: DataFrame, k: int, carried_hubs: int = CARRIED_HUBS) -
     """
     holders = _holders(materialize(members), carried_hubs)
     carried = F.col("carried")
-    commoner_hubs = F.slice("hubs", 1, F.array_position("hubs", F.col("item")).cast("int"))
-    carriers = holders.where(carried).withColumn("commoner_hubs", commoner_hubs)
-    smallest = top_k(carriers, "commoner_hubs", ["size", "id"], k + 1).select(*holders.columns)
 
     def via(rows: DataFrame, for_carriers: Column) -> DataFrame:
         return rows.withColumn("item", F.concat_ws(":", for_carriers, "item"))
 
-    to_carriers = holders.where(F.col("is_hub") & ~carried).union(smallest)
+    to_carriers = holders.where(F.col("is_hub") & ~carried)
     offered = via(holders, F.lit(False)).union(via(to_carriers, F.lit(True)))
-    both_carry = F.max(F.size(F.array_intersect("hubs", "other_hubs")))
-    shared = F.count_if(~(carried & F.col("other_carried"))) + both_carry
+    shared = F.count("*") + F.max(_both_carry())
     union = F.max(F.col("size") + F.col("other_size")) - shared
     scored = (
         fan_out_join(via(holders, carried), _as_other(offered), "item")
@@ -52,9 +51,51 @@ def nearest_sets(members: DataFrame, k: int, carried_hubs: int = CARRIED_HUBS) -
         .groupBy("id", "other_id")
         .agg(shared.alias("shared"), (shared / union).alias("jaccard"))
     )
+    return _add_hub_neighbours(_nearest(scored, k), holders.where(carried), k)
+
+
+def _add_hub_neighbours(nearest: DataFrame, carriers: DataFrame, k: int) -> DataFrame:
+    """Improve the ``nearest`` sets by those that share nothing but carried hubs.
+
+    Each hub's offers are read from the smallest set up, in ever longer stretches. A set stops
+    reading a hub once the next offer could not reach its k-th nearest, even if it had all the
+    commoner hubs too.
+    """
+    if carriers.isEmpty():
+        return nearest
+    readers = carriers.withColumn("most", F.array_position("hubs", F.col("item")).cast("int"))
+    readers = readers.select("item", "id", "size", "hubs", "most")
+    alike = readers.withColumn("commoner_hubs", F.slice("hubs", 1, F.col("most")))
+    smallest = top_k(alike, "commoner_hubs", ["size", "id"], k + 1).select(*readers.columns)
+    offers = rank_within(_as_other(smallest), "item", ["other_size", "other_id"], "rank")
+    reachable = F.col("most") / (F.col("size") + F.greatest("other_size", "most") - F.col("most"))
+    jaccard = _both_carry() / (F.col("size") + F.col("other_size") - _both_carry())
+
+    first, stretch = 1, _DEEPENING * (k + 1)
+    while True:
+        nearest = materialize(nearest)
+        bars = nearest.where(F.col("rank_no") == k).select("id", "jaccard")
+        facing = lookup(readers, offers.where(F.col("rank") == first), "item")
+        hopeful = lookup(facing, bars, "id", "left").where(reachable >= F.zeroifnull("jaccard"))
+        readers = materialize(hopeful.select(*readers.columns))
+        if readers.isEmpty():
+            return nearest
+        places = count_up(readers, F.lit(stretch), "rank").withColumn("rank", F.col("rank") + first)
+        pairs = lookup(places, offers, ["item", "rank"]).where(F.col("id") != F.col("other_id"))
+        both = nearest.drop("rank_no").union(pairs.select("id", "other_id", _both_carry(), jaccard))
+        scores = [F.max(name).alias(name) for name in ("shared", "jaccard")]
+        nearest = _nearest(both.groupBy("id", "other_id").agg(*scores), k)
+        first, stretch = first + stretch, stretch * _DEEPENING
+
+
+def _nearest(scored: DataFrame, k: int) -> DataFrame:
     return top_k(scored, "id", [F.desc("jaccard"), F.desc("shared"), "other_id"], k)
 
 
+def _both_carry() -> Column:
+    return F.size(F.array_intersect("hubs", "other_hubs"))
+
+
 def _holders(members: DataFrame, carried_hubs: int) -> DataFrame:
     """The members with their set's ``size`` and carried ``hubs``, commonest first."""
     counts = members.groupBy("item").count()
@@ -110,7 +151,7 @@ def likely_similar_pairs(members: DataFrame, threshold: Threshold, probes: int =
 
 
 def _ranked(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each item with the number ``remaining`` from it on, from rare to common, if that is enough."""
+    """The shared items, from rare to common, from which on enough others are ``remaining``."""
     ranked = rank_within(_described(members, threshold), "id", ["frequency", "item"], "position")
     ranked = ranked.withColumn("remaining", F.col("size") - F.col("position") + 1)
     return ranked.where((F.col("remaining") >= threshold.shared) & (F.col("frequency") > 1))

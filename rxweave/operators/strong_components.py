@@ -42,7 +42,8 @@ def strong_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame
         .when(F.col("peers") == 1, F.col("knot").cast("string"))
         .otherwise(F.col("chain").cast("string"))
     )
-    members = materialize(lookup(members, sized, "chain", "left").select("id", group.alias("group")))
+    members = lookup(members, sized, "chain", "left")
+    members = materialize(members.select("id", group.alias("group")))
     names = members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return lookup(members, names, "group").drop("group")
 

@@ -138,8 +138,9 @@ def _leading_ends(starts: DataFrame, legs: DataFrame, hub_ends: DataFrame) -> Da
         certain = materialize(lookup(weighed, bounds, "src", "left").where(is_certain))
 
         counted = starts.join(certain.groupBy("src").count(), "src", "left")
-        short = counted.where(F.zeroifnull("count") < F.col("need")).join(bounds, "src", "left_semi")
-        starts = materialize(short.select("src", "need", (F.col("depth") * _DEEPENING).alias("depth")))
+        short = counted.where(F.zeroifnull("count") < F.col("need")).drop("count")
+        deeper = short.withColumn("depth", F.col("depth") * _DEEPENING)
+        starts = materialize(deeper.join(bounds, "src", "left_semi"))
         found.append(lookup(certain, starts, "src", "left_anti").select("src", "dst", "weight"))
         if starts.isEmpty():
             return reduce(DataFrame.union, found)

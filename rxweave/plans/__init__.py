@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that writes
-files also takes an ``output_dir`` to keep them in; without one they go to the shared scratch folder.
+files also takes an ``output_dir`` to keep them in; without one they go to the scratch folder.
 
 A module's ``*_sql`` sibling states the same results in plain DuckDB SQL, for the tests.
 """

@@ -104,7 +104,8 @@ def read_delimited(
     places = [F.lit([found[n] for found in positions] or [0]) for n in range(len(headers))]
     fields = split.select(*[F.get("fields", at[F.col("layout").cast("int")]) for at in places])
     values = [dialect.value(F.col(name)).alias(name) for name in headers]
-    return materialize(fields.toDF(*headers).select(*values).select(*starmap(_typed, columns.items())))
+    texts = fields.toDF(*headers).select(*values)
+    return materialize(texts.select(*starmap(_typed, columns.items())))
 
 
 def _typed(name: str, data_type: str) -> Column:

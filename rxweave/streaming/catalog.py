@@ -120,7 +120,8 @@ class HeldInteractions(StreamJob):
         if self.held.change_sets() < COMPACTION_BATCHES:
             self.held.add(newly_held, tag)
         else:
-            self.held.replace(self._lacking(self.drugs.read().union(new_drugs)).union(newly_held), tag)
+            still_held = self._lacking(self.drugs.read().union(new_drugs))
+            self.held.replace(still_held.union(newly_held), tag)
         self.drugs.add(new_drugs, tag)
 
     def waiting(self) -> DataFrame:

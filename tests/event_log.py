@@ -17,7 +17,8 @@ class Work:
 
     def largest_share(self, min_rows):
         """The largest share that one task read of a shuffle with at least so many rows."""
-        return max(max(rows) / sum(rows) for rows in self.shuffled.values() if sum(rows) >= min_rows)
+        large = [rows for rows in self.shuffled.values() if sum(rows) >= min_rows]
+        return max(max(rows) / sum(rows) for rows in large)
 
 
 @contextmanager
@@ -52,7 +53,7 @@ def _tally(events, name, work):
     for node in nodes:
         nodes.extend(node["children"])
     metrics = [metric for node in nodes if "Join" in node["nodeName"] for metric in node["metrics"]]
-    joins = {metric["accumulatorId"] for metric in metrics if metric["name"].endswith("output rows")}
+    joins = {metric["accumulatorId"] for metric in metrics if "output rows" in metric["name"]}
     for event in events:
         if "Task Metrics" in event and event["Stage ID"] in stages:
             updates, task = event["Task Info"]["Accumulables"], event["Task Metrics"]

@@ -86,7 +86,8 @@ def test_opening_the_tables_fills_in_only_unset_skew_settings(spark):
         session.conf.unset(name)
     session.conf.set(chosen, "1g")
     Tables(session, "anywhere")
-    assert {name: session.conf.get(name) for name in SKEW_SETTINGS} == SKEW_SETTINGS | {chosen: "1g"}
+    settings = {name: session.conf.get(name) for name in SKEW_SETTINGS}
+    assert settings == SKEW_SETTINGS | {chosen: "1g"}
 
 
 @pytest.mark.parametrize("query", [store.label_and_expand_job, store.panel_drug_matrix])
@@ -123,8 +124,9 @@ def varied_hubs(count):
 def test_walks_through_many_varied_hubs_stay_exact_and_linear(small_hubs, tmp_path):
     def join_rows(count):
         treats, pairs = varied_hubs(count)
+        treatments = frame(small_hubs, pairs, "disease int, drug int")
         with measure(small_hubs, tmp_path) as work:
-            found = rows_of(candidates_by_paths(frame(small_hubs, pairs, "disease int, drug int"), 8))
+            found = rows_of(candidates_by_paths(treatments, 8))
         paths = (treats @ treats.T @ treats * (1 - treats)).astype(int)
         best = np.argsort(-paths, axis=1, kind="stable")[:, :8].tolist()
         ranked = [(x, rank, drug) for x in range(count) for rank, drug in enumerate(best[x], 1)]

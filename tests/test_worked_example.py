@@ -92,7 +92,9 @@ EXPECTED = {
         (MAR.date(), "treatments", 1, 4),
         (MAR.date(), "interactions", 1, 4),
     ],
-    "focus_subgraph_export": [(s, d, kind, CODES[s], CODES[d], 1) for s, d, kind in EDGES if s != 7],
+    "focus_subgraph_export": [
+        (src, dst, kind, CODES[src], CODES[dst], 1) for src, dst, kind in EDGES if src != 7
+    ],
     "store_reconciliation": [
         ("node_missing", 5, 5),
         ("code_differs", 6, 6),
