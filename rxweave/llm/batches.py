@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxweave.functions.columns import unused_name
+from rxweave.functions.hashing import uniform
 
 # Takes a column's values and returns one sequence of as many values for each output column.
 Kernel = Callable[[pa.Array], Sequence]
@@ -28,10 +29,7 @@ _MIN_ROW_BYTES = 1024
 
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive row ranges that hold at most ``max_bytes`` of text, or a single row."""
-    sizes = np.full(len(values), _MIN_ROW_BYTES)
-    if not pa.types.is_nested(values.type):
-        sizes = np.maximum(sizes, pc.binary_length(values).fill_null(0).to_numpy())
-    bounds = offsets_of(sizes)
+    bounds = offsets_of(np.maximum(_row_bytes(values), _MIN_ROW_BYTES))
     start = 0
     while start < len(values):
         stop = max(int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1, start + 1)
@@ -77,14 +75,13 @@ def keep_where(
 
 
 def sample_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen and ordered by a hash of ``key`` whatever the partitioning.
+    """At most ``limit`` distinct rows, chosen and ordered by a hash of ``key``.
 
-    The cut-off is found on the key alone, so that only the chosen rows are moved in full.
+    About twice as many are drawn where they lie, so what is moved does not grow with the table.
     """
-    draw = F.xxhash64(key)
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(limit)
-    cut_off = lowest.agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(cut_off)).orderBy(draw, *rows.columns).limit(limit)
+    draw = uniform(key)
+    drawn = rows.where(draw * rows.count() < 2 * limit).distinct()
+    return drawn.orderBy(draw, *rows.columns).limit(limit)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -114,6 +111,15 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def _row_bytes(values: pa.Array) -> np.ndarray:
+    """About how large each text, list of numbers, or struct of such fields is."""
+    if pa.types.is_struct(values.type):
+        return sum(map(_row_bytes, values.flatten()))
+    if pa.types.is_nested(values.type):
+        return 8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 class _ByValue:
     """Unpickles as the wrapped object, with its class: a plain broadcast sends only the name."""
 

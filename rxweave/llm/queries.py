@@ -74,7 +74,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as a token store, and describe each from the files alone."""
     folder = output_dir or scratch_path(spark, "tokens")
     encoder = DocumentEncoder(tokenizer_path(STORE_VOCABULARY))

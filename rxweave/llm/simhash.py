@@ -74,7 +74,7 @@ def drop_near_duplicates(
     Of rows that repeat that id, one stays. Rows with a null ``doc_id`` are in no group and stay.
     """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     kept = docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi")
     return docs.where(F.isnull("doc_id")).unionByName(kept)
 
@@ -192,7 +192,8 @@ def _sweep(
     roots = left = np.arange(len(ids))
     for step in range(1, len(ids)):
         left = left[left + step < len(ids)]
-        left = left[(tiles[left] == tiles[left + step]) & (sums[left + step] <= sums[left] + radius)]
+        in_range = sums[left + step] <= sums[left] + radius
+        left = left[in_range & (tiles[left] == tiles[left + step])]
         if not len(left):
             break
         near = left[np.bitwise_count(points[left] ^ points[left + step]) <= radius]

@@ -73,7 +73,9 @@ def test_operators_take_nulls_repeats_clashing_columns_and_no_rows(docs, name):
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"), list(zip(corpus_pipeline.STAGES, [4, 4, 4, 5, 5])), ids=dict(corpus_pipeline.STAGES)
+    ("stage", "kept"),
+    list(zip(corpus_pipeline.STAGES, [4, 4, 4, 5, 5])),
+    ids=dict(corpus_pipeline.STAGES),
 )
 def test_stages_take_them_too(spark, docs, folder, stage, kept):
     _, function = stage
@@ -84,3 +86,8 @@ def test_stages_take_them_too(spark, docs, folder, stage, kept):
         assert result.dtypes == docs.dtypes
         assert {row[5:] for row in rows} == {("x",) * len(CLASHING)}
     assert function(spark, docs.limit(0), folder).collect() == []
+
+
+def test_without_any_label_only_texts_without_letters_go(spark, docs, folder):
+    unlabelled = docs.withColumn("lang", F.lit(None))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, folder).count() == len(ROWS) - 1

@@ -38,7 +38,8 @@ def test_a_sweep_gives_each_piece_the_smallest_gap_left(spark):
     ).collect()
     placed = [row for row in rows if row.key is not None and row.sequence_id is not None]
     assert {row.key: gaps[row.sequence_id] for row in placed} == expected
-    assert {row.rank: row.key for row in rows if row.sequence_id is None} == dict(enumerate(left_over))
+    waiting = {row.rank: row.key for row in rows if row.sequence_id is None}
+    assert waiting == dict(enumerate(left_over))
     used = sorted((row.sequence_id, row.used) for row in rows if row.used)
     assert used == sorted((row.sequence_id, row.size) for row in placed)
 

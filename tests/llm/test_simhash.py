@@ -30,7 +30,8 @@ def test_fingerprints_of_odd_texts(spark):
 def test_the_embedding_gives_the_manhattan_distance_of_segment_counts(spark):
     rng = Random(1)
     pairs = [(value := rng.getrandbits(64), flipped(value, n % 40, rng)) for n in range(200)]
-    rows = table(spark, [(n, *map(signed, p)) for n, p in enumerate(pairs)], "n int, a long, b long")
+    numbered = [(n, *map(signed, pair)) for n, pair in enumerate(pairs)]
+    rows = table(spark, numbered, "n int, a long, b long")
     points = [simhash.popcount_embedding(F.col(name)) for name in "ab"]
     distances = dict(rows.select("n", F.bit_count(points[0].bitwiseXOR(points[1]))).collect())
     for n, (a, b) in enumerate(pairs):

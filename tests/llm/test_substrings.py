@@ -57,7 +57,8 @@ def test_later_occurrences_go_however_small_the_groups(spark, window, group_suff
         row = found[doc_id]
         assert (row.kept_text, row.n_words - row.n_removed) == (" ".join(kept), len(kept))
         bounds = [bound for span in row.removed_spans for bound in span]
-        assert bounds == sorted(set(bounds)) and sum(bounds[1::2]) - sum(bounds[::2]) == row.n_removed
+        assert bounds == sorted(set(bounds))
+        assert sum(bounds[1::2]) - sum(bounds[::2]) == row.n_removed
 
 
 def test_a_phrase_in_every_document_is_split_by_longer_prefixes(spark):

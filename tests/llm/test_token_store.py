@@ -67,7 +67,8 @@ def test_boundaries_take_near_minimal_space_and_allow_random_access():
 
 @pytest.mark.parametrize("end_id", [0, 70_000])
 def test_documents_come_back_in_order_from_many_shards(spark, tmp_path, end_id):
-    rows = [(7 * n - 40, text) for n, text in enumerate([*ODD_TEXTS, *map(prose, range(40), range(40))])]
+    texts = [*ODD_TEXTS, *(prose(n, n) for n in range(40))]
+    rows = [(7 * n - 40, text) for n, text in enumerate(texts)]
     rows += [(-(2**63), "first"), (2**63 - 1, "last"), (1, "twin b"), (1, "twin a"), (1, "twin a")]
     session, folder = cluster_like(spark), tmp_path / "token store"
     docs = table(session, [*rows, (None, "no id")], DOCUMENTS)
@@ -77,7 +78,10 @@ def test_documents_come_back_in_order_from_many_shards(spark, tmp_path, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_path(STORE_VOCABULARY))
     encoded = [(i, [*tokenizer.encode(text or "").ids, end_id]) for i, text in sorted(rows)]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
-    expected = [(i, at, len(ids), brute_force.id_bytes(ids)) for (i, ids), at in zip(encoded, starts)]
+    expected = [
+        (doc_id, start, len(ids), brute_force.id_bytes(ids))
+        for (doc_id, ids), start in zip(encoded, starts)
+    ]
     (folder / "from-a-lost-attempt.ids").write_bytes(b"never read")
     assert sorted(map(tuple, read_token_store(session, str(folder)).collect())) == expected
     chosen = read_token_store(session, str(folder), first_id=1, last_id=30).collect()
