@@ -6,6 +6,9 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +21,23 @@ from rxweave.llm.queries import PACKING_VOCABULARY
 from rxweave.llm.simhash import drop_near_duplicates
 from rxweave.llm.tables import read_table
 from rxweave.llm.tokenizer import DocumentEncoder, tokenizer_path
+from rxweave.session import create_session
 from rxweave.sources import filesystem
-from rxweave.workspace import scratch_path
+from rxweave.workspace import scratch_path, scratch_scope
+
+# A shorter text has too few trigrams for a low score to mean anything.
+MIN_JUDGED_CHARS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or are no nearer to any labelled language than chance.
 
-    Languages are learned from ``lang``. If it is null throughout, no language is known.
+    Languages are learned from ``lang``. If it is null throughout, all texts with a letter stay.
     """
     model = learn_languages(docs)
-    known = F.col("score") >= model.chance_score
+    is_judged = F.lit(bool(model.languages)) & (F.length("text") >= MIN_JUDGED_CHARS)
+    known = F.when(is_judged, F.col("score") >= model.chance_score)
+    known = known.otherwise(F.col("text").rlike(r"\p{L}"))
     return keep_where(docs, lambda texts: identify_languages(texts, model), known)
 
 
@@ -75,7 +84,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{folder}/{name}"
-        if not filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}"):
-            stage(spark, docs, sf_dir).write.parquet(path)
+        if not filesystem.exists(spark, path):
+            attempt = f"{path}-unfinished-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+            filesystem.move(spark, attempt, path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder for one table per stage")
+    arguments, session = parser.parse_args(), create_session()
+    with scratch_scope(session):
+        run(session, arguments.data_dir, arguments.output_dir)
