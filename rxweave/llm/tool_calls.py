@@ -13,6 +13,7 @@ message that called for it. Whatever is wrong is reported; no message is dropped
 from __future__ import annotations
 
 import heapq
+import operator
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -68,19 +69,20 @@ def format_conversations(
     for schema in tools.values():
         json_values.check_schema(schema)
     rendered = materialize(_render_messages(messages, tools))
-    placed = materialize(_link(rendered))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
-    record = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    return (
-        _with_parts(placed, record_messages)
-        .join(rendered.select("message", "json", "call_ids").dropDuplicates(["message"]), "message")
-        .groupBy("conv_id", "part")
-        .agg(
-            record.alias("json"),
-            F.count("*").alias("n_messages"),
-            F.sum(F.size("call_ids")).alias("n_calls"),
-            _all_of("problems").alias("problems"),
-        )
+    message = F.when(F.isnotnull("json"), F.struct("place", "json", "n_calls"))
+    problems = F.array_distinct(F.array_compact(F.flatten(F.collect_set("problems"))))
+    records = (
+        _with_parts(_link(rendered), rendered, record_messages)
+        .groupBy(F.col("conv_id.conv_id").alias("conv_id"), "part")
+        .agg(F.sort_array(F.collect_set(message)).alias("messages"), problems.alias("problems"))
+    )
+    return records.select(
+        "conv_id",
+        "part",
+        F.format_string('{"messages":[%s]}', F.array_join("messages.json", ",")).alias("json"),
+        F.size("messages").alias("n_messages"),
+        F.aggregate("messages.n_calls", F.lit(0), operator.add).alias("n_calls"),
+        F.sort_array("problems").alias("problems"),
     )
 
 
@@ -112,7 +114,8 @@ def _render_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFr
         *[F.col(name).cast(kind) if kind else name for name, kind in _MESSAGE_TYPES.items()]
     )
     content = F.struct("role", "text", "tool_calls", "tool_call_id")
-    digest = F.unhex(F.md5(F.to_json(F.struct(*_MESSAGE_TYPES))))
+    # Tells apart the messages of one turn.
+    digest = F.xxhash64(F.to_json(content))
     is_result = F.col("role").eqNullSafe("tool")
     return annotate(typed, partial(_render_all, tools=dict(tools)), _RENDERED, content).select(
         # In a struct, a null id joins and groups like any other.
@@ -128,54 +131,56 @@ def _render_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFr
 
 
 def _link(rendered: DataFrame) -> DataFrame:
-    """``(conv_id, message, place, problems)``; only identifiers are joined, never contents."""
+    """``(conv_id, place, problems, json, n_calls)`` for each message.
+
+    What is wrong with a message's calls comes as further rows without ``json``, so that the message
+    itself takes part in no join.
+    """
     calls = rendered.select("conv_id", "message", F.posexplode("call_ids").alias("step", "call_id"))
-    results = rendered.where("is_result").select("conv_id", "message", "call_id")
     needs = rendered.select("conv_id", "message", F.explode("needs").alias("call_id"))
+    results = rendered.where("is_result")
     first_calls = calls.groupBy(*_LINK).agg(F.min(F.struct("message", "step")).alias("call"))
     first_results = results.groupBy(*_LINK).agg(F.min("message").alias("result"))
-    links = first_calls.join(first_results.hint("shuffle_hash"), _LINK, "full")
-    links = materialize(links.where(F.isnotnull("call_id")))
+    links = materialize(first_calls.join(first_results.hint("shuffle_hash"), _LINK, "full"))
 
-    def report(rows: DataFrame, problem: Column, *more: str) -> DataFrame:
+    def linked(rows: DataFrame, problem: Column) -> DataFrame:
         found = F.when(F.isnotnull(problem), F.concat_ws(": ", problem, "call_id"))
-        linked = lookup(rows, links.hint("shuffle_hash"), _LINK, "left")
-        return linked.select("conv_id", "message", F.array(found).alias("problems"), *more)
+        return lookup(rows, links.hint("shuffle_hash"), _LINK, "left").withColumn("problem", found)
 
-    message, caller = F.col("message"), F.col("call.message")
+    def placed(rows: DataFrame, call: Column, problems: Column, *content: Column) -> DataFrame:
+        after = F.coalesce(call, F.struct("message", F.lit(-1).alias("step"))).alias("after")
+        place = F.struct(after, "message").alias("place")
+        return rows.select("conv_id", place, problems.alias("problems"), *content)
+
+    message, call, own_turn = F.col("message"), F.col("call"), F.lit(None)
     of_calls = (
         F.when(F.isnull("call_id"), "missing_id")
-        .when(F.struct("message", "step") != F.col("call"), "duplicate_id")
+        .when(F.struct("message", "step") != call, "duplicate_id")
         .when(F.isnull("result"), "missing_result")
     )
-    of_results = F.when(F.isnull("call"), "orphan_result")
+    of_needs = F.when(F.isnull(call) | (call["message"] > message), "unmet_dependency")
+    of_results = F.when(F.isnull(call), "orphan_result")
     of_results = of_results.when(message != F.col("result"), "duplicate_result")
-    of_needs = F.when(F.isnull("call") | (caller > message), "unmet_dependency")
-    findings = (
-        rendered.select("conv_id", "message", "problems")
-        .union(report(calls, of_calls))
-        .union(report(needs, of_needs))
-        .unionByName(report(results, of_results, "call"), allowMissingColumns=True)
-    )
-    own_place = F.struct("message", F.lit(-1).alias("step"))
-    place = F.struct(F.coalesce(F.min("call"), own_place).alias("after"), "message")
-    return findings.groupBy("conv_id", "message").agg(
-        place.alias("place"), _all_of("problems").alias("problems")
-    )
-
 
-def _with_parts(placed: DataFrame, record_messages: int) -> DataFrame:
-    """Add each message's ``part``. Long conversations are ranked by a range sort, in many tasks."""
-    sizes = placed.groupBy("conv_id").count()
-    long = materialize(sizes.where(F.col("count") > record_messages).select("conv_id"))
-    ranked = rank_within(lookup(placed, long, "conv_id", "left_semi"), "conv_id", ["place"], "rank")
-    short = lookup(placed, long, "conv_id", "left_anti").withColumn("rank", F.lit(1))
-    part = F.floor((F.col("rank") - 1) / record_messages)
-    return short.unionByName(ranked).withColumns({"part": part, "conv_id": F.col("conv_id.conv_id")})
+    content = F.col("json"), F.size("call_ids").alias("n_calls")
+    entries = placed(rendered.where(~F.col("is_result")), own_turn, F.col("problems"), *content)
+    with_link = F.array_append("problems", F.col("problem"))
+    entries = entries.union(placed(linked(results, of_results), call, with_link, *content))
+    for faulty in (linked(calls, of_calls), linked(needs, of_needs)):
+        report = placed(faulty.where(F.isnotnull("problem")), own_turn, F.array("problem"))
+        entries = entries.unionByName(report, allowMissingColumns=True)
+    return entries
 
 
-def _all_of(arrays: str) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(arrays)))))
+def _with_parts(entries: DataFrame, rendered: DataFrame, record_messages: int) -> DataFrame:
+    """Add each entry's ``part``. Long conversations are ranked by a range sort, in many tasks."""
+    sizes = rendered.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > record_messages).select("conv_id"))
+    of_long = materialize(lookup(entries, long, "conv_id", "left_semi"))
+    ranks = rank_within(of_long.select("conv_id", "place").distinct(), "conv_id", ["place"], "rank")
+    short = lookup(entries, long, "conv_id", "left_anti").withColumn("rank", F.lit(1))
+    ranked = short.unionByName(lookup(of_long, ranks, ["conv_id", "place"]))
+    return ranked.withColumn("part", F.floor((F.col("rank") - 1) / record_messages))
 
 
 def _render_all(messages: pa.StructArray, tools: Mapping[str, Schema]) -> list[tuple]:
@@ -191,7 +196,7 @@ def _render(message: dict, tools: Mapping[str, Schema]) -> tuple[str, list, list
         references.append(set(_references(arguments)))
         problems += faults
     place_of = {call["id"]: place for place, call in reversed(list(enumerate(calls)))}
-    ordered, stuck = order_calls([{place_of[i] for i in ids if i in place_of} for ids in references])
+    ordered, stuck = order_calls([set(map(place_of.get, ids)) - {None} for ids in references])
     problems += [f"dependency_cycle: {calls[place]['id'] or ''}" for place in stuck]
     calls = [calls[place] for place in ordered + stuck]
 
