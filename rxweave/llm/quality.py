@@ -13,9 +13,11 @@ Texts are read once. Rounds scan the stored features, and only bounded samples r
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,6 @@ from rxweave.llm.logistic import (
     fit_logistic,
 )
 from rxweave.llm.words import AT_WHITE_SPACE, Words
-from rxweave.operators.ranking import top_k
 from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
@@ -49,6 +50,7 @@ MIN_CONFIDENCE = 0.9
 
 _CALIBRATION_SHARE = 4
 _STEPS_PER_FIT = 15
+_CHUNK_BYTES = 4 << 20
 _AFFIX_BYTES = 3
 _CHARACTER_CLASSES = (
     string.ascii_lowercase,
@@ -90,7 +92,7 @@ def extract_views(docs: DataFrame, metadata: Sequence[str] = METADATA_COLUMNS) -
     """``(doc_id, content, metadata)``: the hashed features of both views, from whole texts."""
     tags = F.array(*[F.xxhash64(F.lit(name), name) for name in metadata]).cast("array<bigint>")
     page = F.struct(F.col("text").cast("string").alias("text"), tags.alias("tags"))
-    views = annotate(docs, _both_views, "content binary, metadata binary", page)
+    views = annotate(docs, _both_views, "content binary, metadata binary", page, _CHUNK_BYTES)
     return views.select("doc_id", *VIEWS)
 
 
@@ -156,16 +158,21 @@ def _with_logits(views: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
 
 def _surest(logits: DataFrame, count: int, good_share: float) -> DataFrame:
-    """``(doc_id, teacher, label)``: each view's surest verdicts, in the labels' own proportions."""
-    sureness = F.abs("logit")
-    verdicts = (
-        logits.unpivot("doc_id", list(VIEWS), "teacher", "logit")
-        .where(sureness >= float(np.log(MIN_CONFIDENCE / (1 - MIN_CONFIDENCE))))
-        .withColumn("label", (F.col("logit") > 0).cast("int"))
-    )
-    ranked = top_k(verdicts, ["teacher", "label"], [sureness.desc(), "doc_id"], count)
-    quota = F.when(F.col("label") == 1, float(good_share)).otherwise(float(1 - good_share)) * count
-    return ranked.where(F.col("rank_no") <= F.ceil(quota)).select("doc_id", "teacher", "label")
+    """``(doc_id, teacher, label)``: each view's surest verdicts, in the labels' own proportions.
+
+    Documents that both views score exactly alike count once, so copies cannot fill a whole quota.
+    """
+    distinct = materialize(logits.groupBy(*VIEWS).agg(F.min("doc_id").alias("doc_id")))
+    least_odds = math.log(MIN_CONFIDENCE / (1 - MIN_CONFIDENCE))
+    picks = [
+        distinct.where(F.col(view) * (1 if label else -1) >= least_odds)
+        .orderBy(F.abs(view).desc(), "doc_id")
+        .limit(math.ceil(count * proportion))
+        .select("doc_id", F.lit(view).alias("teacher"), F.lit(label).alias("label"))
+        for view in VIEWS
+        for label, proportion in enumerate([1 - good_share, good_share])
+    ]
+    return reduce(DataFrame.union, picks)
 
 
 def _with_features(chosen: DataFrame, views: DataFrame) -> pa.Table:
