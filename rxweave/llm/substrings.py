@@ -111,8 +111,8 @@ def remove_repeats(
     other, and lose the same spans. A row with a null ``doc_id`` has no place in the order, so it
     neither loses words nor causes a loss.
     """
-    stretches = find_repeats(docs, window, group_suffixes).groupBy("doc_id")
-    spans = stretches.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
+    spans = find_repeats(docs, window, group_suffixes).groupBy("doc_id").agg(in_order)
     marked = lookup(docs.drop("removed_spans"), spans, "doc_id", "left")
     both = F.struct(F.col("text").cast("string").alias("text"), "removed_spans")
     return annotate(marked, _cut_out, _CUT_SCHEMA, both)
@@ -125,9 +125,12 @@ def find_repeats(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
     table = share(spark, partition_prefixes(texts, window, group_suffixes))
+    # Groups are of similar size, so they are dealt out in turn; hashing them would be less even.
+    partitions = shuffle_partitions(spark)
+    partition = F.pmod(F.coalesce("group", F.hash("doc_id")), F.lit(partitions)).cast("int")
     return (
         texts.mapInArrow(partial(_route, table=table), _ROUTED_SCHEMA)
-        .repartition(shuffle_partitions(spark), "group", "doc_id")
+        .repartitionById(partitions, partition)
         .sortWithinPartitions("group")
         .mapInArrow(partial(_search, window=window, capacity=2 * group_suffixes), _FOUND_SCHEMA)
     )
