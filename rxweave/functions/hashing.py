@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _MANTISSA_BITS = 53
 
 
-def uniform(*columns: str, seed: int = 0) -> Column:
+def uniform(*columns: str, seed: int | str = 0) -> Column:
     """A number in [0, 1) drawn from the columns' values and the seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _MANTISSA_BITS)
     return bits / float(2**_MANTISSA_BITS)

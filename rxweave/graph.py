@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxweave.model import EDGE_SCHEMA, VERTEX_SCHEMA
 from rxweave.operators.skew import lookup_ends
-from rxweave.workspace import materialize
+from rxweave.workspace import materialize_together
 
 Seeds = DataFrame | Iterable[int]
 
@@ -44,7 +44,7 @@ class Graph:
 
     def materialized(self) -> Graph:
         """The same graph computed once and stored, for when several outputs read it."""
-        return Graph(materialize(self.vertices), materialize(self.edges))
+        return Graph(*materialize_together(self.vertices, self.edges))
 
     def of_type(self, vertex_type: int) -> DataFrame:
         """The vertices of one type."""

@@ -7,18 +7,19 @@ another drug are found once for all cases that have this main disease and that d
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.functions.hashing import set_signature
 from rxweave.operators.edges import both_ways
 from rxweave.operators.formulary import Formulary
-from rxweave.operators.overlap import shared_groups
 from rxweave.operators.ranking import rank_within
 from rxweave.operators.skew import count_up, fan_out_join, hub_size, lookup
-from rxweave.workspace import materialize
+from rxweave.workspace import materialize, materialize_together
 
 _OPTION = ["case_id", "disease_id", "drug_id"]
 
@@ -34,11 +35,22 @@ def rivals_in_group(probes: DataFrame, members: DataFrame, formulary: Formulary)
     ``members`` has distinct ``(group, drug_id)`` rows and should be cheap to read. The shorter of
     the drug's partners and the group's members is listed, and checked against the other.
     """
-    group = members.columns[0]
-    drug_sets = both_ways(formulary.interactions).select(_tagged("drug", "src"), "dst")
-    drug_sets = drug_sets.union(members.select(_tagged("group", group), "drug_id"))
-    pairs = probes.withColumns({"src": _tagged("drug", "drug_id"), "dst": _tagged("group", group)})
-    return shared_groups(pairs, drug_sets.toDF("id", "rival_id"), "rival_id").drop("src", "dst")
+    group, arcs = members.columns[0], both_ways(formulary.interactions).toDF("drug_id", "rival_id")
+    members = members.toDF(group, "rival_id")
+    sized = lookup(probes, _sizes(arcs, "drug_id", "partners"), "drug_id")
+    sized = materialize(lookup(sized, _sizes(members, group, "members"), group))
+
+    def common(chosen: Column, listed: DataFrame, checked: DataFrame) -> DataFrame:
+        rows = fan_out_join(sized.where(chosen).select(*probes.columns), listed, listed.columns[0])
+        return lookup(rows, checked, checked.columns, "left_semi")
+
+    few_partners = F.col("partners") <= F.col("members")
+    halves = run_together(
+        probes.sparkSession,
+        lambda: common(few_partners, arcs, members),
+        lambda: common(~few_partners, members, arcs),
+    )
+    return DataFrame.unionByName(*halves)
 
 
 @dataclass(frozen=True)
@@ -46,16 +58,15 @@ class CaseOptions:
     """The treatable cases, split into their main disease and the rest.
 
     Attributes:
+        formulary: The formulary, with its interactions stored.
         mains: ``(case_id, main_id)``.
         others: ``(case_id, disease_id, drug_id, main_id, pairing)`` for the other diseases;
             ``pairing`` names the combination of main disease and drug.
-        clashes: ``(pairing, rival_id)``, the main disease's drugs that the drug interacts with.
     """
 
     formulary: Formulary
     mains: DataFrame
     others: DataFrame
-    clashes: DataFrame
 
     @classmethod
     def of(cls, cases: DataFrame, formulary: Formulary) -> CaseOptions:
@@ -63,20 +74,25 @@ class CaseOptions:
         diseases = lookup(distinct_diseases(cases), formulary.drug_counts(), "disease_id")
         broadest = F.max_by("disease_id", F.struct("drugs", "disease_id")).alias("main_id")
         mains = diseases.groupBy("case_id").agg(broadest)
-        diseases = materialize(lookup(diseases, mains, "case_id"))
+        tables = lookup(diseases, mains, "case_id"), formulary.interactions
+        diseases, interactions = materialize_together(*tables)
         is_main = F.col("disease_id") == F.col("main_id")
         listed = fan_out_join(diseases.where(~is_main), formulary.treatments, "disease_id")
         others = materialize(listed.select(*_OPTION, "main_id"))
-        probes = others.select("main_id", "drug_id").distinct()
-        clashes = rivals_in_group(probes, formulary.treatments.toDF(*probes.columns), formulary)
-        pairing = F.concat_ws(":", "main_id", "drug_id").alias("pairing")
         return cls(
-            formulary,
+            replace(formulary, interactions=interactions),
             diseases.where(is_main).select("case_id", "main_id"),
-            others.select("*", pairing),
-            materialize(clashes.select(pairing, "rival_id")),
+            others.select("*", _pairing()),
         )
 
+    @cached_property
+    def clashes(self) -> DataFrame:
+        """``(pairing, rival_id)``: the main disease's drugs that the other drug interacts with."""
+        probes = self.others.select("main_id", "drug_id").distinct()
+        treatments = self.formulary.treatments.toDF(*probes.columns)
+        found = rivals_in_group(probes, treatments, self.formulary)
+        return materialize(found.select(_pairing(), "rival_id"))
+
     def main_verdicts(self, ranked: DataFrame) -> DataFrame:
         """``(case_id, main_id, unsafe, first_safe_id, rank)`` for each case's main disease.
 
@@ -143,13 +159,13 @@ class CaseOptions:
         return cases, shared, materialize(own.distinct())
 
 
+def _pairing() -> Column:
+    return F.concat_ws(":", "main_id", "drug_id").alias("pairing")
+
+
 def _sizes(rows: DataFrame, group: str, name: str) -> DataFrame:
     return rows.groupBy(group).agg(F.count("*").alias(name))
 
 
 def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     return count_up(rows, count, name).withColumn(name, F.col(name) + 1)
-
-
-def _tagged(role: str, column: str) -> Column:
-    return F.concat_ws(":", F.lit(role), column)

@@ -6,12 +6,12 @@ drugs of a case are never paired up and no case has to fit in one task.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.errors import NotConvergedError
 from rxweave.graph import Graph
 from rxweave.model import DISEASE, DRUG
@@ -64,11 +64,16 @@ def clashes_across_diseases(cases: DataFrame, formulary: Formulary) -> DataFrame
     """
     options = CaseOptions.of(cases, formulary)
     drugs = options.others.select(*_CASE_DRUG, "pairing")
-    with_main = fan_out_join(drugs, options.clashes, "pairing").select(
+    others = options.others.select("case_id", "disease_id", "drug_id")
+    members = others.withColumnRenamed("drug_id", "id")
+    with_main, probes = run_together(
+        cases.sparkSession,
+        lambda: fan_out_join(drugs, options.clashes, "pairing"),
+        lambda: expand_lighter_end(options.formulary.interactions, members),
+    )
+    with_main = with_main.select(
         "case_id", F.least("drug_id", "rival_id"), F.greatest("drug_id", "rival_id"), F.lit(1)
     )
-    others = options.others.select("case_id", "disease_id", "drug_id")
-    probes = expand_lighter_end(formulary.interactions, others.withColumnRenamed("drug_id", "id"))
     coverage = others.groupBy(*_CASE_DRUG).count().toDF("case_id", "other", "other_diseases")
     also_treats = others.withColumnRenamed("drug_id", "other").withColumn("same_disease", F.lit(1))
     probes = lookup(probes, coverage, ["case_id", "other"])
@@ -92,7 +97,7 @@ def safe_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
         F.min("disease_id").alias("lowest"), F.max("disease_id").alias("highest")
     )
     threats = (
-        lookup(_rivals(options, formulary), served, ["case_id", "rival_id"])
+        lookup(_rivals(options, split.formulary), served, ["case_id", "rival_id"])
         .groupBy(*_CASE_DRUG)
         .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
@@ -127,8 +132,8 @@ def greedy_regimens(
     such drugs at once, and sorting the picks by gain restores the sequential order. Interactions
     are looked up only for the drugs that lead all their diseases.
     """
-    formulary = replace(formulary, interactions=materialize(formulary.interactions))
-    options = CaseOptions.of(cases, formulary).contenders()
+    split = CaseOptions.of(cases, formulary)
+    formulary, options = split.formulary, split.contenders()
     # The complement reverses the order of ids without overflow, so the highest merit wins.
     merit = F.struct(F.count("*").alias("gain"), F.bitwise_not("drug_id").alias("low_id"))
     passes, remaining = [], RollingTable()

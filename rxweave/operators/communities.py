@@ -104,7 +104,8 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
             if finished:
                 return Partition(wishes.select("id", "current.community"), accepted[-1])
             chance = F.when(best > own, share).otherwise(share / 2)
-            moved = (best != own) & (uniform("id", seed=sweep) < chance)
+            # As text, the seed is no part of the generated code, which every sweep can then reuse.
+            moved = (best != own) & (uniform("id", seed=str(sweep)) < chance)
             community = F.when(moved, best).otherwise(own)["community"]
             state = wishes.select("id", community, "degree", moved).toDF(*state.columns)
     raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")

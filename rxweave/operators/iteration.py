@@ -22,6 +22,9 @@ MIN_CACHED_ARCS = 500_000
 # A ledger with more parts than this merges the small ones.
 _MAX_LEDGER_PARTS = 8
 
+# So many changed tallies cause at most twice as many rows of changes, few enough to broadcast.
+_MAX_BROADCAST_NEWS = 100_000
+
 
 class Adjacency:
     """Arcs ``(src, dst, ...)`` partitioned by source and cached for the length of a loop.
@@ -93,11 +96,14 @@ class Ledger:
         self._sizes.append(count)
         return stored, count
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The state of all vertices, or of the ``wanted`` ones; the others are only scanned."""
+    def read(self, wanted: DataFrame | None = None, how: str = "left_semi") -> DataFrame:
+        """The state of all vertices, or of the ``wanted`` ones.
+
+        These are picked before their rows are combined, so the others are at most scanned.
+        """
         rows = self._table.read()
         if wanted is not None:
-            rows = lookup(rows, wanted.select("id"), "id", "left_semi")
+            rows = lookup(rows, wanted, "id", how)
         return self._combine(rows) if len(self._sizes) > 1 else rows
 
 
@@ -132,8 +138,9 @@ def settle(
             news, count = ledger.add(add_up(heard))
             if not count:
                 return ledger.read().where(F.col("own") == 1).select("id", "value")
-            decided = prepare(ledger.read(news)).groupBy("id")
+            decided = prepare(ledger.read(news.select("id"))).groupBy("id")
             decided = decided.agg(decide.alias("new"), F.max_by("value", "own").alias("old"))
             swap = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old"))
             changes = decided.where("new != old").select("id", swap.alias("sign", "value"))
+            changes = F.broadcast(changes) if count <= _MAX_BROADCAST_NEWS else changes
     raise NotConvergedError(f"The state was still changing after {max_steps} steps")

@@ -9,12 +9,16 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.errors import NotConvergedError
 from rxweave.graph import Graph
 from rxweave.operators.iteration import MAX_STEPS, Adjacency, Ledger
 from rxweave.operators.skew import salted_lookup
 from rxweave.workspace import materialize
 
+# The share of active vertices below which a step stores its messages before applying them.
+_FEW_ACTIVE = 0.05
+
 
 class Senders(Enum):
     """Which edges may carry a message after the first step, in which all of them may."""
@@ -56,17 +60,24 @@ def propagate(
     unless ``must_converge`` is false. Edges with an unknown end carry nothing. A step updates and
     writes only the vertices that its messages reach.
     """
-    state, edges = graph.vertices.withColumn("_step", F.lit(0)), materialize(graph.edges)
+    state = graph.vertices.withColumn("_step", F.lit(0))
     if rules.initial_message is not None:
         state = state.withColumn("message", rules.initial_message)
         state = state.withColumns(dict(rules.update)).drop("message")
     ledger = Ledger(_newest)
-    active, _ = ledger.add(_widened(state, edges, rules))
+    edges, (active, vertices) = run_together(
+        graph.spark,
+        lambda: materialize(graph.edges),
+        lambda: ledger.add(_widened(state, graph.edges, rules)),
+    )
+    count = vertices
     with Adjacency(edges) as adjacency:
         for step in range(max_steps):
-            asked = _asked_edges(adjacency, edges, ledger, active, step, rules)
-            messages = materialize(_merged(asked, rules))
-            updated = _updated(ledger.read(messages).join(messages, "id"), rules)
+            messages = _merged(_asked_edges(adjacency, edges, ledger, active, step, rules), rules)
+            if count < _FEW_ACTIVE * vertices:
+                # Spark then knows how few they are, and need not shuffle the state to meet them.
+                messages = materialize(messages)
+            updated = _updated(ledger.read(messages, "inner"), rules)
             updated = updated.withColumn("_step", F.lit(step + 1))
             active, count = ledger.add(_cast(updated, active.dtypes))
             if not count:

@@ -79,14 +79,17 @@ def _search(
     value, hops, reached = start.columns[-1], F.col("hops"), GrowingTable()
     recent, _ = reached.append(start.distinct().withColumn("hops", F.lit(0)))
     for done in range(0, max_hops + 1, HOPS_PER_WRITE):
-        state, last = recent.where(hops >= done - 1), min(done + HOPS_PER_WRITE, max_hops + 1)
-        for level in range(done + 1, last + 1):
-            heard = adjacency.follow(state.withColumn("sends", hops == level - 1))
-            state = heard.groupBy(F.col("dst").alias("id"), *searches).agg(
+        last = min(done + HOPS_PER_WRITE, max_hops + 1)
+        state = recent.where(hops >= done - 1).withColumn("sends", hops == done)
+        for _ in range(done, last):
+            heard = adjacency.follow(state).groupBy(F.col("dst").alias("id"), *searches)
+            state = heard.agg(
                 F.coalesce(_own(value), arrival).alias(value),
-                F.coalesce(_own("hops"), F.lit(level)).alias("hops"),
+                F.coalesce(_own("hops"), F.max(hops) + 1).alias("hops"),
+                F.isnull(_own("hops")).alias("sends"),
             )
-        recent, frontier = reached.append(state.where(hops > done), counted=hops == last)
+        found = state.where(hops > done).drop("sends")
+        recent, frontier = reached.append(found, counted=hops == last)
         if not frontier:
             return reached
     raise NotConvergedError(f"Some vertices lie more than {max_hops} hops away")

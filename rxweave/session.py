@@ -32,9 +32,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def adopt_skew_settings(spark: SparkSession) -> None:
-    """Give a session of the caller's own those skew settings that the caller has left unset."""
-    for name, value in SKEW_SETTINGS.items():
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str] = SKEW_SETTINGS) -> None:
+    """Give a session of the caller's own those of the settings that the caller has left unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -11,7 +11,7 @@ from rxweave.functions.codes import has_codes
 from rxweave.graph import Graph
 from rxweave.model import INTERACTS
 from rxweave.operators.edges import of_kind
-from rxweave.session import adopt_skew_settings
+from rxweave.session import adopt_settings
 
 _REPORT_DETAILS = "origin string, note string, reported_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -48,7 +48,7 @@ class Tables:
     data_dir: str
 
     def __post_init__(self) -> None:
-        adopt_skew_settings(self.spark)
+        adopt_settings(self.spark)
 
     def read(self, name: str) -> DataFrame:
         """One table under its own column names."""

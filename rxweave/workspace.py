@@ -10,10 +10,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxweave.concurrency import run_together
 from rxweave.sources import filesystem
 from rxweave.sources.parquet import write_parquet
 
@@ -57,6 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **_WRITE_OPTIONS)
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the enclosed work a scratch folder of its own, and remove that folder afterwards.
