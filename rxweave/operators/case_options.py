@@ -93,7 +93,7 @@ class CaseOptions:
         found = rivals_in_group(probes, treatments, self.formulary)
         return materialize(found.select(_pairing(), "rival_id"))
 
-    def main_verdicts(self, ranked: DataFrame) -> DataFrame:
+    def main_safety(self, ranked: DataFrame) -> DataFrame:
         """``(case_id, main_id, unsafe, first_safe_id, rank)`` for each case's main disease.
 
         A drug is unsafe if it interacts with a drug for another disease of the case. ``ranked`` is
@@ -130,8 +130,8 @@ class CaseOptions:
         that one can never be barred and always beats it.
         """
         ranked = self.ranked_drugs()
-        verdicts = lookup(self.main_verdicts(ranked), _sizes(ranked, "main_id", "all"), "main_id")
-        depths = verdicts.select("case_id", "main_id", F.coalesce("rank", "all").alias("depth"))
+        safety = lookup(self.main_safety(ranked), _sizes(ranked, "main_id", "all"), "main_id")
+        depths = safety.select("case_id", "main_id", F.coalesce("rank", "all").alias("depth"))
         lowest = lookup(_numbered(depths, F.col("depth"), "rank"), ranked, ["main_id", "rank"])
         others = self.others.withColumnRenamed("drug_id", "rival_id")
         versatile = lookup(others, ranked, ["main_id", "rival_id"], "left_semi")

@@ -104,16 +104,16 @@ def safe_options(cases: DataFrame, formulary: Formulary) -> DataFrame:
     only_own = (F.col("lowest") == F.col("disease_id")) & (F.col("highest") == F.col("disease_id"))
     is_safe = F.isnull("main_rivals") & (F.isnull("lowest") | only_own)
     main_rivals = split.clashes.groupBy("pairing").agg(F.count("*").alias("main_rivals"))
-    verdicts = (
+    safety = (
         lookup(lookup(options, main_rivals, "pairing", "left"), threats, _CASE_DRUG, "left")
         .groupBy(*_CASE_DISEASE)
         .agg(
             F.count_if(~is_safe).alias("unsafe"),
             F.min(F.when(is_safe, F.col("drug_id"))).alias("first_safe_id"),
         )
-        .union(split.main_verdicts(split.ranked_drugs()).drop("rank"))
+        .union(split.main_safety(split.ranked_drugs()).drop("rank"))
     )
-    judged = distinct_diseases(cases).join(verdicts, _CASE_DISEASE, "left")
+    judged = distinct_diseases(cases).join(safety, _CASE_DISEASE, "left")
     counted = lookup(judged, formulary.drug_counts(), "disease_id", "left")
     safe_drugs = F.col("drugs") - F.col("unsafe")
     return counted.fillna(0, ["drugs", "unsafe"]).select(

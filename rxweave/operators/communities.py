@@ -95,7 +95,7 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     tables, accepted, share = [RollingTable(), RollingTable()], [], 1.0
     with Adjacency(arcs) as adjacency:
         for sweep in range(max_sweeps):
-            tried, totals = _survey(adjacency, state, total_weight, tables[len(accepted) % 2])
+            tried, totals = _assess(adjacency, state, total_weight, tables[len(accepted) % 2])
             if not accepted or totals["modularity"] > accepted[-1] + _ROUNDING:
                 wishes, finished = tried, not totals["wishing"]
                 accepted.append(totals["modularity"])
@@ -111,7 +111,7 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
 
 
-def _survey(
+def _assess(
     adjacency: Adjacency, state: DataFrame, total_weight: float, table: RollingTable
 ) -> tuple[DataFrame, dict]:
     """Store the wishes of a state, and in the same job find its modularity and count its movers."""

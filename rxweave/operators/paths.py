@@ -156,17 +156,18 @@ def count_positions(
 
     moves = materialize(allowed_moves(graph, hop))
     first = lookup(moves, graph.among(starts).select("id").toDF("src"), "src", "left_semi")
-    arriving = [materialize(first.withColumn("walks", F.lit(1).cast("bigint")))]
+    arriving = [first.withColumn("walks", F.lit(1).cast("bigint"))]
     for _ in range(1, max_hops):
-        onward = _adjoining(moves, arriving[-1], "src", "walks")
-        arriving.append(materialize(onward.where(F.col("walks") > 0)))
+        arriving[-1] = materialize(arriving[-1])
+        arriving.append(_adjoining(moves, arriving[-1], "src", "walks").where(F.col("walks") > 0))
 
     # Going back from the last move, count the ways in which a walk can go on and end.
-    level, counts = arriving[-1].withColumn("endings", F.lit(0)), []
+    ending = F.lit(1).alias("endings")
+    level, beyond, counts = arriving[-1].select("*", ending), moves.select("*", ending), []
     for hops in range(max_hops, 0, -1):
         if hops < max_hops:
-            level = _adjoining(arriving[hops - 1], level, "dst", "endings")
-        level = level.withColumn("endings", F.col("endings") + int(hops >= min_hops))
+            level = _adjoining(arriving[hops - 1], beyond, "dst", "endings")
+            level = beyond = level.withColumn("endings", F.col("endings") + int(hops >= min_hops))
         ends = F.explode(F.array("src", "dst")) if hops == 1 else F.col("dst")
         counts.append(level.select(ends, F.col("walks") * F.col("endings")))
     if max_hops == _MAX_COUNTED_HOPS:

@@ -55,6 +55,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def make_folder_until_exit(spark: SparkSession, unused_path: str) -> None:
+    """Create a folder that is removed with its content when the application ends."""
+    system, location = locate(spark, unused_path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused path on the same file system."""
     system, location = locate(spark, source)

@@ -25,7 +25,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # values without limit, and so pass it off as small.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, filesystem.MARK_SUCCESS_OPTION: False}
 
-_scratch_folder = ContextVar("scratch_folder", default=f"rxweave-{uuid.uuid4().hex}")
+# The scratch folder for work outside any scope. It is removed when the application ends.
+_APPLICATION_FOLDER = f"rxweave-{uuid.uuid4().hex}"
+
+_scratch_folder = ContextVar("scratch_folder", default=_APPLICATION_FOLDER)
+_prepared_roots: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,7 +50,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own scratch folder."""
-    return f"{shared_root(spark)}/{_scratch_folder.get()}/{label}-{uuid.uuid4().hex}"
+    root, folder = shared_root(spark), _scratch_folder.get()
+    if folder == _APPLICATION_FOLDER and root not in _prepared_roots:
+        filesystem.make_folder_until_exit(spark, f"{root}/{folder}")
+        _prepared_roots.add(root)
+    return f"{root}/{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
