@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rxweave.functions.columns import unused_name
 from rxweave.functions.hashing import uniform
+from rxweave.session import adopt_settings
 
 # Takes a column's values and returns one sequence of as many values for each output column.
 Kernel = Callable[[pa.Array], Sequence]
@@ -26,6 +27,9 @@ CHUNK_BYTES = 1 << 20
 # What a row counts for at least, so that short texts do not make chunks of very many rows.
 _MIN_ROW_BYTES = 1024
 
+# Both the executor and the worker hold several batches off the heap, by default of 64 MB each.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive row ranges that hold at most ``max_bytes`` of text, or a single row."""
@@ -48,6 +52,7 @@ def annotate(
 
     Only that column travels to Python, and nothing is shuffled.
     """
+    adopt_settings(rows.sparkSession, _BATCH_SETTINGS)
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(outputs))
 
@@ -66,6 +71,16 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in outputs.names}).drop(result)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow``, in small batches unless the session has chosen a size of its own."""
+    adopt_settings(rows.sparkSession, _BATCH_SETTINGS)
+    return rows.mapInArrow(function, schema)
+
+
 def keep_where(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:

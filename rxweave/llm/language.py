@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.llm.batches import annotate, chunks, offsets_of, share
+from rxweave.llm.batches import annotate, chunks, map_batches, offsets_of, share
 from rxweave.llm.words import SPACE
 
 UNDETERMINED = "und"
@@ -72,10 +72,9 @@ def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMo
     if len(named) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     languages = tuple(sorted(row.lang for row in named))
+    add_up = partial(_bundle_by_language, dimensions=dimensions)
     sums = (
-        labelled.mapInArrow(
-            partial(_bundle_by_language, dimensions=dimensions), "lang string, sums array<bigint>"
-        )
+        map_batches(labelled, add_up, "lang string, sums array<bigint>")
         .select("lang", F.posexplode("sums").alias("axis", "value"))
         .groupBy("lang", "axis")
         .agg(F.sum("value"))

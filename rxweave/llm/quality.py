@@ -50,7 +50,7 @@ MIN_CONFIDENCE = 0.9
 
 _CALIBRATION_SHARE = 4
 _STEPS_PER_FIT = 15
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _AFFIX_BYTES = 3
 _CHARACTER_CLASSES = (
     string.ascii_lowercase,
@@ -158,7 +158,7 @@ def _with_logits(views: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
 
 def _surest(logits: DataFrame, count: int, good_share: float) -> DataFrame:
-    """``(doc_id, teacher, label)``: each view's surest verdicts, in the labels' own proportions.
+    """``(doc_id, teacher, label)``: each view's surest guesses, in the labels' own proportions.
 
     Documents that both views score exactly alike count once, so copies cannot fill a whole quota.
     """

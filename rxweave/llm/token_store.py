@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxweave.llm.batches import binary_array, chunks, offsets_of, share
+from rxweave.llm.batches import binary_array, chunks, map_batches, offsets_of, share
 from rxweave.llm.elias_fano import EliasFano
 from rxweave.llm.tokenizer import ENCODING_CHUNK_BYTES, ID_TYPE, DocumentEncoder
 from rxweave.operators.ranking import running_total
@@ -70,13 +70,13 @@ def write_token_store(
         encoder=share(spark, encoder),
         shard_tokens=shard_tokens,
     )
-    shards = materialize(
+    in_order = (
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
         .where(F.isnotnull("doc_id"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, _SHARD_SCHEMA)
     )
+    shards = materialize(map_batches(in_order, write, _SHARD_SCHEMA))
     manifest = running_total(shards, ["first_doc_id", "shard"], F.col("n_tokens"), "start")
     return write_parquet(manifest, f"{folder}/manifest")
 
