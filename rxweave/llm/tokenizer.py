@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,18 @@ END_ID = 0
 ID_TYPE = np.dtype("<u4")
 
 # The text to encode at a time. The larger it is, the fewer of its words are distinct.
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 2_500_000
 
 # What a worker remembers at most. Frequent words come early, so a full memory stays as it is.
 _MAX_KNOWN_WORDS = 500_000
 _MAX_KNOWN_WORD_BYTES = 32
 
-_WORDS_PER_CALL = 2048
+_PIECES_PER_CALL = 2048
+
+# A space and these Latin and Cyrillic letters make a word that is never split and is normalised
+# letter by letter. It can go straight to the merges, which saves most of the time.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
+_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -52,8 +59,10 @@ class DocumentEncoder:
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._cut_words = True
+        self._spelling = {ord(letter): self._model_input(letter) for letter in f" {_PLAIN_LETTERS}"}
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cut_words = self.encode(pa.array([_PROBE]))[0].tolist() == [*whole, end_id]
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts and the last one ends."""
@@ -80,15 +89,23 @@ class DocumentEncoder:
         return np.flatnonzero(is_bound)
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
+        found, others = list(map(self._known.get, pieces)), []
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [pieces[place] for place in places]
-            for place, piece, ids in zip(places, new, self._tokenize(new)):
+        merge = self._tokenizer.model.tokenize
+        for place in missing:
+            word = pieces[place].decode(errors="replace")
+            if self._cut_words and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(word.translate(self._spelling))]
+                found[place] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(place)
+        for first in range(0, len(others), _PIECES_PER_CALL):
+            places = others[first : first + _PIECES_PER_CALL]
+            for place, ids in zip(places, self._tokenize([pieces[place] for place in places])):
                 found[place] = ids
-                if len(piece) <= _MAX_KNOWN_WORD_BYTES and len(self._known) < _MAX_KNOWN_WORDS:
-                    self._known[piece] = ids
+        for place in missing[: _MAX_KNOWN_WORDS - len(self._known)]:
+            if len(pieces[place]) <= _MAX_KNOWN_WORD_BYTES:
+                self._known[pieces[place]] = found[place]
         return found
 
     def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
@@ -96,3 +113,12 @@ class DocumentEncoder:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return binary_array(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize).to_pylist()
+
+    def _model_input(self, text: str) -> str:
+        """A text as it reaches the merges."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text

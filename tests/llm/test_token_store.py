@@ -38,6 +38,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_every_letter_is_spelled_as_in_a_whole_text(encoders):
+    encoder, tokenizer = encoders
+    text = "".join(f" {chr(point)} a{chr(point)}{chr(point + 1)}" for point in range(0x500))
+    assert encoder.encode(pa.array([text]))[0].tolist() == [*tokenizer.encode(text).ids, 0]
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(tmp_path):
     Tokenizer(models.BPE({"a": 1, " ": 2, "a ": 3}, [("a", " ")])).save(str(tmp_path / "t.json"))
     ids, _ = DocumentEncoder(str(tmp_path / "t.json")).encode(pa.array(["a a a"]))
