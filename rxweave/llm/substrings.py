@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxweave.llm.batches import annotate, chunks, share, utf8
+from rxweave.llm.batches import annotate, chunks, map_batches, share, utf8
 from rxweave.llm.suffix_tree import Suffixes
 from rxweave.operators.skew import lookup, shuffle_partitions
 
@@ -41,7 +41,7 @@ GROUP_SUFFIXES = 500_000
 MAX_CROWDED_CELLS = 2_000_000
 
 _GUIDE_WORDS = 3
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 5 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A prefix is lengthened if it has more than one in so many of a group's suffixes.
@@ -129,7 +129,7 @@ def find_repeats(
     partitions = shuffle_partitions(spark)
     partition = F.pmod(F.coalesce("group", F.hash("doc_id")), F.lit(partitions)).cast("int")
     return (
-        texts.mapInArrow(partial(_route, table=table), _ROUTED_SCHEMA)
+        map_batches(texts, partial(_route, table=table), _ROUTED_SCHEMA)
         .repartitionById(partitions, partition)
         .sortWithinPartitions("group")
         .mapInArrow(partial(_search, window=window, capacity=2 * group_suffixes), _FOUND_SCHEMA)
@@ -145,7 +145,7 @@ def partition_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> Pr
     table = PrefixTable(window, cells=2 * size // limit + 1)
     while table.words_at(len(table.crowded)) < window:
         count = partial(_count_prefixes, table=share(spark, table))
-        counts = texts.mapInArrow(count, "cell bigint, size bigint").groupBy("cell")
+        counts = map_batches(texts, count, "cell bigint, size bigint").groupBy("cell")
         counts = counts.agg(F.sum("size").alias("size"))
         heavy = F.when(F.col("size") > limit, F.col("cell"))
         sizes = dict(counts.groupBy(heavy).agg(F.sum("size")).take(MAX_CROWDED_CELLS + 1))
