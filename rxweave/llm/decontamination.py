@@ -85,6 +85,7 @@ def find_contamination(
     Null and empty texts have no words and are clean. Repeated items count once, items without
     words match nothing, and an item with a null id hits words but is not listed. The benchmark is
     measured first and searched in shards of about ``shard_bytes``, one pass over the texts each.
+    Every document row stays, repeated or not, and a column with the name of an output is replaced.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))

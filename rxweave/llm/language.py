@@ -90,7 +90,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its cosine ``score`` from 0 to 1, judged by the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned no language. Ties go to the language that sorts first.
+    learned no language. Ties go to the language that sorts first. Every row stays, repeated or not,
+    and a column with the name of an output is replaced.
     """
     shared = share(docs.sparkSession, model)
     return annotate(

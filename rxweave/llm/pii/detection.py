@@ -20,7 +20,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Positions count code points, end exclusive. ``spans`` has all pattern spans, and each span of
     the tagger that overlaps none of them and passes the check of its kind. Null and empty texts
-    have no spans.
+    have no spans. Every row stays, repeated or not, and a column with the name of an output is
+    replaced.
     """
     shared = share(docs.sparkSession, tagger)
 

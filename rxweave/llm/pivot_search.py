@@ -88,7 +88,7 @@ class PivotIndex:
         """``(query_id, rank, vec_id, score)``: the ``k`` best for each ``(vec_id, vector)`` query.
 
         The candidate with the query's own id is left out. Ties go to the smaller ``vec_id``, and a
-        query with fewer than ``k`` candidates gets them all.
+        query with fewer than ``k`` candidates gets them all. Without any, there are no rows.
         """
         probes = materialize(_with_distances(_usable(queries), self.pivots))
         rows = max(math.ceil(probes.count() / query_block), 1)

@@ -81,7 +81,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     Returns ``(doc_id, content_score, metadata_score, score, keep)``; scores are probabilities of
     good quality, and ``keep`` is whether ``score`` reaches the threshold. A null text is an empty
     one, and a null source or language is a value like any other. Without labels, all scores are
-    one half. See :func:`co_train` for odd labels.
+    one half. Every row is scored, even with a null or repeated id, and other columns are ignored.
+    See :func:`co_train` for odd labels.
     """
     views = materialize(extract_views(docs))
     scored = score_quality(views, co_train(views, labels))

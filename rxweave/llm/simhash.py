@@ -35,7 +35,7 @@ MAX_DISTANCE = 4
 SEGMENTS = 32
 
 # A cell with more points is cut into shards of this size, and each pair of shards is a tile.
-SHARD_POINTS = 1024
+SHARD_POINTS = 4096
 
 _SEED = 42
 _LOW_BITS = 0x5555555555555555

@@ -109,7 +109,8 @@ def remove_repeats(
 
     A null text has no words. Rows that share a ``doc_id`` are one document: they do not repeat each
     other, and lose the same spans. A row with a null ``doc_id`` has no place in the order, so it
-    neither loses words nor causes a loss.
+    neither loses words nor causes a loss. Every row stays, and a column with the name of an output
+    is replaced.
     """
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
     spans = find_repeats(docs, window, group_suffixes).groupBy("doc_id").agg(in_order)

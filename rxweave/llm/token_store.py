@@ -60,6 +60,7 @@ def write_token_store(
 
     A null or empty text is the end id alone. Rows that share a ``doc_id`` are all stored, in the
     order of their texts; rows without one have no address and are not. Other columns are ignored.
+    An empty table gives a store without shards.
     """
     spark = docs.sparkSession
     filesystem.require_absent(spark, folder)
