@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and is written as Parquet before the next begins.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+whole texts, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that have no letter, or are no nearer to any labelled language than chance.
 
     Languages are learned from ``lang``. If it is null throughout, all texts with a letter stay.
+    Null and empty texts go, and repeated rows stay or go together.
     """
     model = learn_languages(docs)
     is_judged = F.lit(bool(model.languages)) & (F.length("text") >= MIN_JUDGED_CHARS)
@@ -42,25 +44,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and empty texts are one group. A repeated row stays once, and a row without an id stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages cover a twentieth or more; empty ones stay."""
+    """Drop documents of which benchmark passages cover a twentieth or more.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     clean = ~F.col("contaminated")
     return keep_where(docs, lambda texts: find_contamination(texts, benchmark), clean)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date; null texts stay null."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date.
+
+    Every row stays. A null text stays null, and so does its length.
+    """
     redacted = pii.redact(docs, pii.bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, repeated or not; a null or empty text is the end id alone.
+    """
     pieces = cut_pieces(docs, DocumentEncoder(tokenizer_path(PACKING_VOCABULARY)))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
