@@ -32,7 +32,7 @@ _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x4
 _PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
 
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 _PROBE = "It's  a test:\n\n 12345 déjà vu,\nin the  end.\nA ́ 中文 !\n"
 
@@ -59,6 +59,9 @@ class DocumentEncoder:
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._cut_words = True
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        not_words = [*_SPACE_STARTS, *(content.encode()[0] for content in added)]
+        self._starts_word = ~np.isin(np.arange(256), not_words)
         self._spelling = {ord(letter): self._model_input(letter) for letter in f" {_PLAIN_LETTERS}"}
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cut_words = self.encode(pa.array([_PROBE]))[0].tolist() == [*whole, end_id]
@@ -83,7 +86,7 @@ class DocumentEncoder:
         is_bound[text_bounds] = True
         if self._cut_words:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_bound[gaps[~(_MAY_BEGIN_SPACE[data[gaps + 1]] | is_bound[gaps + 1])]] = True
+            is_bound[gaps[self._starts_word[data[gaps + 1]] & ~is_bound[gaps + 1]]] = True
             stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
             is_bound[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
         return np.flatnonzero(is_bound)

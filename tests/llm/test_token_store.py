@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
@@ -31,6 +31,7 @@ def encoders(request):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@example(texts=["\n\n<|endoftext|>"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts))
