@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
 from rxweave.operators.edges import self_loops
-from rxweave.operators.skew import Salting, Workload, lookup
+from rxweave.operators.skew import Salting, Workload, lookup, shuffle_partitions
 from rxweave.workspace import GrowingTable, RollingTable, materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -39,12 +39,15 @@ class Adjacency:
         load = Workload.measure(arcs.groupBy("src").count(), F.col("count"))
         self._hubs = Salting.of("src", load)
         self._keys = ["src", *also_on]
+        partitions = load.partitions
         if self._hubs.shards:
+            # Shards fall unevenly, which matters less if each core gets more than one partition.
+            partitions = min(2 * partitions, shuffle_partitions(arcs.sparkSession))
             arcs = self._hubs.split(arcs, "_shard")
             self._keys.append("_shard")
         self._cached = bool(self._hubs.shards) or load.total >= MIN_CACHED_ARCS
         if self._cached:
-            arcs = arcs.repartition(load.partitions, *self._keys).sortWithinPartitions(*self._keys)
+            arcs = arcs.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
         self._arcs = arcs
 
     def __enter__(self) -> Adjacency:
