@@ -33,7 +33,7 @@ PIVOT_SAMPLE = 2048
 
 # The rows of each side that meet in one tile, on average.
 CANDIDATE_BLOCK = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 4096
 
 _QUERIES_AT_ONCE = 16
 _CANDIDATES_PER_STEP = 128
