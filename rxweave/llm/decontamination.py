@@ -8,8 +8,7 @@ a shorter item. Documents are searched where they lie, without a shuffle.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.columns import unused_name
-from rxweave.llm.batches import annotate, share, utf8
+from rxweave.llm.batches import annotate, offsets_of, share, utf8
 from rxweave.llm.words import LOWERED_AT_PUNCTUATION, Words
-from rxweave.llm.wu_manber import PatternSet
+from rxweave.llm.wu_manber import Patterns, PatternSet
 from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
@@ -29,8 +28,8 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
 WORDS_PER_HIT = 20
 
-# The benchmark text that is compiled into one set of patterns, which takes about 60 times as much.
-SHARD_BYTES = 2 << 20
+# The benchmark text that is compiled into one set of patterns, of about five times that size.
+SHARD_BYTES = 16 << 20
 
 _SCHEMA = "n_words bigint, hit_words array<int>, item_ids array<string>"
 _FINDINGS = ("hit_words", "item_ids")
@@ -39,35 +38,42 @@ _FINDINGS = ("hit_words", "item_ids")
 class BenchmarkIndex:
     """The windows of some benchmark items, and the items that each window comes from."""
 
-    def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        self._items = defaultdict(list)
-        for item_id, text in items:
-            words = text.encode().translate(LOWERED_AT_PUNCTUATION).split()
-            starts = range(max(len(words) - window, 0) + 1) if words else ()
-            for pattern in {b" %b " % b" ".join(words[start : start + window]) for start in starts}:
-                self._items[pattern].append(item_id)
-        self._patterns = PatternSet(self._items)
+    def __init__(self, items: Sequence[tuple[str | None, str]], window: int) -> None:
+        words = Words.split([text.encode() for _, text in items], LOWERED_AT_PUNCTUATION)
+        first, end, counts = words.windows(window)
+        starts = words.starts.astype(np.uint32)
+        self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+        self._first_windows = offsets_of(counts)
+        # With the space on either side, a window matches only whole words.
+        self._windows = Patterns(words.text, starts[first] - 1, starts[end])
+        self._patterns = PatternSet(self._windows)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[list[str]]]:
         """Per text: its number of words, the positions of those hit, and the items found."""
         words = Words.split(utf8(texts), LOWERED_AT_PUNCTUATION)
-        is_hit = np.zeros(words.firsts[-1], bool)
-        found = [set() for _ in range(len(texts))]
-        for position, pattern in self._patterns.search(words.text):
-            first = words.starts.searchsorted(position + 1)
-            end = first + pattern.count(b" ") - 1
-            row = words.firsts.searchsorted(first, "right") - 1
-            if end <= words.firsts[row + 1]:
-                is_hit[first:end] = True
-                found[row].add(pattern)
-        hits = np.flatnonzero(is_hit)
+        first, end, windows = self._occurrences(words)
+        size = end.max(initial=0) + 1
+        covering = np.cumsum(np.bincount(first, minlength=size) - np.bincount(end, minlength=size))
+        hits = np.flatnonzero(covering)
         bounds = np.searchsorted(hits, words.firsts)
         positions = hits - np.repeat(words.firsts[:-1], np.diff(bounds))
-        item_ids = [self._sources(patterns) for patterns in found]
+        by_text = np.split(windows, first.searchsorted(words.firsts[1:-1]))
+        item_ids = [self._sources(found) if len(found) else [] for found in by_text]
         return words.counts, pa.ListArray.from_arrays(bounds, positions), item_ids
 
-    def _sources(self, patterns: set[bytes]) -> list[str]:
-        return sorted({item for pattern in patterns for item in self._items[pattern]} - {None})
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the end and the window of each occurrence within one text, in order."""
+        found = np.fromiter(self._patterns.search(words.text), (np.int64, 2))
+        positions, windows = found[np.argsort(found[:, 0])].T
+        lengths = self._windows.ends[windows] - self._windows.starts[windows]
+        first, end = words.starts.searchsorted([positions + 1, positions + lengths])
+        within = end <= words.firsts[words.firsts.searchsorted(first, "right")]
+        return first[within], end[within], windows[within]
+
+    def _sources(self, windows: np.ndarray) -> list[str]:
+        equal = self._patterns.with_copies(np.unique(windows))
+        items = np.unique(self._first_windows.searchsorted(equal, "right") - 1)
+        return sorted(set(self._item_ids.take(items).drop_null().to_pylist()))
 
 
 def find_contamination(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.forest import lowest_connected
-from rxweave.llm.batches import annotate, expand_runs, utf8
+from rxweave.llm.batches import annotate, utf8
 from rxweave.llm.words import LOWERED_AT_WHITE_SPACE, Words
 from rxweave.operators.components import CHUNK_ROWS, label_components
 from rxweave.operators.skew import lookup
@@ -134,10 +134,8 @@ def grid_masks(radius: int) -> list[int]:
 
 def _fingerprints(texts: pa.Array, size: int) -> tuple[np.ndarray]:
     words = Words.split(utf8(texts), LOWERED_AT_WHITE_SPACE)
-    widths = np.minimum(words.counts, size)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    first = expand_runs(words.firsts[:-1], counts)
-    shingles = words.phrases(first, first + np.repeat(widths, counts))
+    first, end, counts = words.windows(size)
+    shingles = words.phrases(first, end)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
 
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rxweave.llm.batches import binary_array, offsets_of
+from rxweave.llm.batches import binary_array, expand_runs, offsets_of
 
 SPACE = ord(" ")
 
@@ -50,6 +50,16 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.firsts)
 
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the end of each run of ``size`` words, and how many each text has.
+
+        A text with fewer words, but not none, is one run.
+        """
+        widths = np.minimum(self.counts, size)
+        counts = np.where(widths > 0, self.counts - widths + 1, 0)
+        first = expand_runs(self.firsts[:-1], counts)
+        return first, first + np.repeat(widths, counts), counts
+
     def phrases(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The space-joined words of each range ``[first, end)``."""
         text, begins, stops = self.text, self.starts[first], self.starts[end] - 1

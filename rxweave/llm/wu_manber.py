@@ -2,71 +2,133 @@
 
 A cursor reads the block of bytes at the end of a frame as long as the shortest pattern. The shift
 table tells how far the frame can move before that block could be part of any pattern. Where the
-shift is zero, the hashes of the block and of the frame's start select a bucket of patterns, and
-each is compared with the text (Wu and Manber, "A fast algorithm for multi-pattern searching",
-1994). The text is cut into lanes whose cursors advance together, as NumPy arrays.
+shift is zero, the hashes of the block and of the frame's start select a bucket of patterns, which
+are compared with the text (Wu and Manber, "A fast algorithm for multi-pattern searching", 1994).
+The text is cut into lanes whose cursors advance together, as NumPy arrays.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 
+from rxweave.llm.batches import expand_runs, offsets_of
+
 _MAX_BLOCK_BYTES = 8
 _MAX_FRAME_BYTES = 64
 _LANE_BYTES = 512
 _MAX_TABLE_BITS = 24
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-# Patterns are grouped by the power of two of their length, up to this length, because the shortest
-# pattern of a table limits all its shifts.
-_LONG_PATTERN_BYTES = 32
+# The pattern lengths at which a further table begins. The shortest pattern of a table limits all
+# its shifts, and the longest sets how much text is taken for a comparison.
+_LENGTH_BANDS = (2, 4, 8, 16, 32, 1024)
+
+
+@dataclass(frozen=True)
+class Patterns:
+    """Numbered, non-empty ranges of one buffer, so that overlapping patterns share their bytes."""
+
+    source: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, strings: Sequence[bytes]) -> Patterns:
+        """From separate strings."""
+        bounds = offsets_of([len(string) for string in strings])
+        return cls(b"".join(strings), bounds[:-1], bounds[1:])
+
+    def at(self, number: int) -> bytes:
+        """The bytes of one pattern."""
+        return self.source[self.starts[number] : self.ends[number]]
 
 
 class PatternSet:
-    """Distinct, non-empty patterns, prepared for searching."""
+    """Patterns prepared for searching. Of equal ones, the first stands for all."""
 
-    def __init__(self, patterns: Iterable[bytes]) -> None:
-        by_length = defaultdict(list)
-        for pattern in patterns:
-            by_length[min(len(pattern), _LONG_PATTERN_BYTES).bit_length()].append(pattern)
-        self._tables = [ShiftTable(group) for group in by_length.values()]
+    def __init__(self, patterns: Patterns) -> None:
+        bands = np.digitize(patterns.ends - patterns.starts, _LENGTH_BANDS)
+        members = [np.flatnonzero(bands == band) for band in np.unique(bands)]
+        self._tables = [ShiftTable(patterns, numbers) for numbers in members]
 
-    def search(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """``(position, pattern)`` for every occurrence, overlapping ones too, in no order."""
+    def search(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """``(position, pattern number)`` for all occurrences, overlapping ones too, unordered."""
         for table in self._tables:
             yield from table.search(text)
 
+    def with_copies(self, numbers: np.ndarray) -> np.ndarray:
+        """The numbers of some patterns that were found, and of all that equal them."""
+        return np.concatenate([numbers, *[table.copies_of(numbers) for table in self._tables]])
+
 
 class ShiftTable:
-    """The shifts and buckets for patterns of similar length."""
+    """The shifts and buckets for patterns of similar length.
+
+    All buckets lie in one array, sorted by their key and then by the bytes of their patterns.
+    """
 
-    def __init__(self, patterns: list[bytes]) -> None:
-        self._frame = min(min(map(len, patterns)), _MAX_FRAME_BYTES)
+    def __init__(self, patterns: Patterns, numbers: np.ndarray) -> None:
+        starts = patterns.starts[numbers].astype(np.int64)
+        lengths = patterns.ends[numbers] - starts
+        self._patterns, self._longest = patterns, int(lengths.max())
+        self._frame = min(int(lengths.min()), _MAX_FRAME_BYTES)
         self._block = min(self._frame // 2 + 1, _MAX_BLOCK_BYTES)
         self._last_block = self._frame - self._block
-        self._bits = min((8 * len(patterns) * self._frame).bit_length(), _MAX_TABLE_BITS)
+        self._bits = min((8 * len(numbers) * self._frame).bit_length(), _MAX_TABLE_BITS)
 
-        frames = _eight_byte_view(b"".join(pattern[: self._frame] for pattern in patterns))
-        starts = np.arange(len(patterns)) * self._frame
+        source = _eight_byte_view(patterns.source)
         self._shifts = np.full(1 << self._bits, self._last_block + 1, np.uint8)
         for place in range(self._last_block + 1):
-            self._shifts[self._hash(frames[starts + place])] = self._last_block - place
-
-        self._buckets = defaultdict(list)
-        for key, pattern in zip(self._bucket_keys(frames, starts).tolist(), patterns):
-            self._buckets[key].append(pattern)
-
-    def search(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """``(position, pattern)`` for every occurrence of one of this table's patterns."""
+            self._shifts[self._hash(source[starts + place])] = self._last_block - place
+
+        keys = self._bucket_keys(source, starts)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        members, originals = _sort_buckets(patterns, keys, numbers[order].astype(np.uint32))
+        is_copy = members != originals
+        self._keys, self._members = keys[~is_copy], members[~is_copy]
+        order = np.argsort(originals[is_copy])
+        self._originals, self._copies = originals[is_copy][order], members[is_copy][order]
+
+    def search(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """``(position, pattern number)`` for every occurrence of one of this table's patterns."""
         view = _eight_byte_view(text)
         stops = self._zero_shifts(view, len(text) - self._frame + 1)
-        for position, key in zip(stops.tolist(), self._bucket_keys(view, stops).tolist()):
-            for pattern in self._buckets.get(key, ()):
-                if text.startswith(pattern, position):
-                    yield position, pattern
+        keys = self._bucket_keys(view, stops)
+        # Looked up in order, the keys of a large table stay in the processor's cache.
+        order = np.argsort(keys)
+        stops, keys = stops[order], keys[order]
+        lows = self._keys.searchsorted(keys)
+        filled = self._keys.take(lows, mode="clip") == keys
+        highs = self._keys.searchsorted(keys[filled], "right")
+        for position, low, high in np.column_stack([stops[filled], lows[filled], highs]).tolist():
+            for number in self._compare(text[position : position + self._longest], low, high):
+                yield position, number
+
+    def copies_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The patterns of this table that one of the given patterns stands for."""
+        wanted = numbers.astype(self._originals.dtype)
+        lows, highs = (self._originals.searchsorted(wanted, side) for side in ("left", "right"))
+        return self._copies[expand_runs(lows, highs - lows)]
+
+    def _compare(self, rest: bytes, low: int, high: int) -> Iterator[int]:
+        """The patterns of a bucket with which ``rest`` begins.
+
+        They are reached by bisection, because texts made from one template all share a bucket.
+        """
+        members, pattern_at = self._members, self._patterns.at
+        while (high := bisect_right(members, rest, low, high, key=pattern_at) - 1) >= low:
+            pattern = pattern_at(members[high])
+            if rest.startswith(pattern):
+                yield int(members[high])
+            else:
+                rest = commonprefix([rest, pattern])
 
     def _zero_shifts(self, view: np.ndarray, positions: int) -> np.ndarray:
         """The frame positions that the shift table cannot skip."""
@@ -89,6 +151,20 @@ class ShiftTable:
         return (blocks * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
 
 
+def _sort_buckets(
+    patterns: Patterns, keys: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in byte order within each run of equal keys, and each one's first equal."""
+    members, originals = numbers.copy(), numbers.copy()
+    bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+    shared = np.flatnonzero(np.diff(bounds) > 1)
+    for low, high in zip(bounds[shared].tolist(), bounds[shared + 1].tolist()):
+        members[low:high] = bucket = sorted(numbers[low:high].tolist(), key=patterns.at)
+        runs = [list(equal) for _, equal in groupby(bucket, patterns.at)]
+        originals[low:high] = [run[0] for run in runs for _ in run]
+    return members, originals
+
+
 def _eight_byte_view(text: bytes) -> np.ndarray:
     """The eight bytes from each position as one number, the first of them lowest."""
     return np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))

@@ -1,12 +1,15 @@
 """Wu-Manber search, and the contamination rule on top of it."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rxweave.llm.decontamination import find_contamination
-from rxweave.llm.wu_manber import PatternSet, ShiftTable
+from rxweave.llm.decontamination import BenchmarkIndex, find_contamination
+from rxweave.llm.wu_manber import Patterns, PatternSet, ShiftTable
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 
@@ -19,15 +22,52 @@ def two_letter_texts(shortest, longest):
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(two_letter_texts(1, 80), max_size=6), two_letter_texts(0, 60), st.integers(0, 12))
+@given(st.lists(two_letter_texts(1, 80), max_size=6), two_letter_texts(0, 60), st.integers(0, 12))
 def test_every_occurrence_is_found_once(patterns, filler, repeats):
     text = filler.join(sorted(patterns)) * repeats + filler
-    expected = [(at, p) for at in range(len(text)) for p in patterns if text.startswith(p, at)]
-    assert sorted(PatternSet(patterns).search(text)) == sorted(expected)
+    numbered, prepared = list(enumerate(patterns)), PatternSet(Patterns.of(patterns))
+    expected = [(at, n) for at in range(len(text)) for n, p in numbered if text.startswith(p, at)]
+    found = [(at, prepared.with_copies(np.array([first]))) for at, first in prepared.search(text)]
+    assert sorted((at, n) for at, equal in found for n in equal) == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(two_letter_texts(0, 5), min_size=1, unique=True), two_letter_texts(0, 6))
+def test_patterns_that_begin_each_other_are_all_found(endings, ending):
+    stem = b"c" * 70
+    found = PatternSet(Patterns.of([stem + end for end in endings])).search(stem + ending)
+    assert sorted(found) == [(0, n) for n, end in enumerate(endings) if ending.startswith(end)]
+
+
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.text("aB  é.", max_size=40), min_size=n, max_size=6) for n in (0, 1)])
+def test_the_index_agrees_with_brute_force(benchmark, others):
+    items, texts = list(enumerate(benchmark * 2)), others + benchmark
+    index = BenchmarkIndex([(str(item_id), text) for item_id, text in items], 13)
+    counts, hits, item_ids = index.search(pa.array(texts))
+    assert list(zip(counts, hits.to_pylist(), item_ids)) == brute_force.contamination(texts, items)
+
+
+def test_items_from_one_template_are_not_compared_one_by_one(monkeypatch):
+    template = " ".join(f"wording{n}" for n in range(12))
+    index = BenchmarkIndex([(str(n), f"{template} {n}") for n in range(20_000)], 13)
+    pattern_at, compared = Patterns.at, []
+    monkeypatch.setattr(Patterns, "at", lambda self, n: compared.append(n) or pattern_at(self, n))
+    assert index.search(pa.array([f"{template} 777", f"{template} x"]))[2] == [["777"], []]
+    assert len(compared) < 200
+
+
+def test_the_index_is_a_small_multiple_of_the_benchmark():
+    rng = np.random.default_rng(1)
+    words = rng.integers(10_000, 100_000, (3000, 200)).astype(str).tolist()
+    items = [(str(n), " ".join(item)) for n, item in enumerate(words)]
+    shift_table, text = 1 << 24, sum(len(text) for _, text in items)
+    assert len(pickle.dumps(BenchmarkIndex(items, 13))) < shift_table + 5 * text
 
 
 def test_most_positions_are_skipped(monkeypatch):
-    shifts, text, inspected = ShiftTable([LONG_ITEM.encode()]), prose(2, 20_000).encode(), []
+    shifts = ShiftTable(Patterns.of([LONG_ITEM.encode()]), np.arange(1))
+    text, inspected = prose(2, 20_000).encode(), []
     block_hash = shifts._hash
     monkeypatch.setattr(shifts, "_hash", lambda b: inspected.append(np.size(b)) or block_hash(b))
     assert not list(shifts.search(text))
