@@ -27,6 +27,7 @@ from rxweave.functions.forest import lowest_connected
 from rxweave.llm.batches import annotate, utf8
 from rxweave.llm.words import LOWERED_AT_WHITE_SPACE, Words
 from rxweave.operators.components import CHUNK_ROWS, label_components
+from rxweave.operators.ranking import top_k
 from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
@@ -71,12 +72,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`group_near_duplicates`, the one with the smallest id.
 
-    Of rows that repeat that id, one stays. Rows with a null ``doc_id`` are in no group and stay.
+    Of rows that repeat that id, one whose text is in the group stays, the same in any row order.
+    Rows with a null ``doc_id`` are in no group and stay.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi")
-    return docs.where(F.isnull("doc_id")).unionByName(kept)
+    leading = F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))
+    firsts = materialize(
+        group_near_duplicates(docs, shingle_words, max_distance)
+        .groupBy("doc_id")
+        .agg(F.min(leading).alias("leading"), (F.count("*") > 1).alias("repeated"))
+        .where(F.isnotnull("leading"))
+    )
+    alone = docs.join(firsts.where(~F.col("repeated")).select("doc_id"), "doc_id", "left_semi")
+    # Stored apart, so that Spark knows how few they are and moves no text to find their rows.
+    repeated = materialize(firsts.where("repeated").select("doc_id", "leading"))
+    chosen = _one_row_per_id(docs, repeated, shingle_words)
+    return docs.where(F.isnull("doc_id")).unionByName(alone).unionByName(chosen)
 
 
 def group_fingerprints(
@@ -132,6 +142,14 @@ def grid_masks(radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _one_row_per_id(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """For each ``(doc_id, leading)``, a row with that id and fingerprint, by a hash of the row."""
+    rows = lookup(docs.select("doc_id", F.struct("*").alias("row")), wanted, "doc_id")
+    printed = add_fingerprints(rows.withColumn("text", F.col("row.text")), shingle_words)
+    fitting = printed.where(F.col("fingerprint") == F.col("leading"))
+    return top_k(fitting, "doc_id", [F.xxhash64(F.to_json("row"))], 1).select("row.*")
+
+
 def _fingerprints(texts: pa.Array, size: int) -> tuple[np.ndarray]:
     words = Words.split(utf8(texts), LOWERED_AT_WHITE_SPACE)
     first, end, counts = words.windows(size)

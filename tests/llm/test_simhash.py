@@ -70,3 +70,16 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs.withColumn("component_id", F.lit("mine"))).collect()
     assert sorted(row.doc_id or 0 for row in kept) == [0, 0, 2, 5, 9]
     assert {row.component_id for row in kept} == {"mine"}
+
+
+def test_a_repeated_id_keeps_the_text_of_its_own_group_in_any_order(spark):
+    copied, own = prose(5, 80), prose(6, 80)
+    rows = [(1, copied, "a"), (5, copied, "a"), (5, own, "a"), (5, own, "b")]
+
+    def kept(order):
+        docs = spark.createDataFrame(order, "doc_id long, text string, source string")
+        return sorted(simhash.drop_near_duplicates(docs.coalesce(1)).collect())
+
+    forwards = kept(rows)
+    assert [row[:2] for row in forwards] == [(1, copied), (5, own)]
+    assert kept(rows[::-1]) == forwards
