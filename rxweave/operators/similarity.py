@@ -135,11 +135,12 @@ def similar_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def likely_similar_pairs(members: DataFrame, threshold: Threshold, probes: int = 16) -> DataFrame:
-    """Most of :func:`similar_pairs`, from a constant number of ordinary ``probes`` per set.
+    """Most of :func:`similar_pairs`, and all of those in which both sets hold a hub.
 
-    Among its items that are not hubs, a set joins on those with the lowest hashes. Small sets lose
-    nothing by this; two large ones are missed with a probability of about ``(1 - jaccard) **
-    probes``. Hubs are joined on as in the exact search. Every returned pair is exact.
+    Among its items that are not hubs, a set joins on the ``probes`` with the lowest hashes. Small
+    sets lose nothing by this; two large ones that share no hub are missed with a probability of
+    about ``(1 - jaccard) ** probes``. Sets that share hubs may have too few other items in common
+    to draw one, so a set with a hub also joins as in the exact search. Returned pairs are exact.
     """
     members = materialize(members)
     ranked = _ranked(members, threshold)
@@ -147,7 +148,10 @@ def likely_similar_pairs(members: DataFrame, threshold: Threshold, probes: int =
     sampled = top_k(ranked.where(~is_hub), "id", [F.xxhash64("item"), "item"], probes)
     # Rarer shared items may not have been drawn, so a drawn item's place bounds nothing.
     sampled = sampled.drop("rank_no").withColumn("remaining", F.col("size"))
-    return _matches(sampled.union(ranked.where(is_hub & _in_prefix(threshold))), members, threshold)
+    hubs = members.groupBy("item").agg(F.count("*").alias("frequency")).where(is_hub)
+    with_hubs = lookup(members, hubs, "item", "left_semi").select("id").distinct()
+    exact = lookup(ranked.where(_in_prefix(threshold)), with_hubs, "id", "left_semi")
+    return _matches(sampled.unionByName(exact), members, threshold)
 
 
 def _ranked(members: DataFrame, threshold: Threshold) -> DataFrame:

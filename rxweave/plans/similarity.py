@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxweave.learning.recommendation import candidates_by_paths
 from rxweave.operators.build import treatment_pairs
 from rxweave.operators.edges import partner_arcs
-from rxweave.operators.similarity import (
-    Threshold,
-    likely_similar_pairs,
-    nearest_sets,
-    similar_pairs,
-)
+from rxweave.operators.similarity import Threshold, nearest_sets, similar_pairs
 from rxweave.sources.tables import Tables
 
 NEARLY_THE_SAME = Threshold(shared=5, jaccard=Fraction("0.5"))
@@ -36,8 +31,8 @@ def similar_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most drug pairs with moderately similar partners, from a few probes per drug."""
-    pairs = likely_similar_pairs(_partner_sets(spark, data_dir), MODERATELY_SIMILAR)
+    """All drug pairs with moderately similar partners, however common those partners are."""
+    pairs = similar_pairs(_partner_sets(spark, data_dir), MODERATELY_SIMILAR)
     return pairs.toDF("drug_a", "drug_b", "shared", "jaccard")
 
 

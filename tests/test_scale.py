@@ -199,6 +199,27 @@ def test_similar_pairs_include_large_sets_and_pairs_that_share_only_hubs(spark):
     assert likely <= set(expected) and len(likely) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("search", [similar_pairs, likely_similar_pairs])
+def test_pairs_that_share_many_hubs_and_few_other_items_are_all_found(spark, search):
+    session = spark.newSession()
+    session.conf.set("spark.rxweave.minTaskRows", "50")
+    # Each set has 45 hubs and 55 ordinary items: two shared with one set, and one with 53 others.
+    sets = {n: {*range(-45, 0), 10_000 + n % 30, 20_000 + n % 30} for n in range(60)}
+    for item, (a, b) in enumerate(combinations(range(60), 2)):
+        gap, start = min((b - a, a), (60 + a - b, b))
+        if gap <= 26 or (gap == 27 and start % 2):
+            sets[a].add(item)
+            sets[b].add(item)
+    assert {len(items) for items in sets.values()} == {100}
+    sets[60] = {item for item in sets[0] if item >= 0}
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    scored = [(a, b, shared, shared / len(sets[a] | sets[b])) for a, b, shared in overlaps]
+    found = search(member_frame(session, sets), Threshold(5, Fraction("0.3")))
+    found, expected = rows_of(found), [row for row in scored if row[3] >= 0.3]
+    assert len(found) == len(expected) == 31
+    assert_same_rows(found, expected)
+
+
 def test_top_walk_ends_stay_exact_when_hubs_are_not_expanded(cluster):
     sets = {**sets_with_hubs(5), 500: set(range(10, 110))}
     outward = {(owner, item): 1 + (owner + item) % 2 for owner in sets for item in sets[owner]}

@@ -98,7 +98,8 @@ def test_nothing_is_joined_or_shuffled_after_rows_multiply(spark, datasets, caps
 
 
 @pytest.mark.parametrize(
-    ("search", "jaccard", "rare"), [(similar_pairs, "0.5", 5), (likely_similar_pairs, "0.3", 10)]
+    ("search", "jaccard", "rare"),
+    [(similar_pairs, "0.5", 5), (similar_pairs, "0.3", 10), (likely_similar_pairs, "0.3", 10)],
 )
 def test_sets_that_share_only_six_hubs_are_not_paired(spark, tmp_path, search, jaccard, rare):
     def join_rows(count):
