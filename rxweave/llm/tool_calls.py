@@ -30,7 +30,7 @@ from rxweave.operators.ranking import rank_within
 from rxweave.operators.skew import lookup
 from rxweave.workspace import materialize
 
-# A longer conversation continues in further records.
+# A longer conversation continues in further records, but never between a call and its results.
 RECORD_MESSAGES = 256
 
 RESULT_KEY = "$result"
@@ -62,6 +62,9 @@ def format_conversations(
     * ``dependency_cycle``: such calls go last. ``unmet_dependency``: no earlier call has that id.
     * ``missing_result``, ``duplicate_result``, ``orphan_result``: the last stays at its turn.
 
+    A conversation is cut after every ``record_messages`` messages, into parts numbered from 0. A
+    cut between a message and its results moves behind the last of them, lengthening that record.
+
     Exactly repeated rows count once. Messages without a turn come last, and those that share one
     go by a hash of their content. Null roles and texts are JSON nulls, and all rows without a
     ``conv_id`` are one conversation. The two tool columns may be absent; others are ignored.
@@ -178,9 +181,16 @@ def _with_parts(entries: DataFrame, rendered: DataFrame, record_messages: int) -
     long = materialize(sizes.where(F.col("count") > record_messages).select("conv_id"))
     of_long = materialize(lookup(entries, long, "conv_id", "left_semi"))
     ranks = rank_within(of_long.select("conv_id", "place").distinct(), "conv_id", ["place"], "rank")
+    # For a result, the message that called for it; for any other message, itself.
+    leader = F.col("place.after.message")
+    stretch = F.floor((F.min("rank") - 1) / record_messages).alias("stretch")
+    leaders = materialize(ranks.groupBy("conv_id", leader.alias("leader")).agg(stretch))
+    # Results can fill a whole stretch, which must leave no gap in the numbers.
+    parts = rank_within(leaders.drop("leader").distinct(), "conv_id", ["stretch"], "rank")
+    parts = lookup(leaders, parts, ["conv_id", "stretch"]).drop("stretch")
+    cut = lookup(of_long.withColumn("leader", leader), parts, ["conv_id", "leader"]).drop("leader")
     short = lookup(entries, long, "conv_id", "left_anti").withColumn("rank", F.lit(1))
-    ranked = short.unionByName(lookup(of_long, ranks, ["conv_id", "place"]))
-    return ranked.withColumn("part", F.floor((F.col("rank") - 1) / record_messages))
+    return short.unionByName(cut).withColumn("part", F.col("rank") - 1)
 
 
 def _render_all(messages: pa.StructArray, tools: Mapping[str, Schema]) -> list[tuple]:

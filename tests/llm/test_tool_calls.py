@@ -98,6 +98,23 @@ def test_a_huge_conversation_continues_in_bounded_records(spark):
     assert contents == [content for n in range(150) for content in (None, str(n))]
 
 
+def test_results_stay_in_the_record_of_their_call(spark):
+    rows = [asks(1, n, add(f"c{n}")) for n in range(6)]
+    rows += [answer(1, 100 - n, f"c{n}") for n in range(6)]
+    rows += [asks(2, 0, *(add(f"c{n}") for n in range(7))), (2, 1, "user", "Thanks.", None, None)]
+    rows += [answer(2, 2 + n, f"c{n}") for n in range(7)]
+    messages = table(spark, rows, MESSAGES)
+    records = sorted(format_conversations(messages, TOOLS, record_messages=3).collect())
+    parted = 0
+    for record in records:
+        held = json.loads(record.json)["messages"]
+        calls = {call["id"] for message in held for call in message.get("tool_calls", ())}
+        parted += sum(m["tool_call_id"] not in calls for m in held if m["role"] == "tool")
+    assert parted == 0 and not any(record.problems for record in records)
+    sizes = [(record.conv_id, record.part, record.n_messages) for record in records]
+    assert sizes == [(1, 0, 4), (1, 1, 2), (1, 2, 4), (1, 3, 2), (2, 0, 8), (2, 1, 1)]
+
+
 def test_plain_chats_with_odd_rows_and_clashing_columns(spark):
     rows = [(1, turn, "user", text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [(1, None, None, "last"), (2, 0, "user", "tie a"), (2, 0, "user", "tie b")]
