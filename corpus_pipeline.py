@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxweave.llm import pii
 from rxweave.llm.batches import keep_where
 from rxweave.llm.decontamination import find_contamination
-from rxweave.llm.language import identify_languages, learn_languages
+from rxweave.llm.language import identify_languages, learn_languages, learn_letters
 from rxweave.llm.packing import cut_pieces, pack_pieces
 from rxweave.llm.queries import PACKING_VOCABULARY
 from rxweave.llm.simhash import drop_near_duplicates
@@ -33,13 +33,20 @@ MIN_JUDGED_CHARS = 50
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or are no nearer to any labelled language than chance.
 
+    A few words of a known language can score below chance. So a text of under 50 characters also
+    stays if most of its letters occur in labelled texts.
+
     Languages are learned from ``lang``. If it is null throughout, all texts with a letter stay.
     Null and empty texts go, and repeated rows stay or go together.
     """
     model = learn_languages(docs)
-    is_judged = F.lit(bool(model.languages)) & (F.length("text") >= MIN_JUDGED_CHARS)
-    known = F.when(is_judged, F.col("score") >= model.chance_score)
-    known = known.otherwise(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    letters = F.regexp_replace(F.lower("text"), r"\P{L}", "")
+    unlearned = F.translate(letters, learn_letters(docs), "")
+    in_known_script = 2 * F.length(unlearned) < F.length(letters)
+    is_short = F.length("text") < MIN_JUDGED_CHARS
+    known = (F.col("score") >= model.chance_score) | F.when(is_short, in_known_script)
     return keep_where(docs, lambda texts: identify_languages(texts, model), known)
 
 

@@ -86,6 +86,13 @@ def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMo
     return LanguageModel(languages, _unit_length(prototypes))
 
 
+def learn_letters(docs: DataFrame) -> str:
+    """The distinct letters, in lower case, of all texts that have a ``lang``."""
+    texts = docs.where(F.isnotnull("lang")).select(F.col("text").cast("string"))
+    letters = map_batches(texts, _distinct_letters, "letter string").distinct()
+    return "".join(sorted(row.letter for row in letters.collect()))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its cosine ``score`` from 0 to 1, judged by the whole text alone.
 
@@ -171,5 +178,16 @@ def _bundle_by_language(
         yield pa.record_batch({"lang": list(sums), "sums": list(sums.values())})
 
 
+def _distinct_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = set()
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            joined = "".join(batch["text"][chunk].drop_null().to_pylist())
+            points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+            seen.update(np.flatnonzero(np.bincount(points)).tolist())
+    letters = {chr(point).lower()[0] for point in seen if chr(point).isalpha()}
+    yield pa.record_batch({"letter": pa.array(sorted(letters), pa.string())})
+
+
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

@@ -43,6 +43,21 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, run):
         assert by_id(spark.read.parquet(f"{run[0]}/out/{name}")).keys() == kept
 
 
+def test_an_unlearned_script_goes_at_any_length_and_short_rare_words_stay(spark):
+    foreign = [PLANTED[22][:length] for length in (2, 20, 49, 50)] + ["αβγδ εζηθ ικ a"]
+    known = ["ka lo", "OK!", "Drum 7"]
+    rows = [(text, "aa") for text in CLEAN.values()]
+    rows += [(text, None) for text in [*foreign, *known, "", "12"]]
+    docs = table(spark, rows, "text string, lang string")
+
+    def unlabelled_kept(docs):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("lang IS NULL")
+        return {row.text for row in kept.collect()}
+
+    assert unlabelled_kept(docs) == set(known)
+    assert unlabelled_kept(docs.where("lang IS NULL")) == {*foreign, *known}
+
+
 def test_the_sequences_hold_the_redacted_texts(spark, run):
     folder, pieces = run
     texts = CLEAN | {41: PLANTED[41], 50: PLANTED[50].replace("mi.lo@example.org", "[EMAIL]")}
