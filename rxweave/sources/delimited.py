@@ -9,9 +9,9 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, starmap
-from operator import attrgetter
+from operator import and_, attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,12 @@ class Dialect:
             .otherwise(F.raise_error(F.concat(F.lit("Malformed quoted field: "), field)))
         )
 
+    def may_continue(self, line: Column) -> Column:
+        """Whether a line has a field that starts with a quote but does not end with its match."""
+        closed = rf'(?s)\A"{self._quoted_text("+")}"\z'
+        unclosed = F.exists(self.split(line), lambda f: f.startswith('"') & ~f.rlike(closed))
+        return line.contains('"') & unclosed
+
     def _quoted_text(self, possessive: str) -> str:
         """Java's regular expressions need possessive loops to keep their stack flat."""
         plain = rf'[^"\\]+{possessive}|\\.' if self.backslash_escapes else f'[^"]+{possessive}'
@@ -75,31 +81,40 @@ def read_delimited(
     Headers match in any case and order, and other columns are ignored. Lines may end in LF or CRLF,
     and blank ones are skipped. A file that lacks a column or ends inside quotes is a
     ``ValueError``, and a missing or malformed number fails the job. Only one summary row per split
-    is collected.
+    is collected. Files with one header and one record per line are read without Python workers.
     """
     headers, text = list(columns), spark.read.text(path, lineSep="\n")
     file = F.xxhash64("_metadata.file_path")
     lines = text.select(file, "_metadata.file_block_start", "value").toDF("file", "block", "line")
+    line, key_column = F.col("line"), F.col("file")
+    is_filled, at_start = ~line.isin("", "\r"), F.col("block") == 0
+    like_header = reduce(and_, [F.lower(line).contains(name.lower()) for name in headers], at_start)
+    files = _describe_files(lines, at_start & is_filled, like_header, dialect)
+    intricate = [described.file for described in files if not described.is_plain]
+    to_assemble, summaries = lines.where(key_column.isin(intricate)), []
     patterns = {"open_patterns": dialect.open_patterns()}
-    summarize = partial(records.summarize_splits, **patterns)
-    summaries = sorted(lines.mapInArrow(summarize, records.SUMMARY_SCHEMA).collect())
+    if intricate:
+        summarize = partial(records.summarize_splits, **patterns)
+        summaries = sorted(to_assemble.mapInArrow(summarize, records.SUMMARY_SCHEMA).collect())
+    splits = {key: list(group) for key, group in groupby(summaries, attrgetter("file"))}
 
     positions, layouts, continued = {}, {}, {}
-    for key, group in groupby(summaries, attrgetter("file")):
-        splits = list(group)
+    for key, first_line, _ in files:
         try:
-            continued.update(_continued_splits(splits))
-            found = _bind(splits[0].first_line, headers, dialect)
+            continued.update(_continued_splits(splits.get(key, ())))
+            found = _bind(first_line, headers, dialect)
         except ValueError as error:
             name = text.where(file == key).select("_metadata.file_path").first()[0]
             raise ValueError(f"{name}: {error}") from None
         if layout := positions.setdefault(found, len(positions)):
             layouts[key] = layout
 
-    assemble = partial(records.assemble_records, **patterns, continued=continued, layouts=layouts)
-    rows = lines.mapInArrow(assemble, records.RECORD_SCHEMA)
-    if continued:
-        rows = _join_fragments(rows)
+    plain = lines.where(~key_column.isin(intricate) & is_filled & ~like_header)
+    rows = plain.select(_layout_of_file(layouts), line).toDF("layout", "record")
+    if intricate:
+        assemble = partial(records.assemble_records, continued=continued, layouts=layouts)
+        whole = to_assemble.mapInArrow(partial(assemble, **patterns), records.RECORD_SCHEMA)
+        rows = rows.union((_join_fragments(whole) if continued else whole).select(*rows.columns))
     split = rows.select("layout", dialect.split(F.col("record")).alias("fields"))
     places = [F.lit([found[n] for found in positions] or [0]) for n in range(len(headers))]
     fields = split.select(*[F.get("fields", at[F.col("layout").cast("int")]) for at in places])
@@ -108,6 +123,31 @@ def read_delimited(
     return materialize(texts.select(*starmap(_typed, columns.items())))
 
 
+def _describe_files(
+    lines: DataFrame, may_be_first: Column, like_header: Column, dialect: Dialect
+) -> list[Row]:
+    """``(file, first_line, is_plain)`` for each file.
+
+    In a plain file no record spans lines, and only the first line looks like the header, which can
+    thus be dropped without knowing its place.
+    """
+    first, last_header = F.when(may_be_first, F.col("place")), F.when(like_header, F.col("place"))
+    is_plain = F.min(first).eqNullSafe(F.max(last_header)) & ~F.max("continues")
+    marks = {
+        "place": F.monotonically_increasing_id(),
+        "continues": dialect.may_continue(F.col("line")),
+    }
+    by_file = lines.withColumns(marks).groupBy("file")
+    return sorted(by_file.agg(F.min_by("line", first), is_plain.alias("is_plain")).collect())
+
+
+def _layout_of_file(layouts: Mapping[int, int]) -> Column:
+    chosen = F.lit(0)
+    for layout, files in groupby(sorted(layouts, key=layouts.get), layouts.get):
+        chosen = F.when(F.col("file").isin(*files), layout).otherwise(chosen)
+    return chosen
+
+
 def _typed(name: str, data_type: str) -> Column:
     if data_type == "string":
         return F.col(name)

@@ -78,6 +78,27 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, li
     assert len(read.inputFiles()) > 10
 
 
+def test_only_files_that_need_it_go_through_python(spark, tmp_path, monkeypatch):
+    frames, passes = type(spark.range(0)), []
+    in_python = frames.mapInArrow
+
+    def counted(lines, *arguments):
+        passes.append(lines.count())
+        return in_python(lines, *arguments)
+
+    monkeypatch.setattr(frames, "mapInArrow", counted)
+    (tmp_path / "a.tsv").write_bytes(b'\r\nDisease\tDrug\r\n"A\t""1"\tx\r\n\t\r\n')
+    (tmp_path / "b.tsv").write_text("Drug\tDisease\ny\tB\n")
+    plain = [('A\t"1', "x"), (None, None), ("B", "y")]
+    assert_same_rows(rows_of(read_edge_list(spark, str(tmp_path), "treatments")), plain)
+    assert passes == []
+    (tmp_path / "c.tsv").write_text('Disease\tDrug\n"C\n2"\tz\n')
+    (tmp_path / "d.tsv").write_text("Disease\tDrug\n" * 2)
+    rows = rows_of(read_edge_list(spark, str(tmp_path), "treatments"))
+    assert_same_rows(rows, [*plain, ("C\n2", "z"), ("Disease", "Drug")])
+    assert passes == [5, 5]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.tsv": [f"line {n}\r" if n % 7 else "" for n in range(500)], "short.tsv": ["one"]}
     for name, lines in files.items():
