@@ -49,6 +49,7 @@ class Adjacency:
         if self._cached:
             arcs = arcs.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
         self._arcs = arcs
+        self.partitions = partitions
 
     def __enter__(self) -> Adjacency:
         if self._cached:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rxweave.functions import registers
 from rxweave.functions.codes import has_codes
 from rxweave.functions.times import month_start
-from rxweave.operators.edges import partner_arcs, with_self_loops
-from rxweave.operators.iteration import Adjacency
+from rxweave.operators.edges import partner_arcs, partner_counts, with_self_loops
+from rxweave.operators.iteration import Adjacency, repeat
+from rxweave.operators.ranking import dense_index
 from rxweave.operators.skew import lookup
 from rxweave.workspace import RollingTable, materialize
 
@@ -19,6 +23,11 @@ BALL_SKETCH_BITS = 11
 # The frequent-item summaries of the map tasks are merged in this many groups before the last merge.
 _MERGE_GROUPS = 64
 
+# The balls of this many best-connected vertices are given to every task instead of being shuffled.
+SHARED_HUBS = 4
+
+_MASK_BITS = 63
+
 
 def monthly_summaries(interactions: DataFrame) -> DataFrame:
     """Per month of arrival: the number of reports, and sketches of their drugs and pairs."""
@@ -86,30 +95,100 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     )
 
 
-def distance_profile(edges: DataFrame, max_hops: int = 8) -> DataFrame:
+def distance_profile(
+    edges: DataFrame, max_hops: int = 8, shared_hubs: int = SHARED_HUBS
+) -> DataFrame:
     """``(hops, pairs)``: about how many ordered pairs of vertices lie within each distance.
 
     Every vertex keeps a sketch of its ball, and each hop merges those of its neighbours (Boldi,
     Rosa and Vigna, "HyperANF", 2011). The count for one hop is exact.
+
+    A ball of radius r at distance d from a hub contains the hub's ball of radius r - d. Only the
+    registers that exceed those of the hubs are therefore sent and stored. The estimates are the
+    same for any number of ``shared_hubs``.
     """
-    arcs = materialize(with_self_loops(partner_arcs(edges)))
-    is_own = F.col("src") == F.col("dst")
-    pairs = [arcs.where(~is_own).count()]
-    merged = F.hll_union_agg("ball")
-    # Sketches grow alike and would compress into files that look small enough to broadcast.
-    balls, table = _first_balls(arcs), RollingTable(compression="none")
-    with Adjacency(arcs) as adjacency:
-        while len(pairs) < max_hops:
-            balls = table.advance(
-                adjacency.follow(balls)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(merged.alias("ball"), F.hll_sketch_estimate(merged).alias("size"))
-            )
-            estimate = balls.agg(F.sum(F.col("size") - 1)).first()[0] or 0
-            pairs.append(max(pairs[-1], estimate))
+    arcs = with_self_loops(partner_arcs(edges))
+    if dict(arcs.dtypes)["src"] != "bigint":
+        arcs = arcs.withColumns({end: F.xxhash64(end) for end in arcs.columns})
+    arcs = materialize(arcs)
+    degrees = materialize(partner_counts(arcs))
+    vertices, linked = degrees.agg(F.count("*"), F.sum(F.col("partners") - 1)).first()
+    leading = degrees.orderBy(F.desc("partners"), "id")
+    hubs = [row.id for row in leading.take(min(shared_hubs, _MASK_BITS // max(max_hops, 1)))]
+    nearness = _near_hubs(arcs, degrees.select("id"), hubs, max_hops)
+
+    exact, of_hub = vertices <= registers.REGISTERS, F.col("id").isin(hubs)
+    balls, table = _own_balls(degrees.select("id"), exact), RollingTable()
+    pairs, hub_balls, hub_masks = [linked or 0], {}, dict(nearness.where(of_hub).collect())
+    with Adjacency(materialize(lookup(arcs, nearness.toDF("dst", "near"), "dst"))) as adjacency:
+        for hops in range(1, max_hops + 1):
+            shared = {
+                distance * len(hubs) + place: hub_balls[hub, hops - max(distance, 1)]
+                for distance in range(hops if hub_balls else 0)
+                for place, hub in enumerate(hubs)
+            }
+            seen, others = Observation(), F.sum((F.col("size") - 1).cast("decimal(28, 3)"))
+            grown = _grow_balls(adjacency, balls, hops, shared, exact)
+            grown = grown.observe(seen, F.zeroifnull(others).cast("bigint").alias("pairs"))
+            balls = table.advance(grown.select("id", "ball"))
+            for hub, ball in balls.where(of_hub).collect():
+                hub_balls[hub, hops] = registers.ranks_of(shared, hub_masks[hub], ball)
+            if hops > 1:
+                pairs.append(max(pairs[-1], seen.get["pairs"]))
     return edges.sparkSession.createDataFrame(list(enumerate(pairs, 1)), "hops int, pairs bigint")
 
 
+def _near_hubs(arcs: DataFrame, vertices: DataFrame, hubs: list[int], max_hops: int) -> DataFrame:
+    """``(id, near)``, with bit ``d * len(hubs) + n`` set if hub n is within d < max_hops hops."""
+    near, is_own = F.lit(0).cast("bigint"), F.col("src") == F.col("dst")
+    for place, hub in enumerate(hubs):
+        bits = sum(1 << distance * len(hubs) + place for distance in range(max_hops))
+        near = F.when(F.col("id") == hub, bits).otherwise(near)
+    farther = F.shiftleft("near", len(hubs)).bitwiseAND((1 << len(hubs) * max_hops) - 1)
+    merged = F.bit_or(F.when(is_own, F.col("near")).otherwise(farther))
+    changed = merged != F.max(F.when(is_own, F.col("near")))
+    with Adjacency(arcs) as adjacency:
+
+        def spread(state: DataFrame) -> DataFrame:
+            heard = adjacency.follow(state.hint("merge")).where(is_own | F.col("sends"))
+            return heard.groupBy("dst").agg(merged, changed).toDF(*state.columns)
+
+        start = vertices.withColumns({"near": near, "sends": near != 0})
+        return repeat(start, spread, max_hops - 1, stride=8).drop("sends")
+
+
+def _own_balls(vertices: DataFrame, exact: bool) -> DataFrame:
+    """``(id, ball)`` with the vertex alone; with ``exact``, each has a register to itself."""
+    hashed = F.xxhash64("id")
+    if exact:
+        vertices = dense_index(vertices, ["id"], "register")
+    else:
+        vertices = vertices.withColumn("register", hashed.bitwiseAND(registers.REGISTERS - 1))
+    bits = F.shiftrightunsigned(hashed, registers.REGISTER_BITS)
+    bits = bits.bitwiseOR(1 << registers.MAX_RANK - 1)
+    entry = F.shiftleft("register", registers.RANK_BITS) + F.bit_count(bits.bitwiseXOR(bits - 1))
+    return vertices.select("id", F.unhex(F.lpad(F.hex(entry), 4, "0")).alias("ball"))
+
+
+def _grow_balls(
+    adjacency: Adjacency, balls: DataFrame, hops: int, shared: registers.Shared, exact: bool
+) -> DataFrame:
+    """``(id, near, ball, size)`` for a radius of ``hops``, from the balls of one hop less."""
+    is_own = F.col("src") == F.col("dst")
+    # Sketches grow alike and compress into files that look small enough to broadcast.
+    heard = adjacency.follow(balls.hint("merge")).where(is_own | (F.length("ball") > 0))
+    # After the first hop, the neighbours' balls contain a vertex's own.
+    ball = F.when(is_own & F.lit(hops > 1), F.lit(b"")).otherwise(F.col("ball"))
+    finish = partial(registers.finish, shared=shared, exact=exact)
+    return (
+        heard.select(F.col("dst").alias("id"), "near", ball.alias("ball"))
+        .mapInArrow(partial(registers.combine, shared=shared), registers.SCHEMA)
+        .repartition(adjacency.partitions, "id")
+        .sortWithinPartitions("id")
+        .mapInArrow(finish, f"{registers.SCHEMA}, size double")
+    )
+
+
 def _first_balls(arcs: DataFrame) -> DataFrame:
     ball = F.hll_sketch_agg("src", BALL_SKETCH_BITS)
     return arcs.groupBy(F.col("dst").alias("id")).agg(ball.alias("ball"))

@@ -9,10 +9,15 @@ from uuid import uuid4
 
 @dataclass
 class Work:
-    """The rows that all joins made, the rows written, and the rows that each task read."""
+    """The rows that all joins made, the rows written, and the rows that each task read.
+
+    ``moved_bytes`` were shuffled, spilled or written, and ``broadcast_rows`` went to every task.
+    """
 
     joined: int = 0
     written: int = 0
+    moved_bytes: int = 0
+    broadcast_rows: int = 0
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def largest_share(self, min_rows):
@@ -54,10 +59,17 @@ def _tally(events, name, work):
         nodes.extend(node["children"])
     metrics = [metric for node in nodes if "Join" in node["nodeName"] for metric in node["metrics"]]
     joins = {metric["accumulatorId"] for metric in metrics if "output rows" in metric["name"]}
+    sent = [m for node in nodes if node["nodeName"] == "BroadcastExchange" for m in node["metrics"]]
+    broadcasts = {metric["accumulatorId"] for metric in sent if "output rows" in metric["name"]}
+    executions = {job["Properties"].get("spark.sql.execution.id") for job in jobs}
     for event in events:
+        if "accumUpdates" in event and str(event["executionId"]) in executions:
+            work.broadcast_rows += sum(n for key, n in event["accumUpdates"] if key in broadcasts)
         if "Task Metrics" in event and event["Stage ID"] in stages:
             updates, task = event["Task Info"]["Accumulables"], event["Task Metrics"]
             work.joined += sum(int(update["Update"]) for update in updates if update["ID"] in joins)
             work.written += task["Output Metrics"]["Records Written"]
+            work.moved_bytes += task["Output Metrics"]["Bytes Written"] + task["Disk Bytes Spilled"]
+            work.moved_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             read = task["Shuffle Read Metrics"]["Total Records Read"]
             work.shuffled[event["Stage ID"]].append(read)
