@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
 from rxweave.functions.hashing import uniform
 from rxweave.operators.edges import partner_arcs, with_self_loops
-from rxweave.operators.iteration import MAX_STEPS, Adjacency, repeat
-from rxweave.operators.skew import lookup, lookup_ends
+from rxweave.operators.iteration import MAX_STEPS, Adjacency, Tallies, repeat
+from rxweave.operators.skew import lookup, lookup_ends, min_task_rows
 from rxweave.workspace import RollingTable, materialize
 
 LABEL_STEPS = 10
@@ -19,6 +19,15 @@ LABEL_STEPS = 10
 # A smaller change of modularity can come from the order of floating-point additions alone.
 _ROUNDING = 1e-12
 
+# The communities that so many vertices wish to leave or join are few enough to broadcast.
+_MAX_BROADCAST_WISHES = 250_000
+
+# A vertex whose degree is more than one in this many of a bucket's is split into shards.
+_SHARDS_PER_BUCKET = 4
+
+# Every task knows the volumes of the communities with more than one in this many of all weight.
+_MAX_LARGE_COMMUNITIES = 2000
+
 
 def propagate_labels(edges: DataFrame, steps: int = LABEL_STEPS) -> DataFrame:
     """``(id, community)`` after a fixed number of simultaneous votes.
@@ -88,67 +97,144 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     Vertices that choose each other would swap places for ever, so a move towards a smaller
     community is made only half of the time. Simultaneous moves can still spoil each other. Such a
     sweep is undone; it ends the level, or is tried again with fewer movers if it was the first.
+
+    Every vertex keeps a tally of the ``pull`` of each community, the weight of its arcs from there.
+    Only a vertex that moves sends anything over its arcs.
     """
     own, best = F.col("current"), F.col("best")
-    loops = arcs.where(F.col("src") == F.col("dst")).select("src", "dst", "dst_degree")
-    state = loops.toDF("id", "community", "degree").withColumn("moved", F.lit(False))
-    tables, accepted, share = [RollingTable(), RollingTable()], [], 1.0
-    with Adjacency(arcs) as adjacency:
+    loops = arcs.where(F.col("src") == F.col("dst"))
+    loop_weight = loops.agg(F.sum("weight")).first()[0] or 0
+    tables, wish_table = [RollingTable(), RollingTable()], RollingTable()
+    accepted, share, communities, stirred, movers = [], 1.0, None, None, None
+    adjacency = Adjacency(arcs)
+    shard_weight = total_weight / (_SHARDS_PER_BUCKET * adjacency.partitions)
+    shards = F.ceil(F.col("degree") / max(shard_weight, min_task_rows(arcs.sparkSession)))
+    owner, keys = ["id", "shard"], ["degree", "community"]
+    with adjacency, Tallies(owner, keys, ["pull", "own"], adjacency.partitions) as tallies:
+
+        def move(vertices: DataFrame, leave: str, join: str) -> None:
+            swap = F.create_map(F.lit(-1), f"{leave}.community", F.lit(1), f"{join}.community")
+            tallies.add(_pulls(adjacency, vertices.select("id", F.explode(swap)), shards))
+
+        tallies.add(_pulls(adjacency, loops.select("src", F.lit(1), "dst"), shards))
         for sweep in range(max_sweeps):
-            tried, totals = _assess(adjacency, state, total_weight, tables[len(accepted) % 2])
-            if not accepted or totals["modularity"] > accepted[-1] + _ROUNDING:
-                wishes, finished = tried, not totals["wishing"]
-                accepted.append(totals["modularity"])
-            elif totals["moved"]:
-                share, finished = share / 2, len(accepted) > 1 or totals["moved"] == 1
+            tried, totals = _assess(tallies, communities, stirred, tables[len(accepted) % 2])
+            excess = loop_weight + totals["inside"] - totals["squares"] / total_weight
+            if not accepted or excess / total_weight > accepted[-1] + _ROUNDING:
+                accepted.append(excess / total_weight)
+                offers = _open_offers(tallies, tried, stirred, shards, total_weight)
+                wishes, wishing = _wishes(offers, tried, total_weight, wish_table)
+                communities, stirred, finished = tried, None, not wishing
+                if adjacency.partitions > 1 and wishing <= _MAX_BROADCAST_WISHES:
+                    named = F.explode(F.array(own["community"], best["community"]))
+                    stirred = F.broadcast(wishes.select(named.alias("stirred")).distinct())
+            elif moved := movers.count():
+                move(movers, "best", "current")
+                share, finished = share / 2, len(accepted) > 1 or moved == 1
             if finished:
-                return Partition(wishes.select("id", "current.community"), accepted[-1])
+                members = tallies.read(lambda changes: changes.where("own != 0")).where("own = 1")
+                return Partition(materialize(members.select("id", "community")), accepted[-1])
             chance = F.when(best > own, share).otherwise(share / 2)
             # As text, the seed is no part of the generated code, which every sweep can then reuse.
-            moved = (best != own) & (uniform("id", seed=str(sweep)) < chance)
-            community = F.when(moved, best).otherwise(own)["community"]
-            state = wishes.select("id", community, "degree", moved).toDF(*state.columns)
+            movers = wishes.where(uniform("id", seed=str(sweep)) < chance)
+            move(movers, "current", "best")
     raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
 
 
+def _pulls(adjacency: Adjacency, moves: DataFrame, shards: Column) -> DataFrame:
+    """How the tallies change when each ``(id, sign, community)`` joins (1) or leaves (-1).
+
+    A hub's tallies are split by community into ``shards``.
+    """
+    is_own, sign = F.col("src") == F.col("dst"), F.col("sign")
+    heard = adjacency.follow(moves.toDF("id", "sign", "community"))
+    return heard.withColumnRenamed("dst_degree", "degree").select(
+        F.col("dst").alias("id"),
+        F.pmod(F.hash("community"), shards).alias("shard"),
+        "degree",
+        "community",
+        F.when(is_own, 0).otherwise(sign * F.col("weight")).alias("pull"),
+        F.when(is_own, sign).otherwise(0).alias("own"),
+    )
+
+
 def _assess(
-    adjacency: Adjacency, state: DataFrame, total_weight: float, table: RollingTable
+    tallies: Tallies, before: DataFrame | None, stirred: DataFrame | None, table: RollingTable
 ) -> tuple[DataFrame, dict]:
-    """Store the wishes of a state, and in the same job find its modularity and count its movers."""
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    wishes = _wishes(adjacency.follow(lookup(state, volumes, "community")), total_weight)
-    excess = F.col("inside") - F.col("degree") * (F.col("current.volume") / total_weight)
+    """Store each community's ``volume`` and the pull ``inside`` it, and find their totals.
+
+    If only the ``stirred`` communities can have changed, the others are taken from ``before``.
+    """
+    is_stirred = F.col("community") == F.col("stirred")
+    sums = [F.sum("degree").alias("volume"), F.sum("pull").alias("inside")]
+    if stirred is None:
+        communities = tallies.read().where("own = 1").groupBy("community").agg(*sums)
+    else:
+        read = tallies.read(lambda changes: changes.join(stirred, is_stirred, "left_semi"))
+        communities = read.where("own = 1").groupBy("community").agg(*sums)
+        communities = communities.union(before.join(stirred, is_stirred, "left_anti"))
     totals = Observation()
-    observed = wishes.observe(
+    observed = communities.observe(
         totals,
-        (F.zeroifnull(F.sum(excess)) / total_weight).alias("modularity"),
-        F.count_if(F.col("best") != F.col("current")).alias("wishing"),
-        F.count_if("moved").alias("moved"),
+        F.zeroifnull(F.sum("inside")).alias("inside"),
+        F.zeroifnull(F.sum(F.pow("volume", 2))).alias("squares"),
     )
     return table.advance(observed), totals.get
 
 
-def _wishes(heard: DataFrame, total_weight: float) -> DataFrame:
-    """Each vertex's ``current`` and ``best`` community, both as ``(volume, community)``."""
-    is_own = F.col("src") == F.col("dst")
-    offers = heard.groupBy(F.col("dst").alias("id"), "community").agg(
-        F.sum("weight").alias("weight"),
-        F.sum(F.when(is_own, 0).otherwise(F.col("weight"))).alias("pull"),
-        F.bool_or(is_own).alias("own"),
-        F.bool_or(is_own & F.col("moved")).alias("moved"),
-        F.max("volume").alias("volume"),
-        F.max("dst_degree").alias("degree"),
-    )
+def _open_offers(
+    tallies: Tallies,
+    communities: DataFrame,
+    stirred: DataFrame | None,
+    shards: Column,
+    total_weight: float,
+) -> DataFrame:
+    """The tallies that have to be weighed against volumes to find all vertices that wish to move.
+
+    The volumes of the large communities and a bound on the others put each gain within a range. A
+    community cannot win if its range lies below another's. A vertex that touches no ``stirred``
+    community was content before, and nothing has changed for it.
+    """
+
+    def touched(changes: DataFrame) -> DataFrame:
+        marked = changes.join(stirred, F.col("community") == F.col("stirred"), "left")
+        return marked.where(F.isnotnull("stirred") | (shards > 1))
+
+    small = total_weight / _MAX_LARGE_COMMUNITIES
+    large = F.broadcast(communities.where(F.col("volume") > small).drop("inside"))
+    offers = tallies.read() if stirred is None else tallies.around(touched)
+    offers = offers.withColumn("own", F.col("own") == 1).join(large, "community", "left")
+    own, nearby = F.col("own"), Window.partitionBy("id", "shard")
+    at_most, at_least = _gain(total_weight), _gain(total_weight, unknown_volume=small)
+    rival = F.when(own, F.max(F.when(~own, at_most)).over(nearby)).otherwise(at_most)
+    is_open = (rival >= F.max(at_least).over(nearby)) | own & (shards > 1)
+    return offers.withColumn("open", is_open).where("open").drop("open", "shard", "volume")
+
+
+def _gain(total_weight: float, unknown_volume: float = 0.0) -> Column:
+    """What a vertex gains from being in a community, up to a constant factor."""
     others_volume = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") * total_weight - F.col("degree").cast("double") * others_volume
-    offer = F.struct("volume", "community")
-    return offers.groupBy("id").agg(
-        F.max_by(offer, F.struct(gain, "own", "community")).alias("best"),
-        F.max_by(offer, "own").alias("current"),
-        F.max_by("weight", "own").alias("inside"),
-        F.max("degree").alias("degree"),
-        F.bool_or("moved").alias("moved"),
+    others_volume = F.coalesce(others_volume, F.lit(unknown_volume))
+    return F.col("pull") * total_weight - F.col("degree") * others_volume
+
+
+def _wishes(
+    offers: DataFrame, communities: DataFrame, total_weight: float, table: RollingTable
+) -> tuple[DataFrame, int]:
+    """Store and count the vertices whose ``best`` community is not their ``current`` one.
+
+    Both are given as ``(volume, community)``.
+    """
+    best = F.max(F.struct(_gain(total_weight), "own", "community", "volume"))
+    # A broadcast would collect all volumes again in every sweep.
+    weighed = lookup(offers, communities.drop("inside").hint("merge"), "community")
+    choices = weighed.groupBy("id").agg(
+        F.struct(*[best[name].alias(name) for name in ("volume", "community")]).alias("best"),
+        F.max(F.when(F.col("own"), F.struct("volume", "community"))).alias("current"),
     )
+    seen = Observation()
+    wishes = choices.where("best != current").observe(seen, F.count("*").alias("rows"))
+    return table.advance(wishes), seen.get["rows"]
 
 
 def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxweave.errors import NotConvergedError
 from rxweave.operators.edges import self_loops
 from rxweave.operators.skew import Salting, Workload, lookup, shuffle_partitions
-from rxweave.workspace import GrowingTable, RollingTable, materialize
+from rxweave.workspace import BucketedTable, GrowingTable, RollingTable, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +22,9 @@ MIN_CACHED_ARCS = 500_000
 # A ledger with more parts than this merges the small ones.
 _MAX_LEDGER_PARTS = 8
 
+# Tallies are rewritten after this many additions at the latest, as each adds a file per bucket.
+_MAX_TALLY_PARTS = 12
+
 # So many changed tallies cause at most twice as many rows of changes, few enough to broadcast.
 _MAX_BROADCAST_NEWS = 100_000
 
@@ -111,6 +114,67 @@ class Ledger:
         return self._combine(rows) if len(self._sizes) > 1 else rows
 
 
+class Tallies:
+    """Sums of ``counts`` by ``owner`` and ``keys`` for the length of a loop, bucketed by owner.
+
+    A change is shuffled once, into its bucket. Reading the sums, and grouping them by owner,
+    shuffles nothing. Sums that are all zero are left out.
+    """
+
+    def __init__(
+        self, owner: list[str], keys: Sequence[str], counts: Sequence[str], buckets: int
+    ) -> None:
+        self._owner = owner
+        self._keys = [*owner, *keys]
+        self._counts = counts
+        self._buckets = buckets
+        self._tables: list[BucketedTable] = []
+        self._sizes: list[int] = []
+        self._additions = 0
+
+    def __enter__(self) -> Tallies:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for table in self._tables:
+            table.drop()
+
+    def add(self, changes: DataFrame) -> int:
+        """Store changes and return the number of sums that differ. This ends all earlier reads."""
+        self._additions += 1
+        placed = changes.repartition(self._buckets, *self._owner)
+        news = self._add_up(placed.withColumn("_addition", F.lit(self._additions)))
+        table = self._tables[0] if self._tables else self._new_table(news)
+        count = table.append(news)
+        self._sizes.append(count)
+        if len(self._sizes) > _MAX_TALLY_PARTS or sum(self._sizes[1:]) > self._sizes[0]:
+            self._sizes = [self._new_table(news).append(self._add_up(table.read()))]
+            self._tables.pop(0).drop()
+        return count
+
+    def read(self, pick: Step = lambda changes: changes) -> DataFrame:
+        """The sums of all changes, or of those that ``pick`` keeps."""
+        return self._add_up(pick(self._tables[0].read())).drop("_addition")
+
+    def around(self, pick: Step) -> DataFrame:
+        """All sums of the owners of the changes that ``pick`` keeps."""
+        wanted = pick(self._tables[0].read()).select(*self._owner).hint("shuffle_hash")
+        return self.read(lambda changes: changes.join(wanted, self._owner, "left_semi"))
+
+    def around_latest(self) -> DataFrame:
+        """All sums of the owners for which the latest addition left a changed sum."""
+        return self.around(lambda changes: changes.where(F.col("_addition") == self._additions))
+
+    def _new_table(self, like: DataFrame) -> BucketedTable:
+        self._tables.append(BucketedTable(like, self._owner, self._buckets))
+        return self._tables[-1]
+
+    def _add_up(self, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self._counts]
+        summed = changes.groupBy(*self._keys).agg(*sums, F.max("_addition").alias("_addition"))
+        return summed.where(" OR ".join(f"{name} != 0" for name in self._counts))
+
+
 def settle(
     arcs: DataFrame,
     start: DataFrame,

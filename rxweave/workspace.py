@@ -7,7 +7,7 @@ optimizer sees their true size instead of an estimate that compounds with every
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -135,3 +135,37 @@ class GrowingTable:
         for path in replaced:
             filesystem.remove(rows.sparkSession, path)
         return count
+
+
+class BucketedTable:
+    """Storage for rows that are grouped or joined by the same keys many times, without a shuffle.
+
+    Spark keeps the layout in the session's catalog, so the table has an entry there until dropped.
+    """
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], buckets: int) -> None:
+        self._spark = like.sparkSession
+        self._name = f"rxweave_{uuid.uuid4().hex}"
+        self._path = filesystem.qualify(self._spark, scratch_path(self._spark, "buckets"))
+        filesystem.make_folder(self._spark, self._path)
+        location = self._path.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {self._name} ({', '.join(map(' '.join, like.dtypes))}) USING parquet "
+            f"OPTIONS (compression 'zstd', '{filesystem.MARK_SUCCESS_OPTION}' 'false') "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+
+    def append(self, rows: DataFrame) -> int:
+        """Store and count ``rows``, which should be partitioned like the buckets."""
+        seen = Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.insertInto(self._name)
+        return seen.get["rows"]
+
+    def read(self) -> DataFrame:
+        """All rows, in one partition per bucket."""
+        return self._spark.table(self._name)
+
+    def drop(self) -> None:
+        """Remove the catalog entry and the files."""
+        self._spark.sql(f"DROP TABLE {self._name}")
+        filesystem.remove(self._spark, self._path)
