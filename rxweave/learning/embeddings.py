@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.functions.hashing import uniform
-from rxweave.functions.vectors import dot, euclidean_length
-from rxweave.operators.edges import with_self_loops
+from rxweave.functions.vectors import dot, euclidean_length, pack, unpack
+from rxweave.operators.edges import partner_counts, self_loops
 from rxweave.operators.iteration import Adjacency, repeat
-from rxweave.operators.skew import lookup_ends, with_group_size
+from rxweave.operators.skew import Salting, Workload, lookup_ends, partitions_for
 from rxweave.workspace import materialize
 
 DIMENSIONS = 32
@@ -19,38 +22,71 @@ SMOOTHING_STEPS = 5
 def embed(
     arcs: DataFrame, dimensions: int = DIMENSIONS, steps: int = SMOOTHING_STEPS, seed: int = 0
 ) -> DataFrame:
-    """``(id, embedding)``: a unit vector for every vertex of the symmetric, distinct ``arcs``.
+    """``(id, partners, embedding, packed)``: a unit vector per vertex of symmetric, distinct arcs.
 
     Each vertex starts with a random vector and repeatedly takes the weighted sum of its own and
     its neighbours'. That is a random projection of where short walks from it end (Chen et al.,
     "Fast and accurate network embeddings via very sparse random projection", 2019). A sender
     counts for less the more partners it has, or a hub would make all vectors alike.
+
+    The random vectors follow from the ids, so their receivers draw them. Later vectors are sent and
+    stored with 16 bits per component, and are added up in double precision. Pass materialized arcs.
     """
+    if steps < 1:
+        raise ValueError("An embedding takes at least one step")
     names = [f"x{axis}" for axis in range(dimensions)]
-    sized = with_group_size(with_self_loops(arcs), "src", "degree")
-    weighted = materialize(sized.select("src", "dst", F.pow("degree", -0.5).alias("weight")))
-    sums = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in names]
-    length = euclidean_length(names)
-    scaled = [(F.col(name) / F.col("length")).alias(name) for name in names]
-    noise = [
-        (uniform("src", seed=seed * dimensions + axis) - 0.5).alias(name)
-        for axis, name in enumerate(names)
-    ]
-    with Adjacency(weighted) as adjacency:
+    vertices = materialize(partner_counts(arcs))
+    hubs = Salting.of("id", Workload.measure(vertices, F.col("partners")))
+    # A task holds a partial and a final sum for each of its vertices, however many arcs they have.
+    partitions = partitions_for(arcs.sparkSession, 2 * vertices.count())
+    noise = [uniform("src", seed=seed * dimensions + axis) - 0.5 for axis in range(dimensions)]
+    stored, words = unpack(dimensions), pack(names, F.col("scale"))
+    length, weight = euclidean_length(names), F.pow(F.col("partners") + 1, -0.5)
+
+    def sums(vector: list[Column], factor: Column, partners: Column) -> list[Column]:
+        weighted = [F.sum(x * factor).alias(name) for name, x in zip(names, vector, strict=True)]
+        return [F.sum(partners).alias("partners"), *weighted]
+
+    def add_up(rows: DataFrame, keys: Sequence[str], totals: list[Column], tasks: int) -> DataFrame:
+        # Shuffling first keeps the rows packed; few of those in one task have the same receiver.
+        summed = rows.repartition(tasks, *keys).groupBy(*keys).agg(*totals)
+        scaled = summed.withColumn("length", length).withColumn("scale", 1 / F.col("length"))
+        return scaled.select(*keys, "partners", "length", *words)
+
+    first, later = (sums(vector, weight, F.col("is_partner")) for vector in (noise, stored))
+    of_shards = sums(stored, F.col("length"), F.col("partners"))
+    with Adjacency(arcs.union(self_loops(vertices))) as adjacency:
+        merge_shards = partial(add_up, totals=of_shards, tasks=adjacency.partitions)
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            summed = adjacency.follow(vectors).groupBy(F.col("dst").alias("id")).agg(*sums)
-            return summed.withColumn("length", length).select("id", *scaled)
+            at_start, keys = vectors is vertices, ["id"]
+            gather = merge_shards if hubs.shards and not at_start else None
+            heard = adjacency.follow(vectors, gather)
+            heard = heard.withColumn("is_partner", (F.col("src") != F.col("dst")).cast("int"))
+            heard = heard.withColumnRenamed("dst", "id")
+            if hubs.shards:
+                heard, keys = heard.withColumn("shard", hubs.shard_by("src")), ["id", "shard"]
+            return add_up(heard, keys, first if at_start else later, partitions).drop("shard")
 
-        vertices = weighted.where(F.col("src") == F.col("dst"))
-        vectors = repeat(vertices.select(F.col("src").alias("id"), *noise), smooth, steps)
-    return vectors.select("id", F.array(*names).alias("embedding"))
+        vectors = repeat(vertices, smooth, steps)
+    if hubs.shards:
+        of_hub = F.col("id").isin(list(hubs.shards))
+        vectors = vectors.where(~of_hub).union(merge_shards(vectors.where(of_hub), ["id"]))
+        vectors = materialize(vectors)
+    packed = F.struct(*vectors.drop("id", "partners").columns).alias("packed")
+    embedding = F.array(*[F.col(name) / F.col("length") for name in names]).alias("embedding")
+    measured = vectors.withColumns(dict(zip(names, stored))).withColumn("length", length)
+    return measured.select("id", "partners", embedding, packed)
 
 
 def with_closeness(
     pairs: DataFrame, embeddings: DataFrame, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Add ``closeness``, the dot product of the vectors of ``src`` and ``dst``, or else null."""
-    described = lookup_ends(pairs, embeddings.select("id", "embedding"), "left")
-    closeness = dot("src_embedding", "dst_embedding", dimensions)
-    return described.select(*pairs.columns, closeness.alias("closeness"))
+    """Add ``src_partners``, ``dst_partners`` and ``closeness`` from a result of :func:`embed`.
+
+    The closeness is the dot product of the two vectors, or null if either is missing.
+    """
+    described = lookup_ends(pairs, embeddings.select("id", "partners", "packed.*"), "left")
+    product = dot(unpack(dimensions, "src_"), unpack(dimensions, "dst_"))
+    closeness = (product / (F.col("src_length") * F.col("dst_length"))).alias("closeness")
+    return described.select(*pairs.columns, "src_partners", "dst_partners", closeness)

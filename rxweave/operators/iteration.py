@@ -13,6 +13,7 @@ from rxweave.operators.skew import Salting, Workload, lookup, shuffle_partitions
 from rxweave.workspace import BucketedTable, GrowingTable, RollingTable, materialize
 
 Step = Callable[[DataFrame], DataFrame]
+Gather = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 MAX_STEPS = 10_000
 
@@ -63,11 +64,16 @@ class Adjacency:
         if self._cached:
             self._arcs.unpersist()
 
-    def follow(self, state: DataFrame) -> DataFrame:
-        """Every arc beside the ``state`` rows whose ``id`` is the arc's source."""
+    def follow(self, state: DataFrame, gather: Gather | None = None) -> DataFrame:
+        """Every arc beside the ``state`` rows whose ``id`` is the arc's source.
+
+        ``gather`` can first merge a source's rows by the keys of the join, and share its shuffle.
+        """
         senders = state.withColumnRenamed("id", "src")
         if self._hubs.shards:
             senders = self._hubs.replicate(senders, "_shard")
+        if gather:
+            senders = gather(senders, self._keys)
         return self._arcs.join(senders, self._keys).drop("_shard")
 
 

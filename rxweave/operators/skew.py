@@ -168,6 +168,10 @@ class Salting:
         placed = in_order.withColumn("_place", F.monotonically_increasing_id())
         return placed.withColumn(name, shard).drop("_place")
 
+    def shard_by(self, column: str) -> Column:
+        """A shard of each row's key, the same for all rows that also agree in ``column``."""
+        return F.pmod(F.hash(column), self._shard_count())
+
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row to every shard of its key."""
         return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))

@@ -14,7 +14,7 @@ from rxweave.learning.link_prediction import predict_pairs
 from rxweave.learning.metrics import area_under_roc
 from rxweave.learning.recommendation import recommend
 from rxweave.operators.build import treatment_pairs
-from rxweave.operators.edges import partner_arcs, partner_counts
+from rxweave.operators.edges import partner_arcs
 from rxweave.sources import filesystem
 from rxweave.sources.tables import Tables
 from rxweave.workspace import materialize, output_folder
@@ -50,7 +50,7 @@ def drug_embeddings(
     report = f"{output_folder(spark, output_dir)}/metrics.json"
     filesystem.write_small_text(spark, report, json.dumps({"area_under_roc": area}))
     logger.info("Area under the ROC curve on the assays: %s (written to %s)", area, report)
-    return partner_counts(arcs).join(embeddings, "id").withColumnRenamed("id", "drug")
+    return embeddings.drop("packed").withColumnRenamed("id", "drug")
 
 
 def disease_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
