@@ -29,10 +29,11 @@ def core_numbers(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("value")))
     cores = settle(
         arcs,
-        partner_counts(arcs).toDF("id", "value"),
+        materialize(partner_counts(arcs).toDF("id", "value")),
         F.max(F.least("value", "at_least")),
         prepare=lambda tallies: tallies.withColumn("at_least", at_least),
         max_steps=max_steps,
+        falling=True,
     )
     members = with_group(degrees, chains, "chain")
     found = lookup(members, cores.toDF("chain", "core"), "chain", "left")

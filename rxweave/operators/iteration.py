@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxweave.errors import NotConvergedError
@@ -26,7 +26,7 @@ _MAX_LEDGER_PARTS = 8
 # Tallies are rewritten after this many additions at the latest, as each adds a file per bucket.
 _MAX_TALLY_PARTS = 12
 
-# So many changed tallies cause at most twice as many rows of changes, few enough to broadcast.
+# So many changed tallies cause at most as many rows of changes, few enough to broadcast.
 _MAX_BROADCAST_NEWS = 100_000
 
 
@@ -187,34 +187,39 @@ def settle(
     decide: Column,
     prepare: Step = lambda tallies: tallies,
     max_steps: int = MAX_STEPS,
+    falling: bool = False,
 ) -> DataFrame:
     """The ``(id, value)`` rows of ``start``, revised until every value agrees with its neighbours'.
 
     A vertex keeps a tally ``(id, value, neighbours)`` of the values at the sources of its arcs, and
     the aggregate ``decide`` makes its next value from those rows, after ``prepare``. Only a vertex
     that changes sends anything, and only its receivers decide again. No arc is otherwise revisited.
-    """
-
-    def add_up(tallies: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("neighbours", "own")]
-        return tallies.groupBy("id", "value").agg(*sums).where("neighbours != 0 OR own != 0")
 
-    is_own, sign = F.col("src") == F.col("dst"), F.col("sign")
-    ledger, changes = Ledger(add_up), start.withColumn("sign", F.lit(1))
-    with Adjacency(materialize(arcs.select("src", "dst").union(self_loops(start)))) as adjacency:
+    With ``falling``, no value rises, and to ``decide`` all values from a vertex's own start upwards
+    are alike. A vertex is then not told of changes among those, such as nearly all of a hub's.
+    """
+    arcs = arcs.select("src", "dst").union(self_loops(start))
+    is_own, sign, new, old = F.col("src") == F.col("dst"), F.col("sign"), F.col("new"), F.col("old")
+    if falling:
+        arcs, ceiling = lookup(arcs, start.toDF("dst", "ceiling"), "dst"), F.col("ceiling")
+        new, old = (F.when(value > ceiling, ceiling).otherwise(value) for value in (new, old))
+    swap = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("sign", "value")
+    changes = start.select("id", F.col("value").alias("new"), F.lit(None).alias("old"))
+    adjacency = Adjacency(materialize(arcs))
+    tallies = Tallies(["id"], ["value"], ["neighbours", "own"], adjacency.partitions)
+    with adjacency, tallies:
         for _ in range(max_steps + 1):
-            heard = adjacency.follow(changes).select(
-                F.col("dst").alias("id"),
-                "value",
-                F.when(is_own, 0).otherwise(sign).alias("neighbours"),
-                F.when(is_own, sign).otherwise(0).alias("own"),
+            heard = adjacency.follow(changes).where(~new.eqNullSafe(old)).select("src", "dst", swap)
+            news = heard.dropna(subset="value").groupBy(F.col("dst").alias("id"), "value")
+            news = news.agg(
+                F.sum(F.when(is_own, 0).otherwise(sign)).alias("neighbours"),
+                F.sum(F.when(is_own, sign).otherwise(0)).alias("own"),
             )
-            news, count = ledger.add(add_up(heard))
+            count = tallies.add(news)
             if not count:
-                return ledger.read().where(F.col("own") == 1).select("id", "value")
-            decided = prepare(ledger.read(news.select("id"))).groupBy("id")
+                return materialize(tallies.read().where(F.col("own") == 1).select("id", "value"))
+            decided = prepare(tallies.around_latest()).groupBy("id")
             decided = decided.agg(decide.alias("new"), F.max_by("value", "own").alias("old"))
-            swap = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old"))
-            changes = decided.where("new != old").select("id", swap.alias("sign", "value"))
+            changes = decided.where("new != old")
             changes = F.broadcast(changes) if count <= _MAX_BROADCAST_NEWS else changes
     raise NotConvergedError(f"The state was still changing after {max_steps} steps")
