@@ -8,6 +8,7 @@ in the same way.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,23 @@ from pyspark.sql import functions as F
 from rxweave.concurrency import run_together
 from rxweave.functions.hashing import set_signature
 from rxweave.operators.ranking import rank_within, top_k
-from rxweave.operators.skew import count_up, fan_out_join, hub_size, lookup, with_group_size
+from rxweave.operators.skew import (
+    Salting,
+    Workload,
+    count_up,
+    fan_out_join,
+    hub_size,
+    lookup,
+    with_group_size,
+)
 from rxweave.workspace import materialize
 
 # How much further the ends of the hubs are read whenever a top is still uncertain.
 _DEEPENING = 4
 
+# So many walks can be added up and ranked in a task's memory.
+_MAX_TASK_WALKS = 2_000_000
+
 
 def top_walk_ends(
     steps: tuple[DataFrame, DataFrame, DataFrame], excluded: DataFrame, k: int
@@ -35,15 +47,14 @@ def top_walk_ends(
     inbound, outbound = _fold_middle(*steps)
     into_hubs = materialize(_steps_into_hubs(inbound, outbound))
     if into_hubs.isEmpty():
-        weights = _chain(inbound, outbound)
-    else:
-        elsewhere = materialize(inbound.join(into_hubs, ["src", "dst"], "left_anti"))
-        hubs = into_hubs.select(F.col("dst").alias("src")).distinct()
-        hub_ends = rank_within(
-            lookup(outbound, hubs, "src", "left_semi"), "src", [F.desc("weight"), "dst"], "rank"
-        ).select(F.col("src").alias("hub"), "dst", F.col("weight").alias("from_hub"), _place())
-        legs = into_hubs.toDF("src", "hub", "into_hub", "width")
-        weights = _add_hub_walks(_chain(elsewhere, outbound), legs, hub_ends, excluded, k)
+        return _top_of_all_walks(inbound, outbound, excluded, k)
+    elsewhere = materialize(inbound.join(into_hubs, ["src", "dst"], "left_anti"))
+    hubs = into_hubs.select(F.col("dst").alias("src")).distinct()
+    hub_ends = rank_within(
+        lookup(outbound, hubs, "src", "left_semi"), "src", [F.desc("weight"), "dst"], "rank"
+    ).select(F.col("src").alias("hub"), "dst", F.col("weight").alias("from_hub"), _place())
+    legs = into_hubs.toDF("src", "hub", "into_hub", "width")
+    weights = _add_hub_walks(_chain(elsewhere, outbound), legs, hub_ends, excluded, k)
     allowed = weights.join(excluded, ["src", "dst"], "left_anti")
     return top_k(allowed, "src", [F.desc("weight"), "dst"], k)
 
@@ -53,10 +64,41 @@ def unit_steps(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return pairs.select(src, dst, F.lit(1).cast("bigint")).toDF("src", "dst", "weight")
 
 
+def _walks(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``(src, dst, weight)`` for each way of taking one step after the other."""
+    joined = fan_out_join(first.toDF("src", "via", "w1"), second.toDF("via", "dst", "w2"), "via")
+    return joined.select("src", "dst", (F.col("w1") * F.col("w2")).alias("weight"))
+
+
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     """The summed weights of taking one step after the other."""
-    joined = fan_out_join(first.toDF("src", "via", "w1"), second.toDF("via", "dst", "w2"), "via")
-    return joined.groupBy("src", "dst").agg(F.sum(F.col("w1") * F.col("w2")).alias("weight"))
+    return _walks(first, second).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _top_of_all_walks(
+    inbound: DataFrame, outbound: DataFrame, excluded: DataFrame, k: int
+) -> DataFrame:
+    """Add up, exclude and rank the ends after a single shuffle of the walks, by their start.
+
+    A start with more than its share of the walks is split by end, and the shards' tops are merged.
+    """
+    sized = lookup(inbound, outbound.groupBy("src").count().toDF("dst", "ways_out"), "dst")
+    starts = sized.dropna(subset="src").groupBy("src").agg(F.sum("ways_out").alias("walks"))
+    load, order = Workload.measure(starts, F.col("walks")), [F.desc("weight"), "dst"]
+    bans = excluded.select("src", "dst").dropna().withColumn("weight", F.lit(None))
+    walks, group = _walks(inbound, outbound).union(bans), ["src"]
+    if load.pieces:
+        walks = walks.withColumn("shard", Salting.of("src", load).shard_by("dst"))
+        group.append("shard")
+    allowed = (
+        walks.repartition(max(load.partitions, math.ceil(load.total / _MAX_TASK_WALKS)), *group)
+        .groupBy(*group, "dst")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("banned"))
+        .where(~F.col("banned"))
+    )
+    if load.pieces:
+        allowed = top_k(allowed, group, order, k)
+    return top_k(allowed.select("src", "dst", "weight"), "src", order, k)
 
 
 def _fold_middle(first: DataFrame, middle: DataFrame, last: DataFrame) -> list[DataFrame]:
