@@ -23,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.batch_session = spark
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that works on each row alone."""
@@ -64,4 +65,5 @@ class StreamJob(ABC):
             # the job's own session, in which adaptive execution stays on.
             path = scratch_path(self.spark, "batch")
             batch.write.parquet(path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path), f"{query_id}.{batch_id}")
+            stored = self.batch_session.read.schema(batch.schema).parquet(path)
+            self.apply(stored, f"{query_id}.{batch_id}")

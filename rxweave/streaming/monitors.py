@@ -14,8 +14,12 @@ from rxweave.operators.feed import feed_edges
 from rxweave.operators.formulary import Formulary
 from rxweave.operators.scoring import count_scoring_edges, scoring_sources, with_score
 from rxweave.operators.skew import lookup, with_group_size
+from rxweave.session import with_broadcast_limit
 from rxweave.streaming.job import StreamJob
-from rxweave.workspace import materialize
+from rxweave.workspace import materialize, materialize_for
+
+# A batch of alerts takes dozens of joins, and every table that they broadcast is collected first.
+_MAX_ALERT_BROADCAST_BYTES = 256 * 1024
 
 
 class LiveScores(StreamJob):
@@ -83,9 +87,10 @@ class CaseAlerts(StreamJob):
         self, spark: SparkSession, folder: str, cases: DataFrame, formulary: Formulary
     ) -> None:
         super().__init__(spark, folder)
-        self._interactions = materialize(formulary.interactions)
-        self._treatments = formulary.treatments
-        self._cases = cases
+        self.batch_session = with_broadcast_limit(spark, _MAX_ALERT_BROADCAST_BYTES)
+        self._interactions = materialize_for(self.batch_session, formulary.interactions)
+        self._treatments = materialize_for(self.batch_session, formulary.treatments)
+        self._cases = materialize_for(self.batch_session, cases)
         self.alerts = self.table(
             "alerts",
             "case_id bigint, drug_a bigint, drug_b bigint, first_sent_at timestamp_ntz",

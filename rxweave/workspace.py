@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **_WRITE_OPTIONS)
 
 
+def materialize_for(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` for further work under the settings of another session."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return session.read.schema(rows.schema).parquet(path)
+
+
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
