@@ -18,6 +18,9 @@ from rxweave.workspace import GrowingTable, materialize
 
 HOPS_PER_WRITE = 6
 
+# A level of at most so many rows is broadcast, to drop the shares sent elsewhere before a shuffle.
+_MAX_BROADCAST_LEVEL = 100_000
+
 
 def nearest_origin(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS) -> DataFrame:
     """``(id, origin, hops)`` for every vertex reached: the lowest of its nearest ``origins``."""
@@ -47,15 +50,17 @@ def betweenness(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_STEPS)
     start = origins.select("id", F.col("id").alias("origin"), F.lit(1.0).alias("paths"))
     with Adjacency(arcs, also_on=["sends"]) as adjacency:
         reached = _search(adjacency, start, ["origin"], F.sum("paths"), max_hops)
-        depth = reached.read().agg(F.max("hops")).first()[0] or 0
+        sizes = dict(reached.read().groupBy("hops").count().collect())
+        depth = max(sizes, default=0)
         farther, _ = shares.append(reached.read(0, 1).withColumn("share", F.lit(0.0)).limit(0))
         for last in reversed(range(HOPS_PER_WRITE, depth + HOPS_PER_WRITE, HOPS_PER_WRITE)):
             part = last // HOPS_PER_WRITE
-            state = reached.read(part, part + 1).withColumn("share", F.lit(0.0))
-            state = state.union(farther.where(hops == last + 1))
-            for level in range(min(last, depth - 1), last - HOPS_PER_WRITE, -1):
-                state = _collect_shares(adjacency, state, level)
-            farther, _ = shares.append(state.where(hops <= last))
+            levels, state = reached.read(part, part + 1), farther.where(hops == last + 1)
+            for level in range(min(last, depth), last - HOPS_PER_WRITE, -1):
+                few = sizes[level] <= min(_MAX_BROADCAST_LEVEL, sizes.get(level + 1, 0) / 4)
+                state = _collect_shares(adjacency, state, levels.where(hops == level), level, few)
+                state = state.where(hops <= last)
+            farther, _ = shares.append(state)
     everyone = arcs.where(~F.col("sends")).select("src", F.lit(0.0))
     totals = shares.read().select("id", "share").union(everyone).groupBy("id")
     return totals.agg(F.sum("share").alias("betweenness"))
@@ -81,7 +86,8 @@ def _search(
     for done in range(0, max_hops + 1, HOPS_PER_WRITE):
         last = min(done + HOPS_PER_WRITE, max_hops + 1)
         state = recent.where(hops >= done - 1).withColumn("sends", hops == done)
-        for _ in range(done, last):
+        for level in range(done, last):
+            state = state.where(hops >= min(level - 1, done + 1))
             heard = adjacency.follow(state).groupBy(F.col("dst").alias("id"), *searches)
             state = heard.agg(
                 F.coalesce(_own(value), arrival).alias(value),
@@ -95,15 +101,30 @@ def _search(
     raise NotConvergedError(f"Some vertices lie more than {max_hops} hops away")
 
 
-def _collect_shares(adjacency: Adjacency, state: DataFrame, level: int) -> DataFrame:
-    """Give the vertices of one level their shares from the level beyond."""
-    owed = F.when(F.col("src") != F.col("dst"), (1 + F.col("share")) / F.col("paths"))
-    settled = _own("paths") * F.zeroifnull(F.sum(owed))
-    share = F.when(_own("hops") == level, settled).otherwise(_own("share"))
+def _collect_shares(
+    adjacency: Adjacency, state: DataFrame, receivers: DataFrame, level: int, few: bool
+) -> DataFrame:
+    """Add the ``receivers`` of one level to the state, with their shares from the level beyond.
+
+    Of the farther vertices, only those with a share stay.
+    """
+    is_own, keys = F.col("src") == F.col("dst"), ["id", "origin"]
+    sent = adjacency.follow(state.withColumn("sends", F.col("hops") == level + 1))
+    heard = sent.where(~is_own | (F.col("share") > 0)).select(
+        F.col("dst").alias("id"),
+        "origin",
+        F.when(is_own, F.col("hops")).alias("hops"),
+        F.when(is_own, F.col("share")).otherwise(F.expr("(1 + share) / paths")).alias("share"),
+    )
+    if few:
+        heard = heard.join(F.broadcast(receivers.select(*keys, "paths")), keys, "left")
+        heard = heard.where(F.isnotnull("hops") | F.isnotnull("paths")).drop("paths")
+    carried = F.max(F.when(F.isnotnull("hops"), F.col("share")))
+    share = F.coalesce(carried, F.max("paths") * F.zeroifnull(F.sum("share")))
     return (
-        adjacency.follow(state.withColumn("sends", F.col("hops") == level + 1))
-        .groupBy(F.col("dst").alias("id"), "origin")
-        .agg(_own("paths").alias("paths"), _own("hops").alias("hops"), share.alias("share"))
+        heard.unionByName(receivers, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("paths").alias("paths"), F.max("hops").alias("hops"), share.alias("share"))
         .where(F.isnotnull("hops"))
     )
 
