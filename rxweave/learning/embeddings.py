@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxweave.functions.hashing import uniform
 from rxweave.functions.vectors import dot, euclidean_length, pack, unpack
-from rxweave.operators.edges import partner_counts, self_loops
-from rxweave.operators.iteration import Adjacency, repeat
-from rxweave.operators.skew import Salting, Workload, lookup_ends, partitions_for
-from rxweave.workspace import materialize
+from rxweave.operators.neighbourhoods import gather_from_partners
+from rxweave.operators.skew import lookup_ends
 
 DIMENSIONS = 32
 SMOOTHING_STEPS = 5
@@ -35,45 +32,19 @@ def embed(
     if steps < 1:
         raise ValueError("An embedding takes at least one step")
     names = [f"x{axis}" for axis in range(dimensions)]
-    vertices = materialize(partner_counts(arcs))
-    hubs = Salting.of("id", Workload.measure(vertices, F.col("partners")))
-    # A task holds a partial and a final sum for each of its vertices, however many arcs they have.
-    partitions = partitions_for(arcs.sparkSession, 2 * vertices.count())
     noise = [uniform("src", seed=seed * dimensions + axis) - 0.5 for axis in range(dimensions)]
     stored, words = unpack(dimensions), pack(names, F.col("scale"))
     length, weight = euclidean_length(names), F.pow(F.col("partners") + 1, -0.5)
+    partners = F.count_if(F.col("src") != F.col("id")).alias("partners")
 
-    def sums(vector: list[Column], factor: Column, partners: Column) -> list[Column]:
-        weighted = [F.sum(x * factor).alias(name) for name, x in zip(names, vector, strict=True)]
-        return [F.sum(partners).alias("partners"), *weighted]
+    def smooth(vector: list[Column], heard: GroupedData) -> DataFrame:
+        sums = [F.sum(x * weight).alias(name) for name, x in zip(names, vector, strict=True)]
+        scaled = heard.agg(partners, *sums).withColumn("scale", 1 / length)
+        return scaled.select("*", *words).drop("scale", *names)
 
-    def add_up(rows: DataFrame, keys: Sequence[str], totals: list[Column], tasks: int) -> DataFrame:
-        # Shuffling first keeps the rows packed; few of those in one task have the same receiver.
-        summed = rows.repartition(tasks, *keys).groupBy(*keys).agg(*totals)
-        scaled = summed.withColumn("length", length).withColumn("scale", 1 / F.col("length"))
-        return scaled.select(*keys, "partners", "length", *words)
-
-    first, later = (sums(vector, weight, F.col("is_partner")) for vector in (noise, stored))
-    of_shards = sums(stored, F.col("length"), F.col("partners"))
-    with Adjacency(arcs.union(self_loops(vertices))) as adjacency:
-        merge_shards = partial(add_up, totals=of_shards, tasks=adjacency.partitions)
-
-        def smooth(vectors: DataFrame) -> DataFrame:
-            at_start, keys = vectors is vertices, ["id"]
-            gather = merge_shards if hubs.shards and not at_start else None
-            heard = adjacency.follow(vectors, gather)
-            heard = heard.withColumn("is_partner", (F.col("src") != F.col("dst")).cast("int"))
-            heard = heard.withColumnRenamed("dst", "id")
-            if hubs.shards:
-                heard, keys = heard.withColumn("shard", hubs.shard_by("src")), ["id", "shard"]
-            return add_up(heard, keys, first if at_start else later, partitions).drop("shard")
-
-        vectors = repeat(vertices, smooth, steps)
-    if hubs.shards:
-        of_hub = F.col("id").isin(list(hubs.shards))
-        vectors = vectors.where(~of_hub).union(merge_shards(vectors.where(of_hub), ["id"]))
-        vectors = materialize(vectors)
-    packed = F.struct(*vectors.drop("id", "partners").columns).alias("packed")
+    sources = [noise] + [stored] * (steps - 1)
+    vectors = gather_from_partners(arcs, [partial(smooth, vector) for vector in sources])
+    packed = F.struct("length", *vectors.drop("id", "partners").columns).alias("packed")
     embedding = F.array(*[F.col(name) / F.col("length") for name in names]).alias("embedding")
     measured = vectors.withColumns(dict(zip(names, stored))).withColumn("length", length)
     return measured.select("id", "partners", embedding, packed)

@@ -39,17 +39,21 @@ def adopt_settings(spark: SparkSession, settings: Mapping[str, str] = SKEW_SETTI
             spark.conf.set(name, value)
 
 
-def with_broadcast_limit(spark: SparkSession, max_bytes: int) -> SparkSession:
-    """A session with the same settings that broadcasts no larger table of its own accord."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that differs from the given one in these settings alone."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
         session.conf.set(name, value)
-    limit = min(max_bytes, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", limit)
     return session
 
 
+def with_broadcast_limit(spark: SparkSession, max_bytes: int) -> SparkSession:
+    """A session with the same settings that broadcasts no larger table of its own accord."""
+    limit = min(max_bytes, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return with_settings(spark, dict.fromkeys(names, str(limit)))
+
+
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whatever cluster ``spark-submit`` names."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
