@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rxweave.errors import NotConvergedError
 from rxweave.functions.hashing import uniform
 from rxweave.operators.edges import partner_arcs, with_self_loops
 from rxweave.operators.iteration import MAX_STEPS, Adjacency, Tallies, repeat
-from rxweave.operators.skew import lookup, lookup_ends, min_task_rows
+from rxweave.operators.skew import lookup, min_task_rows
 from rxweave.workspace import RollingTable, materialize
 
 LABEL_STEPS = 10
@@ -55,6 +56,13 @@ class Partition:
     modularity: float
 
 
+@dataclass(frozen=True)
+class _Level(Partition):
+    """A partition, and the arcs of the next level, whose vertices are its communities."""
+
+    contracted: DataFrame
+
+
 def modularity_hierarchy(edges: DataFrame, max_sweeps: int = MAX_STEPS) -> list[Partition]:
     """Ever coarser partitions of the linked vertices, each nested in the next.
 
@@ -63,14 +71,12 @@ def modularity_hierarchy(edges: DataFrame, max_sweeps: int = MAX_STEPS) -> list[
     next level, until a level gains nothing. A level that needs more than ``max_sweeps`` raises
     :class:`NotConvergedError`.
     """
-    arcs = with_self_loops(partner_arcs(edges))
-    arcs = _with_degrees(arcs.withColumn("weight", (F.col("src") != F.col("dst")).cast("bigint")))
+    arcs = _with_degrees(partner_arcs(edges).withColumn("weight", F.lit(1).cast("bigint")))
     total_weight = float(arcs.agg(F.sum("weight")).first()[0] or 1)
     moves = _move_vertices(arcs, total_weight, max_sweeps)
-    levels = [moves]
+    levels = [Partition(moves.members, moves.modularity)]
     while True:
-        arcs = _contract(arcs, moves.members)
-        moves = _move_vertices(arcs, total_weight, max_sweeps)
+        moves = _move_vertices(moves.contracted, total_weight, max_sweeps)
         if moves.modularity <= levels[-1].modularity + _ROUNDING:
             return levels
         finer = levels[-1].members.toDF("id", "part")
@@ -85,13 +91,19 @@ def name_communities(members: DataFrame, *scope: str) -> DataFrame:
     return lookup(members, groups, keys).withColumn("community", F.col("lowest")).drop("lowest")
 
 
-def _with_degrees(arcs: DataFrame) -> DataFrame:
-    """Symmetric weighted arcs, a self-loop at every vertex, with the weighted degree of ``dst``."""
-    degrees = arcs.groupBy("dst").agg(F.sum("weight").alias("dst_degree"))
-    return materialize(lookup(arcs, degrees, "dst"))
+def _with_degrees(arcs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """Symmetric weighted arcs with the weighted degree of ``dst``, summed here unless given.
+
+    Every vertex gets a self-loop without weight; the weight within it counts only in its degree.
+    """
+    degrees = arcs.groupBy("dst").sum("weight") if degrees is None else degrees
+    # With the same filter as in the lookup, both uses of the degrees share one shuffle.
+    degrees = degrees.toDF("dst", "dst_degree").dropna(subset="dst")
+    loops = degrees.withColumns({"src": F.col("dst"), "weight": F.lit(0)})
+    return materialize(lookup(arcs.where("src != dst"), degrees, "dst").unionByName(loops))
 
 
-def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Partition:
+def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> _Level:
     """Let the vertices join the communities that they gain most from, for as long as that helps.
 
     Vertices that choose each other would swap places for ever, so a move towards a smaller
@@ -99,11 +111,14 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     sweep is undone; it ends the level, or is tried again with fewer movers if it was the first.
 
     Every vertex keeps a tally of the ``pull`` of each community, the weight of its arcs from there.
-    Only a vertex that moves sends anything over its arcs.
+    The tallies start after the first moves, as until then they would only repeat the arcs. From
+    there on, only a vertex that moves sends anything over its arcs.
     """
-    own, best = F.col("current"), F.col("best")
-    loops = arcs.where(F.col("src") == F.col("dst"))
-    loop_weight = loops.agg(F.sum("weight")).first()[0] or 0
+    own, best, is_loop = F.col("current"), F.col("best"), F.col("src") == F.col("dst")
+    vertices = arcs.where(is_loop).select("src", "dst_degree").toDF("id", "degree")
+    within = F.when(is_loop, F.col("dst_degree")).otherwise(-F.col("weight"))
+    loop_weight = arcs.agg(F.sum(within)).first()[0] or 0
+    alone = vertices.toDF("community", "volume").withColumn("inside", F.lit(0).cast("bigint"))
     tables, wish_table = [RollingTable(), RollingTable()], RollingTable()
     accepted, share, communities, stirred, movers = [], 1.0, None, None, None
     adjacency = Adjacency(arcs)
@@ -112,67 +127,86 @@ def _move_vertices(arcs: DataFrame, total_weight: float, max_sweeps: int) -> Par
     owner, keys = ["id", "shard"], ["degree", "community"]
     with adjacency, Tallies(owner, keys, ["pull", "own"], adjacency.partitions) as tallies:
 
-        def move(vertices: DataFrame, leave: str, join: str) -> None:
-            swap = F.create_map(F.lit(-1), f"{leave}.community", F.lit(1), f"{join}.community")
-            tallies.add(_pulls(adjacency, vertices.select("id", F.explode(swap)), shards))
+        def move(moves: DataFrame, leave: str | Column, join: str | Column) -> None:
+            heard = _announce(adjacency, moves.select("id", leave, join), shards)
+            tallies.add(heard, partial(_pulls, shards=shards))
 
-        tallies.add(_pulls(adjacency, loops.select("src", F.lit(1), "dst"), shards))
         for sweep in range(max_sweeps):
-            tried, totals = _assess(tallies, communities, stirred, tables[len(accepted) % 2])
+            tried = _recount(tallies, communities, stirred) if sweep else alone
+            tried, totals = _assess(tried, tables[len(accepted) % 2])
             excess = loop_weight + totals["inside"] - totals["squares"] / total_weight
             if not accepted or excess / total_weight > accepted[-1] + _ROUNDING:
                 accepted.append(excess / total_weight)
-                offers = _open_offers(tallies, tried, stirred, shards, total_weight)
-                wishes, wishing = _wishes(offers, tried, total_weight, wish_table)
+                if sweep:
+                    offers = _open_offers(tallies, tried, stirred, shards, total_weight)
+                else:
+                    offers = _first_offers(adjacency, vertices)
+                wishes, wishing = _wishes(offers, total_weight, wish_table)
                 communities, stirred, finished = tried, None, not wishing
                 if adjacency.partitions > 1 and wishing <= _MAX_BROADCAST_WISHES:
                     named = F.explode(F.array(own["community"], best["community"]))
                     stirred = F.broadcast(wishes.select(named.alias("stirred")).distinct())
             elif moved := movers.count():
-                move(movers, "best", "current")
+                move(movers, "best.community", "current.community")
                 share, finished = share / 2, len(accepted) > 1 or moved == 1
+            if finished and len(accepted) == 1:
+                return _Level(vertices.selectExpr("id", "id AS community"), accepted[0], arcs)
             if finished:
                 members = tallies.read(lambda changes: changes.where("own != 0")).where("own = 1")
-                return Partition(materialize(members.select("id", "community")), accepted[-1])
+                members = materialize(members.select("id", "community"))
+                return _Level(members, accepted[-1], _contract(tallies, members, communities))
             chance = F.when(best > own, share).otherwise(share / 2)
             # As text, the seed is no part of the generated code, which every sweep can then reuse.
             movers = wishes.where(uniform("id", seed=str(sweep)) < chance)
-            move(movers, "current", "best")
+            if sweep:
+                move(movers, "current.community", "best.community")
+            else:
+                everyone = vertices.join(movers.hint("merge"), "id", "left")
+                move(everyone, F.lit(None), F.coalesce("best.community", "id"))
     raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
 
 
-def _pulls(adjacency: Adjacency, moves: DataFrame, shards: Column) -> DataFrame:
-    """How the tallies change when each ``(id, sign, community)`` joins (1) or leaves (-1).
+def _announce(adjacency: Adjacency, moves: DataFrame, shards: Column) -> DataFrame:
+    """One row per arc for each move ``(id, old, new)``; a vertex's first has no old community.
 
-    A hub's tallies are split by community into ``shards``.
+    A hub's tallies are split by community into ``shards``, so a move can concern two of them.
     """
-    is_own, sign = F.col("src") == F.col("dst"), F.col("sign")
-    heard = adjacency.follow(moves.toDF("id", "sign", "community"))
-    return heard.withColumnRenamed("dst_degree", "degree").select(
-        F.col("dst").alias("id"),
-        F.pmod(F.hash("community"), shards).alias("shard"),
-        "degree",
-        "community",
-        F.when(is_own, 0).otherwise(sign * F.col("weight")).alias("pull"),
-        F.when(is_own, sign).otherwise(0).alias("own"),
-    )
+    is_own = F.col("src") == F.col("dst")
+    old, new = _shard(F.coalesce("old", "new"), shards), _shard("new", shards)
+    shard = F.explode(F.when(old == new, F.array(new)).otherwise(F.array(old, new)))
+    heard = adjacency.follow(moves.toDF("id", "old", "new"))
+    heard = heard.select("dst", "dst_degree", "old", "new", "weight", is_own.cast("int"))
+    return heard.toDF("id", "degree", "old", "new", "weight", "own").withColumn("shard", shard)
+
+
+def _pulls(heard: DataFrame, shards: Column) -> DataFrame:
+    """How announced moves change the tallies of the community left and the community joined."""
+    swap = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "community")
+    is_here = F.isnotnull("community") & (_shard("community", shards) == F.col("shard"))
+    signed = {"pull": F.col("sign") * F.col("weight"), "own": F.col("sign") * F.col("own")}
+    return heard.select("*", swap).where(is_here).withColumns(signed)
 
 
-def _assess(
-    tallies: Tallies, before: DataFrame | None, stirred: DataFrame | None, table: RollingTable
-) -> tuple[DataFrame, dict]:
-    """Store each community's ``volume`` and the pull ``inside`` it, and find their totals.
+def _shard(community: str | Column, shards: Column) -> Column:
+    return F.pmod(F.hash(community), shards)
+
+
+def _recount(tallies: Tallies, before: DataFrame, stirred: DataFrame | None) -> DataFrame:
+    """Each community's ``volume`` and the pull ``inside`` it.
 
     If only the ``stirred`` communities can have changed, the others are taken from ``before``.
     """
     is_stirred = F.col("community") == F.col("stirred")
     sums = [F.sum("degree").alias("volume"), F.sum("pull").alias("inside")]
     if stirred is None:
-        communities = tallies.read().where("own = 1").groupBy("community").agg(*sums)
-    else:
-        read = tallies.read(lambda changes: changes.join(stirred, is_stirred, "left_semi"))
-        communities = read.where("own = 1").groupBy("community").agg(*sums)
-        communities = communities.union(before.join(stirred, is_stirred, "left_anti"))
+        return tallies.read().where("own = 1").groupBy("community").agg(*sums)
+    read = tallies.read(lambda changes: changes.join(stirred, is_stirred, "left_semi"))
+    communities = read.where("own = 1").groupBy("community").agg(*sums)
+    return communities.union(before.join(stirred, is_stirred, "left_anti"))
+
+
+def _assess(communities: DataFrame, table: RollingTable) -> tuple[DataFrame, dict]:
+    """Store the communities and find their totals."""
     totals = Observation()
     observed = communities.observe(
         totals,
@@ -182,6 +216,18 @@ def _assess(
     return table.advance(observed), totals.get
 
 
+def _first_offers(adjacency: Adjacency, vertices: DataFrame) -> DataFrame:
+    """While every vertex is alone, its arcs are its offers, and they are weighed where they lie."""
+    return adjacency.follow(vertices).select(
+        F.col("src").alias("id"),
+        "degree",
+        F.col("dst").alias("community"),
+        F.col("weight").alias("pull"),
+        (F.col("src") == F.col("dst")).alias("own"),
+        F.col("dst_degree").alias("volume"),
+    )
+
+
 def _open_offers(
     tallies: Tallies,
     communities: DataFrame,
@@ -189,7 +235,7 @@ def _open_offers(
     shards: Column,
     total_weight: float,
 ) -> DataFrame:
-    """The tallies that have to be weighed against volumes to find all vertices that wish to move.
+    """The tallies that have to be weighed to find all vertices that wish to move, with volumes.
 
     The volumes of the large communities and a bound on the others put each gain within a range. A
     community cannot win if its range lies below another's. A vertex that touches no ``stirred``
@@ -201,14 +247,17 @@ def _open_offers(
         return marked.where(F.isnotnull("stirred") | (shards > 1))
 
     small = total_weight / _MAX_LARGE_COMMUNITIES
-    large = F.broadcast(communities.where(F.col("volume") > small).drop("inside"))
+    volumes = communities.drop("inside")
+    large = F.broadcast(volumes.where(F.col("volume") > small))
     offers = tallies.read() if stirred is None else tallies.around(touched)
     offers = offers.withColumn("own", F.col("own") == 1).join(large, "community", "left")
     own, nearby = F.col("own"), Window.partitionBy("id", "shard")
     at_most, at_least = _gain(total_weight), _gain(total_weight, unknown_volume=small)
     rival = F.when(own, F.max(F.when(~own, at_most)).over(nearby)).otherwise(at_most)
     is_open = (rival >= F.max(at_least).over(nearby)) | own & (shards > 1)
-    return offers.withColumn("open", is_open).where("open").drop("open", "shard", "volume")
+    offers = offers.withColumn("open", is_open).where("open").drop("open", "shard")
+    # A broadcast would collect all volumes again in every sweep.
+    return lookup(offers.drop("volume"), volumes.hint("merge"), "community")
 
 
 def _gain(total_weight: float, unknown_volume: float = 0.0) -> Column:
@@ -218,17 +267,13 @@ def _gain(total_weight: float, unknown_volume: float = 0.0) -> Column:
     return F.col("pull") * total_weight - F.col("degree") * others_volume
 
 
-def _wishes(
-    offers: DataFrame, communities: DataFrame, total_weight: float, table: RollingTable
-) -> tuple[DataFrame, int]:
+def _wishes(offers: DataFrame, total_weight: float, table: RollingTable) -> tuple[DataFrame, int]:
     """Store and count the vertices whose ``best`` community is not their ``current`` one.
 
     Both are given as ``(volume, community)``.
     """
     best = F.max(F.struct(_gain(total_weight), "own", "community", "volume"))
-    # A broadcast would collect all volumes again in every sweep.
-    weighed = lookup(offers, communities.drop("inside").hint("merge"), "community")
-    choices = weighed.groupBy("id").agg(
+    choices = offers.groupBy("id").agg(
         F.struct(*[best[name].alias(name) for name in ("volume", "community")]).alias("best"),
         F.max(F.when(F.col("own"), F.struct("volume", "community"))).alias("current"),
     )
@@ -237,6 +282,8 @@ def _wishes(
     return table.advance(wishes), seen.get["rows"]
 
 
-def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
-    between = lookup_ends(arcs, moves).groupBy("src_community", "dst_community").sum("weight")
-    return _with_degrees(between.toDF("src", "dst", "weight"))
+def _contract(tallies: Tallies, members: DataFrame, communities: DataFrame) -> DataFrame:
+    """The arcs between the communities, from the pulls that their members feel from outside."""
+    outside = tallies.read().where("own = 0").select("id", F.col("community").alias("src"), "pull")
+    between = lookup(outside, members.toDF("id", "dst"), "id").groupBy("src", "dst")
+    return _with_degrees(between.agg(F.sum("pull").alias("weight")), communities.drop("inside"))

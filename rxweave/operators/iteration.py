@@ -145,10 +145,13 @@ class Tallies:
         for table in self._tables:
             table.drop()
 
-    def add(self, changes: DataFrame) -> int:
-        """Store changes and return the number of sums that differ. This ends all earlier reads."""
+    def add(self, changes: DataFrame, expand: Step = lambda changes: changes) -> int:
+        """Store changes and return the number of sums that differ. This ends all earlier reads.
+
+        One row can stand for several changes of an owner, which ``expand`` makes after the shuffle.
+        """
         self._additions += 1
-        placed = changes.repartition(self._buckets, *self._owner)
+        placed = expand(changes.repartition(self._buckets, *self._owner))
         news = self._add_up(placed.withColumn("_addition", F.lit(self._additions)))
         table = self._tables[0] if self._tables else self._new_table(news)
         count = table.append(news)
